@@ -1,0 +1,119 @@
+"""A fitted ensemble of decision trees over binned inputs, and how it scores rows."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.sql import array
+from holdfast.models.encoding import Encoding
+from holdfast.models.logistic import expit
+from holdfast.operators.quantiles import exact_quantiles, to_long, value_counts
+from holdfast.runtime.small import collect_small
+
+Bins = dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Upper bin edges of each numeric column. A categorical column has a bin per level and one for new levels."""
+
+    edges: dict[str, list[float]]
+    n_levels: dict[str, int]
+
+    @classmethod
+    def fit(cls, train: DataFrame, encoding: Encoding, max_bins: int) -> Self:
+        """Cut at exact quantiles. A value that spans several of them gets a bin to itself."""
+        numeric = list(encoding.scales)
+        counts = value_counts(to_long(train, numeric), ["metric"])
+        quantiles = exact_quantiles(counts, ["metric"], range(1, max_bins), max_bins)
+        edges: dict[str, set[float]] = {column: set() for column in numeric}
+        for row in collect_small(quantiles, "bin edges", len(numeric) * max_bins):
+            is_repeat = row.floor_value in edges[row.metric]
+            edges[row.metric].add(float(np.nextafter(row.floor_value, -np.inf)) if is_repeat else row.floor_value)
+        n_levels = {column: len(levels) for column, levels in encoding.levels.items()}
+        return cls({column: sorted(values) for column, values in edges.items()}, n_levels)
+
+    def size(self, column: str) -> int:
+        return 1 + (self.n_levels[column] if column in self.n_levels else len(self.edges[column]))
+
+    def bins(self, columns: Sequence[str], codes: np.ndarray) -> Bins:
+        """Each column's bin numbers, from the values of `Encoding.codes`."""
+        return {
+            column: (np.searchsorted(self.edges[column], values) if column in self.edges else values).astype(
+                np.min_scalar_type(self.size(column))
+            )
+            for column, values in zip(columns, codes)
+        }
+
+
+@dataclass
+class Tree:
+    """All rows start in leaf 0. Split k, as (leaf, column, bin, gain), moves some rows of a leaf to leaf k + 1.
+
+    It moves those in that bin of a categorical column, or up to that bin of a numeric one. `values` holds what
+    each leaf adds to the log odds.
+    """
+
+    splits: list[Sequence] = field(default_factory=list)
+    values: list[float] = field(default_factory=list)
+
+    def leaves(self, bins: Bins, binning: Binning) -> np.ndarray:
+        number = np.min_scalar_type(len(self.splits)).type
+        leaves = np.zeros(len(next(iter(bins.values()))), number)
+        for new_leaf, (leaf, column, edge, _) in enumerate(self.splits, start=1):
+            moves = bins[column] == edge if column in binning.n_levels else bins[column] <= edge
+            moves &= leaves == leaf
+            leaves += moves.view(np.uint8) * number(new_leaf - leaf)
+        return leaves
+
+    def log_odds(self, bins: Bins, binning: Binning) -> np.ndarray:
+        return np.take(self.values, self.leaves(bins, binning))
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """The log odds of churn are `base_log_odds` plus the value of one leaf of every tree."""
+
+    encoding: Encoding
+    binning: Binning
+    base_log_odds: float
+    trees: list[Tree]
+
+    def staged_probabilities(self, bins: Bins, tree_counts: Sequence[int]) -> Iterator[np.ndarray]:
+        """Churn probabilities after each of the rising numbers of trees. A prefix is itself a boosted model."""
+        log_odds = np.full(len(next(iter(bins.values()))), self.base_log_odds)
+        for done, count in zip([0, *tree_counts], tree_counts):
+            for tree in self.trees[done:count]:
+                log_odds += tree.log_odds(bins, self.binning)
+            yield expit(log_odds)
+
+    def churn_probability(self) -> Column:
+        """Scoring runs on Arrow batches: as one SQL expression, thousands of splits would not compile."""
+        columns = self.encoding.columns
+
+        @F.arrow_udf("double")
+        def boosted_probability(codes: pa.Array) -> pa.Array:
+            matrix = codes.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(columns)).T
+            return pa.array(next(self.staged_probabilities(self.binning.bins(columns, matrix), [len(self.trees)])))
+
+        return boosted_probability(F.expr(array(f"double({code})" for code in self.encoding.codes())))
+
+    def importances(self) -> list[tuple[str, str, float]]:
+        """Each model input, its column, and its share of the loss reduction that all splits achieved."""
+        features = {column: self.encoding.features_of(column) for column in self.encoding.columns}
+        gains = {(name, column): 0.0 for column, names in features.items() for name in names}
+        for tree in self.trees:
+            for _, column, edge, gain in tree.splits:
+                gains[features[column][edge - 1 if column in self.encoding.levels else 0], column] += gain
+        all_gains = sum(gains.values()) or 1.0
+        return [(name, column, gain / all_gains) for (name, column), gain in gains.items()]
+
+    @classmethod
+    def from_document(cls, document: dict) -> Self:
+        trees = [Tree(**tree) for tree in document["trees"]]
+        return cls(Encoding(**document["encoding"]), Binning(**document["binning"]), document["base_log_odds"], trees)
