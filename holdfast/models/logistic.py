@@ -21,7 +21,7 @@ from holdfast.functions.dates import epoch_day
 from holdfast.functions.numbers import sigmoid
 from holdfast.functions.sql import literal, total
 from holdfast.models.encoding import Encoding
-from holdfast.runtime.blocks import map_blocks, tree_merge
+from holdfast.runtime.blocks import add_each, map_blocks, tree_merge
 
 Target = Literal["churn", "retention"]
 
@@ -98,7 +98,7 @@ def fit_logistic(rows: DataFrame, specs: Sequence[LogisticSpec], target: Target
             if not active:
                 return [search.model(target) for search in searches]
             trials = [(search.inputs, epoch_day(search.spec.before), search.trial) for search in active]
-            sums = tree_merge(blocks.map(partial(_loss_derivatives, trials)), [0] * len(active), _added)
+            sums = tree_merge(blocks.map(partial(_loss_derivatives, trials)), [0] * len(active), add_each)
             for search, derivatives in zip(active, sums):
                 search.advance(derivatives)
     finally:
@@ -120,10 +120,6 @@ def _loss_derivatives(trials: Sequence[tuple[list[int], int, np.ndarray]], block
     return results
 
 
-def _added(left: list, right: list) -> list:
-    return [a + b for a, b in zip(left, right)]
-
-
 class _NewtonSearch:
     """The search for one model's weights, intercept first. `trial` is the point to evaluate next."""
 

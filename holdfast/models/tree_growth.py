@@ -1,0 +1,124 @@
+"""What a task does for one boosted model in one pass: sum gradients into histograms, or read splits off them."""
+
+import math
+import random
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+
+from holdfast.models.logistic import expit
+from holdfast.models.trees import Binning, Bins, Tree
+
+# Gradients are counted in whole units, whose sums are exact in any order. A block's sums fit into 32 bits, so
+# a row's gradient and weight share one 64-bit number and are added in one go.
+_UNITS = 1 << 16
+_WEIGHT_BITS = 32
+
+
+@dataclass(frozen=True)
+class BoostingSpec:
+    """A model to fit, on the rows observed `before` a date. A row weighs p(1 - p) toward `min_leaf_weight`."""
+
+    n_trees: int
+    max_depth: int
+    learning_rate: float
+    min_leaf_weight: float
+    row_share: float = 1.0
+    column_share: float = 1.0
+    l1: float = 0.0
+    l2: float = 1.0
+    seed: int = 42
+    before: date = date.max
+    without_columns: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        positive = (self.n_trees, self.max_depth, self.learning_rate, self.row_share, self.column_share, self.l2)
+        if min(positive) <= 0 or max(self.row_share, self.column_share) > 1:
+            raise ValueError(f"Settings out of range: {self}")
+
+
+class TreeGrower:
+    """Grows the trees of one model. Its histograms have a row per leaf and a cell per bin of every column."""
+
+    def __init__(self, spec: BoostingSpec, binning: Binning, columns: Sequence[str]):
+        self.spec, self._binning, self._columns = spec, binning, columns
+        sizes = [binning.size(column) for column in columns]
+        self._n_cells = sum(sizes)
+        self._n_sampled = math.ceil(len(columns) * spec.column_share)
+        self._first_cell = np.cumsum(sizes) - sizes
+        self._column_of = np.repeat(np.arange(len(columns)), sizes)
+        is_level = np.isin(columns, list(binning.n_levels))[self._column_of]
+        self._moves_from = np.where(is_level, np.arange(self._n_cells), self._first_cell[self._column_of])
+
+    def advanced(self, block: dict, log_odds: np.ndarray, finished: Sequence[Tree]) -> np.ndarray:
+        """The log odds of the model's rows, which are the block's first ones, after more finished trees."""
+        bins = _first_rows(block["bins"], len(log_odds))
+        for splits, values in finished:
+            log_odds = log_odds + np.take(values, self._binning.leaves(splits, bins))
+        return log_odds
+
+    def empty_histogram(self, growing: dict[int, Tree]) -> np.ndarray:
+        """Room for the gradients and the weights of all leaves of the growing trees, which are keyed by number."""
+        return np.zeros((2, sum(len(splits) + 1 for splits, _ in growing.values()), self._n_cells), np.int64)
+
+    def add_block(self, histogram: np.ndarray, block: dict, log_odds: np.ndarray, growing: dict[int, Tree]) -> None:
+        n_rows, probability = len(log_odds), expit(log_odds)
+        bins = _first_rows(block["bins"], n_rows)
+        gradients = np.rint((probability - block["churned"][:n_rows]) * _UNITS).astype(np.int64)
+        packed = (gradients << _WEIGHT_BITS) + np.rint(probability * (1 - probability) * _UNITS).astype(np.int64)
+        sums, first_leaf = np.zeros(histogram[0].size, np.int64), 0
+        for number, (splits, _) in growing.items():
+            draw = random.Random(self.spec.seed << 32 | number)
+            sampled = packed
+            if self.spec.row_share < 1:
+                scrambled = block["hash"][:n_rows] * (draw.getrandbits(64) | 1)
+                sampled = packed * (scrambled < int(self.spec.row_share * 2**64))
+            leaf_cells = (self._binning.leaves(splits, bins) + first_leaf) * self._n_cells
+            for column in draw.sample(range(len(self._columns)), self._n_sampled):
+                np.add.at(sums[self._first_cell[column] :], leaf_cells + bins[self._columns[column]], sampled)
+            first_leaf += len(splits) + 1
+        histogram[0] += (sums >> _WEIGHT_BITS).reshape(-1, self._n_cells)
+        histogram[1] += (sums & ((1 << _WEIGHT_BITS) - 1)).reshape(-1, self._n_cells)
+
+    def next_level(self, histogram: np.ndarray, growing: dict[int, Tree]) -> dict[int, Tree]:
+        """The trees with every leaf split that can usefully be, and with a Newton step as each leaf's value."""
+        running = histogram.cumsum(axis=2)
+        whole = running[:, :, -1:] // self._n_sampled
+        moved = running - (running - histogram)[:, :, self._moves_from]
+        stayed = whole - moved
+        heavy_enough = np.minimum(moved[1], stayed[1]) >= max(self.spec.min_leaf_weight * _UNITS, 1)
+        gains = (self._loss_reduction(moved) + self._loss_reduction(stayed) - self._loss_reduction(whole)) * heavy_enough
+        leaves, cells = np.arange(len(gains)), gains.argmax(axis=1)
+        columns = self._column_of[cells]
+        best = zip(
+            gains[leaves, cells].tolist(),
+            columns.tolist(),
+            (cells - self._first_cell[columns]).tolist(),
+            *(self._step(sums).tolist() for sums in (whole[:, :, 0], stayed[:, leaves, cells], moved[:, leaves, cells])),
+        )
+        grown = {}
+        for number, (splits, _) in growing.items():
+            new_splits, values, new_values = [], [], []
+            for leaf, (gain, column, edge, if_whole, if_stayed, if_moved) in zip(range(len(splits) + 1), best):
+                values.append(if_stayed if gain > 0 else if_whole)
+                if gain > 0:
+                    new_splits.append((leaf, self._columns[column], edge, gain))
+                    new_values.append(if_moved)
+            grown[number] = splits + new_splits, values + new_values
+        return grown
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        return -self.spec.learning_rate * self._shrunk(sums[0]) / (sums[1] + self.spec.l2 * _UNITS)
+
+    def _loss_reduction(self, sums: np.ndarray) -> np.ndarray:
+        return self._shrunk(sums[0]) ** 2 / ((sums[1] + self.spec.l2 * _UNITS) * (2 * _UNITS))
+
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        limit = self.spec.l1 * _UNITS
+        return gradient - np.clip(gradient, -limit, limit) if limit else gradient.astype(float)
+
+
+def _first_rows(bins: Bins, count: int) -> Bins:
+    return {column: values[:count] for column, values in bins.items()}

@@ -1,7 +1,7 @@
 """A fitted ensemble of decision trees over binned inputs, and how it scores rows."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -17,6 +17,11 @@ from holdfast.runtime.small import collect_small
 
 Bins = dict[str, np.ndarray]
 
+# A tree is its splits and what each leaf adds to the log odds. All rows start in leaf 0. Split k, counted from 1,
+# is (leaf, column, bin, gain) and moves rows of that leaf to leaf k: those in that bin of a categorical column,
+# or up to that bin of a numeric one.
+Tree = tuple[list[Sequence], list[float]]
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -50,29 +55,15 @@ class Binning:
             for column, values in zip(columns, codes)
         }
 
-
-@dataclass
-class Tree:
-    """All rows start in leaf 0. Split k, as (leaf, column, bin, gain), moves some rows of a leaf to leaf k + 1.
-
-    It moves those in that bin of a categorical column, or up to that bin of a numeric one. `values` holds what
-    each leaf adds to the log odds.
-    """
-
-    splits: list[Sequence] = field(default_factory=list)
-    values: list[float] = field(default_factory=list)
-
-    def leaves(self, bins: Bins, binning: Binning) -> np.ndarray:
-        number = np.min_scalar_type(len(self.splits)).type
+    def leaves(self, splits: Sequence[Sequence], bins: Bins) -> np.ndarray:
+        """The leaf of a tree that each row ends in."""
+        number = np.min_scalar_type(len(splits)).type
         leaves = np.zeros(len(next(iter(bins.values()))), number)
-        for new_leaf, (leaf, column, edge, _) in enumerate(self.splits, start=1):
-            moves = bins[column] == edge if column in binning.n_levels else bins[column] <= edge
+        for new_leaf, (leaf, column, edge, _) in enumerate(splits, start=1):
+            moves = bins[column] == edge if column in self.n_levels else bins[column] <= edge
             moves &= leaves == leaf
             leaves += moves.view(np.uint8) * number(new_leaf - leaf)
-        return leaves
-
-    def log_odds(self, bins: Bins, binning: Binning) -> np.ndarray:
-        return np.take(self.values, self.leaves(bins, binning))
+        return leaves.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -88,8 +79,8 @@ class BoostedModel:
         """Churn probabilities after each of the rising numbers of trees. A prefix is itself a boosted model."""
         log_odds = np.full(len(next(iter(bins.values()))), self.base_log_odds)
         for done, count in zip([0, *tree_counts], tree_counts):
-            for tree in self.trees[done:count]:
-                log_odds += tree.log_odds(bins, self.binning)
+            for splits, values in self.trees[done:count]:
+                log_odds += np.take(values, self.binning.leaves(splits, bins))
             yield expit(log_odds)
 
     def churn_probability(self) -> Column:
@@ -107,13 +98,13 @@ class BoostedModel:
         """Each model input, its column, and its share of the loss reduction that all splits achieved."""
         features = {column: self.encoding.features_of(column) for column in self.encoding.columns}
         gains = {(name, column): 0.0 for column, names in features.items() for name in names}
-        for tree in self.trees:
-            for _, column, edge, gain in tree.splits:
+        for splits, _ in self.trees:
+            for _, column, edge, gain in splits:
                 gains[features[column][edge - 1 if column in self.encoding.levels else 0], column] += gain
         all_gains = sum(gains.values()) or 1.0
         return [(name, column, gain / all_gains) for (name, column), gain in gains.items()]
 
     @classmethod
     def from_document(cls, document: dict) -> Self:
-        trees = [Tree(**tree) for tree in document["trees"]]
+        trees = [(list(map(tuple, splits)), values) for splits, values in document["trees"]]
         return cls(Encoding(**document["encoding"]), Binning(**document["binning"]), document["base_log_odds"], trees)

@@ -24,7 +24,7 @@ def observed_metrics(
     """
     stored = names.keep(values).where(f"metric_time BETWEEN {midnight(first)} AND {midnight(last)}")
     daily = daily_totals(stored, "metric_time", {"n_values": "count(*)", **_pivot(names, metrics)})
-    return with_lookback_totals(observations.select(*LABELLED_KEY), daily, _METRIC_WEEK_DAYS)
+    return with_lookback_totals(observations.select(*LABELLED_KEY).distinct(), daily, _METRIC_WEEK_DAYS)
 
 
 def historical_dataset(observed: DataFrame, accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def retention_regression(
     """
     out = Workspace(spark, output_dir)
     history, models = _fit_and_save(out, data_dir, {RETENTION_MODEL: c_value})
-    scored = with_churn_probability(history.model_rows(), models[RETENTION_MODEL])
+    scored = with_churn_probability(history.model_rows, models[RETENTION_MODEL])
     out.replace("retention_predictions", scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES))
     summary = small_frame(spark, _summary(models[RETENTION_MODEL], history.groups), _SUMMARY)
     out.export_csv("retention_summary", summary, [F.desc("weight"), "term"])
@@ -55,7 +55,7 @@ def regression_strength_sweep(
     out = Workspace(spark, output_dir)
     strengths = {f"{RETENTION_MODEL}_{index}": float(c_value) for index, c_value in enumerate(c_values, start=1)}
     history, models = _fit_and_save(out, data_dir, strengths)
-    predictions = predictions_of(history.model_rows(), models, LABELLED_KEY)
+    predictions = predictions_of(history.model_rows, models, LABELLED_KEY)
     out.replace("sweep_predictions", predictions.selectExpr(*LABELLED_KEY, *_PROBABILITIES, "model_name"))
     records = [
         (index, strengths[name], *term, model.n_weights)
@@ -73,8 +73,8 @@ def saved_model_evaluation(
     """ROC area and top-decile lift of the retention model saved in `model_dir`, or else of one fitted first."""
     saved = _saved_retention_model(spark, data_dir, model_dir)
     scaler, groups = load_grouping(saved)
-    history = read_table(spark, data_dir, "churn_history")
-    rows = groups.transform(scaler.transform(history, ["is_churn"]), ["is_churn"]).dropna()
+    complete = read_table(spark, data_dir, "churn_history").dropna(subset=scaler.metrics)
+    rows = groups.transform(scaler.transform(complete, ["is_churn"]), ["is_churn"])
     _require_both_classes(rows)
     predictions = predictions_of(rows, {RETENTION_MODEL: load_model(saved, RETENTION_MODEL)}, ["is_churn"])
     return ranking_quality(predictions, ["model_name"], top_pct).selectExpr(
@@ -111,7 +111,7 @@ def _fit_and_save(
 ) -> tuple[GroupedHistory, dict[str, LogisticModel]]:
     history = GroupedHistory.fit(read_table(out.spark, data_dir, "churn_history"))
     specs = [LogisticSpec(Encoding.unchanged(history.groups.names), "l1", c_value) for c_value in strengths.values()]
-    rows = history.model_rows()
+    rows = history.model_rows
     n_rows = _require_both_classes(rows)
     out.report("regression_rows", {"used": n_rows, "left_out_for_missing_values": history.rows.count() - n_rows})
     models = dict(zip(strengths, fit_logistic(rows, specs, "retention")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from holdfast.models.scaling import MetricScaler
 from holdfast.operators.correlation import Correlations
 from holdfast.operators.quantiles import to_long
 from holdfast.plans.exploration.profiles import dataset_summary_stats
+from holdfast.runtime.scratch import materialize
 from holdfast.runtime.small import small_frame
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -50,9 +52,11 @@ class GroupedHistory:
     def group_scores(self) -> DataFrame:
         return self.groups.transform(self.metric_scores(), LABELLED_KEY)
 
+    @cached_property
     def model_rows(self) -> DataFrame:
-        """The group scores of the rows that have all of them."""
-        return self.group_scores().dropna()
+        """The group scores of the rows that have all of them, computed once for fitting and testing."""
+        complete = self.rows.dropna(subset=self.scaler.metrics)
+        return materialize(self.groups.transform(self.scaler.transform(complete, LABELLED_KEY), LABELLED_KEY))
 
     def save(self, out: Workspace) -> None:
         out.save(SCORE_PARAMS, self.scaler.to_document())

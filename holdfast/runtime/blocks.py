@@ -10,9 +10,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, Broadcast, SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 
+BLOCK_ROWS = 16_000
+
 # The most partial results that any one task, or the application, adds up.
 FAN_IN = 32
 
@@ -27,12 +29,12 @@ def as_doubles(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
 
 
 def map_blocks(rows: DataFrame, expressions: Sequence[str], convert: Callable[[np.ndarray], Any]) -> RDD:
-    """Apply `convert` to the matrix of the expressions' values, batch by batch."""
+    """Apply `convert` to the matrix of the expressions' values, in blocks of at most `BLOCK_ROWS` rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch({"block": [pickle.dumps(convert(as_matrix(batch)))]})
+            for offset in range(0, batch.num_rows, BLOCK_ROWS):
+                yield pa.record_batch({"block": [pickle.dumps(convert(as_matrix(batch.slice(offset, BLOCK_ROWS))))]})
 
     packed = as_doubles(rows, expressions).mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row[0]))
@@ -42,3 +44,22 @@ def tree_merge(partials: RDD, empty: Any, merge: Callable[[Any, Any], Any]) -> A
     """Merge partial results in as many levels as keep every step within `FAN_IN`."""
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), FAN_IN))
     return partials.treeAggregate(empty, merge, merge, depth)
+
+
+def add_each(left: Sequence, right: Sequence) -> list:
+    return [a + b for a, b in zip(left, right, strict=True)]
+
+
+def broadcast_code(context: SparkContext, settings: object) -> Broadcast:
+    """Send an object of fixed size to the executors once, together with the code of its classes."""
+    return context.broadcast(_WithCode(settings))
+
+
+class _WithCode:
+    """Unpickles as the wrapped object. A plain broadcast would need the package installed on the executors."""
+
+    def __init__(self, wrapped: object):
+        self._pickled = cloudpickle.dumps(wrapped)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
