@@ -1,7 +1,12 @@
 """Helpers for building input tables and comparing results."""
 
+import contextlib
+import csv
+import io
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -73,3 +78,45 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def read_export(folder: str | Path) -> list[dict[str, str]]:
+    """The records of a CSV export as another program would see them: file by file, in order of name."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def roc_area(churned: Sequence, scores: Sequence[float]) -> float:
+    """The share of all pairs of a churned and a retained row that are in the right order, ties counting half."""
+    churned, scores = np.asarray(churned, bool), np.asarray(scores)
+    return float((np.sign(scores[churned][:, None] - scores[~churned]).mean() + 1) / 2)
+
+
+def average_precision(churned: Sequence, scores: Sequence[float]) -> float:
+    churned, scores = np.asarray(churned, bool), np.asarray(scores)
+    return float(np.mean([churned[scores >= score].mean() for score in scores[churned]]))
+
+
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
+def stop_at(owner: type, method: str, name: str | None = None, call: int = 1) -> contextlib.AbstractContextManager:
+    """Make the given call of a method crash, counting only calls whose first argument is `name` if one is given."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(self, first, *arguments, **keywords):
+        if name in (None, first) and next(calls) == call:
+            raise Stopped
+        return original(self, first, *arguments, **keywords)
+
+    return mock.patch.object(owner, method, crashing)
