@@ -47,8 +47,14 @@ def is_in(expression: str, values: Iterable[object]) -> str:
 
 def mapped(expression: str, mapping: Mapping[object, object], otherwise: str = "NULL") -> str:
     """Translate values through a small mapping."""
+    if not mapping:
+        return otherwise
+    if all(isinstance(key, str) for key in mapping):
+        # Unlike CASE, a map lookup computes the text only once.
+        entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
+        return f"coalesce(map({entries})[{expression}], {otherwise})"
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
-    return f"CASE {expression} {branches} ELSE {otherwise} END" if branches else otherwise
+    return f"CASE {expression} {branches} ELSE {otherwise} END"
 
 
 def first_failure(rules: Mapping[str, str]) -> str:

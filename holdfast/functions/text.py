@@ -4,12 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from holdfast.functions.sql import literal, mapped
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_SPACE = r"\p{IsWhite_Space}"
 
 # Spellings of the churn label. The strict conversion knows two more, and refuses everything else.
 LABEL_WORDS = {"t": 1, "true": 1, "1": 1, "f": 0, "false": 0, "0": 0}
@@ -21,12 +16,20 @@ MISSING_CATEGORY = "-na-"
 
 
 def trimmed(expression: str) -> str:
-    return f"btrim({expression}, {literal(WHITE_SPACE)})"
+    """The text without surrounding Unicode white space. `trim` removes only plain spaces."""
+    padding = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
+    return f"regexp_replace({expression}, {literal(padding)}, '')"
 
 
 def churn_label(expression: str, words: Mapping[str, int] = LABEL_WORDS) -> str:
     """1 or 0 for a known spelling, ignoring case and surrounding white space, and null for any other."""
-    return mapped(f"lower({trimmed(f'string({expression})')})", words)
+
+    def means(label: int) -> str:
+        spellings = "|".join(word for word, meaning in words.items() if meaning == label)
+        pattern = rf"(?i)\A{_SPACE}*+({spellings}){_SPACE}*+\z"
+        return f"string({expression}) RLIKE {literal(pattern)}"
+
+    return f"CASE WHEN {means(0)} THEN 0 WHEN {means(1)} THEN 1 END"
 
 
 def country_code(expression: str) -> str:

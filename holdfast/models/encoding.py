@@ -1,13 +1,14 @@
 """How a table's columns become a model's inputs."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.errors import DataError
-from holdfast.functions.sql import array, literal, named, quoted
+from holdfast.functions.sql import array, literal, mapped, named, quoted, total
 from holdfast.operators.categories import category_levels
 from holdfast.operators.quantiles import to_long
 from holdfast.runtime.small import collect_small
@@ -51,21 +52,47 @@ class Encoding:
         """The names of the model inputs that a column gives: itself, or `<column>_<level>` for each level."""
         return [f"{column}_{level}" for level in self.levels[column]] if column in self.levels else [column]
 
-    def features(self) -> dict[str, str]:
-        """The inputs of a linear model: standardized numbers, and indicators that are all 0 for a new level."""
-        features = {
-            column: f"({quoted(column)} - {literal(mean)}) / {literal(deviation)}"
-            for column, (mean, deviation) in self.scales.items()
-        }
-        for column, levels in self.levels.items():
-            flags = (f"double({quoted(column)} <=> {literal(level)})" for level in levels)
-            features.update(zip(self.features_of(column), flags))
-        return features
+    @property
+    def features(self) -> list[str]:
+        return [name for column in self.columns for name in self.features_of(column)]
+
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per row and `feature`: standardized numbers, and indicators that are all 0 for a new level."""
+        flags = (
+            f"transform({array(map(literal, levels))}, level -> double(level <=> {quoted(column)}))"
+            for column, levels in self.levels.items()
+        )
+        values = f"concat({', '.join([array(map(self._standardized, self.scales)), *flags])})"
+        return rows.selectExpr(*keep, f"posexplode({values}) AS (place, feature_value)").selectExpr(
+            *keep, f"{array(map(literal, self.features))}[place] AS feature", "feature_value"
+        )
+
+    def weighted_sum(self, weights: Mapping[str, float]) -> str:
+        """The sum of the encoded features times their weights. A category costs one lookup, however many levels."""
+        numbers = [f"{self._standardized(column)} * {literal(weights[column])}" for column in self.scales]
+        categories = [
+            mapped(quoted(column), {level: weights[name] for level, name in zip(levels, self.features_of(column))}, "0D")
+            for column, levels in self.levels.items()
+        ]
+        return total([*numbers, *categories])
 
     def codes(self) -> list[str]:
-        """The inputs of a tree model, one per column: the number itself, or the level's position (0 if new)."""
+        """What tasks read, one value per column: the number itself, or the level's position (0 if new)."""
         positions = (
             f"coalesce(array_position({array(map(literal, levels))}, {quoted(column)}), 0)"
             for column, levels in self.levels.items()
         )
         return [*map(quoted, self.scales), *positions]
+
+    def expand(self, codes: np.ndarray) -> np.ndarray:
+        """The encoded features of a block of `codes`, one matrix row per feature."""
+        numbers = [(values - mean) / deviation for values, (mean, deviation) in zip(codes, self.scales.values())]
+        flags = [
+            values == np.arange(1, len(levels) + 1)[:, None]
+            for values, levels in zip(codes[len(self.scales) :], self.levels.values())
+        ]
+        return np.vstack([codes[:0], *numbers, *flags])
+
+    def _standardized(self, column: str) -> str:
+        mean, deviation = self.scales[column]
+        return f"({quoted(column)} - {literal(mean)}) / {literal(deviation)}"

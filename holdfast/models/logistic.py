@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import DataError
 from holdfast.functions.dates import epoch_day
 from holdfast.functions.numbers import sigmoid
-from holdfast.functions.sql import literal, total
+from holdfast.functions.sql import literal
 from holdfast.models.encoding import Encoding
 from holdfast.runtime.blocks import add_each, map_blocks, tree_merge
 
@@ -38,10 +38,10 @@ class LogisticSpec:
     squared weights ("l2"). The intercept is not penalized.
     """
 
-    encoding: Encoding
     penalty: Literal["l1", "l2"]
     c_value: float = 1.0
     before: date = date.max
+    without_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.c_value > 0:
@@ -67,9 +67,7 @@ class LogisticModel:
         return baseline, {name: float(expit(self.intercept + weight)) - baseline for name, weight in self.weights.items()}
 
     def churn_probability(self) -> Column:
-        features = self.encoding.features()
-        terms = [f"{features[name]} * {literal(weight)}" for name, weight in self.weights.items()]
-        probability = sigmoid(total([literal(self.intercept), *terms]))
+        probability = sigmoid(f"{literal(self.intercept)} + {self.encoding.weighted_sum(self.weights)}")
         return F.expr(probability if self.target == "churn" else f"1 - {probability}")
 
     @classmethod
@@ -81,16 +79,14 @@ def expit(log_odds: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
-def fit_logistic(rows: DataFrame, specs: Sequence[LogisticSpec], target: Target = "churn") -> list[LogisticModel]:
-    """Fit one model per spec on rows with `observation_date`, `is_churn` and no null feature."""
-    expressions = [list(spec.encoding.features().values()) for spec in specs]
-    inputs = list(dict.fromkeys(expression for features in expressions for expression in ["1", *features]))
-    searches = [
-        _NewtonSearch(spec, [inputs.index(expression) for expression in ["1", *features]])
-        for spec, features in zip(specs, expressions)
-    ]
+def fit_logistic(
+    rows: DataFrame, encoding: Encoding, specs: Sequence[LogisticSpec], target: Target = "churn"
+) -> list[LogisticModel]:
+    """Fit one model per spec on rows with `observation_date`, `is_churn` and no null input."""
+    searches = [_NewtonSearch(spec, encoding) for spec in specs]
     outcome = "int(is_churn)" if target == "churn" else "1 - int(is_churn)"
-    blocks = map_blocks(rows, [*inputs, outcome, "unix_date(observation_date)"], lambda matrix: matrix)
+    inputs = ["unix_date(observation_date)", outcome, *encoding.codes()]
+    blocks = map_blocks(rows, inputs, lambda matrix: matrix[:, np.argsort(matrix[0])])
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(_MAX_PASSES):
@@ -98,7 +94,7 @@ def fit_logistic(rows: DataFrame, specs: Sequence[LogisticSpec], target: Target
             if not active:
                 return [search.model(target) for search in searches]
             trials = [(search.inputs, epoch_day(search.spec.before), search.trial) for search in active]
-            sums = tree_merge(blocks.map(partial(_loss_derivatives, trials)), [0] * len(active), add_each)
+            sums = tree_merge(blocks.map(partial(_derivatives, encoding, trials)), [0] * len(active), add_each)
             for search, derivatives in zip(active, sums):
                 search.advance(derivatives)
     finally:
@@ -106,12 +102,14 @@ def fit_logistic(rows: DataFrame, specs: Sequence[LogisticSpec], target: Target
     raise DataError(f"The regression did not converge in {_MAX_PASSES} passes")
 
 
-def _loss_derivatives(trials: Sequence[tuple[list[int], int, np.ndarray]], block: np.ndarray) -> list[np.ndarray]:
-    """For each trial, the block's summed log loss, gradient and Hessian as one vector."""
+def _derivatives(encoding: Encoding, trials: Sequence[tuple], block: np.ndarray) -> list[np.ndarray]:
+    """For each trial, the summed log loss, gradient and Hessian of a block in date order, as one vector."""
+    days, outcomes = block[:2]
+    all_features = np.vstack([np.ones(len(days)), encoding.expand(block[2:])])
     results = []
     for inputs, before, weights in trials:
-        selected = block[:, block[-1] < before]
-        features, outcome = selected[inputs], selected[-2]
+        n_rows = np.searchsorted(days, before)
+        features, outcome = all_features[inputs, :n_rows], outcomes[:n_rows]
         log_odds = weights @ features
         probability = expit(log_odds)
         loss = np.logaddexp(0, np.where(outcome, -log_odds, log_odds)).sum()
@@ -123,9 +121,11 @@ def _loss_derivatives(trials: Sequence[tuple[list[int], int, np.ndarray]], block
 class _NewtonSearch:
     """The search for one model's weights, intercept first. `trial` is the point to evaluate next."""
 
-    def __init__(self, spec: LogisticSpec, inputs: list[int]):
-        self.spec, self.inputs = spec, inputs
-        self.trial = self._best = np.zeros(len(inputs))
+    def __init__(self, spec: LogisticSpec, encoding: Encoding):
+        self.spec, self._encoding = spec, encoding.without(spec.without_columns)
+        own_features = set(self._encoding.features)
+        self.inputs = np.flatnonzero([True, *(name in own_features for name in encoding.features)])
+        self.trial = self._best = np.zeros(len(self.inputs))
         self._best_objective = np.inf
         self.converged = False
 
@@ -150,7 +150,7 @@ class _NewtonSearch:
 
     def model(self, target: Target) -> LogisticModel:
         intercept, *weights = self.trial.tolist()
-        return LogisticModel(self.spec.encoding, target, intercept, dict(zip(self.spec.encoding.features(), weights)))
+        return LogisticModel(self._encoding, target, intercept, dict(zip(self._encoding.features, weights)))
 
 
 def _minimize_with_l2(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:

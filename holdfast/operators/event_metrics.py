@@ -1,37 +1,21 @@
-"""Behavioral metrics of accounts on scheduled dates, from raw events.
+"""Behavioral metrics from raw events, other than the plain rolling counts.
 
 Events are by far the largest table, and a single automated account can own much of it. So events are always
 combined per account and week before anything is shuffled or multiplied.
 """
 
 from datetime import date, timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.dates import Schedule, active_between, day_ceiling, midnight
+from holdfast.functions.dates import Schedule, active_between, midnight
 from holdfast.functions.sql import literal, named
-
-Closed = Literal["left", "right"]
-BEHAVIOR_KEY = ("account_id", "event_type_id")
-
-# The first day whose window holds the event: [day - length, day) if closed left, (day - length, day] if right.
-_FIRST_DAY = {"left": "date_add(date(event_time), 1)", "right": day_ceiling("event_time")}
+from holdfast.operators.rolling import BEHAVIOR_KEY, Windows
 
 # Distinct-count sketches have 2**14 registers, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
-def rolling_counts(events: DataFrame, schedule: Schedule, days: int, closed: Closed = "left") -> DataFrame:
-    """`n_events` per account, event type and `metric_date` over the `days` up to its 00:00. Zeros have no row."""
-    return window_totals(condense(in_any_window(events, schedule, days), schedule), schedule, days, closed)
-
-
-def in_any_window(events: DataFrame, schedule: Schedule, days: int) -> DataFrame:
-    """Narrow the scan to the time that the schedule's windows span."""
-    return events.where(f"event_time BETWEEN {midnight(schedule.first - timedelta(days))} AND {midnight(schedule.last)}")
-
-
 def condense(events: DataFrame, schedule: Schedule) -> DataFrame:
     """Merge events that no metric on the schedule can tell apart into their latest `event_time` and `n_events`.
 
@@ -48,16 +32,6 @@ def condense(events: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def window_totals(condensed: DataFrame, schedule: Schedule, days: int, closed: Closed = "left") -> DataFrame:
-    """`rolling_counts` of condensed events. Rows are shuffled first and only then copied to their windows."""
-    return (
-        condensed.repartition(*BEHAVIOR_KEY)
-        .selectExpr("*", f"{_window_dates(schedule, days, _FIRST_DAY[closed])} AS metric_date")
-        .groupBy(*BEHAVIOR_KEY, "metric_date")
-        .agg(*named(n_events="sum(n_events)"))
-    )
-
-
 def days_since_event(events: DataFrame, schedule: Schedule) -> DataFrame:
     """Each account's `last_date` with an event, on or before each `metric_date`, and `days_since_event`.
 
@@ -75,22 +49,23 @@ def days_since_event(events: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def counts_when_first_seen(events: DataFrame, schedule: Schedule, days: int, first_load: date) -> DataFrame:
+def counts_when_first_seen(events: DataFrame, windows: Windows, first_load: date) -> DataFrame:
     """The rolling counts that loads on the schedule's dates from `first_load` on would see first.
 
     A load sees the events received before its day and covers all dates up to its own. `loaded_on` is the first
     load to find any event for a key, and `n_events` is what it finds. One scan thus serves any number of loads.
     """
+    schedule = windows.schedule
     first_visible = f"greatest({literal(first_load)}, {schedule.ceiling('date_add(received_date, 1)')})"
     arrivals = (
-        in_any_window(events, schedule, days)
+        windows.narrow(events)
         .where(f"received_date < {literal(schedule.dates[-1])}")
-        .groupBy(*BEHAVIOR_KEY, *named(first_date=schedule.ceiling(_FIRST_DAY["left"]), first_visible=first_visible))
+        .groupBy(*BEHAVIOR_KEY, *named(first_date=windows.first_date, first_visible=first_visible))
         .count()
     )
     return (
         arrivals.repartition(*BEHAVIOR_KEY)
-        .selectExpr("*", f"{_window_dates(schedule, days, 'first_date')} AS metric_date")
+        .selectExpr("*", f"{windows.each_date_from('first_date')} AS metric_date")
         .groupBy(*BEHAVIOR_KEY, "metric_date", *named(seen_on="greatest(metric_date, first_visible)"))
         .agg(*named(n_events="sum(count)"))
         .groupBy(*BEHAVIOR_KEY, "metric_date")
@@ -98,18 +73,18 @@ def counts_when_first_seen(events: DataFrame, schedule: Schedule, days: int, fir
     )
 
 
-def approx_rolling_accounts(events: DataFrame, schedule: Schedule, days: int) -> DataFrame:
-    """Exact `n_events` and `approx_accounts` per event type over the `days` before each `metric_date`.
+def approx_rolling_accounts(events: DataFrame, windows: Windows) -> DataFrame:
+    """Exact `n_events` and `approx_accounts` per event type and `metric_date`.
 
     Each event goes into one weekly sketch, and windows are unions of sketches, so no account id is shuffled.
     """
     weekly = (
-        in_any_window(events, schedule, days)
-        .groupBy("event_type_id", *named(first_date=schedule.ceiling(_FIRST_DAY["left"])))
+        windows.narrow(events)
+        .groupBy("event_type_id", *named(first_date=windows.first_date))
         .agg(*named(n_events="count(*)", sketch=f"hll_sketch_agg(account_id, {_SKETCH_BITS})"))
     )
     windows = (
-        weekly.selectExpr("*", f"{_window_dates(schedule, days, 'first_date')} AS metric_date")
+        weekly.selectExpr("*", f"{windows.each_date_from('first_date')} AS metric_date")
         .groupBy("metric_date", "event_type_id")
         .agg(*named(n_events="sum(n_events)", sketch="hll_union_agg(sketch)"))
     )
@@ -136,9 +111,3 @@ def average_behavior(
             f"try_divide(try_divide(n_event, n_account), {n_months}) AS events_per_account_per_month",
         )
     )
-
-
-def _window_dates(schedule: Schedule, days: int, first_day: str) -> str:
-    if days < 1 or days % schedule.step_days:
-        raise ValueError(f"A window must span whole steps of {schedule.step_days} days, not {days} days")
-    return schedule.each_date_between(first_day, f"date_add({first_day}, {days - 1})")

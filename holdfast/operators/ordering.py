@@ -17,31 +17,38 @@ from holdfast.runtime.small import join_summary
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], value: str, amounts: Sequence[str], descending: bool = False
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    amounts: Sequence[str],
+    descending: bool = False,
+    needed: str | None = None,
 ) -> DataFrame:
     """Add `<amount>_upto`, the group's sum through the row in order of `value`, and `<amount>_total`.
 
-    The rows must be aggregated to one per group and value.
+    The rows must be aggregated to one per group and value. A caller that looks for certain totals can say which
+    slices are `needed`, in terms of `<amount>_before`, `<amount>_through` and `<amount>_total`.
     """
     order = F.desc(value) if descending else F.asc(value)
-    sliced = materialize(_slices(rows, [*group, order]))
+    sliced, slice_key = materialize(_slices(rows, [*group, order])), [*group, "_slice"]
     by_group = f"PARTITION BY {', '.join(group)}"
+    in_slice = f"{by_group}, _slice ORDER BY {value} {'DESC' if descending else 'ASC'} ROWS UNBOUNDED PRECEDING"
+    bounds, totals = {}, {}
+    for amount in amounts:
+        bounds[f"{amount}_through"] = f"sum({amount}) OVER ({by_group} ORDER BY _slice)"
+        bounds[f"{amount}_before"] = f"sum({amount}) OVER ({by_group} ORDER BY _slice) - {amount}"
+        bounds[f"{amount}_total"] = f"sum({amount}) OVER ({by_group})"
+        totals[f"{amount}_upto"] = f"{amount}_before + sum({amount}) OVER ({in_slice})"
     offsets = (
-        sliced.groupBy(*group, "_slice")
+        sliced.groupBy(slice_key)
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
-        .selectExpr(
-            *group,
-            "_slice",
-            *(f"sum({amount}) OVER ({by_group} ORDER BY _slice) - {amount} AS _{amount}_before" for amount in amounts),
-            *(f"sum({amount}) OVER ({by_group}) AS {amount}_total" for amount in amounts),
-        )
+        .select(*slice_key, *named(**bounds))
+        .where(needed or "true")
     )
-    in_slice = f"{by_group}, _slice ORDER BY {value} {'DESC' if descending else 'ASC'} ROWS UNBOUNDED PRECEDING"
-    summed = sliced.selectExpr("*", *(f"sum({amount}) OVER ({in_slice}) AS _{amount}_here" for amount in amounts))
-    return join_summary(summed, offsets, [*group, "_slice"]).selectExpr(
-        *rows.columns,
-        *(f"_{amount}_before + _{amount}_here AS {amount}_upto" for amount in amounts),
-        *(f"{amount}_total" for amount in amounts),
+    return (
+        join_summary(sliced, offsets, slice_key)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .select(*rows.columns, *named(**totals), *(f"{amount}_total" for amount in amounts))
     )
 
 

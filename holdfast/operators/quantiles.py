@@ -32,10 +32,16 @@ def exact_quantiles(counts: DataFrame, group: Sequence[str], steps: Sequence[int
     computed in integers. `floor_value` is the largest value that does not exceed it, so comparing values with
     `floor_value` gives the outcome of comparing them with the quantile in exact arithmetic.
     """
-    totals = with_running_totals(counts.select(*group, "value", "n_rows"), group, "value", ["n_rows"])
-    target = "(n_rows_total - 1) * step"
-    neighbors = totals.selectExpr("*", f"explode({array(map(str, steps))}) AS step").where(
-        f"{target} > (n_rows_upto - n_rows - 1) * {out_of} AND {target} < n_rows_upto * {out_of}"
+    each_step, target = array(map(str, steps)), "(n_rows_total - 1) * step"
+
+    def borders_target(before: str, through: str) -> str:
+        return f"{target} > ({before} - 1) * {out_of} AND {target} < {through} * {out_of}"
+
+    needed = f"exists({each_step}, step -> {borders_target('n_rows_before', 'n_rows_through')})"
+    neighbors = (
+        with_running_totals(counts.select(*group, "value", "n_rows"), group, "value", ["n_rows"], needed=needed)
+        .selectExpr("*", f"explode({each_step}) AS step")
+        .where(borders_target("n_rows_upto - n_rows", "n_rows_upto"))
     )
     return neighbors.groupBy(*group, "step").agg(
         *named(

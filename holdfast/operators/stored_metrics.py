@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from holdfast.columns import COUNT_SUFFIX
 from holdfast.defaults import MONTH_DAYS
-from holdfast.functions.dates import Schedule, midnight
+from holdfast.functions.dates import Schedule
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.sql import literal, named, one_row_each
-from holdfast.operators.event_metrics import condense, days_since_event, window_totals
+from holdfast.operators.event_metrics import condense, days_since_event
 from holdfast.operators.periods import tenure_in_period
+from holdfast.operators.rolling import Windows
 from holdfast.runtime.scratch import materialize
 from holdfast.runtime.small import small_frame
 from holdfast.sources.lookup import Lookup
@@ -54,18 +55,17 @@ def base_metric_names(event_types: Lookup) -> list[str]:
 
 
 def base_metrics(events: DataFrame, event_types: Lookup, subscriptions: DataFrame, schedule: Schedule) -> DataFrame:
-    """Every metric that comes straight from raw data, for all scheduled dates, from one scan of the events."""
-    is_newfriend = event_types.is_named("newfriend")
-    recent = f"event_time >= {midnight(schedule.first)} - INTERVAL {UNFRIEND_DAYS} DAYS"
-    relevant = event_types.keep(events).where(
-        f"event_time < {midnight(schedule.last)} + INTERVAL 1 DAY AND ({recent} OR {is_newfriend})"
-    )
-    condensed = materialize(condense(relevant, schedule))
-    unfriends = window_totals(event_types.keep(condensed, ["unfriend"]), schedule, UNFRIEND_DAYS, "right")
+    """Every metric that comes straight from raw data, for all scheduled dates.
+
+    One scan counts all types. Friendship events, which are few and matter for longer, share a second one.
+    """
+    friendships = materialize(condense(event_types.keep(events, ["newfriend", "unfriend"]), schedule))
+    recency = days_since_event(event_types.keep(friendships, ["newfriend"]), schedule)
+    unfriends = Windows(schedule, UNFRIEND_DAYS, "right").counts(event_types.keep(friendships, ["unfriend"]), "n_events")
     return (
-        as_count_metrics(window_totals(condensed, schedule, MONTH_DAYS), event_types)
+        as_count_metrics(Windows(schedule, MONTH_DAYS).counts(event_types.keep(events)), event_types)
         .union(as_metric(unfriends, UNFRIEND_RATE, f"n_events * {MONTH_DAYS} / {UNFRIEND_DAYS}"))
-        .union(as_metric(days_since_event(condensed.where(is_newfriend), schedule), FRIEND_RECENCY, "days_since_event"))
+        .union(as_metric(recency, FRIEND_RECENCY, "days_since_event"))
         .union(as_metric(tenure_in_period(subscriptions, schedule), TENURE, "account_tenure"))
     )
 

@@ -90,9 +90,7 @@ def raw_to_wide_dataset(
 
     periods = run.table("sampled_periods", lambda: active_periods(subscriptions, first, as_of))
     observations = run.table("sampled_observations", lambda: sample_observations(periods, first, as_of))
-    run.step(
-        "base_metrics", lambda: weekly_metric_backfill(spark, data_dir, output_dir=out.root, first=first_week, last=as_of)
-    )
+    run.step("base_metrics", weekly_metric_backfill, spark, data_dir, output_dir=out.root, first=first_week, last=as_of)
     store = MetricStore(out)
     run.step("derived_metrics", lambda: store.load(derived_metrics(store.values(), store.names), DERIVED_METRICS))
     observed = run.table(

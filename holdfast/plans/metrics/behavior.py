@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import AS_OF, FIRST_METRIC_WEEK, MONTH_DAYS
 from holdfast.functions.dates import Schedule
-from holdfast.operators.event_metrics import approx_rolling_accounts, average_behavior, days_since_event, rolling_counts
+from holdfast.operators.event_metrics import approx_rolling_accounts, average_behavior, days_since_event
+from holdfast.operators.rolling import Windows
 from holdfast.sources.tables import read_events, read_table
 
 
@@ -29,7 +30,7 @@ def rolling_like_counts(
 ) -> DataFrame:
     """Each account's likes over the 28 days before every weekly date. Overlapping spans keep the metric fresh."""
     events, _ = read_events(spark, data_dir, [event_type])
-    counts = rolling_counts(events, Schedule(first, last), MONTH_DAYS)
+    counts = Windows(Schedule(first, last), MONTH_DAYS).counts(events)
     return counts.select("account_id", "metric_date", counts["n_events"].alias(f"n_{event_type}_per_month"))
 
 
@@ -46,7 +47,8 @@ def sparse_unfriend_rate(
 ) -> DataFrame:
     """A rare behavior counted over a long span and scaled to 28 days, so that fewer accounts measure zero."""
     events, _ = read_events(spark, data_dir, [event_type])
-    return rolling_counts(events, Schedule(as_of, as_of, days), days, "right").selectExpr(
+    counts = Windows(Schedule(as_of, as_of, days), days, "right").counts(events)
+    return counts.selectExpr(
         "account_id", "metric_date", "n_events AS total_count", f"n_events * {MONTH_DAYS} / {days} AS rate_per_28_days"
     )
 
@@ -56,4 +58,4 @@ def approx_active_accounts(
 ) -> DataFrame:
     """An estimate of how many distinct accounts show each behavior in the 28 days before every weekly date."""
     events, event_types = read_events(spark, data_dir)
-    return event_types.with_names(approx_rolling_accounts(events, Schedule(first, last), MONTH_DAYS))
+    return event_types.with_names(approx_rolling_accounts(events, Windows(Schedule(first, last), MONTH_DAYS)))

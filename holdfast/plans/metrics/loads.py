@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.defaults import AS_OF, FIRST_METRIC_WEEK, MONTH_DAYS
 from holdfast.functions.dates import Schedule
 from holdfast.functions.sql import literal
-from holdfast.operators.event_metrics import counts_when_first_seen, rolling_counts
+from holdfast.operators.event_metrics import counts_when_first_seen
 from holdfast.operators.periods import tenure_in_period, tenure_since_signup
+from holdfast.operators.rolling import Windows
 from holdfast.operators.stored_metrics import (
     DERIVED_METRICS,
     TENURE,
@@ -41,7 +42,7 @@ def count_metric_load(
     Returns all rows of those metrics; `inserted` marks the added ones.
     """
     events, event_types = read_events(spark, data_dir, types)
-    counts = rolling_counts(events, Schedule(first, last), MONTH_DAYS)
+    counts = Windows(Schedule(first, last), MONTH_DAYS).counts(events)
     out = Workspace(spark, output_dir)
     return _fill_gaps(out, data_dir, as_count_metrics(counts, event_types), count_metric_names(types))
 
@@ -125,7 +126,7 @@ def weekly_metric_catchup(
     if due:
         events, event_types = read_events(spark, data_dir)
         names = count_metric_names(list(event_types.ids))
-        counts = counts_when_first_seen(events, schedule, MONTH_DAYS, due[0])
+        counts = counts_when_first_seen(events, Windows(schedule, MONTH_DAYS), due[0])
         new_values = store.absent(as_count_metrics(counts, event_types, keep=["loaded_on"]), names)
         pending = out.replace("pending_metrics", new_values, partition_by=["loaded_on"])
         for day in due:

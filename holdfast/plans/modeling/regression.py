@@ -4,12 +4,13 @@ It models retention rather than churn so that a positive weight means a good beh
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABELLED_KEY, OBSERVATION_KEY
-from holdfast.defaults import C_VALUES, TARGET_PCT
+from holdfast.defaults import AS_OF, C_VALUES, FIRST_OBSERVATION, TARGET_PCT
 from holdfast.errors import DataError
 from holdfast.functions.sql import named
 from holdfast.models.encoding import Encoding
@@ -17,9 +18,11 @@ from holdfast.models.grouping import MetricGroups
 from holdfast.models.logistic import LogisticModel, LogisticSpec, fit_logistic
 from holdfast.models.registry import load_model, predictions_of, save_model, with_churn_probability
 from holdfast.operators.ranking_quality import ranking_quality
+from holdfast.plans.datasets.wide import current_demographic_export, historical_dataset_export
 from holdfast.plans.preparation.current import load_grouping, scorable_customers
 from holdfast.plans.preparation.history import GroupedHistory
 from holdfast.runtime.small import small_frame
+from holdfast.sources.resumable import ResumableRun
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
@@ -45,6 +48,13 @@ def retention_regression(
     return summary
 
 
+def retention_predictions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Each past observation's churn and retention probability beside what really happened."""
+    saved = _saved_retention_model(spark, data_dir, model_dir)
+    scored = with_churn_probability(_rescored_history(saved, data_dir), load_model(saved, RETENTION_MODEL))
+    return scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES)
+
+
 def regression_strength_sweep(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, c_values: Sequence[float] = C_VALUES
 ) -> DataFrame:
@@ -72,9 +82,7 @@ def saved_model_evaluation(
 ) -> DataFrame:
     """ROC area and top-decile lift of the retention model saved in `model_dir`, or else of one fitted first."""
     saved = _saved_retention_model(spark, data_dir, model_dir)
-    scaler, groups = load_grouping(saved)
-    complete = read_table(spark, data_dir, "churn_history").dropna(subset=scaler.metrics)
-    rows = groups.transform(scaler.transform(complete, ["is_churn"]), ["is_churn"])
+    rows = _rescored_history(saved, data_dir)
     _require_both_classes(rows)
     predictions = predictions_of(rows, {RETENTION_MODEL: load_model(saved, RETENTION_MODEL)}, ["is_churn"])
     return ranking_quality(predictions, ["model_name"], top_pct).selectExpr(
@@ -101,20 +109,45 @@ def current_churn_forecast(
     """Each current customer's churn probability under the model saved in `model_dir`, or else one fitted first."""
     out, saved = Workspace(spark, output_dir), _saved_retention_model(spark, data_dir, model_dir)
     scaler, groups = load_grouping(saved)
-    scores = scaler.transform(scorable_customers(out, data_dir, scaler, strict), OBSERVATION_KEY)
+    customers = scorable_customers(out, read_table(spark, data_dir, "current_customers"), scaler, strict)
+    scores = scaler.transform(customers, OBSERVATION_KEY)
     scored = with_churn_probability(groups.transform(scores, OBSERVATION_KEY), load_model(saved, RETENTION_MODEL))
     return out.replace("current_forecast", scored.selectExpr(*OBSERVATION_KEY, *_PROBABILITIES))
 
 
+def store_to_churn_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    first: date = FIRST_OBSERVATION,
+    as_of: date = AS_OF,
+    c_value: float = 1.0,
+) -> DataFrame:
+    """From the metric store and the stored labels to a churn forecast for every current customer.
+
+    The stages export the labelled and the current dataset, fit the retention regression on the first and apply
+    it to the second. A run that stopped continues after its last finished stage.
+    """
+    out = Workspace(spark, output_dir)
+    run = ResumableRun(out, "store_to_churn_forecast", data_dir=data_dir, first=first, as_of=as_of, c_value=c_value)
+    run.step("history", historical_dataset_export, spark, data_dir, output_dir=out.root, first=first, as_of=as_of)
+    run.step("customers", current_demographic_export, spark, data_dir, output_dir=out.root)
+    run.step("model", retention_regression, spark, out.root, output_dir=out.root, c_value=c_value)
+    forecast = current_churn_forecast(spark, out.root, output_dir=out.root, model_dir=out.root)
+    run.finish()
+    return forecast
+
+
 def _fit_and_save(
     out: Workspace, data_dir: str, strengths: dict[str, float]
 ) -> tuple[GroupedHistory, dict[str, LogisticModel]]:
     history = GroupedHistory.fit(read_table(out.spark, data_dir, "churn_history"))
-    specs = [LogisticSpec(Encoding.unchanged(history.groups.names), "l1", c_value) for c_value in strengths.values()]
+    specs = [LogisticSpec("l1", c_value) for c_value in strengths.values()]
     rows = history.model_rows
     n_rows = _require_both_classes(rows)
     out.report("regression_rows", {"used": n_rows, "left_out_for_missing_values": history.rows.count() - n_rows})
-    models = dict(zip(strengths, fit_logistic(rows, specs, "retention")))
+    models = dict(zip(strengths, fit_logistic(rows, Encoding.unchanged(history.groups.names), specs, "retention")))
     history.save(out)
     for name, model in models.items():
         save_model(out, name, model, c_value=strengths[name])
@@ -128,6 +161,13 @@ def _saved_retention_model(spark: SparkSession, data_dir: str, model_dir: str |
     return saved
 
 
+def _rescored_history(saved: Workspace, data_dir: str) -> DataFrame:
+    """The saved groups' scores for the observations that have all measures."""
+    scaler, groups = load_grouping(saved)
+    complete = read_table(saved.spark, data_dir, "churn_history").dropna(subset=scaler.metrics)
+    return groups.transform(scaler.transform(complete, LABELLED_KEY), LABELLED_KEY)
+
+
 def _require_both_classes(rows: DataFrame) -> int:
     """Return the number of rows, or fail if all of them have the same label."""
     n_rows, n_churn = rows.agg(*named(n_rows="count(*)", n_churn="count_if(is_churn)")).first()

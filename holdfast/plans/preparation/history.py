@@ -1,7 +1,7 @@
 """Scores, behavior groups and indicators, fitted on the labelled history."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -82,6 +82,16 @@ def fat_tail_scores(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return _flagged_scores(scores, scaler, ["skew_score", "fattail_score"])
 
 
+def score_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transform, mean and deviation behind each measure's score, for translating scores back into behavior."""
+    scaler = MetricScaler.fit(read_table(spark, data_dir, "churn_history"), MEASURES)
+    return small_frame(
+        spark,
+        [(metric, *astuple(scale)) for metric, scale in scaler.scales.items()],
+        "metric string, skew_score boolean, fattail_score boolean, mean double, std double",
+    )
+
+
 def metric_groups(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, threshold: float = EXPLORATION_THRESHOLD
 ) -> DataFrame:

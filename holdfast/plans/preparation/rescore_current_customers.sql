@@ -1,8 +1,4 @@
 WITH segments AS MATERIALIZED (${current_segment_table})
 SELECT account_id, observation_date, group_name AS feature, group_score AS feature_value FROM segments
 UNION ALL
-SELECT account_id, observation_date, indicator_name, ${indicator_flag_column}
-FROM (
-    SELECT *, unnest((SELECT list(indicator_name) FROM (${indicator_names}))) AS indicator_name
-    FROM current_customers SEMI JOIN segments USING (account_id)
-)
+FROM (${current_category_dummies}) SEMI JOIN segments USING (account_id)

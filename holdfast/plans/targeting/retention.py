@@ -46,6 +46,12 @@ def retention_priority_list(
     return queue
 
 
+def retention_priority_summary(spark: SparkSession, data_dir: str, *, top_pct: int = TARGET_PCT) -> DataFrame:
+    """Rows, churners and churn rate on and off each model's list, which shows the churn that the list misses."""
+    predictions = read_table(spark, data_dir, "risk_scores").select(*RANKING_INPUTS)
+    return priority_summary(rank_by_risk(predictions, top_pct))
+
+
 def retention_kpi_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, top_pct: int = TARGET_PCT
 ) -> DataFrame:

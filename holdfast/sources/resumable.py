@@ -27,12 +27,12 @@ class ResumableRun:
         resumes = earlier and not earlier["finished"] and earlier["settings"] == self._settings
         self._done: list[str] = earlier["done"] if resumes else []
 
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Carry out the action unless this run already has."""
+    def step(self, name: str, action: Callable[..., object], *arguments: Any, **keywords: Any) -> None:
+        """Call the action with the arguments, unless this run already has."""
         if name in self._done:
             log.info("Stage %s is already done", name)
             return
-        action()
+        action(*arguments, **keywords)
         self._done.append(name)
         self._save(finished=False)
 

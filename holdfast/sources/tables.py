@@ -1,4 +1,8 @@
-"""The input tables: `<name>.parquet` or `<name>.csv` in one folder, each a file or a folder of files."""
+"""The input tables.
+
+A table is `<name>.parquet` or `<name>.csv` in the data folder, as a file or a folder of files. It can also be
+the output `<name>` of an earlier job, so one job's output folder serves as the next one's data folder.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +14,7 @@ from holdfast.sources.csv import read_csv
 from holdfast.sources.files import Folder
 from holdfast.sources.lookup import Lookup
 from holdfast.sources.schemas import SCHEMAS, ddl, require_columns
+from holdfast.sources.workspace import Workspace
 
 # Stored types that are accepted in place of a declared one.
 _ALSO_ACCEPTED = {
@@ -27,9 +32,14 @@ _LENIENT_COLUMNS = {"churn_history": MEASURES}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table and check it against its declared schema. Other columns are left out."""
     folder, schema = Folder(spark, data_dir), SCHEMAS[name]
-    if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
-        return read_csv(spark, folder.path(f"{name}.csv"), schema, _LENIENT_COLUMNS.get(name, ()))
-    rows = spark.read.parquet(folder.path(f"{name}.parquet"))
+    if folder.exists(f"{name}.parquet"):
+        rows = spark.read.parquet(folder.path(f"{name}.parquet"))
+    elif folder.exists(f"{name}.csv"):
+        rows = read_csv(spark, folder.path(f"{name}.csv"), schema, _LENIENT_COLUMNS.get(name, ()))
+    elif (earlier := Workspace(spark, data_dir)).has(name):
+        rows = earlier.read(name)
+    else:
+        raise DataError(f"There is no table {name} in {data_dir}")
     require_columns(rows, schema, name)
     stored = {column: kind.partition("(")[0] for column, kind in rows.dtypes}
     wrong = [

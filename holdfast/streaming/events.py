@@ -9,8 +9,8 @@ from holdfast.defaults import FILES_PER_BATCH, FIRST_METRIC_WEEK, MONTH_DAYS
 from holdfast.functions.dates import Schedule, day_ceiling, midnight
 from holdfast.functions.sql import literal, named
 from holdfast.operators.behavior import daily_behavior
-from holdfast.operators.event_metrics import BEHAVIOR_KEY, window_totals
 from holdfast.operators.lookback import DAILY_KEY, with_lookback_totals
+from holdfast.operators.rolling import BEHAVIOR_KEY, TALLY_KEY, Windows
 from holdfast.sources.tables import read_lookup, read_table, stream_table
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.running_totals import RunningTotals
@@ -20,22 +20,17 @@ def stream_rolling_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Each account's events of every type in the 28 days before every Sunday, including spans still open."""
-    event_types, sundays = read_lookup(spark, data_dir, "event_types"), Schedule(FIRST_METRIC_WEEK)
-    week_start = f"CAST({sundays.ceiling('date_sub(date(event_time), 6)')} AS timestamp_ntz)"
-
-    def count_by_week(events: DataFrame) -> DataFrame:
-        by_week = event_types.keep(events).groupBy(*BEHAVIOR_KEY, *named(event_time=week_start))
-        return by_week.agg(*named(n_events="count(*)"))
-
-    weekly = RunningTotals(
+    event_types = read_lookup(spark, data_dir, "event_types")
+    windows = Windows(Schedule(FIRST_METRIC_WEEK), MONTH_DAYS)
+    tallies = RunningTotals(
         Workspace(spark, output_dir),
-        "weekly_event_counts",
+        "rolling_counts",
         stream_table(spark, data_dir, "account_events", files_per_batch),
-        count_by_week,
-        key=[*BEHAVIOR_KEY, "event_time"],
-        merge={"n_events": "sum"},
+        lambda events: windows.tally(event_types.keep(events)),
+        key=TALLY_KEY,
+        merge=dict.fromkeys(windows.counters, "sum"),
     )
-    return event_types.with_names(window_totals(weekly.catch_up(), sundays, MONTH_DAYS))
+    return event_types.with_names(windows.spread(tallies.catch_up()))
 
 
 def stream_event_recency(

@@ -51,7 +51,8 @@ class RunningTotals:
         spark, parts = self._out.spark, self._current_parts()
         if not parts:
             return self._summarize(small_frame(spark, [], self._stream.schema.toDDL()))
-        return self._merged(spark.read.parquet(*parts))
+        rows = spark.read.parquet(*parts)
+        return self._merged(rows) if len(parts) > 1 else rows
 
     def add_batch(self, batch: DataFrame, number: int) -> None:
         part = f"{self._name}/batches/{number:012d}"

@@ -10,6 +10,7 @@ from holdfast.columns import MEASURES
 from holdfast.functions.dates import Schedule
 from holdfast.operators.event_metrics import approx_rolling_accounts
 from holdfast.operators.ranking_quality import approx_quality, ranking_quality
+from holdfast.operators.rolling import Windows
 from holdfast.operators.targeting import approx_thresholds
 from holdfast.plans.exploration.profiles import approx_dataset_quantiles
 from holdfast.plans.metrics.behavior import approx_active_accounts
@@ -100,10 +101,10 @@ def test_repeating_or_reordering_events_never_changes_the_estimate(spark):
         .where("account_id < event_type_id")
         .selectExpr("*", "TIMESTAMP_NTZ'2020-02-01' + make_dt_interval(account_id % 9) AS event_time")
     )
-    schedule = Schedule(date(2020, 2, 2), date(2020, 2, 16))
+    windows = Windows(Schedule(date(2020, 2, 2), date(2020, 2, 16)), 28)
 
-    once = rows_of(approx_rolling_accounts(events, schedule, 28))
-    twice = rows_of(approx_rolling_accounts(events.union(events).repartition(7), schedule, 28))
+    once = rows_of(approx_rolling_accounts(events, windows))
+    twice = rows_of(approx_rolling_accounts(events.union(events).repartition(7), windows))
 
     assert twice == [(day, kind, 2 * n_events, estimate) for day, kind, n_events, estimate in once]
     assert [estimate for *_, estimate in once] == pytest.approx([n_events for *_, n_events, _ in once], rel=0.03)

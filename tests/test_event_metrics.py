@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from holdfast.functions.dates import Schedule, add_months
-from holdfast.operators.event_metrics import days_since_event, rolling_counts
+from holdfast.operators.event_metrics import days_since_event
+from holdfast.operators.rolling import Windows
 from tests.support import frame, rows_of
 
 TICK = timedelta(microseconds=1)
@@ -21,21 +22,21 @@ def test_a_window_holds_exactly_one_of_its_ends(spark, closed, counted):
     end = datetime(2020, 3, 8)
     start = end - timedelta(28)
     events = events_at(spark, [start - TICK, start, start + TICK, end - TICK, end, end + TICK])
-    counts = rolling_counts(events, Schedule(end.date(), end.date()), 28, closed)
+    counts = Windows(Schedule(end.date(), end.date()), 28, closed).counts(events)
     assert [row[0] for row in rows_of(counts)] == counted
 
 
-@pytest.mark.parametrize("step_days", [1, 3])
-def test_rolling_counts_on_any_rhythm_also_before_1970(spark, step_days):
-    moments = [datetime(1969, 12, 20) + timedelta(hours=8 * step) for step in range(70)]
-    schedule = Schedule(date(1969, 12, 27), date(1970, 1, 9), step_days)
+@pytest.mark.parametrize(("step_days", "days"), [(1, 6), (3, 6), (1, 40)])
+def test_rolling_counts_on_any_rhythm_also_before_1970(spark, step_days, days):
+    moments = [datetime(1969, 12, 20) + timedelta(hours=8 * step) for step in range(160)]
+    schedule = Schedule(date(1969, 12, 27), date(1970, 2, 4), step_days)
     expected = [
         (account, 0, day, 1)
         for account, moment in enumerate(moments)
         for day in schedule.dates
-        if day - timedelta(6) <= moment.date() < day
+        if day - timedelta(days) <= moment.date() < day
     ]
-    assert rows_of(rolling_counts(events_at(spark, moments), schedule, 6)) == expected
+    assert rows_of(Windows(schedule, days).counts(events_at(spark, moments))) == expected
 
 
 def test_recency_reaches_back_without_limit_and_counts_the_day_itself(spark):
@@ -44,11 +45,11 @@ def test_recency_reaches_back_without_limit_and_counts_the_day_itself(spark):
     assert rows_of(found.select("account_id", "days_since_event")) == [(0, 366), (0, 373), (1, 0)]
 
 
-def test_impossible_schedules_and_windows_are_refused(spark):
+def test_impossible_schedules_and_windows_are_refused():
     with pytest.raises(ValueError, match="no dates"):
         Schedule(date(2020, 2, 2), date(2020, 2, 1))
     with pytest.raises(ValueError, match="whole steps"):
-        rolling_counts(events_at(spark, []), Schedule(date(2020, 2, 2), date(2020, 3, 1)), 30)
+        Windows(Schedule(date(2020, 2, 2), date(2020, 3, 1)), 30)
 
 
 def test_adding_months_stops_at_the_end_of_the_month():

@@ -16,14 +16,16 @@ from holdfast.plans.modeling.purged import logistic_purged_validation
 from holdfast.plans.modeling.regression import (
     current_churn_forecast,
     regression_strength_sweep,
+    retention_predictions,
     retention_regression,
     saved_model_evaluation,
+    store_to_churn_forecast,
 )
 from holdfast.runtime.small import small_frame
 from holdfast.sources.workspace import Workspace
 from holdfast.sql_definitions import sql_for
 from tests.awkward_tables import awkward_tables
-from tests.support import average_precision, roc_area, run_sql, write_tables
+from tests.support import assert_same_rows, average_precision, roc_area, rows_of, run_sql, write_tables
 
 
 def l1_optimum(features: pd.DataFrame, outcome: pd.Series, c_value: float) -> np.ndarray:
@@ -75,6 +77,21 @@ def test_the_retention_model_is_optimal_and_scores_alike_after_reloading(spark,
         with_churn_probability(spark.range(1), load_model(out, "retention"))
 
 
+def test_past_observations_score_the_same_with_the_saved_model(spark, tiny_data, tmp_path):
+    out = Workspace(spark, str(tmp_path))
+    retention_regression(spark, tiny_data, output_dir=out.root)
+    rescored = retention_predictions(spark, tiny_data, model_dir=out.root)
+    assert rows_of(rescored) == rows_of(out.read("retention_predictions"))
+
+
+def test_the_forecast_from_the_store_equals_that_from_the_exported_files(spark, sample_data, tmp_path):
+    exports = {"churn_history": "historical_dataset_export", "current_customers": "current_demographic_export"}
+    files = write_tables(tmp_path, **{name: run_sql(sample_data, sql_for(job)).to_pylist() for name, job in exports.items()})
+    expected = current_churn_forecast(spark, files).toArrow()
+    assert expected.num_rows
+    assert_same_rows(store_to_churn_forecast(spark, sample_data).toArrow(), expected)
+
+
 def test_stronger_penalties_remove_weights_exactly(spark, sample_data, history, tmp_path):
     out, features = Workspace(spark, str(tmp_path)), history.filter(like="group_")
 
@@ -149,7 +166,7 @@ def test_separable_classes_copies_of_a_feature_and_outliers_converge(spark, pena
         [(date(2020, 1, 1), value > 0, value, value, 0.0) for value in values],
         "observation_date date, is_churn boolean, a double, twin double, flat double",
     )
-    (model,) = fit_logistic(rows, [LogisticSpec(Encoding.unchanged(["a", "twin", "flat"]), penalty, 100.0)])
+    (model,) = fit_logistic(rows, Encoding.unchanged(["a", "twin", "flat"]), [LogisticSpec(penalty, 100.0)])
     risks = [row.churn_probability for row in with_churn_probability(rows, model).collect()]
     assert risks == pytest.approx([0, 0, 0, 1, 1, 1], abs=0.05)
     assert model.weights["flat"] == 0
