@@ -20,8 +20,9 @@ MONTH_DAYS = 28
 # Days of tenure below which a customer's metrics say too little to score them.
 MIN_TENURE = 14
 
-# Share of customers, in percent, that the retention team can contact.
+# Share of customers, in percent, that the retention team can contact, and the shares for which lift is reported.
 TARGET_PCT = 10
+BUDGETS = (5, 10, 20)
 
 # Countries that are pooled into regions.
 COUNTRY_GROUPS = {

@@ -16,7 +16,7 @@ def hundredths(numerator: str, denominator: str) -> str:
     return f"((2 * ({numerator}) + {denominator}) div nullif(2 * {denominator}, 0)) / 100D"
 
 
-def percent_rounded_up(count: str, percent: int | str) -> str:
+def percent_rounded_up(count: str, percent: int) -> str:
     return f"(({count} * {percent} + 99) div 100)"
 
 

@@ -69,12 +69,11 @@ class Encoding:
 
     def weighted_sum(self, weights: Mapping[str, float]) -> str:
         """The sum of the encoded features times their weights. A category costs one lookup, however many levels."""
-        numbers = [f"{self._standardized(column)} * {literal(weights[column])}" for column in self.scales]
-        categories = [
-            mapped(quoted(column), {level: weights[name] for level, name in zip(levels, self.features_of(column))}, "0D")
-            for column, levels in self.levels.items()
-        ]
-        return total([*numbers, *categories])
+        terms = [f"{self._standardized(column)} * {literal(weights[column])}" for column in self.scales]
+        for column, levels in self.levels.items():
+            by_level = {level: weights[name] for level, name in zip(levels, self.features_of(column))}
+            terms.append(mapped(quoted(column), by_level, "0D"))
+        return total(terms)
 
     def codes(self) -> list[str]:
         """What tasks read, one value per column: the number itself, or the level's position (0 if new)."""

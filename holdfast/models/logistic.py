@@ -63,8 +63,8 @@ class LogisticModel:
 
     def impacts(self) -> tuple[float, dict[str, float]]:
         """The target's probability for an average customer, and how one deviation of each feature changes it."""
-        baseline = float(expit(self.intercept))
-        return baseline, {name: float(expit(self.intercept + weight)) - baseline for name, weight in self.weights.items()}
+        baseline, *raised = expit(self.intercept + np.array([0, *self.weights.values()])).tolist()
+        return baseline, {name: probability - baseline for name, probability in zip(self.weights, raised)}
 
     def churn_probability(self) -> Column:
         probability = sigmoid(f"{literal(self.intercept)} + {self.encoding.weighted_sum(self.weights)}")
@@ -143,7 +143,7 @@ class _NewtonSearch:
             self.trial = (self.trial + self._best) / 2
             return
         self._best, self._best_objective = self.trial, objective
-        solve = _minimize_with_l1 if is_sparse else _minimize_with_l2
+        solve = _step_with_l1 if is_sparse else _step_with_l2
         self.trial = solve(self._best, gradient, hessian + _TOLERANCE * np.eye(size), strengths)
         step = self.trial - self._best
         self.converged = step @ hessian @ step < negligible
@@ -153,11 +153,11 @@ class _NewtonSearch:
         return LogisticModel(self._encoding, target, intercept, dict(zip(self._encoding.features, weights)))
 
 
-def _minimize_with_l2(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+def _step_with_l2(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
     return start - np.linalg.solve(hessian + np.diag(strengths), gradient + strengths * start)
 
 
-def _minimize_with_l1(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+def _step_with_l1(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
     """Coordinate descent on the loss's quadratic approximation, which sets weak weights to exactly 0."""
     weights, slope = start.copy(), gradient.copy()
     for _ in range(_MAX_SWEEPS):

@@ -43,7 +43,9 @@ class MetricScaler:
             raise DataError(f"The stored deviation is not positive for {', '.join(flat)}")
 
     @classmethod
-    def fit(cls, rows: DataFrame, metrics: Sequence[str], fat_tails: bool = True, skew_limit: float = SKEW_LIMIT) -> Self:
+    def fit(
+        cls, rows: DataFrame, metrics: Sequence[str], fat_tails: bool = True, skew_limit: float = SKEW_LIMIT
+    ) -> Self:
         """Take logarithms of skewed metrics, and with `fat_tails` the asinh of skewed ones that can be negative.
 
         The moments under all three transforms are gathered at once, so one scan is enough.
@@ -68,7 +70,8 @@ class MetricScaler:
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, and each metric's score under the metric's name."""
         require_columns(rows, self.scales, "the rows to score")
-        return rows.select(*keep, *named(**{metric: scale.score(quoted(metric)) for metric, scale in self.scales.items()}))
+        scores = {metric: scale.score(quoted(metric)) for metric, scale in self.scales.items()}
+        return rows.select(*keep, *named(**scores))
 
     def with_rejection(self, rows: DataFrame) -> DataFrame:
         """Add `rejected_for`: the first metric that is null, or negative where a logarithm is taken."""

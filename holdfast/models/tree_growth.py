@@ -1,15 +1,16 @@
-"""What a task does for one boosted model in one pass: sum gradients into histograms, or read splits off them."""
+"""What a task does in one pass of boosting: sum gradients into histograms, or read splits off them."""
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 
+from holdfast.functions.dates import epoch_day
 from holdfast.models.logistic import expit
-from holdfast.models.trees import Binning, Bins, Tree
+from holdfast.models.trees import Bins, BoostedModel, Tree
 
 # Gradients are counted in whole units, whose sums are exact in any order. A block's sums fit into 32 bits, so
 # a row's gradient and weight share one 64-bit number and are added in one go.
@@ -39,29 +40,45 @@ class BoostingSpec:
             raise ValueError(f"Settings out of range: {self}")
 
 
-class TreeGrower:
-    """Grows the trees of one model. Its histograms have a row per leaf and a cell per bin of every column."""
+# A model's work in a pass: the trees finished since its log odds were stored, and the growing trees by number.
+Order = tuple[list[Tree], dict[int, Tree]]
+
 
-    def __init__(self, spec: BoostingSpec, binning: Binning, columns: Sequence[str]):
-        self.spec, self._binning, self._columns = spec, binning, columns
-        sizes = [binning.size(column) for column in columns]
-        self._n_cells = sum(sizes)
-        self._n_sampled = math.ceil(len(columns) * spec.column_share)
+class TreeGrower:
+    """Grows the trees of one model.
+
+    Its histogram holds summed gradients and summed weights, for each leaf of the growing trees and each cell,
+    where the cells are the bins of all columns end to end.
+    """
+
+    def __init__(self, spec: BoostingSpec, model: BoostedModel):
+        self.spec, self.model = spec, model
+        self._columns = model.encoding.columns
+        self._n_sampled = math.ceil(len(self._columns) * spec.column_share)
+        sizes = [model.binning.size(column) for column in self._columns]
+        self.n_cells = sum(sizes)
         self._first_cell = np.cumsum(sizes) - sizes
-        self._column_of = np.repeat(np.arange(len(columns)), sizes)
-        is_level = np.isin(columns, list(binning.n_levels))[self._column_of]
-        self._moves_from = np.where(is_level, np.arange(self._n_cells), self._first_cell[self._column_of])
+        self._column_of = np.repeat(np.arange(len(sizes)), sizes)
+        is_level = np.repeat([column in model.encoding.levels for column in self._columns], sizes)
+        self._moves_from = np.where(is_level, np.arange(self.n_cells), self._first_cell[self._column_of])
+
+    def order(self, refreshed_at: int, done: int) -> Order:
+        applied, finished = (max(passes - self.spec.max_depth + 1, 0) for passes in (refreshed_at, done))
+        growing = [*self.model.trees[finished:], ([], [])]
+        return self.model.trees[applied:finished], dict(zip(range(finished, self.spec.n_trees), growing))
+
+    def start(self, block: dict) -> np.ndarray:
+        """The log odds of the model's rows, which are the block's first ones, before any tree."""
+        return np.full(np.searchsorted(block["day"], epoch_day(self.spec.before)), self.model.base_log_odds)
 
     def advanced(self, block: dict, log_odds: np.ndarray, finished: Sequence[Tree]) -> np.ndarray:
-        """The log odds of the model's rows, which are the block's first ones, after more finished trees."""
         bins = _first_rows(block["bins"], len(log_odds))
         for splits, values in finished:
-            log_odds = log_odds + np.take(values, self._binning.leaves(splits, bins))
+            log_odds = log_odds + np.take(values, self.model.binning.leaves(splits, bins))
         return log_odds
 
     def empty_histogram(self, growing: dict[int, Tree]) -> np.ndarray:
-        """Room for the gradients and the weights of all leaves of the growing trees, which are keyed by number."""
-        return np.zeros((2, sum(len(splits) + 1 for splits, _ in growing.values()), self._n_cells), np.int64)
+        return np.zeros((2, sum(len(splits) + 1 for splits, _ in growing.values()), self.n_cells), np.int64)
 
     def add_block(self, histogram: np.ndarray, block: dict, log_odds: np.ndarray, growing: dict[int, Tree]) -> None:
         n_rows, probability = len(log_odds), expit(log_odds)
@@ -70,35 +87,20 @@ class TreeGrower:
         packed = (gradients << _WEIGHT_BITS) + np.rint(probability * (1 - probability) * _UNITS).astype(np.int64)
         sums, first_leaf = np.zeros(histogram[0].size, np.int64), 0
         for number, (splits, _) in growing.items():
-            draw = random.Random(self.spec.seed << 32 | number)
-            sampled = packed
+            draw, sampled = random.Random(self.spec.seed << 32 | number), packed
             if self.spec.row_share < 1:
                 scrambled = block["hash"][:n_rows] * (draw.getrandbits(64) | 1)
                 sampled = packed * (scrambled < int(self.spec.row_share * 2**64))
-            leaf_cells = (self._binning.leaves(splits, bins) + first_leaf) * self._n_cells
+            leaf_cells = (self.model.binning.leaves(splits, bins) + first_leaf) * self.n_cells
             for column in draw.sample(range(len(self._columns)), self._n_sampled):
                 np.add.at(sums[self._first_cell[column] :], leaf_cells + bins[self._columns[column]], sampled)
             first_leaf += len(splits) + 1
-        histogram[0] += (sums >> _WEIGHT_BITS).reshape(-1, self._n_cells)
-        histogram[1] += (sums & ((1 << _WEIGHT_BITS) - 1)).reshape(-1, self._n_cells)
+        histogram[0] += (sums >> _WEIGHT_BITS).reshape(-1, self.n_cells)
+        histogram[1] += (sums & ((1 << _WEIGHT_BITS) - 1)).reshape(-1, self.n_cells)
 
     def next_level(self, histogram: np.ndarray, growing: dict[int, Tree]) -> dict[int, Tree]:
         """The trees with every leaf split that can usefully be, and with a Newton step as each leaf's value."""
-        running = histogram.cumsum(axis=2)
-        whole = running[:, :, -1:] // self._n_sampled
-        moved = running - (running - histogram)[:, :, self._moves_from]
-        stayed = whole - moved
-        heavy_enough = np.minimum(moved[1], stayed[1]) >= max(self.spec.min_leaf_weight * _UNITS, 1)
-        gains = (self._loss_reduction(moved) + self._loss_reduction(stayed) - self._loss_reduction(whole)) * heavy_enough
-        leaves, cells = np.arange(len(gains)), gains.argmax(axis=1)
-        columns = self._column_of[cells]
-        best = zip(
-            gains[leaves, cells].tolist(),
-            columns.tolist(),
-            (cells - self._first_cell[columns]).tolist(),
-            *(self._step(sums).tolist() for sums in (whole[:, :, 0], stayed[:, leaves, cells], moved[:, leaves, cells])),
-        )
-        grown = {}
+        best, grown = self._best_splits(histogram), {}
         for number, (splits, _) in growing.items():
             new_splits, values, new_values = [], [], []
             for leaf, (gain, column, edge, if_whole, if_stayed, if_moved) in zip(range(len(splits) + 1), best):
@@ -109,6 +111,20 @@ class TreeGrower:
             grown[number] = splits + new_splits, values + new_values
         return grown
 
+    def _best_splits(self, histogram: np.ndarray) -> Iterator[tuple]:
+        """Per leaf: the best split's gain, column and bin, and the values of the leaf and of its two halves."""
+        running = histogram.cumsum(axis=2)
+        whole = running[:, :, -1:] // self._n_sampled
+        moved = running - (running - histogram)[:, :, self._moves_from]
+        stayed = whole - moved
+        gains = self._loss_reduction(moved) + self._loss_reduction(stayed) - self._loss_reduction(whole)
+        gains *= np.minimum(moved[1], stayed[1]) >= max(self.spec.min_leaf_weight * _UNITS, 1)
+        leaves, cells = np.arange(len(gains)), gains.argmax(axis=1)
+        columns = self._column_of[cells]
+        steps = map(self._step, (whole[:, :, 0], stayed[:, leaves, cells], moved[:, leaves, cells]))
+        figures = (gains[leaves, cells], columns, cells - self._first_cell[columns], *steps)
+        return zip(*(figure.tolist() for figure in figures))
+
     def _step(self, sums: np.ndarray) -> np.ndarray:
         return -self.spec.learning_rate * self._shrunk(sums[0]) / (sums[1] + self.spec.l2 * _UNITS)
 
@@ -120,5 +136,40 @@ class TreeGrower:
         return gradient - np.clip(gradient, -limit, limit) if limit else gradient.astype(float)
 
 
+class Team:
+    """Models that are grown in the same tasks. A record is a block of rows with each model's log odds."""
+
+    def __init__(self, growers: Sequence[TreeGrower]):
+        self.growers = growers
+        self.histogram_bytes = sum(16 * grower.n_cells * 2**grower.spec.max_depth for grower in growers)
+
+    def orders(self, refreshed_at: int, done: int) -> list[Order]:
+        return [grower.order(refreshed_at, done) for grower in self.growers]
+
+    def accept(self, grown: Sequence[dict[int, Tree]]) -> None:
+        for grower, trees in zip(self.growers, grown):
+            if trees:
+                grower.model.trees[min(trees) :] = trees.values()
+
+    def start(self, block: dict) -> tuple:
+        return block, [grower.start(block) for grower in self.growers]
+
+    def refresh(self, orders: Sequence[Order], records: Iterable[tuple]) -> Iterator[tuple]:
+        for block, log_odds in records:
+            work = zip(self.growers, log_odds, orders)
+            yield block, [grower.advanced(block, values, finished) for grower, values, (finished, _) in work]
+
+    def histograms(self, orders: Sequence[Order], records: Iterable[tuple]) -> list[np.ndarray]:
+        histograms = [grower.empty_histogram(growing) for grower, (_, growing) in zip(self.growers, orders)]
+        for block, log_odds in self.refresh(orders, records):
+            for grower, histogram, values, (_, growing) in zip(self.growers, histograms, log_odds, orders):
+                grower.add_block(histogram, block, values, growing)
+        return histograms
+
+    def next_levels(self, orders: Sequence[Order], parts: Iterable[list[np.ndarray]]) -> list[dict[int, Tree]]:
+        work = zip(self.growers, map(sum, zip(*parts)), orders, strict=True)
+        return [grower.next_level(histogram, growing) for grower, histogram, (_, growing) in work]
+
+
 def _first_rows(bins: Bins, count: int) -> Bins:
     return {column: values[:count] for column, values in bins.items()}

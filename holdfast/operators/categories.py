@@ -17,7 +17,7 @@ _CHURN_TOTALS = {"n_observations": "count(*)", "n_churn": "sum(int(is_churn))",
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> GroupedData:
     """Group by several columns side by side in one scan, as `dimension` and the non-null text `category`."""
-    each = one_row_each({"dimension": literal(column), "category": f"string({quoted(column)})"} for column in dimensions)
+    each = one_row_each({"dimension": literal(name), "category": f"string({quoted(name)})"} for name in dimensions)
     return rows.selectExpr("*", each).where("category IS NOT NULL").groupBy("dimension", "category")
 
 

@@ -54,12 +54,17 @@ def counts_when_first_seen(events: DataFrame, windows: Windows, first_load: date
 
     A load sees the events received before its day and covers all dates up to its own. `loaded_on` is the first
     load to find any event for a key, and `n_events` is what it finds. One scan thus serves any number of loads.
+
+    Events that earlier loads saw are skipped unless a new date needs them, so the result is valid only for keys
+    that those loads did not store.
     """
     schedule = windows.schedule
+    is_unseen = f"received_date >= {literal(first_load - timedelta(schedule.step_days))}"
+    has_new_date = f"event_time >= {midnight(first_load - timedelta(windows.days))}"
     first_visible = f"greatest({literal(first_load)}, {schedule.ceiling('date_add(received_date, 1)')})"
     arrivals = (
         windows.narrow(events)
-        .where(f"received_date < {literal(schedule.dates[-1])}")
+        .where(f"received_date < {literal(schedule.dates[-1])} AND ({is_unseen} OR {has_new_date})")
         .groupBy(*BEHAVIOR_KEY, *named(first_date=windows.first_date, first_visible=first_visible))
         .count()
     )

@@ -29,7 +29,8 @@ def with_lookback_totals(observations: DataFrame, daily: DataFrame, days: int) -
     first_day = f"date_sub(observation_date, {days - 1})"
     totals = [column for column in daily.columns if column not in DAILY_KEY]
     facts = daily.selectExpr("account_id AS fact_account", f"{bucket('day')} AS fact_bucket", "day", *totals)
-    probes = observations.selectExpr("*", f"explode(sequence({bucket(first_day)}, {bucket('observation_date')})) AS bucket")
+    touched = f"sequence({bucket(first_day)}, {bucket('observation_date')})"
+    probes = observations.selectExpr("*", f"explode({touched}) AS bucket")
     matches = f"account_id = fact_account AND bucket = fact_bucket AND day BETWEEN {first_day} AND observation_date"
     return (
         probes.join(facts, F.expr(matches), "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.runtime.scratch import materialize
-from holdfast.runtime.small import join_summary
+from holdfast.runtime.small import broadcast_if_small, join_summary, salted_join
 
 
 def with_running_totals(
@@ -53,7 +53,7 @@ def with_running_totals(
 
 
 def with_ranks(rows: DataFrame, group: Sequence[str], score: str, tie_break: Sequence[str]) -> DataFrame:
-    """Rank each group by falling score, in one shuffle.
+    """Rank each group by falling score, in one shuffle. The rows come back in order of group and position.
 
     Adds `position` (1 to n without gaps), `mean_position` (the mean over all rows with that score) and
     `group_rows` (n). Ties, and even identical rows, are spread over as many slices as they need.
@@ -69,7 +69,12 @@ def with_ranks(rows: DataFrame, group: Sequence[str], score: str, tie_break: Seq
         .sortWithinPartitions(*by_score, F.desc("_mirrored"))
         .withColumn("_index", F.monotonically_increasing_id())
     )
-    return join_summary(sliced, _slice_offsets(sliced, group, score), [*group, "_slice"]).select(
+    offsets, slice_key = _slice_offsets(sliced, group, score), [*group, "_slice"]
+    if (small := broadcast_if_small(offsets)) is not None:
+        placed = sliced.join(small, slice_key)
+    else:
+        placed = salted_join(sliced, offsets, slice_key).orderBy("_index")
+    return placed.select(
         *rows.columns,
         *named(
             position="_index + _shift",

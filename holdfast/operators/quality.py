@@ -62,7 +62,7 @@ def require_equal_counts(**counts: int) -> dict[str, int]:
 def missing_values(rows: DataFrame) -> DataFrame:
     """`missing_rows` for each `column_name` that has nulls."""
     nulls = rows.agg(*named(**{column: f"count_if({quoted(column)} IS NULL)" for column in rows.columns}))
-    per_column = one_row_each({"column_name": literal(column), "missing_rows": quoted(column)} for column in rows.columns)
+    per_column = one_row_each({"column_name": literal(name), "missing_rows": quoted(name)} for name in rows.columns)
     return nulls.selectExpr(per_column).where("missing_rows > 0")
 
 

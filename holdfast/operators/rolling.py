@@ -62,8 +62,8 @@ class Windows:
         """One row per `TALLY_KEY` with the `counters` of the block's dates. Tallies of several batches add up."""
         schedule, width = self.schedule, len(self.counters)
         further = self.days // schedule.step_days - 1
-        is_one_block = schedule.last and len(schedule.dates) == width
-        blocks = "0L" if is_one_block else f"explode(sequence(floor(step / {width}), floor((step + {further}) / {width})))"
+        touched = f"explode(sequence(floor(step / {width}), floor((step + {further}) / {width})))"
+        blocks = "0L" if schedule.last and len(schedule.dates) == width else touched
         step = f"datediff({self.first_date}, {literal(schedule.first)}) div {schedule.step_days}"
         counters = {
             counter: f"sum(IF(place >= {place - further} AND place <= {place}, {weight}, 0))"

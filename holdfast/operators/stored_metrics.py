@@ -61,7 +61,8 @@ def base_metrics(events: DataFrame, event_types: Lookup, subscriptions: DataFram
     """
     friendships = materialize(condense(event_types.keep(events, ["newfriend", "unfriend"]), schedule))
     recency = days_since_event(event_types.keep(friendships, ["newfriend"]), schedule)
-    unfriends = Windows(schedule, UNFRIEND_DAYS, "right").counts(event_types.keep(friendships, ["unfriend"]), "n_events")
+    long_windows = Windows(schedule, UNFRIEND_DAYS, "right")
+    unfriends = long_windows.counts(event_types.keep(friendships, ["unfriend"]), "n_events")
     return (
         as_count_metrics(Windows(schedule, MONTH_DAYS).counts(event_types.keep(events)), event_types)
         .union(as_metric(unfriends, UNFRIEND_RATE, f"n_events * {MONTH_DAYS} / {UNFRIEND_DAYS}"))

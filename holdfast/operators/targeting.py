@@ -1,7 +1,8 @@
 """From churn probabilities to whom the retention team should contact, and what that is worth.
 
-Predictions of several models are handled side by side, by `model_name`. Revenue at risk is probability times
-monthly revenue: an expected value for setting priorities, not a forecast of losses.
+Predictions of several models are handled side by side, by `model_name`. Ties are ordered by account and date,
+so the input's order never matters. Revenue at risk is probability times monthly revenue: an expected value for
+setting priorities, not a forecast of losses.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from holdfast.columns import OBSERVATION_KEY
 from holdfast.defaults import TARGET_PCT
 from holdfast.functions.numbers import percent_rounded_up
-from holdfast.functions.sql import array, literal, named
+from holdfast.functions.sql import literal, named, one_row_each
 from holdfast.operators.ordering import with_ranks
 from holdfast.operators.statistics import SKETCH_ACCURACY
 from holdfast.runtime.small import join_summary
@@ -25,30 +26,45 @@ _REVENUE_AT_RISK = "churn_probability * current_mrr"
 
 
 def rank_by_risk(predictions: DataFrame, top_pct: int = TARGET_PCT) -> DataFrame:
-    """Add `risk_rank`, `risk_percentile`, `monthly_revenue_at_risk` and who is in the riskiest `top_pct` percent.
-
-    Ties are ordered by account and date, so the input's order never matters. The other functions here take
-    this result, which is checkpointed, so the rows are sorted only once.
-    """
-    targeted = f"position <= {percent_rounded_up('group_rows', _checked(top_pct))}"
+    """All rows in rank order, with `risk_rank`, `risk_percentile`, revenue at risk and `retention_priority`."""
+    is_targeted = f"position <= {_budget('group_rows', top_pct)}"
     return with_ranks(predictions, BY_MODEL, "churn_probability", OBSERVATION_KEY).select(
         *predictions.columns,
         *named(
             risk_rank="position",
             risk_percentile="(group_rows + 1 - mean_position) / group_rows",
             monthly_revenue_at_risk=_REVENUE_AT_RISK,
-            model_rows="group_rows",
-            is_targeted=targeted,
-            retention_priority=f"IF({targeted}, {literal(HIGH_PRIORITY)}, {literal(STANDARD)})",
+            retention_priority=f"IF({is_targeted}, {literal(HIGH_PRIORITY)}, {literal(STANDARD)})",
         ),
     )
 
 
-def priority_list(ranked: DataFrame) -> DataFrame:
-    """The targeted rows, each with its model's `threshold`: the lowest probability that made the list."""
-    targeted = ranked.where("is_targeted")
-    thresholds = targeted.groupBy(BY_MODEL).agg(*named(threshold="min(churn_probability)"))
-    return join_summary(targeted, thresholds, BY_MODEL).selectExpr(
+def riskiest(predictions: DataFrame, top_pct: int = TARGET_PCT) -> DataFrame:
+    """Exactly the first `top_pct` percent of each model's rows, rounded up, with `risk_rank` and the model's totals.
+
+    Only rows that can make the cut are sorted: a sketch finds a probability safely beyond it, by several times
+    the sketch's largest possible error.
+    """
+    budget = _budget("model_rows", top_pct)
+    totals = {
+        "model_rows": "count(*)",
+        "model_churners": "sum(is_churn)",
+        "model_revenue": f"coalesce(sum({_REVENUE_AT_RISK}), 0)",
+    }
+    beyond_cut = _sketched_cutoff(min(top_pct / 100 + 4 / SKETCH_ACCURACY, 1.0))
+    per_model = predictions.groupBy(BY_MODEL).agg(*named(**totals, beyond_cut=beyond_cut))
+    contenders = join_summary(predictions, per_model, BY_MODEL).where("churn_probability >= beyond_cut")
+    return (
+        with_ranks(contenders.drop("beyond_cut"), BY_MODEL, "churn_probability", OBSERVATION_KEY)
+        .where(f"IF(group_rows >= {budget}, position <= {budget}, raise_error('The sketch fell short of the cut'))")
+        .selectExpr(*predictions.columns, "position AS risk_rank", *totals)
+    )
+
+
+def priority_list(top: DataFrame) -> DataFrame:
+    """The `riskiest` rows as a work queue. `threshold` is the lowest probability that made the model's list."""
+    thresholds = top.groupBy(BY_MODEL).agg(*named(threshold="min(churn_probability)"))
+    return join_summary(top, thresholds, BY_MODEL).selectExpr(
         "model_name",
         "risk_rank",
         *OBSERVATION_KEY,
@@ -58,80 +74,82 @@ def priority_list(ranked: DataFrame) -> DataFrame:
         "upgrade_last_90d",
         "downsell_last_90d",
         "churn_probability",
-        "monthly_revenue_at_risk AS expected_monthly_revenue_at_risk",
-        "retention_priority",
+        f"{_REVENUE_AT_RISK} AS expected_monthly_revenue_at_risk",
+        f"{literal(HIGH_PRIORITY)} AS retention_priority",
         "threshold",
     )
 
 
-def priority_summary(ranked: DataFrame) -> DataFrame:
-    """Rows, churners and churn rate on and off the list."""
-    return ranked.groupBy(*BY_MODEL, "retention_priority").agg(
-        *named(n_observations="count(*)", n_churn="sum(is_churn)", churn_rate="avg(is_churn)")
+def retention_kpis(top: DataFrame) -> DataFrame:
+    """How many churners and how much revenue at risk each model's `riskiest` rows hold. Ratios over zero are 0."""
+    listed_revenue = f"coalesce(sum({_REVENUE_AT_RISK}), 0)"
+    return top.groupBy(BY_MODEL).agg(
+        *named(
+            test_observations="max(model_rows)",
+            targeted_observations="count(*)",
+            threshold="min(churn_probability)",
+            actual_churners="max(model_churners)",
+            captured_churners="sum(is_churn)",
+            overall_churn_rate="max(model_churners / model_rows)",
+            target_churn_rate="avg(is_churn)",
+            capture_rate="coalesce(try_divide(sum(is_churn), max(model_churners)), 0)",
+            lift="coalesce(try_divide(avg(is_churn), max(model_churners / model_rows)), 0)",
+            total_revenue_at_risk="max(model_revenue)",
+            high_priority_revenue_at_risk=listed_revenue,
+            high_priority_revenue_share=f"coalesce(try_divide({listed_revenue}, max(model_revenue)), 0)",
+        )
     )
 
 
-def retention_kpis(ranked: DataFrame) -> DataFrame:
-    """How many churners and how much revenue at risk each model's list captures. Ratios over zero are 0."""
-    totals = ranked.groupBy(BY_MODEL).agg(
-        *named(
-            test_observations="count(*)",
-            targeted_observations="count_if(is_targeted)",
-            threshold="min(churn_probability) FILTER (WHERE is_targeted)",
-            actual_churners="sum(is_churn)",
-            captured_churners="sum(is_churn) FILTER (WHERE is_targeted)",
-            overall_churn_rate="avg(is_churn)",
-            target_churn_rate="avg(is_churn) FILTER (WHERE is_targeted)",
-            all_revenue="coalesce(sum(monthly_revenue_at_risk), 0)",
-            listed_revenue="coalesce(sum(monthly_revenue_at_risk) FILTER (WHERE is_targeted), 0)",
-        )
+def priority_summary(top: DataFrame) -> DataFrame:
+    """Rows, churners and churn rate of each model's `riskiest` rows and of the rest."""
+    sides = {
+        HIGH_PRIORITY: ("targeted_observations", "captured_churners"),
+        STANDARD: ("test_observations - targeted_observations", "actual_churners - captured_churners"),
+    }
+    each_side = one_row_each(
+        {"retention_priority": literal(side), "n_observations": n_rows, "n_churn": n_churn}
+        for side, (n_rows, n_churn) in sides.items()
     )
-    return totals.selectExpr(
-        "* EXCEPT (all_revenue, listed_revenue)",
-        "coalesce(try_divide(captured_churners, actual_churners), 0) AS capture_rate",
-        "coalesce(try_divide(target_churn_rate, overall_churn_rate), 0) AS lift",
-        "all_revenue AS total_revenue_at_risk",
-        "listed_revenue AS high_priority_revenue_at_risk",
-        "coalesce(try_divide(listed_revenue, all_revenue), 0) AS high_priority_revenue_share",
+    return (
+        retention_kpis(top)
+        .selectExpr("model_name", each_side)
+        .where("n_observations > 0")
+        .selectExpr("*", "n_churn / n_observations AS churn_rate")
     )
 
 
-def budget_lift(ranked: DataFrame, percents: Sequence[int]) -> DataFrame:
+def budget_lift(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Precision, recall and lift of each model for budgets that cover each `top_pct` of its rows."""
-    targeted = f"risk_rank <= {percent_rounded_up('model_rows', 'top_pct')}"
-    totals = (
-        ranked.selectExpr("*", f"explode({array(str(_checked(pct)) for pct in dict.fromkeys(percents))}) AS top_pct")
+    budgets = one_row_each({"top_pct": str(pct), "budget": _budget("model_rows", pct)} for pct in sorted({*percents}))
+    return (
+        riskiest(predictions.select(*RANKING_INPUTS), max(percents))
+        .selectExpr("*", budgets)
+        .where("risk_rank <= budget")
         .groupBy(*BY_MODEL, "top_pct")
         .agg(
             *named(
-                customers_targeted=f"count_if({targeted})",
-                churners_found=f"sum(is_churn) FILTER (WHERE {targeted})",
-                all_churners="sum(is_churn)",
-                base_rate="avg(is_churn)",
+                customers_targeted="count(*)",
+                churners_found="sum(is_churn)",
+                precision_rate="avg(is_churn)",
+                recall="try_divide(sum(is_churn), max(model_churners))",
+                lift="try_divide(avg(is_churn), max(model_churners / model_rows))",
             )
         )
     )
-    return totals.selectExpr(
-        "* EXCEPT (all_churners, base_rate)",
-        "churners_found / customers_targeted AS precision_rate",
-        "try_divide(churners_found, all_churners) AS recall",
-        "try_divide(churners_found / customers_targeted, base_rate) AS lift",
-    )
 
 
 def approx_thresholds(predictions: DataFrame, top_pct: int = TARGET_PCT) -> DataFrame:
     """Each model's sketched cutoff for the riskiest `top_pct` percent, and exactly what that cutoff selects."""
-    # Sketching the negated probabilities makes ranks count from the riskiest row.
-    cutoff = f"0 - approx_percentile(-churn_probability, {literal(_checked(top_pct) / 100)}, {SKETCH_ACCURACY})"
-    thresholds = predictions.groupBy(BY_MODEL).agg(*named(threshold=cutoff))
-    selected = "FILTER (WHERE churn_probability >= threshold)"
+    target_rows, selected = _budget("count(*)", top_pct), "FILTER (WHERE churn_probability >= threshold)"
+    thresholds = predictions.groupBy(BY_MODEL).agg(*named(threshold=_sketched_cutoff(top_pct / 100)))
     return (
         join_summary(predictions, thresholds, BY_MODEL)
         .groupBy(BY_MODEL)
         .agg(
             *named(
                 n_rows="count(*)",
-                target_rows=percent_rounded_up("count(*)", top_pct),
+                target_rows=target_rows,
                 threshold="max(threshold)",
                 selected_rows=f"count(*) {selected}",
                 selected_churners=f"sum(is_churn) {selected}",
@@ -141,7 +159,12 @@ def approx_thresholds(predictions: DataFrame, top_pct: int = TARGET_PCT) -> Data
     )
 
 
-def _checked(percent: int) -> int:
+def _sketched_cutoff(share: float) -> str:
+    # Sketching the negated probabilities makes ranks count from the riskiest row.
+    return f"0 - approx_percentile(0 - churn_probability, {literal(share)}, {SKETCH_ACCURACY})"
+
+
+def _budget(n_rows: str, percent: int) -> str:
     if not 0 < percent <= 100:
         raise ValueError(f"A budget must be from 1 to 100 percent, not {percent}")
-    return percent
+    return percent_rounded_up(n_rows, percent)

@@ -46,7 +46,11 @@ def metric_correlation_matrix(spark: SparkSession, data_dir: str, *, output_dir:
 
 
 def category_churn_intervals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, columns: Sequence[str] = ("channel", "country")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    columns: Sequence[str] = ("channel", "country"),
 ) -> DataFrame:
     """Churn by acquisition channel and by country, with confidence intervals."""
     intervals = churn_intervals(read_table(spark, data_dir, "churn_history"), columns)

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import AS_OF, FIRST_METRIC_WEEK, MONTH_DAYS
+from holdfast.errors import DataError
 from holdfast.functions.dates import Schedule
-from holdfast.functions.sql import literal
 from holdfast.operators.event_metrics import counts_when_first_seen
 from holdfast.operators.periods import tenure_in_period, tenure_since_signup
 from holdfast.operators.rolling import Windows
@@ -42,9 +42,9 @@ def count_metric_load(
     Returns all rows of those metrics; `inserted` marks the added ones.
     """
     events, event_types = read_events(spark, data_dir, types)
-    counts = Windows(Schedule(first, last), MONTH_DAYS).counts(events)
-    out = Workspace(spark, output_dir)
-    return _fill_gaps(out, data_dir, as_count_metrics(counts, event_types), count_metric_names(types))
+    schedule = Schedule(first, last)
+    counts = as_count_metrics(Windows(schedule, MONTH_DAYS).counts(events), event_types)
+    return _fill_gaps(Workspace(spark, output_dir), data_dir, counts, count_metric_names(types), schedule)
 
 
 def tenure_metric_load(
@@ -59,8 +59,9 @@ def tenure_metric_load(
 
     Returns all tenure rows; `inserted` marks the added ones.
     """
-    tenure = tenure_since_signup(read_table(spark, data_dir, "subscriptions"), Schedule(first, last))
-    return _fill_gaps(Workspace(spark, output_dir), data_dir, as_metric(tenure, TENURE, "account_tenure"), [TENURE])
+    subscriptions, schedule = read_table(spark, data_dir, "subscriptions"), Schedule(first, last)
+    tenure = as_metric(tenure_since_signup(subscriptions, schedule), TENURE, "account_tenure")
+    return _fill_gaps(Workspace(spark, output_dir), data_dir, tenure, [TENURE], schedule)
 
 
 def connected_tenure(
@@ -120,22 +121,21 @@ def weekly_metric_catchup(
     change one, so datasets built from the store stay reproducible. The store remembers its last finished week.
     All weeks due are worked out in one scan, and then committed one by one.
     """
-    out = Workspace(spark, output_dir)
-    store, schedule = MetricStore(out), Schedule(first, last)
-    due = [day for day in schedule.dates if day > (store.last_load_day or date.min)]
-    if due:
+    store, schedule = MetricStore(Workspace(spark, output_dir)), Schedule(first, last)
+    if any(loaded != planned for loaded, planned in zip(store.load_days, schedule.dates)):
+        raise DataError(f"The store has been loaded weekly since {store.load_days[0]}, not since {first}")
+    if due := schedule.dates[len(store.load_days) :]:
         events, event_types = read_events(spark, data_dir)
-        names = count_metric_names(list(event_types.ids))
         counts = counts_when_first_seen(events, Windows(schedule, MONTH_DAYS), due[0])
-        new_values = store.absent(as_count_metrics(counts, event_types, keep=["loaded_on"]), names)
-        pending = out.replace("pending_metrics", new_values, partition_by=["loaded_on"])
-        for day in due:
-            store.commit(pending.where(f"loaded_on = {literal(day)}"), names, day)
+        candidates = as_count_metrics(counts, event_types, keep=["loaded_on"])
+        store.load_by_day(candidates, count_metric_names(list(event_types.ids)), due)
     return store.named_values().drop("inserted")
 
 
-def _fill_gaps(out: Workspace, data_dir: str, candidates: DataFrame, names: Sequence[str]) -> DataFrame:
+def _fill_gaps(
+    out: Workspace, data_dir: str, candidates: DataFrame, names: Sequence[str], schedule: Schedule
+) -> DataFrame:
     store = MetricStore.copy_of(out, data_dir)
-    store.load(candidates, names)
+    store.load(candidates, names, within=schedule)
     out.report("metric_coverage", coverage(store.values(), store.names, names))
     return store.named_values(names).drop("loaded_on")

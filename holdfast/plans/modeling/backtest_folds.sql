@@ -4,7 +4,9 @@ WITH complete AS MATERIALIZED (
     HAVING count(amount) = count(*)
 ), blocks AS (
     SELECT fold::INT AS fold, min(day) AS test_start, max(day) AS test_end
-    FROM (SELECT day, ntile(5) OVER (ORDER BY day) AS fold FROM (SELECT DISTINCT day FROM complete ORDER BY day OFFSET 1))
+    FROM (
+        SELECT day, ntile(5) OVER (ORDER BY day) AS fold FROM (SELECT DISTINCT day FROM complete ORDER BY day OFFSET 1)
+    )
     GROUP BY fold
 )
 SELECT fold, if(count(DISTINCT is_churn) FILTER (day < test_start) = 2, 'ok', 'skipped_train_one_class') AS status,

@@ -112,7 +112,8 @@ def metric_groups(
         for number, (name, weights) in enumerate(groups.loadings.items(), start=1)
         for metric, weight in weights.items()
     ]
-    return small_frame(spark, records, "metric string, group_number int, group_name string, group_size int, weight double")
+    schema = "metric string, group_number int, group_name string, group_size int, weight double"
+    return small_frame(spark, records, schema)
 
 
 def ordered_correlation_matrix(

@@ -1 +1 @@
-"""Jobs that judge predictions and turn them into work for the retention team."""
+"""Jobs that measure predictions and turn them into work for the retention team."""

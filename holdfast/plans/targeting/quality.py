@@ -4,21 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.defaults import BUDGETS
 from holdfast.operators.ranking_quality import approx_quality, curve_points, ranking_quality, with_best_flag
-from holdfast.operators.targeting import BY_MODEL, RANKING_INPUTS, budget_lift, rank_by_risk
+from holdfast.operators.targeting import BY_MODEL, budget_lift
 from holdfast.runtime.scratch import materialize
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
-# Shares of customers, in percent, for which lift is reported.
-BUDGETS = (5, 10, 20)
-
 
 def model_comparison(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Exact ROC area and average precision of each model. The best is the one with the highest precision."""
     quality = ranking_quality(read_table(spark, data_dir, "risk_scores"), BY_MODEL)
     measures = materialize(quality.select("model_name", "n_rows", "n_churn", "roc_auc", "pr_auc"))
-    return Workspace(spark, output_dir).replace("model_comparison", with_best_flag(measures, "pr_auc", BY_MODEL, "is_best"))
+    comparison = with_best_flag(measures, "pr_auc", BY_MODEL, "is_best")
+    return Workspace(spark, output_dir).replace("model_comparison", comparison)
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fraction_lift(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = BUDGETS) -> DataFrame:
     """Precision, recall and lift of each model when the budget covers the riskiest 5%, 10% or 20%."""
-    return budget_lift(rank_by_risk(read_table(spark, data_dir, "risk_scores").select(*RANKING_INPUTS)), percents)
+    return budget_lift(read_table(spark, data_dir, "risk_scores"), percents)
 
 
 def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from holdfast.operators.targeting import (
     priority_summary,
     rank_by_risk,
     retention_kpis,
+    riskiest,
 )
 from holdfast.runtime.scratch import materialize
 from holdfast.sources.tables import read_table
@@ -20,7 +21,10 @@ from holdfast.sources.workspace import Workspace
 
 
 def risk_ranking(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Every scored customer by churn risk, with risk percentile and expected monthly revenue at risk."""
+    """Every scored customer by churn risk, with risk percentile and expected monthly revenue at risk.
+
+    The table `risk_ranking` holds the rows in order of model and rank.
+    """
     ranked = rank_by_risk(read_table(spark, data_dir, "risk_scores").select(*RANKING_INPUTS)).select(
         "model_name",
         "risk_rank",
@@ -30,7 +34,7 @@ def risk_ranking(spark: SparkSession, data_dir: str, *, output_dir: str | None =
         "risk_percentile",
         "monthly_revenue_at_risk",
     )
-    return Workspace(spark, output_dir).replace("risk_ranking", ranked.orderBy("model_name", "risk_rank"))
+    return Workspace(spark, output_dir).replace("risk_ranking", ranked)
 
 
 def retention_priority_list(
@@ -38,18 +42,18 @@ def retention_priority_list(
 ) -> DataFrame:
     """The queue of customers to contact: each model's riskiest tenth, exported by falling revenue at risk."""
     out = Workspace(spark, output_dir)
-    ranked = rank_by_risk(read_table(spark, data_dir, "risk_scores"), top_pct)
-    queue = priority_list(ranked)
+    top = riskiest(read_table(spark, data_dir, "risk_scores"), top_pct)
+    queue = priority_list(top)
     order = [F.desc("expected_monthly_revenue_at_risk"), "risk_rank"]
     out.export_csv("retention_lists", queue, order, partition_by=BY_MODEL)
-    out.report("priorities", priority_summary(ranked))
+    out.report("priorities", priority_summary(top))
     return queue
 
 
 def retention_priority_summary(spark: SparkSession, data_dir: str, *, top_pct: int = TARGET_PCT) -> DataFrame:
     """Rows, churners and churn rate on and off each model's list, which shows the churn that the list misses."""
     predictions = read_table(spark, data_dir, "risk_scores").select(*RANKING_INPUTS)
-    return priority_summary(rank_by_risk(predictions, top_pct))
+    return priority_summary(riskiest(predictions, top_pct))
 
 
 def retention_kpi_report(
@@ -57,7 +61,7 @@ def retention_kpi_report(
 ) -> DataFrame:
     """How many churners and how much expected revenue each model's riskiest tenth captures."""
     predictions = read_table(spark, data_dir, "risk_scores").select(*RANKING_INPUTS)
-    kpis = materialize(retention_kpis(rank_by_risk(predictions, top_pct)))
+    kpis = materialize(retention_kpis(riskiest(predictions, top_pct)))
     Workspace(spark, output_dir).report("retention_kpis", kpis)
     return kpis
 

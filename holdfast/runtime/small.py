@@ -32,17 +32,29 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence[object]], schema
     return spark.createDataFrame(table, struct)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = SMALL_ROWS
-) -> DataFrame:
-    """Attach a per-key summary (inner or left) to rows in which a single key may dominate.
+def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """The rows, computed and marked for broadcast, or None if they prove too many or too large."""
+    limit = SMALL_ROWS if max_rows is None else max_rows
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit or head.nbytes > SMALL_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a per-key summary that spreads each key's rows over many tasks.
 
-    The summary is broadcast if it proves small. Otherwise the join is salted with the number of each row's
-    partition, which spreads even identical rows and comes out the same when a task is run again.
+    The salt is the number of a row's partition, which spreads even identical rows and comes out the same when a
+    task is run again.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= SMALL_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
     salted = rows.selectExpr("*", f"spark_partition_id() % {JOIN_SALTS} AS _salt")
     copies = summary.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Attach a per-key summary to rows in which one key may dominate: by broadcast if it is small, else salted."""
+    small = broadcast_if_small(summary, max_rows)
+    return salted_join(rows, summary, keys, how) if small is None else rows.join(small, list(keys), how)

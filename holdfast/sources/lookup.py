@@ -1,11 +1,12 @@
 """Registries that give names to the ids in a large table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from holdfast.errors import DataError
 from holdfast.functions.sql import is_in, mapped
 from holdfast.runtime.small import collect_small
 
@@ -25,6 +26,13 @@ class Lookup:
         entries = collect_small(table.select(name_column, id_column), name_column, MAX_NAMES)
         return cls(id_column, name_column, dict(sorted(entries)))
 
+    def extended(self, ids: Mapping[str, int]) -> Self:
+        """This registry with more entries, none of which may contradict it."""
+        entries = {*self.ids.items(), *ids.items()}
+        if not len(entries) == len({name for name, _ in entries}) == len({number for _, number in entries}):
+            raise DataError(f"Two registries disagree on {self.id_column}: {self.ids} and {ids}")
+        return type(self)(self.id_column, self.name_column, {**self.ids, **ids})
+
     def is_named(self, *names: str) -> str:
         """Whether a row's id stands for one of the names. An unregistered name matches nothing."""
         return is_in(self.id_column, [self.ids[name] for name in names if name in self.ids])

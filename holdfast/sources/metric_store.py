@@ -5,8 +5,8 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from holdfast.functions.dates import Schedule, midnight
 from holdfast.functions.sql import literal, mapped
 from holdfast.runtime.small import small_frame
 from holdfast.sources.lookup import Lookup
@@ -16,6 +16,8 @@ from holdfast.sources.workspace import Workspace
 
 _COMMITS = "metric_store/commits"
 _LOADS = "metric_store/loads"
+_PENDING = "metric_store/pending"
+_KEY = ["account_id", "metric_time", "metric_name_id"]
 _LOAD_SCHEMA = f"{ddl('metric_values')}, loaded_on date"
 
 
@@ -25,6 +27,8 @@ class MetricStore:
     A load writes its rows and then one small document that lists the registry and all loads so far. Readers
     follow that document, so names and values appear together, and a load that stopped halfway is invisible.
     With `fresh`, earlier loads are ignored and the first commit replaces them.
+
+    Candidates for a load have `account_id`, `metric_time`, `metric_name` and `metric_value`, one row per key.
     """
 
     def __init__(
@@ -37,9 +41,11 @@ class MetricStore:
         self._workspace = workspace
         self._base = base_values
         state = workspace.load(_COMMITS) if not fresh and workspace.has(_COMMITS) else {}
-        self._ids: dict[str, int] = state.get("names", base_names.ids if base_names else {})
+        self._ids: dict[str, int] = state.get("names", {})
         self._loads: list[str] = state.get("loads", [])
-        self.last_load_day = date.fromisoformat(state["last_load_day"]) if state.get("last_load_day") else None
+        self.load_days = [date.fromisoformat(day) for day in state.get("load_days", [])]
+        if base_names:
+            self._ids = base_names.extended(self._ids).ids
 
     @classmethod
     def copy_of(cls, workspace: Workspace, data_dir: str) -> Self:
@@ -47,8 +53,8 @@ class MetricStore:
 
         The stored values are read in place and never changed; only additions are written to the workspace.
         """
-        spark = workspace.spark
-        return cls(workspace, read_table(spark, data_dir, "metric_values"), read_lookup(spark, data_dir, "metric_names"))
+        values = read_table(workspace.spark, data_dir, "metric_values")
+        return cls(workspace, values, read_lookup(workspace.spark, data_dir, "metric_names"))
 
     @property
     def names(self) -> Lookup:
@@ -56,7 +62,7 @@ class MetricStore:
 
     def values(self) -> DataFrame:
         """All rows. `inserted` tells loaded rows from copied ones, and `loaded_on` is the day of a dated load."""
-        loaded = self._read(self._loads).withColumn("inserted", F.lit(True))
+        loaded = self._read(self._loads).selectExpr("*", "true AS inserted")
         if self._base is None:
             return loaded
         return self._base.selectExpr("*", "date(NULL) AS loaded_on", "false AS inserted").unionByName(loaded)
@@ -64,41 +70,47 @@ class MetricStore:
     def named_values(self, names: Sequence[str] | None = None) -> DataFrame:
         return self.names.with_names(self.names.keep(self.values(), names))
 
-    def load(self, candidates: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add those candidates whose account, time and name are not stored yet, and return them."""
-        return self.commit(self.absent(candidates, names), names)
+    def load(self, candidates: DataFrame, names: Sequence[str], within: Schedule | None = None) -> DataFrame:
+        """Register the names, add those of their candidates that have no stored value, and return the added rows.
 
-    def absent(self, candidates: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The candidates, all of which carry one of the names, that have no stored value."""
-        if not any(name in self._ids for name in names):
-            return candidates
-        return candidates.join(self.named_values(names), ["account_id", "metric_time", "metric_name"], "anti")
+        If the candidates lie `within` a schedule, only that stretch of the store is searched.
+        """
+        ids = self._with_new_ids(names)
+        return self._commit(self._absent(candidates.selectExpr("*", "date(NULL) AS loaded_on"), ids, within), ids)
 
-    def commit(self, rows: DataFrame, names: Sequence[str], day: date | None = None) -> DataFrame:
-        """Add rows that are known to be absent, register the names, and return the rows as stored."""
+    def load_by_day(self, candidates: DataFrame, names: Sequence[str], days: Sequence[date]) -> None:
+        """Like `load`, but with a commit for each of the days, of the candidates whose `loaded_on` it is."""
         ids = self._with_new_ids(names)
-        number = mapped("metric_name", {name: ids[name] for name in names}, "raise_error('Undeclared metric name')")
-        stored = rows.selectExpr(
-            "account_id",
-            "CAST(metric_time AS timestamp_ntz) AS metric_time",
-            f"bigint({number}) AS metric_name_id",
-            "double(metric_value) AS metric_value",
-            f"date({literal(day)}) AS loaded_on",
-        )
-        # Sorted files let readers of one metric or one week skip the other row groups.
-        load = self._workspace.write(_LOADS, stored.sortWithinPartitions("metric_name_id", "metric_time"))
-        loads, last_day = [*self._loads, load], day or self.last_load_day
-        self._workspace.save(_COMMITS, {"names": ids, "loads": loads, "last_load_day": last_day})
-        self._ids, self._loads, self.last_load_day = ids, loads, last_day
-        return self.names.with_names(self._read([load]).drop("loaded_on"))
+        pending = self._workspace.replace(_PENDING, self._absent(candidates, ids), partition_by=["loaded_on"])
+        for day in days:
+            self._commit(pending.where(f"loaded_on = {literal(day)}"), ids, [day])
 
     def _with_new_ids(self, names: Sequence[str]) -> dict[str, int]:
-        """The registry with all the names. New ids also avoid those that values use without being registered."""
+        """An id for each name. New ids also avoid those that values use without being registered."""
         missing = [name for name in dict.fromkeys(names) if name not in self._ids]
         used = list(self._ids.values())
         if missing and self._base is not None:
             used.append(self._base.selectExpr("coalesce(max(metric_name_id), -1)").first()[0])
-        return {**self._ids, **{name: number for number, name in enumerate(missing, max(used, default=-1) + 1)}}
+        ids = self._ids | {name: number for number, name in enumerate(missing, max(used, default=-1) + 1)}
+        return {name: ids[name] for name in names}
+
+    def _absent(self, candidates: DataFrame, ids: dict[str, int], within: Schedule | None = None) -> DataFrame:
+        number = mapped("metric_name", ids, "raise_error('A candidate has an undeclared metric name')")
+        rows = candidates.selectExpr(
+            "account_id", "metric_time", f"bigint({number}) AS metric_name_id", "metric_value", "loaded_on"
+        )
+        stored = self.names.keep(self.values(), ids)
+        if within:
+            stored = stored.where(f"metric_time BETWEEN {midnight(within.first)} AND {midnight(within.last)}")
+        return rows.join(stored, _KEY, "anti")
+
+    def _commit(self, rows: DataFrame, ids: dict[str, int], days: Sequence[date] = ()) -> DataFrame:
+        # Sorted files let readers of one metric or one week skip the other row groups.
+        load = self._workspace.write(_LOADS, rows.sortWithinPartitions("metric_name_id", "metric_time"))
+        state = {"names": self._ids | ids, "loads": [*self._loads, load], "load_days": [*self.load_days, *days]}
+        self._workspace.save(_COMMITS, state)
+        self._ids, self._loads, self.load_days = state["names"], state["loads"], state["load_days"]
+        return self.names.with_names(self._read([load]).drop("loaded_on"))
 
     def _read(self, loads: Sequence[str]) -> DataFrame:
         spark = self._workspace.spark

@@ -1,36 +1,22 @@
-"""Behavioral metrics kept current as events stream in. They use the same operators as the batch jobs."""
+"""Behavioral metrics kept current as files of events arrive. No event is ever dropped for being late."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import COUNTS, OBSERVATION_KEY
-from holdfast.defaults import FILES_PER_BATCH, FIRST_METRIC_WEEK, MONTH_DAYS
-from holdfast.functions.dates import Schedule, day_ceiling, midnight
-from holdfast.functions.sql import literal, named
-from holdfast.operators.behavior import daily_behavior
-from holdfast.operators.lookback import DAILY_KEY, with_lookback_totals
-from holdfast.operators.rolling import BEHAVIOR_KEY, TALLY_KEY, Windows
+from holdfast.defaults import FILES_PER_BATCH, FIRST_METRIC_WEEK
 from holdfast.sources.tables import read_lookup, read_table, stream_table
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.running_totals import RunningTotals
+from holdfast.streaming.metrics import event_recency, rolling_counts, scheduled_behavior, silent_accounts
+from holdfast.streaming.running_totals import RunningTotals, StreamMetric
 
 
 def stream_rolling_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Each account's events of every type in the 28 days before every Sunday, including spans still open."""
-    event_types = read_lookup(spark, data_dir, "event_types")
-    windows = Windows(Schedule(FIRST_METRIC_WEEK), MONTH_DAYS)
-    tallies = RunningTotals(
-        Workspace(spark, output_dir),
-        "rolling_counts",
-        stream_table(spark, data_dir, "account_events", files_per_batch),
-        lambda events: windows.tally(event_types.keep(events)),
-        key=TALLY_KEY,
-        merge=dict.fromkeys(windows.counters, "sum"),
-    )
-    return event_types.with_names(windows.spread(tallies.catch_up()))
+    metric = rolling_counts(read_lookup(spark, data_dir, "event_types"), FIRST_METRIC_WEEK)
+    return _catch_up(Workspace(spark, output_dir), metric, data_dir, files_per_batch)
 
 
 def stream_event_recency(
@@ -42,22 +28,8 @@ def stream_event_recency(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each account's latest event of every type up to the end of `as_of`, and the days since."""
-    event_types = read_lookup(spark, data_dir, "event_types")
-
-    def latest(events: DataFrame) -> DataFrame:
-        known = event_types.keep(events).where(f"event_time < {midnight(as_of)} + INTERVAL 1 DAY")
-        return known.groupBy(*BEHAVIOR_KEY).agg(*named(last_event_time="max(event_time)"))
-
-    recency = RunningTotals(
-        Workspace(spark, output_dir),
-        f"event_recency_{as_of:%Y%m%d}",
-        stream_table(spark, data_dir, "account_events", files_per_batch),
-        latest,
-        key=BEHAVIOR_KEY,
-        merge={"last_event_time": "max"},
-    )
-    days_since = f"datediff({literal(as_of)}, date(last_event_time)) AS days_since_event"
-    return event_types.with_names(recency.catch_up()).selectExpr("*", days_since)
+    metric = event_recency(read_lookup(spark, data_dir, "event_types"), as_of)
+    return _catch_up(Workspace(spark, output_dir), metric, data_dir, files_per_batch)
 
 
 def stream_activity_churn(
@@ -69,49 +41,20 @@ def stream_activity_churn(
     last: date = date(2020, 5, 1),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Accounts that were active in one calendar month and silent in the next, which begins on `period_start`.
-
-    The stream keeps each account's latest event per month, and the flags are read off those. So a late event
-    withdraws a flag simply by filling the silent month.
-    """
-    month_end = f"add_months(trunc(date_sub({day_ceiling('event_time')}, 1), 'month'), 1)"
-
-    def latest_by_month(events: DataFrame) -> DataFrame:
-        return events.groupBy("account_id", *named(month_end=month_end)).agg(*named(last_event_time="max(event_time)"))
-
-    active_months = RunningTotals(
-        Workspace(spark, output_dir),
-        "active_months",
-        stream_table(spark, data_dir, "account_events", files_per_batch),
-        latest_by_month,
-        key=["account_id", "month_end"],
-        merge={"last_event_time": "max"},
-    )
-    return (
-        active_months.catch_up()
-        .where(f"month_end BETWEEN {literal(first)} AND add_months({literal(last)}, 1)")
-        .selectExpr("*", "lead(month_end) OVER (PARTITION BY account_id ORDER BY month_end) AS next_active")
-        .where(f"month_end <= {literal(last)} AND next_active IS DISTINCT FROM add_months(month_end, 1)")
-        .selectExpr("account_id", "month_end AS period_start", "last_event_time")
-    )
+    """Accounts that fall silent for the month from `period_start`. A late event withdraws the flag."""
+    return _catch_up(Workspace(spark, output_dir), silent_accounts(first, last), data_dir, files_per_batch)
 
 
 def stream_observation_behavior(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The eight 28-day behavior counts of every scheduled observation.
+    """The eight 28-day behavior counts of every scheduled observation, zero until its events arrive."""
+    observations = read_table(spark, data_dir, "observations")
+    metric = scheduled_behavior(read_lookup(spark, data_dir, "event_types"), observations)
+    return _catch_up(Workspace(spark, output_dir), metric, data_dir, files_per_batch)
+
 
-    The stream keeps counts per account and day. So a batch costs only its own events, and observations that are
-    scheduled later are answered without reading any event again.
-    """
-    event_types = read_lookup(spark, data_dir, "event_types")
-    daily = RunningTotals(
-        Workspace(spark, output_dir),
-        "daily_behavior",
-        stream_table(spark, data_dir, "account_events", files_per_batch),
-        lambda events: daily_behavior(events, event_types),
-        key=DAILY_KEY,
-        merge=dict.fromkeys(COUNTS, "sum"),
-    )
-    scheduled = read_table(spark, data_dir, "observations").select(*OBSERVATION_KEY).distinct()
-    return with_lookback_totals(scheduled, daily.catch_up(), MONTH_DAYS)
+def _catch_up(out: Workspace, metric: StreamMetric, data_dir: str, files_per_batch: int) -> DataFrame:
+    table, events = RunningTotals(out, metric), stream_table(out.spark, data_dir, "account_events", files_per_batch)
+    table.writer(events).trigger(availableNow=True).start().awaitTermination()
+    return table.read()

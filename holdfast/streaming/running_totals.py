@@ -2,77 +2,92 @@
 
 Events arrive weeks late, so no watermark is safe, and without one an aggregation's state would grow on the
 executors for ever. Instead, each micro-batch writes its own partial aggregates to the shared folder, and readers
-merge them. Every few batches the merged totals are written as a snapshot, which bounds what a reader must merge.
+merge them. Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. So the
+parts to read, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.sql import named
 from holdfast.runtime.small import small_frame
+from holdfast.sources.schemas import ddl
 from holdfast.sources.workspace import Workspace
 
-SNAPSHOT_BATCHES = 16
+MERGE_FACTOR = 16
+
+
+@dataclass(frozen=True)
+class StreamMetric:
+    """A result that can be computed from mergeable summaries of batches of events.
+
+    `summarize` maps events to one row per `key` with the columns of `merge`, which names the aggregate that
+    combines each (`sum`, `max` ...). `finish` maps the combined rows to the result.
+    """
+
+    name: str
+    summarize: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    merge: Mapping[str, str]
+    finish: Callable[[DataFrame], DataFrame]
 
 
 class RunningTotals:
-    """A table that holds `summarize` of everything that a stream has delivered.
+    """The result table of a metric. It can be read at any time, also from another application.
 
-    `summarize` maps a batch to rows with the `key` columns and the columns of `merge`, which names the
-    aggregate (`sum`, `max` ...) that combines each. A batch's folder is named by its number and counts only when
-    complete, so a batch that is delivered again after a stop is never counted twice.
+    A batch's part is named by its number and counts only when complete, so a batch that is delivered again
+    after a stop is never counted twice.
     """
 
-    def __init__(
-        self,
-        out: Workspace,
-        name: str,
-        stream: DataFrame,
-        summarize: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-        merge: Mapping[str, str],
-    ):
-        self._out, self._name, self._stream = out, name, stream
-        self._summarize, self._key, self._merge = summarize, key, merge
-
-    def writer(self) -> DataStreamWriter:
-        """The query that keeps the table current. Start it with any trigger."""
-        checkpoint = self._out.folder.path(f"{self._name}/checkpoint")
-        return self._stream.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
-
-    def catch_up(self) -> DataFrame:
-        """Work through everything that has arrived, and return the totals."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
-        return self.read()
+    def __init__(self, out: Workspace, metric: StreamMetric):
+        self._out, self._metric = out, metric
 
-    def read(self) -> DataFrame:
-        spark, parts = self._out.spark, self._current_parts()
-        if not parts:
-            return self._summarize(small_frame(spark, [], self._stream.schema.toDDL()))
-        rows = spark.read.parquet(*parts)
-        return self._merged(rows) if len(parts) > 1 else rows
-
-    def add_batch(self, batch: DataFrame, number: int) -> None:
-        part = f"{self._name}/batches/{number:012d}"
-        if self._out.has(part):
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The query that keeps the table current from any stream of events. Start it with any trigger."""
+        checkpoint = self._out.folder.path(f"{self._metric.name}/checkpoint")
+        return events.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
+
+    def add_batch(self, events: DataFrame, number: int) -> None:
+        if self._out.has(self._part(number)):
             return
-        rows = self._summarize(batch)
-        if number and number % SNAPSHOT_BATCHES == 0:
-            rows = self._merged(rows.unionByName(batch.sparkSession.read.parquet(*self._current_parts())))
-        self._out.write(part, rows)
-
-    def _current_parts(self) -> list[str]:
-        """The paths of the complete batches, back to and including the latest snapshot."""
-        parts = []
-        for number in reversed(self._out.folder.list(f"{self._name}/batches")):
-            part = f"{self._name}/batches/{number}"
-            if self._out.has(part):
-                parts.append(self._out.path(part))
-                if int(number) % SNAPSHOT_BATCHES == 0:
-                    break
-        return parts
+        rows = self._metric.summarize(events)
+        if absorbed := self._paths(after=number - _batches_in(number), through=number - 1):
+            rows = self._merged(rows.unionByName(events.sparkSession.read.parquet(*absorbed)))
+        self._out.write(self._part(number), rows)
+
+    def read(self) -> DataFrame:
+        """The result for all events of the finished batches."""
+        spark = self._out.spark
+        started = map(int, reversed(self._out.folder.list(f"{self._metric.name}/batches")))
+        latest = next((number for number in started if self._out.has(self._part(number))), -1)
+        paths = self._paths(after=-1, through=latest)
+        if not paths:
+            return self._metric.finish(self._metric.summarize(small_frame(spark, [], ddl("account_events"))))
+        rows = spark.read.parquet(*paths)
+        return self._metric.finish(self._merged(rows) if len(paths) > 1 else rows)
+
+    def _part(self, number: int) -> str:
+        return f"{self._metric.name}/batches/{number:012d}"
+
+    def _paths(self, after: int, through: int) -> list[str]:
+        """The fewest parts that hold each batch of a range once."""
+        paths = []
+        while through > after:
+            paths.append(self._out.path(self._part(through)))
+            through -= _batches_in(through)
+        return paths
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._key).agg(*named(**{column: f"{how}({column})" for column, how in self._merge.items()}))
+        combined = {column: f"{how}({column})" for column, how in self._metric.merge.items()}
+        return rows.groupBy(*self._metric.key).agg(*named(**combined))
+
+
+def _batches_in(number: int) -> int:
+    """How many batches the part of this batch holds, itself included."""
+    count = 1
+    while (number + 1) % (count * MERGE_FACTOR) == 0:
+        count *= MERGE_FACTOR
+    return count

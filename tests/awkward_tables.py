@@ -3,7 +3,7 @@
 import random
 from datetime import date, datetime, time, timedelta
 
-from holdfast.columns import COUNTS, CURRENT_METRICS, EVENT_TYPES, METRICS
+from holdfast.columns import COUNTS, CURRENT_METRICS, EVENT_TYPES, METRICS, PLAN_COLUMNS
 
 ACCOUNT_IDS = [-(2**63), 2**63 - 1, 2**40 + 3, *range(-20, 70)]
 TEXTS = [None, "", " ", "nan", "-na-", "NA", "Asia", "a,b", 'say "hi"', "two\nlines", "it's `${x}` \\N", "日本"]
@@ -15,6 +15,7 @@ PLANS = ["basic", "plus", "premium"]
 _NEAR_MIDNIGHT = [timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1)]
 _GAPS = [-40, -3, 0, 0, 0, 0, 1, 7, 8, 14, 15, 31, 32, 70]
 _TERMS = [-20, -1, 0, 7, 7, 29, 30, 30, 31, 31, 90]
+_NEGATIVE = dict.fromkeys(COUNTS, -1.0)
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -44,9 +45,6 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
 
 
-_NEGATIVE = dict.fromkeys(COUNTS, -1.0)
-
-
 def _day(draw: random.Random, first: date, days: int) -> date:
     return first + timedelta(draw.randrange(days))
 
@@ -101,7 +99,7 @@ def _metric_values(draw: random.Random, ids: list[int]) -> list[tuple]:
 
 
 def _training_row(draw: random.Random, account: int, day: date) -> dict:
-    scale = draw.choice([0, 3, 3, 50])
+    scale, is_extreme = draw.choice([0, 3, 3, 50]), day == date(2020, 5, 9) and account < -17
     optional = {
         "customer_age": draw.randrange(13, 90),
         "current_plan": draw.choice(PLANS),
@@ -109,7 +107,7 @@ def _training_row(draw: random.Random, account: int, day: date) -> dict:
         "bill_period_months": draw.choice([1, 3, 6]),
         "discount": 0.1,
         "mrr_change": draw.choice([0.0, 0.0, -9.5, 15.0]),
-        **{flag: draw.randrange(2) for flag in ("upgrade_flag", "downsell_flag", "upgrade_last_90d", "downsell_last_90d")},
+        **{flag: draw.randrange(2) for flag in PLAN_COLUMNS if flag.startswith(("upgrade", "downsell"))},
     }
     return {
         "account_id": account,
@@ -118,7 +116,7 @@ def _training_row(draw: random.Random, account: int, day: date) -> dict:
         "channel": draw.choice(CHANNELS),
         "country": draw.choice(COUNTRIES),
         "account_tenure_days": draw.randrange(900),
-        **{count: 2**31 - 1 if day == date(2020, 5, 9) and account < -17 else draw.randint(0, scale) for count in COUNTS},
+        **{count: 2**31 - 1 if is_extreme else draw.randint(0, scale) for count in COUNTS},
         **{column: _maybe(draw, value, 0.01) for column, value in optional.items()},
     }
 

@@ -11,7 +11,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone has daylight saving, which no result may depend on."""
+    """A session tuned for many tiny queries. Its time zone has daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

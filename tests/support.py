@@ -58,7 +58,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, with doubles equal up to rounding error."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.schema.names, key=doubles.__contains__)]
@@ -71,8 +71,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
         if not same.all():
-            row = int(np.argmin(same))
-            raise AssertionError(f"{name} differs: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            first_difference = [table.slice(int(np.argmin(same)), 1).to_pylist() for table in (actual, expected)]
+            raise AssertionError(f"{name} differs: {first_difference}")
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

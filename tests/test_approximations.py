@@ -68,7 +68,8 @@ def test_ranking_quality_estimates_handle_single_classes(spark, awkward_data):
 
 
 def test_risk_thresholds_are_near_the_tenth(spark, awkward_data, bunched_predictions):
-    assert_good_thresholds(approx_risk_threshold(spark, awkward_data).collect(), run_sql(awkward_data, "FROM risk_scores"))
+    stored = run_sql(awkward_data, "FROM risk_scores")
+    assert_good_thresholds(approx_risk_threshold(spark, awkward_data).collect(), stored)
     assert_good_thresholds(approx_thresholds(bunched_predictions).collect(), bunched_predictions.toArrow())
 
 

@@ -7,7 +7,7 @@ from holdfast.plans.lifecycle.rates import account_churn_rate
 
 def test_options_follow_the_keyword_arguments_of_the_job():
     parse = build_parser().parse_args
-    assert parse(["regression_crossvalidation", "in", "--c-values", "1", "0.5", "--n-folds", "3"]).c_values == [1.0, 0.5]
+    assert parse(["regression_crossvalidation", "in", "--c-values", "1", "0.5"]).c_values == [1.0, 0.5]
     assert parse(["current_dataset_export", "in", "--no-with-tenure"]).with_tenure is False
     assert parse(["remove_invalid_rows", "in", "--maximums", '{"customer_age": 99}']).maximums == {"customer_age": 99}
 

@@ -56,7 +56,8 @@ def test_a_chain_of_a_thousand_passes_is_one_period(spark):
 
 
 def test_a_renewal_within_fourteen_days_averts_churn_even_after_the_range(spark):
-    terms = [(gap, day(1, 1), day(5, 9), 1.0) for gap in (14, 15)] + [(gap, day(5, 9 + gap), None, 1.0) for gap in (14, 15)]
+    terms = [(gap, day(1, 1), day(5, 9), 1.0) for gap in (14, 15)]
+    terms += [(gap, day(5, 9 + gap), None, 1.0) for gap in (14, 15)]
     found = churned_periods(frame(spark, "subscriptions", terms), day(2, 9), day(5, 10))
     assert rows_of(found) == [(15, day(1, 1), day(5, 9))]
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from holdfast.errors import DataError
 from holdfast.plans.metrics.loads import (
     connected_tenure,
     count_metric_load,
@@ -30,7 +31,8 @@ def open_store(spark, tmp_path):
 
 
 def test_a_stored_value_wins_and_new_names_get_unused_ids(spark, open_store):
-    candidates = small_frame(spark, [(1, SUNDAY, "old", 2.0), (2, SUNDAY, "old", 3.0), (1, SUNDAY, "new", 4.0)], CANDIDATES)
+    records = [(1, SUNDAY, "old", 2.0), (2, SUNDAY, "old", 3.0), (1, SUNDAY, "new", 4.0)]
+    candidates = small_frame(spark, records, CANDIDATES)
 
     added = open_store().load(candidates, ["old", "new"])
 
@@ -50,6 +52,12 @@ def test_a_load_that_stops_before_its_commit_leaves_no_trace(spark, open_store):
     assert open_store().load(candidates, ["new"]).count() == 1
 
 
+def test_a_copy_cannot_be_laid_over_a_store_with_other_ids(spark, open_store, tmp_path):
+    MetricStore(Workspace(spark, str(tmp_path / "out"))).load(small_frame(spark, [], CANDIDATES), ["old"])
+    with pytest.raises(DataError, match="registries disagree"):
+        open_store()
+
+
 def test_loading_counts_again_changes_nothing(spark, tiny_data, tmp_path):
     first, second = (rows_of(count_metric_load(spark, tiny_data, output_dir=str(tmp_path))) for _ in range(2))
     assert first == second
@@ -73,7 +81,9 @@ def test_weekly_loads_give_the_same_store_however_they_are_interrupted(spark, aw
     weekly_metric_catchup(spark, awkward_data, output_dir=out.root, last=date(2020, 3, 4))
     with stop_at(Workspace, "save", call=3), pytest.raises(Stopped):
         weekly_metric_catchup(spark, awkward_data, output_dir=out.root)
-    assert MetricStore(out).last_load_day == date(2020, 3, 15)
+    assert MetricStore(out).load_days[-1] == date(2020, 3, 15)
+    with pytest.raises(DataError, match="weekly since 2020-02-02"):
+        weekly_metric_catchup(spark, awkward_data, output_dir=out.root, first=date(2020, 1, 5))
 
     expected = run_sql(awkward_data, sql_for("weekly_metric_catchup"))
     for _ in range(2):

@@ -7,20 +7,25 @@ import pytest
 from holdfast.errors import DataError
 from holdfast.operators.ordering import with_ranks, with_running_totals
 from holdfast.operators.quantiles import exact_quantiles, value_counts, with_cut_index
+from holdfast.runtime import small
 from holdfast.runtime.small import collect_small, join_summary, small_frame
 from tests.support import physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def test_ranks_match_pandas_when_ties_cross_slices(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000, 1])
+def test_ranks_match_pandas_when_ties_cross_slices(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(small, "SMALL_ROWS", broadcast_rows)
     draw = np.random.default_rng(1)
     scores = np.where(draw.random(3_000) < 0.4, 0.5, draw.random(3_000).round(2))
     table = pd.DataFrame({"model": draw.choice(["a", "a", "a", "b"], 3_000), "score": scores, "id": range(3_000)})
     table.loc[0, "model"] = "lone"
 
-    ranked = with_ranks(spark.createDataFrame(table), ["model"], "score", ["id"]).toPandas().sort_values("id")
+    ranked = with_ranks(spark.createDataFrame(table), ["model"], "score", ["id"]).toPandas()
 
+    assert ranked.equals(ranked.sort_values(["model", "position"]))
+    ranked = ranked.sort_values("id")
     by_model = table.groupby("model")["score"]
     assert list(ranked["position"]) == list(by_model.rank(method="first", ascending=False))
     assert list(ranked["mean_position"]) == list(by_model.rank(method="average", ascending=False))

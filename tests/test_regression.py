@@ -86,8 +86,8 @@ def test_past_observations_score_the_same_with_the_saved_model(spark, tiny_data,
 
 def test_the_forecast_from_the_store_equals_that_from_the_exported_files(spark, sample_data, tmp_path):
     exports = {"churn_history": "historical_dataset_export", "current_customers": "current_demographic_export"}
-    files = write_tables(tmp_path, **{name: run_sql(sample_data, sql_for(job)).to_pylist() for name, job in exports.items()})
-    expected = current_churn_forecast(spark, files).toArrow()
+    tables = {name: run_sql(sample_data, sql_for(job)).to_pylist() for name, job in exports.items()}
+    expected = current_churn_forecast(spark, write_tables(tmp_path, **tables)).toArrow()
     assert expected.num_rows
     assert_same_rows(store_to_churn_forecast(spark, sample_data).toArrow(), expected)
 
@@ -110,7 +110,8 @@ def fold_measures(history: pd.DataFrame, c_value: float) -> pd.DataFrame:
         train, test = history[history.observation_date < block[0]], history[history.observation_date.isin(block)]
         area = lift = np.nan
         if train.is_churn.nunique() == 2:
-            risk = log_odds(l1_optimum(train.filter(like="group_"), train.is_churn, c_value), test.filter(like="group_"))
+            optimum = l1_optimum(train.filter(like="group_"), train.is_churn, c_value)
+            risk = log_odds(optimum, test.filter(like="group_"))
             area = roc_area(test.is_churn, risk)
             lift = test.is_churn[risk.nlargest(-(-len(test) // 10)).index].mean() / test.is_churn.mean()
         measures.append((len(train), train.is_churn.sum(), len(test), test.is_churn.sum(), area, lift))
@@ -154,7 +155,8 @@ def test_the_purged_model_is_optimal_on_its_training_rows_alone(spark, sample_da
     assert list(ranked.risk_rank) == list(range(1, is_test.sum() + 1))
     assert list(ranked.risk_percentile) == pytest.approx(list(ranked.churn_probability.rank(pct=True)))
     comparison = out.load("reports/model_comparison")
-    assert comparison["logistic_extended"]["pr_auc"] == pytest.approx(average_precision(ranked.is_churn, ranked.churn_probability))
+    precision = average_precision(ranked.is_churn, ranked.churn_probability)
+    assert comparison["logistic_extended"]["pr_auc"] == pytest.approx(precision)
     assert comparison["logistic_core"]["roc_auc"] > 0.68
 
 

@@ -69,7 +69,8 @@ def test_an_input_table_may_be_csv(spark, awkward_data, tmp_path, name):
 
 def test_input_tables_are_checked_against_their_schemas(spark, tmp_path):
     spark.sql("SELECT 1 AS account_id").write.parquet(str(tmp_path / "observations.parquet"))
-    spark.sql("SELECT 'one' AS event_type_id, 'like' AS event_type_name").write.parquet(str(tmp_path / "event_types.parquet"))
+    event_types = spark.sql("SELECT 'one' AS event_type_id, 'like' AS event_type_name")
+    event_types.write.parquet(str(tmp_path / "event_types.parquet"))
     with pytest.raises(DataError, match="absent from observations: observation_date, is_churn"):
         read_table(spark, str(tmp_path), "observations")
     with pytest.raises(DataError, match="event_type_id is string, not bigint"):
@@ -77,7 +78,8 @@ def test_input_tables_are_checked_against_their_schemas(spark, tmp_path):
 
 
 def test_an_export_is_in_order_across_files_and_partitions(spark, many_partitions, tmp_path):
-    out, rows = Workspace(spark, str(tmp_path)), spark.range(999).selectExpr("hash(id) AS value", "string(id % 2) AS part")
+    out = Workspace(spark, str(tmp_path))
+    rows = spark.range(999).selectExpr("hash(id) AS value", "string(id % 2) AS part")
     out.export_csv("export", rows, ["value"], partition_by=["part"])
 
     folder = Path(out.path("export"), "part=1")
