@@ -82,11 +82,16 @@ def audit_labels(rows: DataFrame, column: str = "is_churn") -> DataFrame:
     )
 
 
-def with_strict_label(rows: DataFrame, column: str = "is_churn") -> DataFrame:
-    """Turn a text, boolean or numeric label into 1 or 0, or fail and list the values that are neither."""
+def require_readable_labels(rows: DataFrame, column: str = "is_churn") -> None:
+    """Fail, listing the values that the strict conversion rejects."""
     rejected = audit_labels(rows, column).where("rejected").orderBy(F.desc("n_rows"), "raw_label").take(_EXAMPLES)
     if rejected:
         raise DataError(f"Unreadable values of {column}, most frequent first: {[row.raw_label for row in rejected]}")
+
+
+def with_strict_label(rows: DataFrame, column: str = "is_churn") -> DataFrame:
+    """Turn a text, boolean or numeric label into 1 or 0, or fail if some value is neither."""
+    require_readable_labels(rows, column)
     return rows.withColumn(column, F.expr(_label_of(rows, column, STRICT_LABEL_WORDS)))
 
 

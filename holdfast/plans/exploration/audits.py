@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import OBSERVATION_KEY
 from holdfast.functions.sql import literal
-from holdfast.operators.quality import audit_key, audit_labels, bound_rules, missing_values, removed_by_rule
+from holdfast.operators.quality import (
+    audit_key,
+    audit_labels,
+    bound_rules,
+    missing_values,
+    removed_by_rule,
+    require_readable_labels,
+)
 from holdfast.operators.training_table import cleaned, validate_training
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -46,9 +53,15 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_values(cleaned(read_table(spark, data_dir, "training_export")))
 
 
-def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of the churn label, and what the lenient and the strict conversion make of it."""
-    return audit_labels(read_table(spark, data_dir, "training_export"))
+def label_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Every spelling of the churn label, and what the lenient and the strict conversion make of it.
+
+    With `strict`, the job fails and lists the spellings that the strict conversion rejects.
+    """
+    training = read_table(spark, data_dir, "training_export")
+    if strict:
+        require_readable_labels(training)
+    return audit_labels(training)
 
 
 def remove_invalid_rows(

@@ -48,7 +48,7 @@ def activity_churn_rate(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END, silence_months: int = 1
 ) -> DataFrame:
     """Churn by behavior: the share of accounts active in the month to `start` but silent in the month to `end`."""
-    rates = activity_churn(read_table(spark, data_dir, "account_events"), [(start, end)], silence_months)
+    rates = activity_churn(_any_events(spark, data_dir), [(start, end)], silence_months)
     return rates.select("churn_rate", "retention_rate", "n_start", "n_churn")
 
 
@@ -58,7 +58,12 @@ def monthly_churn_series(
     """Account churn, revenue churn, net retention and activity churn side by side, month after month."""
     periods = [(add_months(first_month, month), add_months(first_month, month + 1)) for month in range(months)]
     subscribed = with_normalized_churn(subscription_churn(read_table(spark, data_dir, "subscriptions"), periods))
-    active = activity_churn(read_table(spark, data_dir, "account_events"), periods)
+    active = activity_churn(_any_events(spark, data_dir), periods)
     return subscribed.select(
         *PERIOD_COLUMNS, "n_start", "n_churn", "churn_rate", "annual_churn", "mrr_churn_rate", "net_mrr_retention_rate"
     ).join(active.selectExpr(*PERIOD_COLUMNS, "churn_rate AS activity_churn_rate"), PERIOD_COLUMNS)
+
+
+def _any_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event is a sign of life, also one of an unknown type."""
+    return read_table(spark, data_dir, "account_events", without=["event_type_id", "received_date"])

@@ -24,7 +24,7 @@ from holdfast.operators.stored_metrics import (
 )
 from holdfast.runtime.scratch import materialize
 from holdfast.sources.metric_store import MetricStore
-from holdfast.sources.tables import read_events, read_table
+from holdfast.sources.tables import read_events, read_lookup, read_table
 from holdfast.sources.workspace import Workspace
 
 
@@ -125,7 +125,8 @@ def weekly_metric_catchup(
     if any(loaded != planned for loaded, planned in zip(store.load_days, schedule.dates)):
         raise DataError(f"The store has been loaded weekly since {store.load_days[0]}, not since {first}")
     if due := schedule.dates[len(store.load_days) :]:
-        events, event_types = read_events(spark, data_dir)
+        event_types = read_lookup(spark, data_dir, "event_types")
+        events = event_types.keep(read_table(spark, data_dir, "account_events"))
         counts = counts_when_first_seen(events, Windows(schedule, MONTH_DAYS), due[0])
         candidates = as_count_metrics(counts, event_types, keep=["loaded_on"])
         store.load_by_day(candidates, count_metric_names(list(event_types.ids)), due)

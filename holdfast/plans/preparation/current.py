@@ -6,7 +6,7 @@ jobs load what `grouped_scores_prepare` and `category_dummies` saved there. With
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import DEMOGRAPHICS, MEASURES, OBSERVATION_KEY
+from holdfast.columns import CURRENT_METRICS, DEMOGRAPHICS, MEASURES, OBSERVATION_KEY
 from holdfast.defaults import COUNTRY_GROUPS
 from holdfast.errors import DataError
 from holdfast.functions.sql import mapped
@@ -33,7 +33,7 @@ def current_metric_scores(
     if model_dir is None:
         out.save(SCORE_PARAMS, MetricScaler.fit(read_table(spark, data_dir, "churn_history"), MEASURES).to_document())
     scaler = MetricScaler.from_document(Workspace(spark, model_dir or out.root).load(SCORE_PARAMS))
-    customers = scorable_customers(out, read_table(spark, data_dir, "current_customers"), scaler, strict)
+    customers = scorable_customers(out, data_dir, scaler, strict)
     scores = scaler.transform(customers, OBSERVATION_KEY)
     return to_long(scores, scaler.metrics, OBSERVATION_KEY).withColumnRenamed("value", "score")
 
@@ -51,7 +51,7 @@ def current_segment_table(
     if model_dir is None:
         GroupedHistory.fit(read_table(spark, data_dir, "churn_history")).save(out)
     scaler, groups = load_grouping(Workspace(spark, model_dir or out.root))
-    customers = scorable_customers(out, read_table(spark, data_dir, "current_customers"), scaler, strict)
+    customers = scorable_customers(out, data_dir, scaler, strict)
     segments = out.replace("current_segments", _segments(customers, scaler, groups))
     sizes = {name: len(weights) for name, weights in groups.loadings.items()}
     return to_long(segments, groups.names, [*OBSERVATION_KEY, *DEMOGRAPHICS]).selectExpr(
@@ -90,7 +90,7 @@ def rescore_current_customers(
     scaler, groups = load_grouping(saved)
     indicators = Indicators.from_document(saved.load(INDICATOR_LIST))
 
-    customers = scorable_customers(out, read_table(spark, data_dir, "current_customers"), scaler, strict)
+    customers = scorable_customers(out, data_dir, scaler, strict)
     out.replace("current_scores", scaler.transform(customers, OBSERVATION_KEY))
     segments = out.replace("current_segments", _segments(customers, scaler, groups))
     inputs = out.replace("current_model_inputs", indicators.wide(segments, [*OBSERVATION_KEY, *groups.names]))
@@ -103,9 +103,10 @@ def load_grouping(saved: Workspace) -> tuple[MetricScaler, MetricGroups]:
     return MetricScaler.from_document(saved.load(SCORE_PARAMS)), MetricGroups(saved.load(LOADING_MATRIX))
 
 
-def scorable_customers(out: Workspace, customers: DataFrame, scaler: MetricScaler, strict: bool) -> DataFrame:
+def scorable_customers(out: Workspace, data_dir: str, scaler: MetricScaler, strict: bool) -> DataFrame:
     """The customers that can be scored. Others go to `current_quarantine`, and with `strict` fail the job."""
-    checked = scaler.with_rejection(customers)
+    unscored = set(CURRENT_METRICS) - set(scaler.metrics)
+    checked = scaler.with_rejection(read_table(out.spark, data_dir, "current_customers", without=unscored))
     quarantined = out.replace("current_quarantine", checked.where("rejected_for IS NOT NULL"))
     rejected = out.report("current_quarantine", quarantined.groupBy("rejected_for").count())
     if strict and rejected:

@@ -4,7 +4,7 @@ A table is `<name>.parquet` or `<name>.csv` in the data folder, as a file or a f
 the output `<name>` of an earlier job, so one job's output folder serves as the next one's data folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +29,10 @@ _ALSO_ACCEPTED = {
 _LENIENT_COLUMNS = {"churn_history": MEASURES}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table and check it against its declared schema. Other columns are left out."""
-    folder, schema = Folder(spark, data_dir), SCHEMAS[name]
+def read_table(spark: SparkSession, data_dir: str, name: str, without: Collection[str] = ()) -> DataFrame:
+    """Read a table's declared columns and check their types. Those it can do `without` need not exist."""
+    folder = Folder(spark, data_dir)
+    schema = {column: kind for column, kind in SCHEMAS[name].items() if column not in without}
     if folder.exists(f"{name}.parquet"):
         rows = spark.read.parquet(folder.path(f"{name}.parquet"))
     elif folder.exists(f"{name}.csv"):
@@ -61,7 +62,8 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> Lookup:
 def read_events(spark: SparkSession, data_dir: str, types: Sequence[str] | None = None) -> tuple[DataFrame, Lookup]:
     """The events of the named types, by default of all listed ones, and the list of types."""
     event_types = read_lookup(spark, data_dir, "event_types")
-    return event_types.keep(read_table(spark, data_dir, "account_events"), types), event_types
+    events = read_table(spark, data_dir, "account_events", without=["received_date"])
+    return event_types.keep(events, types), event_types
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
