@@ -10,6 +10,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from holdfast.catalog import all_jobs, purpose
+from holdfast.errors import DataError
+
+_FOLDER_HELP = {
+    "output_dir": "folder for the tables, exports, models and reports that the job keeps",
+    "model_dir": "output folder of the job that did the fitting (default: fit first)",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -18,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"holdfast {job.__name__}").config("spark.ui.enabled", False).getOrCreate()
-    result = job(spark, data_dir, **options)
+    try:
+        result = job(spark, data_dir, **options)
+    except DataError as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if save_to:
         result.write.parquet(save_to)
         result = spark.read.parquet(save_to)
@@ -38,14 +47,14 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_option_like(parameter.default))
+                command.add_argument(flag, default=parameter.default, **_option(parameter.name, parameter.default))
     return parser
 
 
-def _option_like(default: object) -> dict:
+def _option(name: str, default: object) -> dict:
     """How to read an option, judging by its default."""
     if default is None:
-        return {"metavar": "PATH"}
+        return {"metavar": "PATH", "help": _FOLDER_HELP[name]}
     shown = {"help": "default: %(default)s"}
     if isinstance(default, bool):
         return {**shown, "action": argparse.BooleanOptionalAction}

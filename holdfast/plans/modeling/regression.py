@@ -16,10 +16,11 @@ from holdfast.functions.sql import named
 from holdfast.models.encoding import Encoding
 from holdfast.models.grouping import MetricGroups
 from holdfast.models.logistic import LogisticModel, LogisticSpec, fit_logistic
-from holdfast.models.registry import load_model, predictions_of, save_model, with_churn_probability
+from holdfast.models.registry import predictions_of, with_churn_probability
 from holdfast.operators.ranking_quality import ranking_quality
 from holdfast.plans.datasets.wide import current_demographic_export, historical_dataset_export
-from holdfast.plans.preparation.current import load_grouping, scorable_customers
+from holdfast.plans.modeling.forecaster import Forecaster
+from holdfast.plans.preparation.current import scorable_customers
 from holdfast.plans.preparation.history import GroupedHistory
 from holdfast.runtime.small import small_frame
 from holdfast.sources.resumable import ResumableRun
@@ -50,8 +51,8 @@ def retention_regression(
 
 def retention_predictions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Each past observation's churn and retention probability beside what really happened."""
-    saved = _saved_retention_model(spark, data_dir, model_dir)
-    scored = with_churn_probability(_rescored_history(saved, data_dir), load_model(saved, RETENTION_MODEL))
+    forecaster = _forecaster(spark, data_dir, model_dir)
+    scored = forecaster.score(read_table(spark, data_dir, "churn_history"), LABELLED_KEY)
     return scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES)
 
 
@@ -81,10 +82,9 @@ def saved_model_evaluation(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, top_pct: int = TARGET_PCT
 ) -> DataFrame:
     """ROC area and top-decile lift of the retention model saved in `model_dir`, or else of one fitted first."""
-    saved = _saved_retention_model(spark, data_dir, model_dir)
-    rows = _rescored_history(saved, data_dir)
-    _require_both_classes(rows)
-    predictions = predictions_of(rows, {RETENTION_MODEL: load_model(saved, RETENTION_MODEL)}, ["is_churn"])
+    scored = _forecaster(spark, data_dir, model_dir).score(read_table(spark, data_dir, "churn_history"), ["is_churn"])
+    _require_both_classes(scored)
+    predictions = scored.withColumn("model_name", F.lit(RETENTION_MODEL))
     return ranking_quality(predictions, ["model_name"], top_pct).selectExpr(
         "n_rows AS n_observations",
         "n_churn",
@@ -104,14 +104,15 @@ def current_churn_forecast(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    model_name: str = RETENTION_MODEL,
     strict: bool = False,
 ) -> DataFrame:
-    """Each current customer's churn probability under the model saved in `model_dir`, or else one fitted first."""
-    out, saved = Workspace(spark, output_dir), _saved_retention_model(spark, data_dir, model_dir)
-    scaler, groups = load_grouping(saved)
-    customers = scorable_customers(out, data_dir, scaler, strict)
-    scores = scaler.transform(customers, OBSERVATION_KEY)
-    scored = with_churn_probability(groups.transform(scores, OBSERVATION_KEY), load_model(saved, RETENTION_MODEL))
+    """Each current customer's churn probability under the model saved in `model_dir`, or else one fitted first.
+
+    `model_name` may also name a model of the strength sweep, or `tuned_boosted` from the grid search.
+    """
+    out, forecaster = Workspace(spark, output_dir), _forecaster(spark, data_dir, model_dir, model_name)
+    scored = forecaster.score(scorable_customers(out, data_dir, forecaster.scaler, strict), OBSERVATION_KEY)
     return out.replace("current_forecast", scored.selectExpr(*OBSERVATION_KEY, *_PROBABILITIES))
 
 
@@ -150,22 +151,15 @@ def _fit_and_save(
     models = dict(zip(strengths, fit_logistic(rows, Encoding.unchanged(history.groups.names), specs, "retention")))
     history.save(out)
     for name, model in models.items():
-        save_model(out, name, model, c_value=strengths[name])
+        Forecaster(history.scaler, history.groups, model).save(out, name, c_value=strengths[name])
     return history, models
 
 
-def _saved_retention_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Workspace:
+def _forecaster(spark: SparkSession, data_dir: str, model_dir: str | None, name: str = RETENTION_MODEL) -> Forecaster:
     saved = Workspace(spark, model_dir)
     if model_dir is None:
         _fit_and_save(saved, data_dir, {RETENTION_MODEL: 1.0})
-    return saved
-
-
-def _rescored_history(saved: Workspace, data_dir: str) -> DataFrame:
-    """The saved groups' scores for the observations that have all measures."""
-    scaler, groups = load_grouping(saved)
-    complete = read_table(saved.spark, data_dir, "churn_history").dropna(subset=scaler.metrics)
-    return groups.transform(scaler.transform(complete, LABELLED_KEY), LABELLED_KEY)
+    return Forecaster.load(saved, name)
 
 
 def _require_both_classes(rows: DataFrame) -> int:

@@ -50,7 +50,7 @@ def current_segment_table(
     out = Workspace(spark, output_dir)
     if model_dir is None:
         GroupedHistory.fit(read_table(spark, data_dir, "churn_history")).save(out)
-    scaler, groups = load_grouping(Workspace(spark, model_dir or out.root))
+    scaler, groups = _load_grouping(Workspace(spark, model_dir or out.root))
     customers = scorable_customers(out, data_dir, scaler, strict)
     segments = out.replace("current_segments", _segments(customers, scaler, groups))
     sizes = {name: len(weights) for name, weights in groups.loadings.items()}
@@ -87,7 +87,7 @@ def rescore_current_customers(
         GroupedHistory.fit(history).save(out)
         out.save(INDICATOR_LIST, Indicators.fit(history, COUNTRY_GROUPS).to_document())
     saved = Workspace(spark, model_dir or out.root)
-    scaler, groups = load_grouping(saved)
+    scaler, groups = _load_grouping(saved)
     indicators = Indicators.from_document(saved.load(INDICATOR_LIST))
 
     customers = scorable_customers(out, data_dir, scaler, strict)
@@ -99,7 +99,7 @@ def rescore_current_customers(
     return features.toDF(*OBSERVATION_KEY, "feature", "feature_value")
 
 
-def load_grouping(saved: Workspace) -> tuple[MetricScaler, MetricGroups]:
+def _load_grouping(saved: Workspace) -> tuple[MetricScaler, MetricGroups]:
     return MetricScaler.from_document(saved.load(SCORE_PARAMS)), MetricGroups(saved.load(LOADING_MATRIX))
 
 

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import Schedule, midnight
-from holdfast.functions.sql import literal, mapped
+from holdfast.functions.sql import mapped
 from holdfast.runtime.small import small_frame
 from holdfast.sources.lookup import Lookup
 from holdfast.sources.schemas import ddl
@@ -16,10 +16,12 @@ from holdfast.sources.workspace import Workspace
 
 _COMMITS = "metric_store/commits"
 _LOADS = "metric_store/loads"
-_PENDING = "metric_store/pending"
 _KEY = ["account_id", "metric_time", "metric_name_id"]
 _LOAD_SCHEMA = f"{ddl('metric_values')}, loaded_on date"
 
+# Sorted files let readers of one metric or one week skip the other row groups.
+_FILE_ORDER = ("metric_name_id", "metric_time")
+
 
 class MetricStore:
     """Values are only ever added, in loads.
@@ -76,14 +78,19 @@ class MetricStore:
         If the candidates lie `within` a schedule, only that stretch of the store is searched.
         """
         ids = self._with_new_ids(names)
-        return self._commit(self._absent(candidates.selectExpr("*", "date(NULL) AS loaded_on"), ids, within), ids)
+        absent = self._absent(candidates.selectExpr("*", "date(NULL) AS loaded_on"), ids, within)
+        written = self._workspace.write(_LOADS, absent.sortWithinPartitions(*_FILE_ORDER))
+        self._commit(ids, [written])
+        return self.names.with_names(self._read([written]).drop("loaded_on"))
 
     def load_by_day(self, candidates: DataFrame, names: Sequence[str], days: Sequence[date]) -> None:
         """Like `load`, but with a commit for each of the days, of the candidates whose `loaded_on` it is."""
         ids = self._with_new_ids(names)
-        pending = self._workspace.replace(_PENDING, self._absent(candidates, ids), partition_by=["loaded_on"])
+        absent = self._absent(candidates, ids).selectExpr("*", "loaded_on AS day")
+        written = self._workspace.write(_LOADS, absent.sortWithinPartitions("day", *_FILE_ORDER), ["day"])
+        with_rows = self._workspace.folder.list(written)
         for day in days:
-            self._commit(pending.where(f"loaded_on = {literal(day)}"), ids, [day])
+            self._commit(ids, [f"{written}/day={day}"] if f"day={day}" in with_rows else [], [day])
 
     def _with_new_ids(self, names: Sequence[str]) -> dict[str, int]:
         """An id for each name. New ids also avoid those that values use without being registered."""
@@ -104,13 +111,10 @@ class MetricStore:
             stored = stored.where(f"metric_time BETWEEN {midnight(within.first)} AND {midnight(within.last)}")
         return rows.join(stored, _KEY, "anti")
 
-    def _commit(self, rows: DataFrame, ids: dict[str, int], days: Sequence[date] = ()) -> DataFrame:
-        # Sorted files let readers of one metric or one week skip the other row groups.
-        load = self._workspace.write(_LOADS, rows.sortWithinPartitions("metric_name_id", "metric_time"))
-        state = {"names": self._ids | ids, "loads": [*self._loads, load], "load_days": [*self.load_days, *days]}
+    def _commit(self, ids: dict[str, int], loads: Sequence[str], days: Sequence[date] = ()) -> None:
+        state = {"names": self._ids | ids, "loads": [*self._loads, *loads], "load_days": [*self.load_days, *days]}
         self._workspace.save(_COMMITS, state)
         self._ids, self._loads, self.load_days = state["names"], state["loads"], state["load_days"]
-        return self.names.with_names(self._read([load]).drop("loaded_on"))
 
     def _read(self, loads: Sequence[str]) -> DataFrame:
         spark = self._workspace.spark

@@ -63,13 +63,16 @@ class Workspace:
         _save_marked(rows.write.format("parquet").partitionBy(*partition_by), self.folder.path(version))
         return version
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored, which also cuts the rows' lineage."""
-        version = self.write(name, rows, partition_by)
+        version = self.write(name, rows)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path(version))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.read_version(self.current(name))
+
+    def read_version(self, version: str) -> DataFrame:
+        return self.spark.read.parquet(self.folder.path(version))
 
     def append_absent(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows that a growing table lacks, so that a rerun adds nothing, and return the whole table."""
@@ -88,7 +91,9 @@ class Workspace:
     ) -> int:
         """Replace an export, and report and return its row count. Its files, taken by name, are in order."""
         if order_by:
-            rows = rows.orderBy(*partition_by, *order_by)
+            # With a row's partition as the last key, even a huge group of copies is sorted by many tasks.
+            spread = rows.withColumn("_origin", F.spark_partition_id())
+            rows = spread.orderBy(*partition_by, *order_by, "_origin").drop("_origin")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("n_rows")).write.format("csv")
         _save_marked(writer.options(**CSV_WRITE_OPTIONS).partitionBy(*partition_by), self.folder.path(self._next(name)))
@@ -99,7 +104,10 @@ class Workspace:
         self.folder.create_text(f"{self._next(name)}.json", json.dumps(document, default=str, ensure_ascii=False))
 
     def load(self, name: str) -> Any:
-        return json.loads(self.folder.read_text(self.current(name)))
+        return self.load_version(self.current(name))
+
+    def load_version(self, version: str) -> Any:
+        return json.loads(self.folder.read_text(version))
 
     def report(self, name: str, figures: DataFrame | dict[str, Any]) -> Any:
         """Log a summary, save it as the document `reports/<name>` and return it."""

@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from holdfast.catalog import all_jobs
 from holdfast.cli import build_parser, main
 from holdfast.plans.lifecycle.rates import account_churn_rate
@@ -22,3 +24,8 @@ def test_a_job_runs_with_its_options_and_saves_its_rows(spark, tiny_data, tmp_pa
     assert "retention_rate" in capsys.readouterr().out
     expected = account_churn_rate(spark, tiny_data, start=date(2020, 2, 1))
     assert spark.read.parquet(str(tmp_path / "rate")).collect() == expected.collect()
+
+
+def test_a_data_error_ends_the_program_with_its_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="top_fraction_lift: There is no table risk_scores"):
+        main(["top_fraction_lift", str(tmp_path)])

@@ -88,6 +88,12 @@ def test_an_export_is_in_order_across_files_and_partitions(spark, many_partition
     assert len(values) == 499 and values == sorted(values)
 
 
+def test_an_ordered_export_spreads_a_group_of_copies_over_its_files(spark, many_partitions, tmp_path):
+    out = Workspace(spark, str(tmp_path))
+    assert out.export_csv("export", spark.range(800, numPartitions=8).selectExpr("id div 799 AS key"), ["key"]) == 800
+    assert max(len(path.read_text().splitlines()) for path in Path(out.path("export")).glob("*.csv")) < 300
+
+
 def test_a_failed_replacement_leaves_the_last_good_table(spark, tmp_path):
     out = Workspace(spark, str(tmp_path))
     out.replace("table", spark.range(3))
