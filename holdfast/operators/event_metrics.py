@@ -88,14 +88,14 @@ def approx_rolling_accounts(events: DataFrame, windows: Windows) -> DataFrame:
         .groupBy("event_type_id", *named(first_date=windows.first_date))
         .agg(*named(n_events="count(*)", sketch=f"hll_sketch_agg(account_id, {_SKETCH_BITS})"))
     )
-    windows = (
+    per_date = (
         weekly.selectExpr("*", f"{windows.each_date_from('first_date')} AS metric_date")
         .groupBy("metric_date", "event_type_id")
         .agg(*named(n_events="sum(n_events)", sketch="hll_union_agg(sketch)"))
     )
     # A sketch united with itself forgets the order of its input, so the estimate depends on the accounts alone.
     estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    return windows.selectExpr("metric_date", "event_type_id", "n_events", f"{estimate} AS approx_accounts")
+    return per_date.selectExpr("metric_date", "event_type_id", "n_events", f"{estimate} AS approx_accounts")
 
 
 def average_behavior(

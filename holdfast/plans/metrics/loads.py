@@ -77,9 +77,10 @@ def connected_tenure(
 
     The values are also loaded into the job's own metric store.
     """
-    subscriptions = read_table(spark, data_dir, "subscriptions")
-    tenure = materialize(tenure_in_period(subscriptions, Schedule(first, last), gap_days))
-    MetricStore(Workspace(spark, output_dir)).load(as_metric(tenure, TENURE, "account_tenure"), [TENURE])
+    subscriptions, schedule = read_table(spark, data_dir, "subscriptions"), Schedule(first, last)
+    tenure = materialize(tenure_in_period(subscriptions, schedule, gap_days))
+    store = MetricStore(Workspace(spark, output_dir))
+    store.load(as_metric(tenure, TENURE, "account_tenure"), [TENURE], within=schedule)
     return tenure
 
 
