@@ -12,8 +12,9 @@ from holdfast.functions.dates import epoch_day
 from holdfast.models.logistic import expit
 from holdfast.models.trees import Bins, BoostedModel, Tree
 
-# Gradients are counted in whole units, whose sums are exact in any order. A block's sums fit into 32 bits, so
-# a row's gradient and weight share one 64-bit number and are added in one go.
+# Gradients are counted in whole units, whose sums are exact in any order. The sums over a block of this many
+# rows fit into 32 bits, so a row's gradient and weight share one 64-bit number and are added in one go.
+MAX_BLOCK_ROWS = 32_000
 _UNITS = 1 << 16
 _WEIGHT_BITS = 32
 

@@ -5,6 +5,8 @@ FROM (
     SELECT COLUMNS(*)::DOUBLE FROM (
         SELECT is_churn, COLUMNS('_per_month'), customer_age, account_tenure_days, current_mrr, ${engagement_columns}
         FROM (${cleaned_training_export})
+        UNION ALL BY NAME
+        SELECT NULL AS is_churn
     )
 )
 UNPIVOT INCLUDE NULLS (amount FOR feature IN (* EXCLUDE (is_churn)))

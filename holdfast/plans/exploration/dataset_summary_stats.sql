@@ -1,4 +1,4 @@
-SELECT metric, count(amount) AS n_values, avg(coalesce(amount <> 0, true)::INT) AS nonzero,
+SELECT metric, count(amount) AS n_values, avg(coalesce(amount <> 0, true)::INT) FILTER (line > 0) AS nonzero,
     avg(amount) AS mean, stddev_samp(amount) AS std,
     CASE WHEN n_values < 3 THEN NULL WHEN min(amount) = max(amount) THEN 0 ELSE skewness(amount) END AS skew,
     min(amount) AS min_value,

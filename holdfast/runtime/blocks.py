@@ -1,6 +1,6 @@
 """Numeric blocks of rows, for statistics that are matrix products or that take many passes.
 
-Tasks work on one Arrow batch at a time and return sums whose size depends on the columns, not on the rows.
+Tasks work on one block at a time and return sums whose size depends on the columns, not on the rows.
 """
 
 import math
@@ -13,28 +13,35 @@ import pyarrow as pa
 from pyspark import RDD, Broadcast, SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 
-BLOCK_ROWS = 16_000
+BLOCK_ROWS = 10_000
 
 # The most partial results that any one task, or the application, adds up.
 FAN_IN = 32
 
 
-def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """The batch with one matrix row per column. Null becomes NaN."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float)
-
-
 def as_doubles(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"double({expression}) AS c{index}" for index, expression in enumerate(expressions)))
 
 
-def map_blocks(rows: DataFrame, expressions: Sequence[str], convert: Callable[[np.ndarray], Any]) -> RDD:
-    """Apply `convert` to the matrix of the expressions' values, in blocks of at most `BLOCK_ROWS` rows."""
+def matrices(batches: Iterator[pa.RecordBatch], block_rows: int = BLOCK_ROWS) -> Iterator[np.ndarray]:
+    """Regroup batches into blocks of at most `block_rows` rows, with one matrix row per column and NaN for null."""
+    unfilled: list[np.ndarray] = []
+    for batch in batches:
+        joined = np.hstack([*unfilled, [column.to_numpy(zero_copy_only=False) for column in batch.columns]])
+        blocks = np.hsplit(joined, range(block_rows, joined.shape[1], block_rows))
+        yield from blocks[:-1]
+        unfilled = blocks[-1:]
+    yield from unfilled
+
+
+def map_blocks(
+    rows: DataFrame, expressions: Sequence[str], convert: Callable[[np.ndarray], Any], block_rows: int = BLOCK_ROWS
+) -> RDD:
+    """Apply `convert` to each block of the expressions' values."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, BLOCK_ROWS):
-                yield pa.record_batch({"block": [pickle.dumps(convert(as_matrix(batch.slice(offset, BLOCK_ROWS))))]})
+        for matrix in matrices(batches, block_rows):
+            yield pa.record_batch({"block": [pickle.dumps(convert(matrix))]})
 
     packed = as_doubles(rows, expressions).mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row[0]))

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_the_help_lists_every_job():
     assert set(all_jobs()) <= set(build_parser().format_help().split())
 
 
+def test_the_documentation_lists_every_job():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listed] == []
+
+
 def test_a_job_runs_with_its_options_and_saves_its_rows(spark, tiny_data, tmp_path, capsys):
     main(["account_churn_rate", tiny_data, "--start", "2020-02-01", "--save-to", str(tmp_path / "rate")])
 

@@ -12,7 +12,7 @@ from holdfast.models.logistic import LogisticSpec, expit, fit_logistic
 from holdfast.models.registry import load_model, with_churn_probability
 from holdfast.operators.splits import expanding_folds
 from holdfast.plans.modeling.backtests import regression_backtest, regression_crossvalidation
-from holdfast.plans.modeling.purged import logistic_purged_validation
+from holdfast.plans.modeling.purged import feature_encoding, logistic_purged_validation
 from holdfast.plans.modeling.regression import (
     current_churn_forecast,
     regression_strength_sweep,
@@ -194,5 +194,7 @@ def test_regressions_refuse_what_they_cannot_learn_from(spark, tiny_data, tmp_pa
         retention_regression(spark, retained)
     with pytest.raises(DataError, match="needs 3 distinct observation dates"):
         regression_backtest(spark, brief)
+    with pytest.raises(DataError, match="no training rows"):
+        feature_encoding(spark, write_tables(tmp_path / "empty", training_export=[]))
     with pytest.raises(ValueError, match="must be positive"):
         regression_strength_sweep(spark, tiny_data, c_values=[0.1, 0.0])
