@@ -136,7 +136,14 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
     assert Workspace(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
+    chosen = []
+
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session("yarn"))
+    assert [shared_folder(session("local[2]"))] == chosen
+    assert Path(chosen[0]).is_dir()
