@@ -4,7 +4,10 @@ import atexit
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from holdfast.functions.sql import named
+from holdfast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,3 +34,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for several readers or a layout that must not change."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class ScratchTable:
+    """Rows written as Parquet to the shared folder, with aggregates gathered during the write.
+
+    Unlike a checkpoint it is compressed, is read by column, tells the optimizer its true size, and can be
+    discarded as soon as its last reader is done. That suits the steps of a loop.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: str):
+        spark, written = rows.sparkSession, Observation()
+        self.folder = TemporaryFolder(spark, shared_folder(spark))
+        rows.observe(written, *named(n_rows="count(*)", **aggregates)).write.parquet(self.folder.path("rows"))
+        self.rows = spark.read.schema(rows.schema).parquet(self.folder.path("rows"))
+        self.aggregates = written.get
+        self.n_rows = self.aggregates["n_rows"]
+
+    @property
+    def n_bytes(self) -> int:
+        return self.folder.size("rows")
+
+
+def discard(*tables: ScratchTable) -> None:
+    """Free the space of tables that nothing will read again."""
+    for table in tables:
+        table.folder.remove()

@@ -48,5 +48,22 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"Another run wrote {self.path(name)} first")
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def _locate(self, name: str):
         return self._path_class(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder below `parent` that belongs to this run alone, and goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._locate(""))
+        self._system.deleteOnExit(self._locate(""))
+
+    def remove(self) -> None:
+        self._system.delete(self._locate(""), True)
+        self._system.cancelDeleteOnExit(self._locate(""))
