@@ -8,11 +8,13 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS passage
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))])
+            AS passage
     FROM worded WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT id AS doc_id, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS passage
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)])
+            AS passage
     FROM worded, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word

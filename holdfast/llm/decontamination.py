@@ -211,5 +211,10 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = hits.withColumn("opens", F.when(covered_to >= F.col("start"), None).otherwise(F.col("start")))
-    spans = marked.withColumn("start", F.max("opens").over(in_order)).groupBy("doc", "start").agg(*named(end="max(end)"))
-    return spans.groupBy("doc").agg(*named(spans="sort_array(collect_list(struct(start, end)))", n_hit="sum(end - start)"))
+    return (
+        marked.withColumn("start", F.max("opens").over(in_order))
+        .groupBy("doc", "start")
+        .agg(*named(end="max(end)"))
+        .groupBy("doc")
+        .agg(*named(spans="sort_array(collect_list(struct(start, end)))", n_hit="sum(end - start)"))
+    )

@@ -79,7 +79,8 @@ def _grow(
         right, right_weight = left[..., -1:] - left, weight[..., -1:] - weight
         fit = left**2 / (weight + settings.l2) + right**2 / (right_weight + settings.l2)
         gains = (fit - fit[..., -1:]).reshape(1 << level, -1)
-        feature, cut = np.divmod(np.where(gains.max(axis=1) > settings.min_gain, gains.argmax(axis=1), width - 1), width)
+        best = np.where(gains.max(axis=1) > settings.min_gain, gains.argmax(axis=1), width - 1)
+        feature, cut = np.divmod(best, width)
         node = 2 * node + (bins[np.arange(n_rows), feature[node]] > cut[node])
         splits.append((feature, cut))
     total, weight = (np.bincount(node, each, 1 << settings.depth) for each in (residuals, curvatures))

@@ -37,7 +37,9 @@ _MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _PLAIN_LETTERS = str.maketrans("4@31!05$7", "aaeiiosst")
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
-_DATE = re.compile(rf"{_DAY}([-./_]?){_MONTH}\1{_YEAR}|{_MONTH}([-./_]?){_DAY}\2{_YEAR}|{_YEAR}([-./_]?){_MONTH}\3{_DAY}")
+_DATE = re.compile(
+    rf"{_DAY}([-./_]?){_MONTH}\1{_YEAR}|{_MONTH}([-./_]?){_DAY}\2{_YEAR}|{_YEAR}([-./_]?){_MONTH}\3{_DAY}"
+)
 _FULL_YEAR = re.compile("(?:19|20)[0-9]{2}")
 
 # Words and walks have at most this many characters per segment; a longer walk is several segments.

@@ -71,11 +71,8 @@ def _stretches(docs: DataFrame) -> ScratchTable:
         "step - dense_rank() OVER (PARTITION BY doc ORDER BY step) AS stretch",
     )
     gathered = identified.groupBy("doc", "stretch").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    stretches = ScratchTable(
-        gathered.selectExpr(
-            "struct(doc, stretch) AS place", "lines.symbol AS symbols", "lines.chars AS chars", "lines.number AS numbers"
-        )
-    )
+    fields = named(place="struct(doc, stretch)", symbols="lines.symbol", chars="lines.chars", numbers="lines.number")
+    stretches = ScratchTable(gathered.select(*fields))
     discard(lines, line_ids)
     return stretches
 

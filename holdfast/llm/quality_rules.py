@@ -57,23 +57,25 @@ def _matches(pattern: str) -> str:
     return f"line RLIKE {literal(pattern)}"
 
 
-def _count(pattern: str) -> str:
-    return f"regexp_count(line, {literal(pattern)})"
+def _rare(pattern: str) -> str:
+    """Whether the line has the pattern once at most, or less than once in 30 characters."""
+    return f"regexp_count(line, {literal(pattern)}) < greatest(2, length(line) / 30)"
 
 
 _ENDS_SENTENCE = "right(line, 8) RLIKE " + literal(f"({_SENTENCE_END}|:)[\"'”’»)\\]]*$")
 _IS_LABEL = _matches(f"(?i)^\\W*({'|'.join(NAVIGATION_LABELS)})\\W*$")
+_FEW_SEPARATORS = _rare(" [|•·»›>] ")
+_FEW_MARK_RUNS = _rare(f"[!?{SYMBOLS}]{{2,}}")
 _HAS_PHRASE = _matches(f"(?i)©|\\b({'|'.join(BOILERPLATE_PHRASES)})\\b")
 
 # What a `line` must satisfy, without the white space around it. Its first broken rule is the one that counts.
 LINE_RULES = {
     # Neither a lone button label, nor entries of under 30 characters between bars, bullets or arrows.
-    "navigation": f"NOT (length(line) <= 40 AND {_IS_LABEL}) AND {_count(' [|•·»›>] ')} < greatest(2, length(line) / 30)",
+    "navigation": f"NOT (length(line) <= 40 AND {_IS_LABEL}) AND {_FEW_SEPARATORS}",
     # A long paragraph may well mention such a phrase.
     "boilerplate": f"NOT (length(line) <= 200 AND {_HAS_PHRASE})",
     # It ends a sentence or is a paragraph that holds one, and it is not strewn with runs of marks.
-    "punctuation": f"({_ENDS_SENTENCE} OR length(line) >= 80 AND {_matches(_SENTENCE_END)})"
-    f" AND {_count(f'[!?{SYMBOLS}]{{2,}}')} < greatest(2, length(line) / 30)",
+    "punctuation": f"({_ENDS_SENTENCE} OR length(line) >= 80 AND {_matches(_SENTENCE_END)}) AND {_FEW_MARK_RUNS}",
 }
 
 

@@ -191,7 +191,7 @@ class PieceCodec:
 
 
 def _split_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and where among them each text starts and the last ends."""
+    """The words of all texts, each with the spaces before it, and the offsets of the texts among them."""
     joined = b"".join(texts)
     text_bounds = np.cumsum([0, *map(len, texts)])
     is_space = np.frombuffer(joined, np.uint8) == ord(" ")

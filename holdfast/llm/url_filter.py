@@ -137,8 +137,8 @@ def _frequent_combinations(occurrences: DataFrame, min_count: int, settings: Min
     URL is therefore dealt into short baskets, one for each choice of `max_tokens` groups of its tokens. Each of
     its combinations is in one of those at least, so a count can be too high, but never too low.
     """
-    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
-    dealt = occurrences.groupBy("url", "verdict").agg(tokens).selectExpr("tokens", "array(verdict) AS items", "-1 AS part")
+    by_url = occurrences.groupBy("url", "verdict").agg(*named(tokens="sort_array(collect_list(token))"))
+    dealt = by_url.selectExpr("tokens", "array(verdict) AS items", "-1 AS part")
     for left in range(settings.max_tokens, 0, -1):
         last = f"greatest(part + 1, int(ceil(size(tokens) / {_GROUP_SIZE})) - {left})"
         group = f"slice(tokens, part * {_GROUP_SIZE} + 1, {_GROUP_SIZE})"

@@ -22,7 +22,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working columns.
-WORKING_NAMES = ("doc", "_key", "_found", "_record", "line", "lines", "key", "words", "tokens", "fingerprint", "odd.name")
+WORKING_NAMES = "doc _key _found _record line lines key words tokens fingerprint odd.name".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:

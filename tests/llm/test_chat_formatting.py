@@ -18,19 +18,21 @@ def records_of(spark, rows):
 def test_every_layout_gives_canonical_turns(spark):
     exchange = [("user", "Hi"), ("assistant", "Yo")]
     parts = [{"type": "text", "text": "Y"}, {"type": "image"}, {"text": "o"}]
+    messages = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": parts}]
+    with_context = [("user", "A\n\nB"), ("assistant", "4")]
     cases = [
-        ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": parts}]}, "messages", exchange),
+        ({"messages": messages}, "messages", exchange),
         ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]}, "speakers", exchange),
         ({"instruction": "Hi", "input": "", "output": "Yo", "meta": {"role": 1}}, "instruction_output", exchange),
-        ({"instruction": "A", "context": "B", "response": 4}, "instruction_response", [("user", "A\n\nB"), ("assistant", "4")]),
-        ({"completion": "Yo", "prompt": "Hi", "system": "Be brief"}, "prompt_completion", [("system", "Be brief"), *exchange]),
+        ({"instruction": "A", "context": "B", "response": 4}, "instruction_response", with_context),
+        ({"completion": "Yo", "prompt": "Hi", "system": "Help"}, "prompt_completion", [("system", "Help"), *exchange]),
         ({"prompt": "Hi", "response": "Yo"}, "prompt_response", exchange),
         ({"question": "Hi", "answer": None}, "question_answer", [("user", "Hi"), ("assistant", "")]),
         ({"role": None, "text": '["not a list"]'}, "turn", [("", '["not a list"]')]),
         *[(record, None, None) for record in ({"prompt": "alone"}, {"messages": []}, {}, "[1]", "{broken", "", None)],
     ]
     found = canonical_turns(records_of(spark, [(at, 0, case[0]) for at, case in enumerate(cases)])).orderBy("conv_id")
-    assert [(row.layout, row.turns and list(map(tuple, row.turns))) for row in found.collect()] == [case[1:] for case in cases]
+    assert found.select("layout", "turns").collect() == [case[1:] for case in cases]
 
 
 def test_fingerprints_depend_on_nested_paths_alone_and_select_declared_layouts(spark):
@@ -55,9 +57,11 @@ def test_template_order_and_mask_by_hand(spark):
         (2, 0, None),
         *[(None, 0, {"role": "user", "text": "again"})] * 2,
     ]
-    first = "<|user|>\n😀</s>\n<|assistant|>\n<\\/s>\\\\</s>\n<|assistant|>\n</s>\n<|user|>\ntie</s>\n<|user|>\nlast</s>\n"
+    first = "<|user|>\n😀</s>\n<|assistant|>\n<\\/s>\\\\</s>\n<|assistant|>\n</s>\n"
+    first += "<|user|>\ntie</s>\n<|user|>\nlast</s>\n"
     formatted = format_chats(records_of(spark, rows))
-    assert in_order(formatted.collect()) == [(1, first, [(29, 36), (55, 55)], 1), (2, "", [], 1), (None, "<|user|>\nagain</s>\n" * 2, [], 0)]
+    expected = [(1, first, [(29, 36), (55, 55)], 1), (2, "", [], 1), (None, "<|user|>\nagain</s>\n" * 2, [], 0)]
+    assert in_order(formatted.collect()) == expected
     plan = physical_plan(formatted).partition("Initial Plan")[0]
     assert "Python" not in plan and plan.count("- Exchange") == 1
 
@@ -71,8 +75,9 @@ def test_hostile_and_very_long_conversations_make_the_round_trip(spark):
     chats = [[(choose.choice(["assistant", hostile()]), hostile()) for _ in range(5)] for _ in range(200)]
     chats += [[("assistant", text or "") for text in ODD_TEXTS], [("assistant", "long </s> " * 100_000)]]
     chats += [[("user", "é?"), ("assistant", "ok")] * 5_000]
-    rows = [(at, 0, {"messages": [{"role": role, "content": text} for role, text in chat]}) for at, chat in enumerate(chats)]
-    found = format_chats(records_of(spark, rows)).select("conv_id", "formatted", parsed_turns(), masked_text()).collect()
+    records = [{"messages": [{"role": role, "content": text} for role, text in chat]} for chat in chats]
+    written = format_chats(records_of(spark, [(at, 0, record) for at, record in enumerate(records)]))
+    found = written.select("conv_id", "formatted", parsed_turns(), masked_text()).collect()
     assert len(found) == len(chats)
     for conv_id, formatted, turns, trained in found:
         assert turns == chats[conv_id]

@@ -2,8 +2,6 @@ import math
 import random
 import re
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from holdfast.llm import decontamination
@@ -13,7 +11,7 @@ from holdfast.llm.queries import contamination_report
 from holdfast.runtime.small import small_frame
 from holdfast.sql_definitions import sql_for
 from tests.llm.support import ODD_TEXTS, documents, has_own_columns, in_order
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def benchmark(spark, rows):
@@ -57,18 +55,17 @@ def test_occurrences_equal_brute_force(spark, monkeypatch, window_words, contain
         quoted = [word if choose.random() < 0.95 else "x" for word in choose.choice(passages)[choose.randint(0, 1) :]]
         texts.append("".join(word + choose.choice([" ", ", ", "\n", "_"]) for word in noise[0] + quoted + noise[1]))
     rows = [*enumerate(texts), (20, texts[20]), (20, texts[21]), (None, texts[22])]
+    result = find_contamination(documents(spark, rows), benchmark(spark, items), window_words, containment)
     found = [
         (row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.n_hit, row.item_ids)
-        for row in find_contamination(documents(spark, rows), benchmark(spark, items), window_words, containment).collect()
+        for row in result.collect()
     ]
-    assert in_order(found) == in_order((key, *brute_force(text, items, window_words, containment)) for key, text in rows)
+    expected = [(doc_id, *brute_force(text, items, window_words, containment)) for doc_id, text in rows]
+    assert in_order(found) == in_order(expected)
 
 
 def test_the_report_equals_its_sql(spark, tiny_data):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{tiny_data}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(sql_for("contamination_report")))
+    expected = run_sql(tiny_data, sql_for("contamination_report"))
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(contamination_report(spark, tiny_data).toArrow(), expected)
 

@@ -28,13 +28,15 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark):
     seen, texts = set().union(*counts.values()), ["it is", "ist", "Hut 42 qq", "zzz", "q"]
     for text, language, score in zip(texts, *fitted(spark, TRAINING).judge(texts)):
         known = [gram for gram in grams(text).elements() if gram in seen]
-        odds = [np.prod([(own[gram] + 0.5) / (own.total() + 0.5 * len(seen)) for gram in known]) for own in counts.values()]
+        shares = [[(own[gram] + 0.5) / (own.total() + 0.5 * len(seen)) for gram in known] for own in counts.values()]
+        odds = np.prod(shares, axis=1)
         assert (language, score) == (list(counts)[np.argmax(odds)], pytest.approx(max(odds) / sum(odds), abs=1e-5))
 
 
 def test_counts_do_not_depend_on_neighbors_or_windows(monkeypatch):
     def counted(texts, row):
-        return Counter(b for rows, *cells in gram_counts(texts, 18) for b in np.repeat(*(c[rows == row] for c in cells)))
+        parts = [np.repeat(buckets, counts * (rows == row)) for rows, buckets, counts in gram_counts(texts, 18)]
+        return Counter(np.concatenate(parts))
 
     alone = counted(["some words here"], 0)
     monkeypatch.setattr(language_id, "_WINDOW", 4)

@@ -15,10 +15,8 @@ from tests.support import physical_plan
 
 def deduplicated(texts: dict, min_lines: int, min_chars: int) -> dict:
     """Compare every line position with every other one that has the same line."""
-    filled = {
-        key: [(number, line.strip(" \t\r")) for number, line in enumerate((text or "").split("\n")) if line.strip(" \t\r")]
-        for key, text in texts.items()
-    }
+    trimmed = {key: [line.strip(" \t\r") for line in (text or "").split("\n")] for key, text in texts.items()}
+    filled = {key: [(number, line) for number, line in enumerate(lines) if line] for key, lines in trimmed.items()}
     suffixes, gone, longest = defaultdict(list), defaultdict(set), defaultdict(int)
     for key, lines in filled.items():
         for start in range(len(lines)):
@@ -63,15 +61,16 @@ def test_random_and_odd_documents_equal_brute_force(spark, monkeypatch):
     result = remove_repeated_lines(documents(spark, rows))
     found, expected = result.collect(), deduplicated(by_id, min_lines=3, min_chars=20)
     assert len(found) == len(rows) and has_own_columns(found)
-    assert all((row.text, list(map(tuple, row.removed_runs)), row.longest_repeat) == expected[row.doc_id] for row in found)
+    assert all((row.text, row.removed_runs, row.longest_repeat) == expected[row.doc_id] for row in found)
     assert "Python" not in physical_plan(result)
 
 
 def test_first_copies_stay_and_later_ones_go(spark):
     notice, long_line = "Made-up notice on every page.", "word " * 200_000
     numbered = "\n".join(f"line number {number} of a long text" for number in range(20_000))
-    rows = [(1, f"x\ny\nz\n{notice}"), (2, "own\nx\n\ny\nz\n\nend"), (3, "x\ny\nother"), (4, f"{numbered}\n{long_line}")]
-    rows += [(5, f"{long_line}\nlast"), (6, "tied ids share this line\nleft"), (6, "tied ids share this line\nright")]
+    rows = [(1, f"x\ny\nz\n{notice}"), (2, "own\nx\n\ny\nz\n\nend"), (3, "x\ny\nother")]
+    rows += [(4, f"{numbered}\n{long_line}"), (5, f"{long_line}\nlast")]
+    rows += [(6, "tied ids share this line\nleft"), (6, "tied ids share this line\nright")]
     rows += [(doc_id, notice) for doc_id in range(10, 3000)]
     found = remove_repeated_lines(documents(spark, rows).withColumnRenamed("key", "removed_runs")).collect()
     texts = {row.doc_id: row.text for row in found}

@@ -46,7 +46,8 @@ def test_statistics_by_hand():
 
 
 def test_held_out_documents_are_judged_well_and_their_labels_change_nothing(spark, sample_data, tmp_path):
-    scored, labels = quality_scores(spark, sample_data).collect(), dict(stored_rows(sample_data, "labels", "doc_id", "quality"))
+    scored = quality_scores(spark, sample_data).collect()
+    labels = dict(stored_rows(sample_data, "labels", "doc_id", "quality"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     tested = [row for row in scored if row.held_out and row.doc_id in labels]

@@ -54,7 +54,8 @@ def test_failing_lines_are_removed_and_documents_that_lose_too_much_are_rejected
     mixed, at_limit, beyond = apply_quality_rules(documents(spark, enumerate(texts)), rules).orderBy("doc_id").collect()
     assert mixed.clean_text == "\n".join(good) and mixed.kept
     assert mixed.removed_lines == {name: len(lines) for name, lines in failing.items()}
-    assert (at_limit.lost_share, at_limit.kept, beyond.kept, beyond.base_failed) == (pytest.approx(0.3), True, False, False)
+    assert at_limit.lost_share == pytest.approx(0.3) and at_limit.kept
+    assert not beyond.kept and not beyond.base_failed
 
 
 def test_the_sample_keeps_good_documents_and_loses_most_bad_ones(spark, sample_data):

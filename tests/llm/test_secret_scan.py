@@ -75,7 +75,8 @@ def test_values_in_credential_contexts_are_rated(text, expected):
 
 def test_formats_in_random_odd_and_very_long_texts(spark):
     choose = random.Random(4)
-    parts = ["Token", "paſſword", "toKen", "api_key", "=", ": ", '"', " ", "é", "AKIA", "ABCDEF123456", "0123456789abcdef", "x"]
+    parts = ["Token", "paſſword", "toKen", "api_key", "=", ": ", '"', " ", "é"]
+    parts += ["AKIA", "ABCDEF123456", "0123456789abcdef", "x"]
     texts = ["".join(choose.choices(parts, k=14)) for _ in range(400)]
     texts += [*ODD_TEXTS, "filler " * 300_000 + "secret=" + "ab12" * 2_000, "ftp://me:dragon@host"]
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]

@@ -38,7 +38,8 @@ def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
 def test_joined_pieces_and_runs_of_tied_merges_are_encoded_as_the_library_does(codec, library):
     choose, pieces = random.Random(1), [library.id_to_piece(index) for index in range(len(library))]
     texts = [*pieces, *("".join(choose.choices(pieces[:3000], k=6)) for _ in range(3000))]
-    texts += [f"{start}{unit * times}{end}" for unit in " -=a*" for times in range(70) for start in ("", "x") for end in ("", "the")]
+    runs = [unit * times for unit in " -=a*" for times in range(70)]
+    texts += [start + run + end for run in runs for start in ("", "x") for end in ("", "the")]
     assert codec.encode(texts, add_end=False).to_pylist() == library.encode(texts)
 
 

@@ -14,7 +14,8 @@ from tests.llm.support import documents, has_own_columns, in_order
 
 
 def pages_of(spark, urls):
-    return documents(spark, enumerate(urls)).withColumnRenamed("text", "url").selectExpr("*", "1 AS verdict", "2 AS host")
+    pages = documents(spark, enumerate(urls)).withColumnRenamed("text", "url")
+    return pages.selectExpr("*", "1 AS verdict", "2 AS host")
 
 
 def labels_of(spark, rows):
@@ -22,8 +23,8 @@ def labels_of(spark, rows):
 
 
 def tokens_of(url: str) -> list[str]:
-    parts = re.search("://([^/?#]*)([^?#]*)([^#]*)", url.lower()).groups()
-    return sorted({f"{place}:{word}" for place, part in zip(("host", "path", "query"), parts) for word in re.findall("[a-z]+", part)})
+    parts = re.search("://(?P<host>[^/?#]*)(?P<path>[^?#]*)(?P<query>[^#]*)", url.lower()).groupdict()
+    return sorted({f"{place}:{word}" for place, part in parts.items() for word in re.findall("[a-z]+", part)})
 
 
 def test_mined_rules_and_their_verdicts_equal_brute_force(spark):
@@ -38,7 +39,9 @@ def test_mined_rules_and_their_verdicts_equal_brute_force(spark):
     labels = [(url, "block" if bad else "allow") for url, bad in zip(urls, is_bad)]
     # One busy site whose URLs have far too many tokens to list all their subsets.
     labels += [(f"http://deep.test/{'/'.join('abcdefghijklmnopqrstuvwxyz')}/{at}", "block") for at in range(12)]
-    counts = Counter((part, own) for url, own in labels for size in (1, 2, 3) for part in combinations(tokens_of(url), size))
+    counts = Counter(
+        (part, own) for url, own in labels for size in (1, 2, 3) for part in combinations(tokens_of(url), size)
+    )
     shares = {(part, own): n / (counts[part, "allow"] + counts[part, "block"]) for (part, own), n in counts.items()}
     expected = {rule: (counts[rule], share) for rule, share in shares.items() if counts[rule] >= 10 and share >= 0.85}
 
