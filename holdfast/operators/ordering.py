@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.runtime.scratch import materialize
-from holdfast.runtime.small import broadcast_if_small, join_summary, salted_join
+from holdfast.runtime.small import Summary, join_summary
 
 
 def with_running_totals(
@@ -69,12 +69,9 @@ def with_ranks(rows: DataFrame, group: Sequence[str], score: str, tie_break: Seq
         .sortWithinPartitions(*by_score, F.desc("_mirrored"))
         .withColumn("_index", F.monotonically_increasing_id())
     )
-    offsets, slice_key = _slice_offsets(sliced, group, score), [*group, "_slice"]
-    if (small := broadcast_if_small(offsets)) is not None:
-        placed = sliced.join(small, slice_key)
-    else:
-        placed = salted_join(sliced, offsets, slice_key).orderBy("_index")
-    return placed.select(
+    offsets = Summary(_slice_offsets(sliced, group, score))
+    placed = offsets.attach(sliced, [*group, "_slice"])
+    return (placed if offsets.is_small else placed.orderBy("_index")).select(
         *rows.columns,
         *named(
             position="_index + _shift",

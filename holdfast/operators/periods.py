@@ -16,44 +16,28 @@ _NEVER = literal(date.max)
 _BY_START = "PARTITION BY account_id ORDER BY start_date"
 _EARLIER_STARTS = f"OVER ({_BY_START} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
+# The longest gap that an ongoing period bridges, and the time that an ended one has for being renewed.
+ONGOING_GAP_DAYS = 7
+RENEWAL_DAYS = 14
 
-def ongoing_periods(subscriptions: DataFrame, as_of: date, gap_days: int = 7) -> DataFrame:
+
+def ongoing_periods(subscriptions: DataFrame, as_of: date, gap_days: int = ONGOING_GAP_DAYS) -> DataFrame:
     """The period of every account that is subscribed on `as_of`; its `churn_date` is null."""
-    day = literal(as_of)
     return (
-        _connected_starts(subscriptions.where(f"start_date <= {day}"), gap_days)
-        .where(f"oldest_from <= {day} AND covered_until > {day}")
+        _connected_starts(subscriptions.where(f"start_date <= {literal(as_of)}"), gap_days)
+        .where(_is_oldest_on(as_of))
         .selectExpr("account_id", "period_start AS start_date", "date(NULL) AS churn_date")
     )
 
 
-def churned_periods(subscriptions: DataFrame, first: date, last: date, gap_days: int = 14) -> DataFrame:
-    """The periods that ended from `first` through `last` and were not extended within `gap_days`.
-
-    Each candidate end becomes a point on the account's timeline at its renewal deadline. It is a churn if no
-    term that has begun by then runs past it.
-    """
-    in_range = f"end_date BETWEEN {literal(first)} AND {literal(last)}"
-    starts = _connected_starts(subscriptions, gap_days, ends=f"collect_set(end_date) FILTER (WHERE {in_range})")
-    timeline = starts.selectExpr("*", "explode(array_append(ends, date(NULL))) AS churn_date").selectExpr(
-        "account_id",
-        "period_start",
-        "churn_date",
-        f"coalesce(date_add(churn_date, {gap_days}), start_date) AS day",
-        "IF(churn_date IS NULL, covered_until, NULL) AS covered_until",
-    )
-    return (
-        timeline.selectExpr("*", "max(covered_until) OVER (PARTITION BY account_id ORDER BY day) AS renewed_until")
-        .where("churn_date >= coalesce(renewed_until, churn_date)")
-        .groupBy("account_id", "churn_date")
-        .agg(*named(start_date="min(period_start)"))
-        .select("account_id", "start_date", "churn_date")
-    )
+def churned_periods(subscriptions: DataFrame, first: date, last: date, gap_days: int = RENEWAL_DAYS) -> DataFrame:
+    """The periods that ended from `first` through `last` and were not extended within `gap_days`."""
+    return _periods(subscriptions, first, last, gap_days, is_ongoing="false")
 
 
 def active_periods(subscriptions: DataFrame, first: date, as_of: date) -> DataFrame:
-    """The periods ongoing on `as_of` together with those that churned since `first`."""
-    return ongoing_periods(subscriptions, as_of).unionByName(churned_periods(subscriptions, first, as_of))
+    """The periods ongoing on `as_of` together with those that churned since `first`, from one scan."""
+    return _periods(subscriptions, first, as_of, RENEWAL_DAYS, is_ongoing=_is_oldest_on(as_of))
 
 
 def summarize_periods(periods: DataFrame) -> DataFrame:
@@ -93,6 +77,49 @@ def first_starts(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.groupBy("account_id").agg(*named(first_start="min(start_date)"))
 
 
+def covered_spans(subscriptions: DataFrame) -> DataFrame:
+    """Each account's `spans` of `start_date` and `end_date`: disjoint, and together exactly its subscribed days."""
+    adding = _connected_starts(subscriptions, 0).where("oldest_from < covered_until")
+    spans = "collect_list(struct(oldest_from AS start_date, covered_until AS end_date))"
+    return adding.groupBy("account_id").agg(*named(spans=spans))
+
+
+def _periods(subscriptions: DataFrame, first: date, last: date, gap_days: int, is_ongoing: str) -> DataFrame:
+    """The churned periods, and an ongoing one for each start that meets the condition `is_ongoing`.
+
+    Each candidate end becomes a point on the account's timeline at its renewal deadline. It is a churn if no
+    term that has begun by then runs past it.
+    """
+    in_range = f"end_date BETWEEN {literal(first)} AND {literal(last)}"
+    starts = _connected_starts(subscriptions, gap_days, ends=f"collect_set(end_date) FILTER (WHERE {in_range})")
+    timeline = (
+        starts.selectExpr("*", f"IF({is_ongoing}, {_period_start(ONGOING_GAP_DAYS)}, NULL) AS ongoing_since")
+        .selectExpr("*", "explode(array_append(ends, date(NULL))) AS churn_date")
+        .selectExpr(
+            "account_id",
+            "IF(churn_date IS NULL, ongoing_since, period_start) AS since",
+            "churn_date",
+            f"coalesce(date_add(churn_date, {gap_days}), start_date) AS day",
+            "IF(churn_date IS NULL, covered_until, NULL) AS covered_until",
+        )
+    )
+    return (
+        timeline.selectExpr("*", "max(covered_until) OVER (PARTITION BY account_id ORDER BY day) AS renewed_until")
+        .where("since IS NOT NULL AND (churn_date < renewed_until) IS NOT TRUE")
+        .groupBy("account_id", "churn_date")
+        .agg(*named(start_date="min(since)"))
+        .select("account_id", "start_date", "churn_date")
+    )
+
+
+def _is_oldest_on(day: date) -> str:
+    return f"oldest_from <= {literal(day)} AND covered_until > {literal(day)}"
+
+
+def _period_start(gap_days: int) -> str:
+    return f"max(IF(gap <= {gap_days}, NULL, start_date)) OVER ({_BY_START})"
+
+
 def _connected_starts(subscriptions: DataFrame, gap_days: int, **aggregates: str) -> DataFrame:
     """One row per account and start date, with the `period_start` that it connects back to.
 
@@ -104,6 +131,6 @@ def _connected_starts(subscriptions: DataFrame, gap_days: int, **aggregates: str
     )
     return starts.selectExpr(
         "*",
-        f"datediff(start_date, max(last_end) {_EARLIER_STARTS}) <= {gap_days} AS connects",
+        f"datediff(start_date, max(last_end) {_EARLIER_STARTS}) AS gap",
         f"greatest(start_date, max(covered_until) {_EARLIER_STARTS}) AS oldest_from",
-    ).selectExpr("*", f"max(IF(connects, NULL, start_date)) OVER ({_BY_START}) AS period_start")
+    ).selectExpr("*", f"{_period_start(gap_days)} AS period_start")

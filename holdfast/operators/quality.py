@@ -10,10 +10,11 @@ from pyspark.sql.types import NumericType
 from holdfast.errors import DataError
 from holdfast.functions.sql import first_failure, literal, named, one_row_each, quoted
 from holdfast.functions.text import LABEL_WORDS, STRICT_LABEL_WORDS, churn_label
+from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# How many offenders an error message names.
+# How many offenders an error message names. All of them are in the table that it points to.
 _EXAMPLES = 20
 
 
@@ -36,20 +37,24 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def require_none(offenders: DataFrame, complaint: str) -> None:
+    """Fail if there are any such rows, after writing all of them to a table in the shared folder."""
+    if examples := [row.asDict() for row in offenders.take(_EXAMPLES)]:
+        evidence = Workspace(offenders.sparkSession)
+        evidence.write("offenders", offenders)
+        raise DataError(f"{complaint}, such as {examples}. All are listed in {evidence.path('offenders')}")
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
-    """Fail, naming some offending keys, unless every key has one row."""
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key).take(_EXAMPLES)
-    if repeated:
-        raise DataError(f"Keys repeat in {what}, among them {[row.asDict() for row in repeated]}")
+    """Fail, listing the offending keys, unless every key has one row."""
+    require_none(rows.groupBy(*key).count().where("count > 1"), f"Keys repeat in {what}")
 
 
 def require_same_keys(left: DataFrame, right: DataFrame, key: Sequence[str], what: str) -> None:
     """Fail unless the two tables match one to one."""
     both = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false AS is_left"))
     sides = both.groupBy(*key).agg(*named(n_left="count_if(is_left)", n_right="count_if(NOT is_left)"))
-    unmatched = sides.where("n_left != 1 OR n_right != 1").take(_EXAMPLES)
-    if unmatched:
-        raise DataError(f"No one-to-one match of {what}, for example {[row.asDict() for row in unmatched]}")
+    require_none(sides.where("n_left != 1 OR n_right != 1"), f"No one-to-one match of {what}")
 
 
 def require_equal_counts(**counts: int) -> dict[str, int]:
@@ -84,15 +89,19 @@ def audit_labels(rows: DataFrame, column: str = "is_churn") -> DataFrame:
 
 def require_readable_labels(rows: DataFrame, column: str = "is_churn") -> None:
     """Fail, listing the values that the strict conversion rejects."""
-    rejected = audit_labels(rows, column).where("rejected").orderBy(F.desc("n_rows"), "raw_label").take(_EXAMPLES)
-    if rejected:
-        raise DataError(f"Unreadable values of {column}, most frequent first: {[row.raw_label for row in rejected]}")
+    rejected = rows.where(f"{strict_label(rows, column)} IS NULL").groupBy(*named(value=f"string({column})"))
+    require_none(rejected.count().orderBy(F.desc("count"), "value"), f"Unreadable values of {column}")
+
+
+def strict_label(rows: DataFrame, column: str = "is_churn") -> str:
+    """The rows' text, boolean or numeric label as 1 or 0, and null for any other value."""
+    return _label_of(rows, column, STRICT_LABEL_WORDS)
 
 
 def with_strict_label(rows: DataFrame, column: str = "is_churn") -> DataFrame:
-    """Turn a text, boolean or numeric label into 1 or 0, or fail if some value is neither."""
+    """Turn the label into 1 or 0, or fail if some value is neither."""
     require_readable_labels(rows, column)
-    return rows.withColumn(column, F.expr(_label_of(rows, column, STRICT_LABEL_WORDS)))
+    return rows.withColumn(column, F.expr(strict_label(rows, column)))
 
 
 def bound_rules(rows: DataFrame, minimums: Mapping[str, float], maximums: Mapping[str, float]) -> dict[str, str]:

@@ -21,7 +21,6 @@ from holdfast.runtime.small import join_summary
 MEASURE_DIGITS = 12
 
 _CUTS = 1023
-_MAX_BROADCAST_MODELS = 1_000
 
 _COUNTS = {"n_rows": "count(*)", "n_churn": "sum(int(is_churn))"}
 _TOTALS = {"n_rows": "sum(n_rows)", "n_churn": "sum(n_churn)"}
@@ -34,8 +33,18 @@ def ranking_quality(predictions: DataFrame, group: Sequence[str], top_pct: int =
 
     Where the top's edge splits a tie, it takes the tie's churners in proportion, rounded to whole rows.
     """
+    return quality_of_counts(score_counts(predictions, group), group, top_pct)
+
+
+def score_counts(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """`n_rows` and `n_churn` per group and distinct probability, which is all that the measures need."""
+    return predictions.groupBy(*group, "churn_probability").agg(*named(**_COUNTS))
+
+
+def quality_of_counts(counts: DataFrame, group: Sequence[str], top_pct: int = TARGET_PCT) -> DataFrame:
+    """`ranking_quality` from `score_counts`."""
     top_n = percent_rounded_up("n_rows_total", top_pct)
-    levels = _score_levels(predictions, group).selectExpr(
+    levels = _with_totals(counts, group).selectExpr(
         "*", f"greatest(0, least(n_rows, {top_n} - n_rows_upto + n_rows)) AS n_top"
     )
     measures = levels.groupBy(*group).agg(
@@ -54,7 +63,8 @@ def ranking_quality(predictions: DataFrame, group: Sequence[str], top_pct: int =
 def curve_points(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves: what is flagged at each distinct probability, highest first."""
     false_positives = "(n_rows_upto - n_churn_upto)"
-    return _score_levels(predictions, group, n_points="1L").select(
+    points = score_counts(predictions, group).selectExpr("*", "1L AS n_points")
+    return _with_totals(points, group, "n_points").select(
         *group,
         *named(
             point_number="n_points_upto",
@@ -82,7 +92,7 @@ def approx_quality(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
         .agg(*named(cuts=f"approx_percentile(churn_probability, {fractions}, {SKETCH_ACCURACY})"))
     )
     scores = predictions.select(*group, "churn_probability", "is_churn")
-    with_cuts = join_summary(scores, cuts, group, "left", _MAX_BROADCAST_MODELS)
+    with_cuts = join_summary(scores, cuts, group, "left")
     bins = (
         with_cut_index(with_cuts, "churn_probability", "cuts", _CUTS, "cut")
         .groupBy(*group, "cut", *named(on_cut="get(cuts, cut) <=> churn_probability"))
@@ -106,10 +116,8 @@ def with_best_flag(results: DataFrame, measure: str, tie_break: Sequence[str], f
     return results.withColumn(flag, F.expr(identity).eqNullSafe(best.scalar()))
 
 
-def _score_levels(predictions: DataFrame, group: Sequence[str], **more_counts: str) -> DataFrame:
-    counts = {**_COUNTS, **more_counts}
-    levels = predictions.groupBy(*group, "churn_probability").agg(*named(**counts))
-    return with_running_totals(levels, group, "churn_probability", list(counts), descending=True)
+def _with_totals(counts: DataFrame, group: Sequence[str], *more: str) -> DataFrame:
+    return with_running_totals(counts, group, "churn_probability", [*_COUNTS, *more], descending=True)
 
 
 def _average_precision(precision: str) -> str:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.columns import COUNT_SUFFIX
 from holdfast.defaults import MONTH_DAYS
-from holdfast.functions.dates import Schedule
+from holdfast.functions.dates import Schedule, midnight
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.sql import literal, named, one_row_each
 from holdfast.operators.event_metrics import condense, days_since_event
 from holdfast.operators.periods import tenure_in_period
 from holdfast.operators.rolling import Windows
-from holdfast.runtime.scratch import materialize
+from holdfast.runtime.scratch import ScratchTable
 from holdfast.runtime.small import small_frame
 from holdfast.sources.lookup import Lookup
 
@@ -57,14 +57,15 @@ def base_metric_names(event_types: Lookup) -> list[str]:
 def base_metrics(events: DataFrame, event_types: Lookup, subscriptions: DataFrame, schedule: Schedule) -> DataFrame:
     """Every metric that comes straight from raw data, for all scheduled dates.
 
-    One scan counts all types. Friendship events, which are few and matter for longer, share a second one.
+    The events are scanned once and condensed to a few rows per account, type and week, which all metrics share.
     """
-    friendships = materialize(condense(event_types.keep(events, ["newfriend", "unfriend"]), schedule))
-    recency = days_since_event(event_types.keep(friendships, ["newfriend"]), schedule)
+    known = event_types.keep(events).where(f"event_time < {midnight(schedule.last)} + INTERVAL 1 DAY")
+    condensed = ScratchTable(condense(known, schedule)).rows
+    recency = days_since_event(event_types.keep(condensed, ["newfriend"]), schedule)
     long_windows = Windows(schedule, UNFRIEND_DAYS, "right")
-    unfriends = long_windows.counts(event_types.keep(friendships, ["unfriend"]), "n_events")
+    unfriends = long_windows.counts(event_types.keep(condensed, ["unfriend"]), "n_events")
     return (
-        as_count_metrics(Windows(schedule, MONTH_DAYS).counts(event_types.keep(events)), event_types)
+        as_count_metrics(Windows(schedule, MONTH_DAYS).counts(condensed, "n_events"), event_types)
         .union(as_metric(unfriends, UNFRIEND_RATE, f"n_events * {MONTH_DAYS} / {UNFRIEND_DAYS}"))
         .union(as_metric(recency, FRIEND_RECENCY, "days_since_event"))
         .union(as_metric(tenure_in_period(subscriptions, schedule), TENURE, "account_tenure"))

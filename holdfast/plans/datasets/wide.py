@@ -18,7 +18,8 @@ from holdfast.operators.wide_datasets import (
     with_demographics,
 )
 from holdfast.plans.metrics.loads import weekly_metric_backfill
-from holdfast.sources.metric_store import MetricStore
+from holdfast.sources.lookup import Lookup
+from holdfast.sources.metric_store import STORE_COMMITS, MetricStore
 from holdfast.sources.resumable import ResumableRun
 from holdfast.sources.tables import read_lookup, read_table
 from holdfast.sources.workspace import Workspace
@@ -34,10 +35,7 @@ def historical_dataset_export(
 ) -> DataFrame:
     """The wide labelled dataset: each observation with demographics and the metrics of the week up to it."""
     out = Workspace(spark, output_dir)
-    values, names = read_table(spark, data_dir, "metric_values"), read_lookup(spark, data_dir, "metric_names")
-    observed = observed_metrics(read_table(spark, data_dir, "observations"), values, names, METRICS, first, as_of)
-    accounts = read_table(spark, data_dir, "accounts")
-    dataset = out.replace("churn_history", historical_dataset(observed, accounts, METRICS))
+    dataset = out.replace("churn_history", history_from(*_stored_metrics(spark, data_dir), data_dir, first, as_of))
     out.export_csv("churn_history_csv", dataset, EXPORT_ORDER)
     return dataset
 
@@ -52,7 +50,7 @@ def current_dataset_export(
 ) -> DataFrame:
     """The latest metrics of subscribed customers with at least `min_tenure` days of tenure, ready for scoring."""
     out = Workspace(spark, output_dir)
-    current = _current_metrics(spark, data_dir, min_tenure)
+    current = _current_metrics(*_stored_metrics(spark, data_dir), data_dir, min_tenure)
     dataset = out.replace("current_metrics", current if with_tenure else current.drop(TENURE))
     out.export_csv("current_metrics_csv", dataset, ["account_id"])
     return dataset
@@ -63,9 +61,7 @@ def current_demographic_export(
 ) -> DataFrame:
     """Current customers' latest metrics with channel, country and age, laid out like the labelled dataset."""
     out = Workspace(spark, output_dir)
-    current = _current_metrics(spark, data_dir, min_tenure).selectExpr("*", "date(metric_time) AS observation_date")
-    customers = with_demographics(current, read_table(spark, data_dir, "accounts"))
-    dataset = out.replace("current_customers", customers.select(*OBSERVATION_KEY, *DEMOGRAPHICS, *CURRENT_METRICS))
+    dataset = out.replace("current_customers", customers_from(*_stored_metrics(spark, data_dir), data_dir, min_tenure))
     out.export_csv("current_customers_csv", dataset, ["account_id"])
     return dataset
 
@@ -81,7 +77,7 @@ def raw_to_wide_dataset(
 ) -> DataFrame:
     """From raw subscriptions and events to the wide labelled dataset, through a new metric store.
 
-    The stages are periods, observations, base metrics, derived metrics and the export. A run that stopped
+    The stages are periods, observations, the store of base and derived metrics, and the export. A run that stopped
     continues after its last finished stage.
     """
     out = Workspace(spark, output_dir)
@@ -90,9 +86,14 @@ def raw_to_wide_dataset(
 
     periods = run.table("sampled_periods", lambda: active_periods(subscriptions, first, as_of))
     observations = run.table("sampled_observations", lambda: sample_observations(periods, first, as_of))
-    run.step("base_metrics", weekly_metric_backfill, spark, data_dir, output_dir=out.root, first=first_week, last=as_of)
+
+    def build_store() -> None:
+        weekly_metric_backfill(spark, data_dir, output_dir=out.root, first=first_week, last=as_of)
+        built = MetricStore(out)
+        built.load(derived_metrics(built.values(), built.names), DERIVED_METRICS)
+
+    run.step("metrics", [STORE_COMMITS], build_store)
     store = MetricStore(out)
-    run.step("derived_metrics", lambda: store.load(derived_metrics(store.values(), store.names), DERIVED_METRICS))
     observed = run.table(
         "observed_metrics", lambda: observed_metrics(observations, store.values(), store.names, METRICS, first, as_of)
     )
@@ -100,12 +101,31 @@ def raw_to_wide_dataset(
 
     exported = out.export_csv("churn_history_csv", dataset, EXPORT_ORDER)
     left_out = count_left_out(observed, accounts, without_metrics="n_values = 0")
-    counts = require_equal_counts(sampled=observations.count(), accounted_for=exported + sum(left_out.values()))
+    accounted_for = exported + sum(left_out.values())
+    counts = require_equal_counts(sampled=run.n_rows("sampled_observations"), accounted_for=accounted_for)
     out.report("reconciliation", {**counts, "exported": exported, **left_out})
     run.finish()
     return dataset
 
 
-def _current_metrics(spark: SparkSession, data_dir: str, min_tenure: int) -> DataFrame:
-    values, names = read_table(spark, data_dir, "metric_values"), read_lookup(spark, data_dir, "metric_names")
-    return current_dataset(values, names, read_table(spark, data_dir, "subscriptions"), CURRENT_METRICS, min_tenure)
+def history_from(values: DataFrame, names: Lookup, data_dir: str, first: date, as_of: date) -> DataFrame:
+    """The wide labelled dataset of the folder's observations and accounts, with the given metric values."""
+    observations, accounts = (read_table(values.sparkSession, data_dir, name) for name in ("observations", "accounts"))
+    return historical_dataset(observed_metrics(observations, values, names, METRICS, first, as_of), accounts, METRICS)
+
+
+def customers_from(values: DataFrame, names: Lookup, data_dir: str, min_tenure: int = MIN_TENURE) -> DataFrame:
+    """The folder's current customers with demographics and the latest of the given metric values."""
+    current = _current_metrics(values, names, data_dir, min_tenure)
+    accounts = read_table(values.sparkSession, data_dir, "accounts")
+    customers = with_demographics(current.selectExpr("*", "date(metric_time) AS observation_date"), accounts)
+    return customers.select(*OBSERVATION_KEY, *DEMOGRAPHICS, *CURRENT_METRICS)
+
+
+def _stored_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+    return read_table(spark, data_dir, "metric_values"), read_lookup(spark, data_dir, "metric_names")
+
+
+def _current_metrics(values: DataFrame, names: Lookup, data_dir: str, min_tenure: int) -> DataFrame:
+    subscriptions = read_table(values.sparkSession, data_dir, "subscriptions")
+    return current_dataset(values, names, subscriptions, CURRENT_METRICS, min_tenure)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import AS_OF, FIRST_OBSERVATION
+from holdfast.functions.sql import literal
 from holdfast.operators.observations import sample_observations, summarize_observations
 from holdfast.operators.periods import active_periods, churned_periods, ongoing_periods, summarize_periods
-from holdfast.runtime.scratch import materialize
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
@@ -17,10 +17,10 @@ def active_periods_ongoing(
 ) -> DataFrame:
     """Since when each current customer has been subscribed without a gap of more than `gap_days`.
 
-    The periods are added to the table `active_period`.
+    The periods are added to the table `active_period`, where they supersede the ongoing periods of earlier days.
     """
     periods = ongoing_periods(read_table(spark, data_dir, "subscriptions"), as_of, gap_days)
-    return _record_periods(Workspace(spark, output_dir), periods)
+    return _record_periods(Workspace(spark, output_dir), periods, as_of, "churn_date IS NULL")
 
 
 def active_periods_churned(
@@ -34,10 +34,11 @@ def active_periods_churned(
 ) -> DataFrame:
     """The continuous periods that ended from `first` through `as_of` with no renewal within `gap_days`.
 
-    The periods are added to the table `active_period`, beside its ongoing ones.
+    The periods are added to the table `active_period`, beside its ongoing ones. They supersede what earlier runs
+    found for those days.
     """
     periods = churned_periods(read_table(spark, data_dir, "subscriptions"), first, as_of, gap_days)
-    return _record_periods(Workspace(spark, output_dir), periods)
+    return _record_periods(Workspace(spark, output_dir), periods, as_of, _within("churn_date", first, as_of))
 
 
 def active_period_summary(
@@ -59,12 +60,13 @@ def observation_sampling(
 ) -> DataFrame:
     """Each customer a week before every monthly renewal, labelled by whether they churn before the next sample.
 
-    The rows are added to the table `observation`.
+    The rows are added to the table `observation`, where they supersede what earlier runs sampled on those days.
     """
     out = Workspace(spark, output_dir)
     periods = active_periods(read_table(spark, data_dir, "subscriptions"), first, as_of)
-    observations = materialize(sample_observations(periods, first, as_of, interval_months, lead_days))
-    out.report("observation", summarize_observations(out.append_absent("observation", observations)))
+    sampled = sample_observations(periods, first, as_of, interval_months, lead_days)
+    observations = out.append("observation", sampled, as_of, _within("observation_date", first, as_of))
+    out.report("observation", summarize_observations(out.read_appended("observation")))
     return observations
 
 
@@ -73,7 +75,11 @@ def observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_observations(read_table(spark, data_dir, "observations"))
 
 
-def _record_periods(out: Workspace, periods: DataFrame) -> DataFrame:
-    periods = materialize(periods)
-    out.report("active_period", summarize_periods(out.append_absent("active_period", periods)))
-    return periods
+def _record_periods(out: Workspace, periods: DataFrame, as_of: date, scope: str) -> DataFrame:
+    stored = out.append("active_period", periods, as_of, scope)
+    out.report("active_period", summarize_periods(out.read_appended("active_period")))
+    return stored
+
+
+def _within(column: str, first: date, last: date) -> str:
+    return f"{column} BETWEEN {literal(first)} AND {literal(last)}"

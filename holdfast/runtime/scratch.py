@@ -46,8 +46,9 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, **aggregates: str):
         spark, written = rows.sparkSession, Observation()
         self.folder = TemporaryFolder(spark, shared_folder(spark))
-        rows.observe(written, *named(n_rows="count(*)", **aggregates)).write.parquet(self.folder.path("rows"))
-        self.rows = spark.read.schema(rows.schema).parquet(self.folder.path("rows"))
+        self.path = self.folder.path("rows")
+        rows.observe(written, *named(n_rows="count(*)", **aggregates)).write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self.aggregates = written.get
         self.n_rows = self.aggregates["n_rows"]
 

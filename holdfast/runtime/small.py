@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import DataError
+from holdfast.functions.sql import quoted
+from holdfast.runtime.scratch import ScratchTable
 
 SMALL_ROWS = 200_000
 SMALL_BYTES = 32 << 20
@@ -32,29 +34,28 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence[object]], schema
     return spark.createDataFrame(table, struct)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """The rows, computed and marked for broadcast, or None if they prove too many or too large."""
-    limit = SMALL_ROWS if max_rows is None else max_rows
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > SMALL_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+class Summary:
+    """Per-key figures, computed once and measured in bytes, for joining to rows in which one key may dominate."""
 
+    def __init__(self, rows: DataFrame):
+        row_bytes = f"16 + octet_length(string(struct({', '.join(map(quoted, rows.columns))})))"
+        table = ScratchTable(rows, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+        self.rows, self.n_rows = table.rows, table.n_rows
+        self.is_small = table.aggregates["n_bytes"] <= SMALL_BYTES
 
-def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join with a per-key summary that spreads each key's rows over many tasks.
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join: by broadcast if the summary is small, else with each key spread over many tasks.
 
-    The salt is the number of a row's partition, which spreads even identical rows and comes out the same when a
-    task is run again.
-    """
-    salted = rows.selectExpr("*", f"spark_partition_id() % {JOIN_SALTS} AS _salt")
-    copies = summary.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        The salt is the number of a row's partition, which spreads even identical rows and comes out the same when a
+        task is run again.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        salted = rows.selectExpr("*", f"spark_partition_id() % {JOIN_SALTS} AS _salt")
+        copies = self.rows.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int | None = None
-) -> DataFrame:
-    """Attach a per-key summary to rows in which one key may dominate: by broadcast if it is small, else salted."""
-    small = broadcast_if_small(summary, max_rows)
-    return salted_join(rows, summary, keys, how) if small is None else rows.join(small, list(keys), how)
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach a `Summary` that is needed only once."""
+    return Summary(summary).attach(rows, keys, how)

@@ -22,23 +22,40 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Set this to false where no value holds a line break. Many tasks then share a large file; otherwise one reads it.
+LINE_BREAKS_SETTING = "spark.holdfast.csv.lineBreaksInValues"
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str], lenient: Collection[str] = ()
-) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str], lenient: Collection[str] = ()) -> DataFrame:
     """Read the declared columns, found by the header.
 
     An absent column, a file with another header and a value that does not fit its type are errors. Only in
     the `lenient` numeric columns, text that is no finite number is taken as missing.
     """
+    text = read_csv_text(spark, path)
+    require_columns(text, schema, path)
+    return with_types(text, schema, lenient)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns that the header names, as text."""
+    line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "true")
     # Spark turns bare empty fields, and text equal to `nullValue`, into null. No text equals a fresh UUID.
-    text = spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
+    return spark.read.options(
+        **_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
     ).csv(path)
-    require_columns(text, schema, path)
-    return text.select(
-        *named(**{column: _typed(column, kind, column in lenient) for column, kind in schema.items()})
-    )
+
+
+def with_types(text: DataFrame, schema: Mapping[str, str], lenient: Collection[str] = ()) -> DataFrame:
+    return text.select(*named(**{column: _typed(column, kind, column in lenient) for column, kind in schema.items()}))
+
+
+def guess_types(text: DataFrame, columns: Collection[str]) -> dict[str, str]:
+    """Double for each of the columns in which most values are numbers, and string for the others."""
+    share_of_numbers = "try_divide(count(try_cast({0} AS double)), count({0}))"
+    shares = {column: share_of_numbers.format(quoted(column)) for column in columns}
+    found = text.agg(*named(**shares)).first().asDict() if shares else {}
+    return {column: "double" if (share or 0) > 0.5 else "string" for column, share in found.items()}
 
 
 def _typed(column: str, kind: str, lenient: bool) -> str:

@@ -48,6 +48,9 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"Another run wrote {self.path(name)} first")
 
+    def delete(self, name: str) -> None:
+        self._system.delete(self._locate(name), True)
+
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files below a subfolder."""
         return self._system.getContentSummary(self._locate(name)).getLength()
@@ -65,5 +68,5 @@ class TemporaryFolder(Folder):
         self._system.deleteOnExit(self._locate(""))
 
     def remove(self) -> None:
-        self._system.delete(self._locate(""), True)
+        self.delete("")
         self._system.cancelDeleteOnExit(self._locate(""))

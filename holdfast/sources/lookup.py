@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from holdfast.errors import DataError
 from holdfast.functions.sql import is_in, mapped
-from holdfast.runtime.small import collect_small
-
-MAX_NAMES = 10_000
 
 
 @dataclass(frozen=True)
@@ -23,8 +20,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, id_column: str, name_column: str) -> Self:
-        entries = collect_small(table.select(name_column, id_column), name_column, MAX_NAMES)
-        return cls(id_column, name_column, dict(sorted(entries)))
+        """Read a whole registry. It is configuration, with a row per kind of event or metric, not per customer."""
+        return cls(id_column, name_column, dict(sorted(table.select(name_column, id_column).collect())))
 
     def extended(self, ids: Mapping[str, int]) -> Self:
         """This registry with more entries, none of which may contradict it."""

@@ -14,7 +14,7 @@ from holdfast.sources.schemas import ddl
 from holdfast.sources.tables import read_lookup, read_table
 from holdfast.sources.workspace import Workspace
 
-_COMMITS = "metric_store/commits"
+STORE_COMMITS = "metric_store/commits"
 _LOADS = "metric_store/loads"
 _KEY = ["account_id", "metric_time", "metric_name_id"]
 _LOAD_SCHEMA = f"{ddl('metric_values')}, loaded_on date"
@@ -42,7 +42,7 @@ class MetricStore:
     ):
         self._workspace = workspace
         self._base = base_values
-        state = workspace.load(_COMMITS) if not fresh and workspace.has(_COMMITS) else {}
+        state = workspace.load(STORE_COMMITS) if not fresh and workspace.has(STORE_COMMITS) else {}
         self._ids: dict[str, int] = state.get("names", {})
         self._loads: list[str] = state.get("loads", [])
         self.load_days = [date.fromisoformat(day) for day in state.get("load_days", [])]
@@ -50,13 +50,13 @@ class MetricStore:
             self._ids = base_names.extended(self._ids).ids
 
     @classmethod
-    def copy_of(cls, workspace: Workspace, data_dir: str) -> Self:
+    def copy_of(cls, workspace: Workspace, data_dir: str, fresh: bool = False) -> Self:
         """A private copy of the input tables `metric_values` and `metric_names`.
 
         The stored values are read in place and never changed; only additions are written to the workspace.
         """
         values = read_table(workspace.spark, data_dir, "metric_values")
-        return cls(workspace, values, read_lookup(workspace.spark, data_dir, "metric_names"))
+        return cls(workspace, values, read_lookup(workspace.spark, data_dir, "metric_names"), fresh)
 
     @property
     def names(self) -> Lookup:
@@ -113,7 +113,7 @@ class MetricStore:
 
     def _commit(self, ids: dict[str, int], loads: Sequence[str], days: Sequence[date] = ()) -> None:
         state = {"names": self._ids | ids, "loads": [*self._loads, *loads], "load_days": [*self.load_days, *days]}
-        self._workspace.save(_COMMITS, state)
+        self._workspace.save(STORE_COMMITS, state)
         self._ids, self._loads, self.load_days = state["names"], state["loads"], state["load_days"]
 
     def _read(self, loads: Sequence[str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from holdfast.sources.workspace import Workspace
 
@@ -13,10 +14,11 @@ log = logging.getLogger(__name__)
 
 
 class ResumableRun:
-    """Remembers which stages of a job are done.
+    """Remembers which stages of a job are done, and which version of each output they wrote.
 
-    An unfinished run with the same settings is continued. After a finished run, or with other settings, every
-    stage is computed afresh. Stages replace their outputs, so repeating one never repeats rows.
+    An unfinished run with the same settings is continued, from the first stage that is not done or whose outputs
+    another job has replaced since. After a finished run, or with other settings, every stage is computed afresh.
+    Stages replace their outputs, so repeating one never repeats rows.
     """
 
     def __init__(self, workspace: Workspace, job: str, **settings: Any):
@@ -25,24 +27,43 @@ class ResumableRun:
         self._settings = json.loads(json.dumps(settings, default=str))
         earlier = workspace.load(self._record) if workspace.has(self._record) else None
         resumes = earlier and not earlier["finished"] and earlier["settings"] == self._settings
-        self._done: list[str] = earlier["done"] if resumes else []
+        self._done: dict[str, dict] = {}
+        for name, stage in earlier["done"].items() if resumes else ():
+            if not all(map(self._is_current, stage["versions"].items())):
+                break
+            self._done[name] = stage
 
-    def step(self, name: str, action: Callable[..., object], *arguments: Any, **keywords: Any) -> None:
-        """Call the action with the arguments, unless this run already has."""
+    def step(self, name: str, outputs: Sequence[str], action: Callable[[], object]) -> None:
+        """Call the action unless this run already has. `outputs` are those of its outputs that later stages read."""
         if name in self._done:
             log.info("Stage %s is already done", name)
-            return
-        action(*arguments, **keywords)
-        self._done.append(name)
-        self._save(finished=False)
+        else:
+            action()
+            self._mark_done(name, {output: self._workspace.current(output) for output in outputs})
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A stage whose output is the table of that name."""
-        self.step(name, lambda: self._workspace.write(name, build()))
-        return self._workspace.read(name)
+        """A stage whose output is the table of that name. Its rows are counted as they are written."""
+        if name in self._done:
+            log.info("Stage %s is already done", name)
+        else:
+            written = Observation()
+            version = self._workspace.write(name, build().observe(written, F.count("*").alias("n_rows")))
+            self._mark_done(name, {name: version}, **written.get)
+        return self._workspace.read_version(self._done[name]["versions"][name])
+
+    def n_rows(self, table: str) -> int:
+        return self._done[table]["n_rows"]
 
     def finish(self) -> None:
         self._save(finished=True)
 
+    def _is_current(self, written: tuple[str, str]) -> bool:
+        output, version = written
+        return self._workspace.has(output) and self._workspace.current(output) == version
+
+    def _mark_done(self, name: str, versions: dict[str, str], **figures: int) -> None:
+        self._done[name] = {"versions": versions, **figures}
+        self._save(finished=False)
+
     def _save(self, finished: bool) -> None:
         self._workspace.save(self._record, {"settings": self._settings, "done": self._done, "finished": finished})

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StringType
 
-from holdfast.columns import COUNTS, CURRENT_METRICS, METRICS
+from holdfast.columns import COUNTS, CURRENT_METRICS, LABELLED_KEY, METRICS
 from holdfast.errors import DataError
 
 _OBSERVED = {"account_id": "bigint", "observation_date": "date"}
@@ -88,3 +89,18 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     absent = [column for column in columns if column not in present]
     if absent:
         raise DataError(f"Columns absent from {what}: {', '.join(absent)}")
+
+
+def measures_of(dataset: DataFrame) -> list[str]:
+    """The numeric columns of a dataset besides its key and label."""
+    return _features_of_type(dataset, NumericType)
+
+
+def categories_of(dataset: DataFrame) -> list[str]:
+    """The text columns of a dataset besides its key and label."""
+    return _features_of_type(dataset, StringType)
+
+
+def _features_of_type(dataset: DataFrame, kind: type) -> list[str]:
+    fields = (field for field in dataset.schema if field.name not in LABELLED_KEY)
+    return [field.name for field in fields if isinstance(field.dataType, kind)]

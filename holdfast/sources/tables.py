@@ -4,53 +4,60 @@ A table is `<name>.parquet` or `<name>.csv` in the data folder, as a file or a f
 the output `<name>` of an earlier job, so one job's output folder serves as the next one's data folder.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import MEASURES
+from holdfast.columns import LABELLED_KEY, OBSERVATION_KEY
 from holdfast.errors import DataError
-from holdfast.sources.csv import read_csv
+from holdfast.functions.sql import named, quoted
+from holdfast.operators.quality import with_strict_label
+from holdfast.runtime.scratch import ScratchTable
+from holdfast.sources.csv import guess_types, read_csv_text, with_types
 from holdfast.sources.files import Folder
 from holdfast.sources.lookup import Lookup
-from holdfast.sources.schemas import SCHEMAS, ddl, require_columns
+from holdfast.sources.schemas import SCHEMAS, categories_of, ddl, measures_of, require_columns
 from holdfast.sources.workspace import Workspace
 
+_WHOLE_NUMBERS = ("bigint", "int", "smallint", "tinyint")
+_NUMBERS = ("double", "float", "decimal", *_WHOLE_NUMBERS)
+
 # Stored types that are accepted in place of a declared one.
 _ALSO_ACCEPTED = {
-    "bigint": ("int", "smallint", "tinyint"),
-    "int": ("bigint", "smallint", "tinyint"),
-    "double": ("float", "decimal", "bigint", "int"),
+    "bigint": _WHOLE_NUMBERS,
+    "int": _WHOLE_NUMBERS,
+    "double": _NUMBERS,
     "timestamp_ntz": ("timestamp",),
-    "string": ("boolean", "bigint", "int"),
+    "string": ("boolean", *_NUMBERS),
 }
 
-# The wide dataset passes through analysts' hands, so stray text in its measures is missing, not fatal.
-_LENIENT_COLUMNS = {"churn_history": MEASURES}
+# The wide datasets pass through analysts' hands, who add and remove measures and categories.
+_WIDE_DATASETS = ("churn_history", "current_customers")
+_ANY_DATASET = {"account_id": "bigint", "observation_date": "date", "is_churn": "string"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, without: Collection[str] = ()) -> DataFrame:
-    """Read a table's declared columns and check their types. Those it can do `without` need not exist."""
-    folder = Folder(spark, data_dir)
+    """Read a table's declared columns and check their types. Those it can do `without` need not exist.
+
+    A label may be stored as boolean, as 0 and 1 of any numeric type, or as text. A timestamp with a zone stands for
+    its time in UTC. The wide datasets come with whatever measures and categories they have.
+    """
+    if name in _WIDE_DATASETS:
+        return read_dataset(spark, data_dir, name)
     schema = {column: kind for column, kind in SCHEMAS[name].items() if column not in without}
-    if folder.exists(f"{name}.parquet"):
-        rows = spark.read.parquet(folder.path(f"{name}.parquet"))
-    elif folder.exists(f"{name}.csv"):
-        rows = read_csv(spark, folder.path(f"{name}.csv"), schema, _LENIENT_COLUMNS.get(name, ()))
-    elif (earlier := Workspace(spark, data_dir)).has(name):
-        rows = earlier.read(name)
-    else:
-        raise DataError(f"There is no table {name} in {data_dir}")
-    require_columns(rows, schema, name)
-    stored = {column: kind.partition("(")[0] for column, kind in rows.dtypes}
-    wrong = [
-        f"{column} is {stored[column]}, not {kind}"
-        for column, kind in schema.items()
-        if stored[column] not in (kind, *_ALSO_ACCEPTED.get(kind, ()))
-    ]
-    if wrong:
-        raise DataError(f"Wrong types in {name}: {'; '.join(wrong)}")
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
+    return _declared(_stored(spark, data_dir, name, schema, is_open=False), name, schema)
+
+
+def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read any table keyed by account and date, with its label if it has one and all its numeric and text columns.
+
+    In a CSV file, an undeclared column is numeric if most of its values are, and stray text among numbers is missing.
+    """
+    known, required = (SCHEMAS[name], LABELLED_KEY) if name in _WIDE_DATASETS else (_ANY_DATASET, OBSERVATION_KEY)
+    rows = _stored(spark, data_dir, name, known, is_open=True)
+    schema = {column: kind for column, kind in known.items() if column in (*required, *rows.columns)}
+    features = {*measures_of(rows), *categories_of(rows)} - set(schema)
+    return _declared(rows, name, schema, [column for column in rows.columns if column in features])
 
 
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> Lookup:
@@ -72,3 +79,45 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
     return spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, schema: Mapping[str, str], is_open: bool) -> DataFrame:
+    """The table as it is stored. CSV is parsed once, into Parquet, however often a job then reads it."""
+    folder = Folder(spark, data_dir)
+    if folder.exists(f"{name}.parquet"):
+        return spark.read.parquet(folder.path(f"{name}.parquet"))
+    if folder.exists(f"{name}.csv"):
+        text = ScratchTable(read_csv_text(spark, folder.path(f"{name}.csv"))).rows
+        types = {column: kind for column, kind in schema.items() if column in text.columns}
+        if is_open:
+            types |= guess_types(text, [column for column in text.columns if column not in schema])
+        return with_types(text, types, [column for column, kind in types.items() if is_open and kind == "double"])
+    if (earlier := Workspace(spark, data_dir)).has(name):
+        return earlier.read(name)
+    raise DataError(f"There is no table {name} in {data_dir}")
+
+
+def _declared(rows: DataFrame, name: str, schema: Mapping[str, str], others: Sequence[str] = ()) -> DataFrame:
+    """The columns of the schema in their declared types, and then the `others` as they are."""
+    require_columns(rows, schema, name)
+    stored = {column: kind.partition("(")[0] for column, kind in rows.dtypes}
+    if schema.get("is_churn") == "boolean" and stored["is_churn"] in ("string", *_NUMBERS):
+        rows, stored["is_churn"] = with_strict_label(rows), "boolean"
+    wrong = [
+        f"{column} is {stored[column]}, not {kind}"
+        for column, kind in schema.items()
+        if stored[column] not in (kind, *_ALSO_ACCEPTED.get(kind, ()))
+    ]
+    if wrong:
+        raise DataError(f"Wrong types in {name}: {'; '.join(wrong)}")
+    converted = {column: _converted(column, stored[column], kind) for column, kind in schema.items()}
+    return rows.select(*named(**converted), *map(quoted, others))
+
+
+def _converted(column: str, stored: str, declared: str) -> str:
+    if stored == "timestamp":
+        # A cast would go through the session's time zone.
+        return f"TIMESTAMP_NTZ'1970-01-01' + unix_micros({column}) * INTERVAL '0.000001' SECOND"
+    if declared == "string" and stored in _NUMBERS:
+        return f"CASE {column} WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE string({column}) END"
+    return f"CAST({column} AS {declared})"

@@ -5,6 +5,8 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.runtime.scratch import shared_folder
-from holdfast.runtime.small import collect_small
+from holdfast.runtime.small import SMALL_ROWS
 from holdfast.sources.csv import CSV_WRITE_OPTIONS
 from holdfast.sources.files import Folder
 
@@ -29,15 +31,16 @@ def _save_marked(writer: DataFrameWriter, path: str) -> None:
 class Workspace:
     """Named outputs, each a series of versions: `<root>/<name>/v000001`, `v000002` and so on.
 
-    A version counts once it is complete, and the newest one replaces the others. Nothing is overwritten or
-    deleted, so a failed run leaves the last good output in place. One job writes to a name at a time.
-    Without a `root`, the outputs go to a new folder under the cluster's checkpoint folder.
+    A version counts once it is complete, and the newest one replaces the others. Nothing is overwritten, so a
+    failed run leaves the last good output in place. One job writes to a name at a time. Without a `root`, the
+    outputs go to a new folder under the cluster's checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/holdfast-{uuid.uuid4().hex}")
         self.root = self.folder.root
+        self._own_versions: set[str] = set()
 
     def versions(self, name: str) -> list[str]:
         """The complete versions of an output, oldest first, relative to the root."""
@@ -57,12 +60,24 @@ class Workspace:
         """Where the current version of an output lies."""
         return self.folder.path(self.current(name))
 
+    def next_version(self, name: str) -> str:
+        """The name of a version that does not exist yet."""
+        numbers = [int(found[1]) for found in map(_VERSION.fullmatch, self.folder.list(name)) if found]
+        return f"{name}/v{max(numbers, default=0) + 1:06d}"
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a new version of a Parquet table and return its name."""
-        version = self._next(name)
+        version = self.next_version(name)
         _save_marked(rows.write.format("parquet").partitionBy(*partition_by), self.folder.path(version))
+        self._own_versions.add(version)
         return version
 
+    def discard(self, version: str) -> None:
+        """Free a version that this object wrote. Those of other runs are left for their owner to expire."""
+        if version in self._own_versions:
+            self._own_versions.remove(version)
+            self.folder.delete(version)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored, which also cuts the rows' lineage."""
         version = self.write(name, rows)
@@ -71,20 +86,30 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.read_version(self.current(name))
 
-    def read_version(self, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.folder.path(version))
-
-    def append_absent(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows that a growing table lacks, so that a rerun adds nothing, and return the whole table."""
-        if self.has(name):
-            stored = self.read_appended(name)
-            rows = rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in rows.columns], "anti")
-        self.write(name, rows)
-        return self.read_appended(name)
+    def read_version(self, *versions: str) -> DataFrame:
+        return self.spark.read.parquet(*map(self.folder.path, versions))
+
+    def append(self, name: str, rows: DataFrame, as_of: date, scope: str) -> DataFrame:
+        """Add rows to a growing table, and return them as stored.
+
+        They are all that is true `as_of` that day of the rows that meet the condition `scope`. So they supersede
+        such rows from earlier days, or from an earlier run for the same day, without any being rewritten.
+        """
+        parts = self.load(f"parts/{name}") if self.has(f"parts/{name}") else []
+        parts.append({"version": (version := self.write(name, rows)), "as_of": as_of.isoformat(), "scope": scope})
+        by_scope = {}
+        for part in sorted(parts, key=lambda part: (part["as_of"], part["version"]), reverse=True):
+            by_scope.setdefault(part["scope"], part)
+        self.save(f"parts/{name}", list(by_scope.values()))
+        return self.spark.read.schema(rows.schema).parquet(self.folder.path(version))
 
     def read_appended(self, name: str) -> DataFrame:
-        """A table built by `append_absent`: all of its versions together."""
-        return self.spark.read.parquet(*map(self.folder.path, self.versions(name)))
+        """A table built by `append`: the rows of its parts that no newer part supersedes."""
+        newer_scopes, standing = ["false"], []
+        for part in self.load(f"parts/{name}"):
+            standing.append(self.read_version(part["version"]).where(f"({' OR '.join(newer_scopes)}) IS NOT TRUE"))
+            newer_scopes.append(part["scope"])
+        return reduce(DataFrame.union, standing)
 
     def export_csv(
         self, name: str, rows: DataFrame, order_by: Sequence[Column | str] = (), partition_by: Sequence[str] = ()
@@ -96,12 +121,14 @@ class Workspace:
             rows = spread.orderBy(*partition_by, *order_by, "_origin").drop("_origin")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("n_rows")).write.format("csv")
-        _save_marked(writer.options(**CSV_WRITE_OPTIONS).partitionBy(*partition_by), self.folder.path(self._next(name)))
+        writer = writer.options(**CSV_WRITE_OPTIONS).partitionBy(*partition_by)
+        _save_marked(writer, self.folder.path(self.next_version(name)))
         return self.report(f"{name}_rows", written.get)["n_rows"]
 
     def save(self, name: str, document: Any) -> None:
         """Replace a JSON document. Dates and times are stored as text."""
-        self.folder.create_text(f"{self._next(name)}.json", json.dumps(document, default=str, ensure_ascii=False))
+        text = json.dumps(document, default=str, ensure_ascii=False)
+        self.folder.create_text(f"{self.next_version(name)}.json", text)
 
     def load(self, name: str) -> Any:
         return self.load_version(self.current(name))
@@ -109,10 +136,14 @@ class Workspace:
     def load_version(self, version: str) -> Any:
         return json.loads(self.folder.read_text(version))
 
-    def report(self, name: str, figures: DataFrame | dict[str, Any]) -> Any:
-        """Log a summary, save it as the document `reports/<name>` and return it."""
+    def report(self, name: str, figures: DataFrame | dict[str, Any] | list[dict[str, Any]]) -> Any:
+        """Log a summary, save it as the document `reports/<name>` and return it.
+
+        Rows too many for a document are written as the table `reports/<name>_table`, which the document names.
+        """
         if isinstance(figures, DataFrame):
-            figures = [row.asDict() for row in collect_small(figures, f"the report {name}")]
+            head = [row.asDict() for row in figures.take(SMALL_ROWS + 1)]
+            figures = head if len(head) <= SMALL_ROWS else {"table": self.write(f"reports/{name}_table", figures)}
         log.info("%s: %s", name, json.dumps(figures, default=str))
         self.save(f"reports/{name}", figures)
         return figures
@@ -122,7 +153,3 @@ class Workspace:
 
     def _is_complete(self, version: str) -> bool:
         return version.endswith(".json") or self.folder.exists(f"{version}/_SUCCESS")
-
-    def _next(self, name: str) -> str:
-        numbers = [int(found[1]) for found in map(_VERSION.fullmatch, self.folder.list(name)) if found]
-        return f"{name}/v{max(numbers, default=0) + 1:06d}"

@@ -49,10 +49,9 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, over views of the folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -86,6 +85,11 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def trees_of(model) -> list[str]:
+    """The splits and leaf values of each tree of a boosted model."""
+    return model.fitted.toDebugString.split("  Tree ")[1:]
+
+
 def read_export(folder: str | Path) -> list[dict[str, str]]:
     """The records of a CSV export as another program would see them: file by file, in order of name."""
     records = []

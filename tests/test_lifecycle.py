@@ -104,3 +104,13 @@ def test_sampled_observations_are_stored_and_reported(spark, tiny_data, tmp_path
 
     assert rows_of(out.read_appended("observation")) == sampled
     assert sum(row["n_observations"] for row in out.load("reports/observation")) == 2 * len(sampled)
+
+
+def test_the_run_for_the_latest_day_supersedes_the_others_in_whatever_order(spark, tiny_data, tmp_path):
+    out = Workspace(spark, str(tmp_path))
+    jobs = (active_periods_ongoing, active_periods_churned, observation_sampling)
+    runs = [[job(spark, tiny_data, output_dir=out.root, as_of=day(month, 10)) for job in jobs] for month in (4, 5, 3)]
+
+    ongoing, churned, sampled = runs[1]
+    assert rows_of(out.read_appended("active_period")) == rows_of(ongoing.union(churned))
+    assert rows_of(out.read_appended("observation")) == rows_of(sampled)

@@ -14,9 +14,9 @@ from tests.support import physical_plan, rows_of
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000, 1])
-def test_ranks_match_pandas_when_ties_cross_slices(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(small, "SMALL_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [100_000, 1])
+def test_ranks_match_pandas_when_ties_cross_slices(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(small, "SMALL_BYTES", broadcast_bytes)
     draw = np.random.default_rng(1)
     scores = np.where(draw.random(3_000) < 0.4, 0.5, draw.random(3_000).round(2))
     table = pd.DataFrame({"model": draw.choice(["a", "a", "a", "b"], 3_000), "score": scores, "id": range(3_000)})
@@ -79,11 +79,13 @@ def test_binary_search_counts_the_cuts_below(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_summary_too_large_to_broadcast_is_joined_with_salt(spark, how):
+def test_a_summary_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch, how):
     rows = spark.range(4_000, numPartitions=16).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key")
     summary = spark.range(40).selectExpr("id AS key", "id * 2 AS figure")
 
-    broadcast, salted = (join_summary(rows, summary, ["key"], how, max_rows) for max_rows in (40, 39))
+    broadcast = join_summary(rows, summary, ["key"], how)
+    monkeypatch.setattr(small, "SMALL_BYTES", 500)
+    salted = join_summary(rows, summary, ["key"], how)
 
     assert "BroadcastHashJoin" in physical_plan(broadcast)
     assert "Broadcast" not in physical_plan(salted)

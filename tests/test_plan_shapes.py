@@ -2,11 +2,13 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import Schedule
+from holdfast.operators import stored_metrics
 from holdfast.operators.behavior import daily_behavior
 from holdfast.operators.rolling import Windows
 from holdfast.plans.datasets.training import observation_behavior
@@ -20,6 +22,7 @@ from holdfast.plans.metrics.behavior import (
 )
 from holdfast.plans.metrics.stored import adview_per_post_ratio
 from holdfast.sources.lookup import Lookup
+from holdfast.sources.tables import read_events, read_table
 from tests.support import physical_plan
 
 
@@ -65,6 +68,18 @@ def test_names_and_dates_reach_the_only_scan_and_one_shuffle_is_enough(spark, ti
     assert operators_of(result).count("Exchange") == 1
 
 
+def test_both_kinds_of_period_come_from_one_scan(spark, tiny_data):
+    assert operators_of(active_period_summary(spark, tiny_data)).count("Scan") == 1
+
+
+def test_the_backfill_scans_the_events_once(spark, tiny_data):
+    inputs = *read_events(spark, tiny_data), read_table(spark, tiny_data, "subscriptions")
+    with mock.patch.object(stored_metrics, "ScratchTable", wraps=stored_metrics.ScratchTable) as stored:
+        metrics = stored_metrics.base_metrics(*inputs, Schedule(date(2020, 2, 2), date(2020, 5, 10)))
+    plans = [physical_plan(rows) for rows in (metrics, *(call.args[0] for call in stored.call_args_list))]
+    assert "".join(plans).count("account_events.parquet") == 1
+
+
 def test_a_flood_from_one_account_shrinks_to_the_calendar(spark):
     flood = spark.range(1_000_000).selectExpr(
         "7L AS account_id", "0L AS event_type_id", "TIMESTAMP_NTZ'2020-03-01' + make_dt_interval(id % 10) AS event_time"

@@ -12,7 +12,10 @@ from holdfast.operators.quality import (
     require_unique,
     with_strict_label,
 )
+from holdfast.plans.exploration.audits import label_audit
 from holdfast.runtime.small import small_frame
+from holdfast.sources.tables import read_table
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
@@ -26,7 +29,10 @@ def test_strict_labels_may_be_text_boolean_or_numeric(spark, kind, values):
 
 @pytest.mark.parametrize(
     ("kind", "values", "listed"),
-    [("string", ["t", "maybe", "maybe", None], r"\['maybe', None\]"), ("double", [1.0, 0.5], r"\['0.5'\]")],
+    [
+        ("string", ["t", "maybe", "maybe", None], r"\[{'value': 'maybe', 'count': 2}, {'value': None, 'count': 1}\]"),
+        ("double", [1.0, 0.5], r"\[{'value': '0.5', 'count': 1}\]"),
+    ],
 )
 def test_the_strict_conversion_lists_what_it_rejects(spark, kind, values, listed):
     with pytest.raises(DataError, match=listed):
@@ -59,3 +65,22 @@ def test_key_checks_name_the_offenders(spark):
             require_same_keys(unique, other, ["id"], "numbers")
     with pytest.raises(DataError, match="'read': 2"):
         require_equal_counts(written=3, read=2)
+
+
+def test_a_failed_check_points_to_a_table_of_all_offenders(spark):
+    with pytest.raises(DataError) as failure:
+        require_unique(spark.range(100).selectExpr("id % 50 AS id"), ["id"], "numbers")
+    assert rows_of(spark.read.parquet(str(failure.value).split()[-1])) == [(number, 2) for number in range(50)]
+
+
+@pytest.mark.parametrize("kind", ["boolean", "tinyint", "smallint", "int", "double", "decimal(3, 1)", "string"])
+def test_jobs_read_labels_of_any_stored_type(spark, tiny_data, tmp_path, kind):
+    history, training = (read_table(spark, tiny_data, name) for name in ("churn_history", "training_export"))
+    history.withColumn("is_churn", history.is_churn.cast(kind)).write.parquet(f"{tmp_path}/churn_history.parquet")
+    relabelled = training.withColumn("is_churn", (training.account_id % 2).cast(kind))
+    relabelled.write.parquet(f"{tmp_path}/training_export.parquet")
+
+    audit = label_audit(spark, str(tmp_path), strict=True)
+
+    assert rows_of(audit.select("lenient_label", "strict_label", "rejected")) == [(0, 0, False), (1, 1, False)]
+    assert rows_of(read_table(spark, str(tmp_path), "churn_history")) == rows_of(history)

@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,9 +12,10 @@ from holdfast.errors import DataError
 from holdfast.functions.sql import literal
 from holdfast.runtime.scratch import shared_folder
 from holdfast.runtime.small import small_frame
-from holdfast.sources.csv import read_csv
+from holdfast.sources import workspace
+from holdfast.sources.csv import LINE_BREAKS_SETTING, read_csv
 from holdfast.sources.resumable import ResumableRun
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, stream_table
 from holdfast.sources.workspace import Workspace
 from tests.support import read_export, rows_of
 
@@ -77,6 +78,43 @@ def test_input_tables_are_checked_against_their_schemas(spark, tmp_path):
         read_table(spark, str(tmp_path), "event_types")
 
 
+def test_csv_without_line_breaks_in_values_is_shared_among_tasks(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "rows.csv"
+    session.conf.set(LINE_BREAKS_SETTING, "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    path.write_text("\n".join(["id", *map(str, range(1_000))]))
+    rows = read_csv(session, str(path), {"id": "int"})
+    assert rows.rdd.getNumPartitions() > 1 and rows_of(rows) == list(zip(range(1_000)))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_a_timestamp_with_a_zone_is_its_time_in_utc_whatever_the_session_zone(spark, configure, tmp_path, zone):
+    configure("spark.sql.session.timeZone", zone)
+    event = "SELECT 1L, TIMESTAMP'2020-03-01 23:30:00.000001+02:00', 2L, DATE'2020-03-01'"
+    stored = spark.sql(event).toDF("account_id", "event_time", "event_type_id", "received_date")
+    stored.write.parquet(str(tmp_path / "account_events.parquet"))
+    found = read_table(spark, str(tmp_path), "account_events").collect()
+    writer = stream_table(spark, str(tmp_path), "account_events", 9).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: found.extend(batch.collect())).start().awaitTermination()
+    assert [row.event_time for row in found] == [datetime(2020, 3, 1, 21, 30, 0, 1)] * 2
+
+
+def test_a_report_too_long_for_a_document_becomes_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "SMALL_ROWS", 3)
+    out = Workspace(spark, str(tmp_path))
+    assert out.report("short", spark.range(3)) == [{"id": 0}, {"id": 1}, {"id": 2}]
+    out.report("long", spark.range(4))
+    assert out.read_version(out.load("reports/long")["table"]).count() == 4
+
+
+def test_only_versions_that_a_workspace_wrote_itself_are_discarded(spark, tmp_path):
+    earlier, out = Workspace(spark, str(tmp_path)), Workspace(spark, str(tmp_path))
+    versions = [owner.write("table", spark.range(1)) for owner in (earlier, out)]
+    for version in versions:
+        out.discard(version)
+    assert out.versions("table") == versions[:1]
+
+
 def test_an_export_is_in_order_across_files_and_partitions(spark, many_partitions, tmp_path):
     out = Workspace(spark, str(tmp_path))
     rows = spark.range(999).selectExpr("hash(id) AS value", "string(id % 2) AS part")
@@ -121,7 +159,7 @@ def test_only_an_unfinished_run_with_the_same_settings_is_resumed(spark, tmp_pat
 
     def attempt(label: str, as_of: date, finish: bool) -> None:
         run = ResumableRun(out, "job", as_of=as_of)
-        run.step("stage", lambda: done.append(label))
+        run.step("stage", [], lambda: done.append(label))
         if finish:
             run.finish()
 
