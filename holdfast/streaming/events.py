@@ -57,4 +57,5 @@ def stream_observation_behavior(
 def _catch_up(out: Workspace, metric: StreamMetric, data_dir: str, files_per_batch: int) -> DataFrame:
     table, events = RunningTotals(out, metric), stream_table(out.spark, data_dir, "account_events", files_per_batch)
     table.writer(events).trigger(availableNow=True).start().awaitTermination()
+    table.follow_schedule()
     return table.read()

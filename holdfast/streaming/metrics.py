@@ -24,6 +24,7 @@ def rolling_counts(event_types: Lookup, anchor: date) -> StreamMetric:
         key=TALLY_KEY,
         merge=dict.fromkeys(windows.counters, "sum"),
         finish=lambda tallies: event_types.with_names(windows.spread(tallies)),
+        result_key=["account_id", "event_type_name", "metric_date"],
     )
 
 
@@ -41,6 +42,7 @@ def event_recency(event_types: Lookup, as_of: date) -> StreamMetric:
         key=BEHAVIOR_KEY,
         merge={"last_event_time": "max"},
         finish=lambda rows: event_types.with_names(rows).selectExpr("*", days_since),
+        result_key=["account_id", "event_type_name"],
     )
 
 
@@ -64,25 +66,28 @@ def silent_accounts(first: date, last: date) -> StreamMetric:
         )
 
     return StreamMetric(
-        name="active_months",
+        name=f"activity_churn_{first:%Y%m%d}_{last:%Y%m%d}",
         summarize=latest_by_month,
         key=["account_id", "month_end"],
         merge={"last_event_time": "max"},
         finish=flags,
+        result_key=["account_id", "period_start"],
     )
 
 
 def scheduled_behavior(event_types: Lookup, observations: DataFrame) -> StreamMetric:
     """The eight 28-day counts of every observed account and date.
 
-    What is kept is counts per account and day. So a batch costs only its own events, and observations that are
-    scheduled later are answered without reading any event again.
+    What is kept is counts per account and day. So observations that are scheduled later are answered without
+    reading any event again.
     """
     scheduled = observations.select(*OBSERVATION_KEY).distinct()
     return StreamMetric(
-        name="daily_behavior",
+        name="observation_behavior",
         summarize=lambda events: daily_behavior(events, event_types),
         key=DAILY_KEY,
         merge=dict.fromkeys(COUNTS, "sum"),
         finish=lambda daily: with_lookback_totals(scheduled, daily, MONTH_DAYS),
+        result_key=OBSERVATION_KEY,
+        schedule=scheduled,
     )

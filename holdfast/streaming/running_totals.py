@@ -1,15 +1,21 @@
-"""Aggregates of a stream that never drop a late event.
+"""Result tables of a stream that never drop a late event.
 
 Events arrive weeks late, so no watermark is safe, and without one an aggregation's state would grow on the
-executors for ever. Instead, each micro-batch writes its own partial aggregates to the shared folder, and readers
-merge them. Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. So the
-parts to read, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
+executors for ever. Instead, each micro-batch writes two Parquet parts below the metric's folder:
+
+- to `totals`, the mergeable aggregates of its own events;
+- to `result`, the result rows that it changes, with a rising `revision` and with `withdrawn` set on rows that no
+  longer hold. For any reader, the result is each key's row of the highest revision, unless that is withdrawn.
+
+A document in `commits` then lists the parts that count. Whenever 16 parts of the same tier have piled up they are
+merged into one, so the parts to read, and the times that a row is rewritten, grow with the logarithm of the batches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.sql import named
@@ -19,13 +25,17 @@ from holdfast.sources.workspace import Workspace
 
 MERGE_FACTOR = 16
 
+# The versions of a table that count, oldest first, each with its tier: how often its rows have been merged.
+Parts = dict[str, int]
+
 
 @dataclass(frozen=True)
 class StreamMetric:
-    """A result that can be computed from mergeable summaries of batches of events.
+    """A result that can be computed, account by account, from mergeable summaries of batches of events.
 
     `summarize` maps events to one row per `key` with the columns of `merge`, which names the aggregate that
-    combines each (`sum`, `max` ...). `finish` maps the combined rows to the result.
+    combines each (`sum`, `max` ...). `finish` maps the combined rows to the result, with one row per `result_key`.
+    If a `schedule` of such keys is given, the result has a row for each of them, with or without events.
     """
 
     name: str
@@ -33,17 +43,15 @@ class StreamMetric:
     key: Sequence[str]
     merge: Mapping[str, str]
     finish: Callable[[DataFrame], DataFrame]
+    result_key: Sequence[str]
+    schedule: DataFrame | None = None
 
 
 class RunningTotals:
-    """The result table of a metric. It can be read at any time, also from another application.
-
-    A batch's part is named by its number and counts only when complete, so a batch that is delivered again
-    after a stop is never counted twice.
-    """
+    """Keeps the result table of a metric. A commit names its batch, so one that is delivered again is skipped."""
 
     def __init__(self, out: Workspace, metric: StreamMetric):
-        self._out, self._metric = out, metric
+        self._out, self._metric, self._commits = out, metric, f"{metric.name}/commits"
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The query that keeps the table current from any stream of events. Start it with any trigger."""
@@ -51,43 +59,78 @@ class RunningTotals:
         return events.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
 
     def add_batch(self, events: DataFrame, number: int) -> None:
-        if self._out.has(self._part(number)):
-            return
-        rows = self._metric.summarize(events)
-        if absorbed := self._paths(after=number - _batches_in(number), through=number - 1):
-            rows = self._merged(rows.unionByName(events.sparkSession.read.parquet(*absorbed)))
-        self._out.write(self._part(number), rows)
+        state = self._state()
+        if number > state["batch"]:
+            added = self._out.write(f"{self._metric.name}/totals", self._metric.summarize(events))
+            self._commit(state | {"batch": number, "totals": state["totals"] | {added: 0}}, self._read([added]))
+
+    def follow_schedule(self) -> None:
+        """Add and withdraw the rows by which the metric's schedule has changed. Call it while no query runs."""
+        if (schedule := self._metric.schedule) is not None:
+            stored = self.read().select(*schedule.columns)
+            changed = schedule.union(stored).groupBy(*schedule.columns).count().where("count = 1")
+            if not changed.isEmpty():
+                self._commit(self._state(), changed)
 
     def read(self) -> DataFrame:
-        """The result for all events of the finished batches."""
-        spark = self._out.spark
-        started = map(int, reversed(self._out.folder.list(f"{self._metric.name}/batches")))
-        latest = next((number for number in started if self._out.has(self._part(number))), -1)
-        paths = self._paths(after=-1, through=latest)
-        if not paths:
-            return self._metric.finish(self._metric.summarize(small_frame(spark, [], ddl("account_events"))))
-        rows = spark.read.parquet(*paths)
-        return self._metric.finish(self._merged(rows) if len(paths) > 1 else rows)
-
-    def _part(self, number: int) -> str:
-        return f"{self._metric.name}/batches/{number:012d}"
-
-    def _paths(self, after: int, through: int) -> list[str]:
-        """The fewest parts that hold each batch of a range once."""
-        paths = []
-        while through > after:
-            paths.append(self._out.path(self._part(through)))
-            through -= _batches_in(through)
-        return paths
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        combined = {column: f"{how}({column})" for column, how in self._metric.merge.items()}
-        return rows.groupBy(*self._metric.key).agg(*named(**combined))
-
-
-def _batches_in(number: int) -> int:
-    """How many batches the part of this batch holds, itself included."""
-    count = 1
-    while (number + 1) % (count * MERGE_FACTOR) == 0:
-        count *= MERGE_FACTOR
-    return count
+        """The stored result for all events of the finished batches."""
+        if not (parts := self._state()["result"]):
+            return self._metric.finish(self._totals({})).limit(0)
+        return self._latest(parts).where("NOT withdrawn").drop("revision", "withdrawn")
+
+    def _state(self) -> dict:
+        if self._out.has(self._commits):
+            return self._out.load(self._commits)
+        return {"batch": -1, "revision": 0, "totals": {}, "result": {}}
+
+    def _commit(self, state: dict, touched: DataFrame) -> None:
+        """Revise the result of the `touched` accounts from the state's totals, and make both current."""
+        rows, revision = self._metric.finish(self._totals(state["totals"])), state["revision"] + 1
+        changes = self._changes(rows, touched) if state["result"] else rows.withColumn("withdrawn", F.lit(False))
+        added = self._out.write(f"{self._metric.name}/result", changes.withColumn("revision", F.lit(revision)))
+        totals = self._compacted("totals", state["totals"], self._totals)
+        result = self._compacted("result", state["result"] | {added: 0}, self._latest)
+        self._out.save(self._commits, state | {"revision": revision, "totals": totals, "result": result})
+        for absorbed in {*state["totals"], *state["result"], added} - {*totals, *result}:
+            self._out.discard(absorbed)
+
+    def _changes(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """Of the touched accounts: the rows that differ from the stored ones, and the stored ones that are gone."""
+        key = self._metric.result_key
+        sides = rows.selectExpr("*", "true AS is_new").union(self.read().selectExpr("*", "false"))
+        whole = f"struct({', '.join(rows.columns)})"
+        paired = (
+            sides.join(touched.select("account_id"), "account_id", "semi")
+            .groupBy(*key)
+            .agg(*named(new=f"max(IF(is_new, {whole}, NULL))", old=f"max(IF(is_new, NULL, {whole}))"))
+        )
+        return paired.where("new IS DISTINCT FROM old").selectExpr(
+            "inline(array(coalesce(new, old)))", "new IS NULL AS withdrawn"
+        )
+
+    def _compacted(self, table: str, parts: Parts, merged: Callable[[Parts], DataFrame]) -> Parts:
+        """Merge the newest parts if they fill their tier, together with any higher tier that this fills in turn."""
+        tiers, tier = list(parts.values()), 0
+        while tiers.count(tier) + (tier > 0) >= MERGE_FACTOR:
+            tier += 1
+        if not tier:
+            return parts
+        absorbed = {version: own for version, own in parts.items() if own < tier}
+        written = self._out.write(f"{self._metric.name}/{table}", merged(absorbed))
+        return {version: own for version, own in parts.items() if own >= tier} | {written: tier}
+
+    def _totals(self, parts: Parts) -> DataFrame:
+        if not parts:
+            return self._metric.summarize(small_frame(self._out.spark, [], ddl("account_events")))
+        combined = named(**{column: f"{how}({column})" for column, how in self._metric.merge.items()})
+        return self._read(parts).groupBy(*self._metric.key).agg(*combined) if len(parts) > 1 else self._read(parts)
+
+    def _latest(self, parts: Parts) -> DataFrame:
+        """Each key's newest row. Withdrawn ones stay, so that they outrank older rows in parts not yet expired."""
+        if len(parts) == 1:
+            return self._read(parts)
+        age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self._metric.result_key)} ORDER BY revision DESC)")
+        return self._read(parts).withColumn("age", age).where("age = 1").drop("age")
+
+    def _read(self, parts: Sequence[str] | Parts) -> DataFrame:
+        return self._out.read_version(*parts)
