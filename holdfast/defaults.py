@@ -11,6 +11,9 @@ AS_OF = date(2020, 5, 10)
 FIRST_OBSERVATION = date(2020, 2, 9)
 FIRST_METRIC_WEEK = date(2020, 2, 2)
 
+# The last day that the revenue reports cover.
+CLOSING_DATE = date(2020, 5, 31)
+
 # Models are tested on observations from this day on.
 TEST_START = date(2020, 4, 11)
 
@@ -31,6 +34,9 @@ COUNTRY_GROUPS = {
     "Asia": ("JP",),
 }
 
+# The groupings of each text column, when a whole dataset is prepared.
+CATEGORY_GROUPS = {"country": COUNTRY_GROUPS, "channel": {"appstore": ("appstore1", "appstore2")}}
+
 # Inverse penalty strengths tried for the sparse regression, weakest penalty first.
 C_VALUES = (0.64, 0.32, 0.16, 0.08, 0.04, 0.02, 0.01, 0.005, 0.0025)
 

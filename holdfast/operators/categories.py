@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from holdfast.functions.numbers import wilson_interval
 from holdfast.functions.sql import literal, named, one_row_each, quoted
 from holdfast.functions.text import MISSING_CATEGORY, category_group
-from holdfast.runtime.small import collect_small
-
-# Every level becomes a column or a model weight, so a column of free text must be grouped first.
-MAX_LEVELS = 2_000
+from holdfast.runtime.small import Summary
 
 _CHURN_TOTALS = {"n_observations": "count(*)", "n_churn": "sum(int(is_churn))", "churn_rate": "avg(int(is_churn))"}
 
@@ -21,12 +18,16 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> GroupedData:
     return rows.selectExpr("*", each).where("category IS NOT NULL").groupBy("dimension", "category")
 
 
-def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted non-null values of each column. Fails if there are more than `MAX_LEVELS` in all."""
-    if not columns:
-        return {}
-    found = collect_small(by_dimension(rows, columns).count(), f"categories in {', '.join(columns)}", MAX_LEVELS)
-    return {column: sorted(row.category for row in found if row.dimension == column) for column in columns}
+def own_levels(rows: DataFrame, levels: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns with one row per `source_column` of `levels`, and the value of its text as `own_level`."""
+    entries = ", ".join(f"{literal(column)}, {level}" for column, level in levels.items())
+    return rows.selectExpr(*keep, f"explode(CAST(map({entries}) AS map<string, string>)) AS (source_column, own_level)")
+
+
+def indicator_rows(rows: DataFrame, own: Mapping[str, str], levels: Summary, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns with each `feature` and `source_column` of `levels`, and a `flag` of 1 for the row's own."""
+    paired = levels.attach(own_levels(rows, own, keep), ["source_column"])
+    return paired.selectExpr(*keep, "feature", "source_column", "int(level <=> own_level) AS flag")
 
 
 def with_category_group(rows: DataFrame, column: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:

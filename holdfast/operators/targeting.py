@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from holdfast.columns import OBSERVATION_KEY
 from holdfast.defaults import TARGET_PCT
-from holdfast.functions.numbers import percent_rounded_up
+from holdfast.errors import DataError
+from holdfast.functions.numbers import percent_rounded_up, wilson_interval
 from holdfast.functions.sql import literal, named, one_row_each
 from holdfast.operators.ordering import with_ranks
 from holdfast.operators.statistics import SKETCH_ACCURACY
@@ -61,6 +62,14 @@ def riskiest(predictions: DataFrame, top_pct: int = TARGET_PCT) -> DataFrame:
     )
 
 
+def priority_threshold(predictions: DataFrame, top_pct: int = TARGET_PCT) -> float:
+    """The lowest probability among the `riskiest` rows of one model."""
+    (threshold,) = riskiest(predictions, top_pct).selectExpr("min(churn_probability)").first()
+    if threshold is None:
+        raise DataError("The model has no test predictions to take a threshold from")
+    return threshold
+
+
 def priority_list(top: DataFrame) -> DataFrame:
     """The `riskiest` rows as a work queue. `threshold` is the lowest probability that made the model's list."""
     thresholds = top.groupBy(BY_MODEL).agg(*named(threshold="min(churn_probability)"))
@@ -139,6 +148,28 @@ def budget_lift(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Predicted against actual churn and revenue loss in each `risk_decile` of each model, the riskiest first."""
+    low, high = wilson_interval("sum(is_churn)", "count(*)")
+    return (
+        with_ranks(predictions.select(*RANKING_INPUTS), BY_MODEL, "churn_probability", OBSERVATION_KEY)
+        .groupBy(*BY_MODEL, *named(risk_decile="int(10 * (position - 1) div group_rows + 1)"))
+        .agg(
+            *named(
+                n_rows="count(*)",
+                n_churn="sum(is_churn)",
+                churn_rate="avg(is_churn)",
+                lo_conf=low,
+                hi_conf=high,
+                mean_probability="avg(churn_probability)",
+                brier_score="avg(pow(churn_probability - is_churn, 2))",
+                expected_revenue_loss=f"coalesce(sum({_REVENUE_AT_RISK}), 0)",
+                actual_revenue_loss="coalesce(sum(is_churn * current_mrr), 0)",
+            )
+        )
+    )
+
+
 def approx_thresholds(predictions: DataFrame, top_pct: int = TARGET_PCT) -> DataFrame:
     """Each model's sketched cutoff for the riskiest `top_pct` percent, and exactly what that cutoff selects."""
     target_rows, selected = _budget("count(*)", top_pct), "FILTER (WHERE churn_probability >= threshold)"

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import OBSERVATION_KEY
 from holdfast.functions.sql import literal
+from holdfast.operators.drift import feature_drift
+from holdfast.operators.event_audit import audit_events
 from holdfast.operators.quality import (
     audit_key,
     audit_labels,
@@ -17,7 +19,8 @@ from holdfast.operators.quality import (
     require_readable_labels,
 )
 from holdfast.operators.training_table import cleaned, validate_training
-from holdfast.sources.tables import read_table
+from holdfast.sources.schemas import categories_of, measures_of, require_columns
+from holdfast.sources.tables import read_lookup, read_table
 from holdfast.sources.workspace import Workspace
 
 # The columns that should identify a row of each table.
@@ -64,6 +67,27 @@ def label_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
     return audit_labels(training)
 
 
+def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages, repeats, late arrivals, wrong clocks, dominant accounts and events without a subscriber, by day.
+
+    Every day and type has a row, so an outage shows as zeros. Null and unlisted types count together as `-na-`.
+    """
+    events, event_types = read_table(spark, data_dir, "account_events"), read_lookup(spark, data_dir, "event_types")
+    accounts, subscriptions = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "subscriptions")
+    return audit_events(events, event_types, accounts, subscriptions)
+
+
+def population_drift_report(spark: SparkSession, data_dir: str, *, n_bins: int = 10) -> DataFrame:
+    """How far current customers have drifted from the history that the models learned from, feature by feature.
+
+    As a rule of thumb, a `psi` below 0.1 is stable, and one above 0.25 calls for retraining.
+    """
+    history, current = read_table(spark, data_dir, "churn_history"), read_table(spark, data_dir, "current_customers")
+    measures, categories = measures_of(history), categories_of(history)
+    require_columns(current, [*measures, *categories], "current_customers")
+    return feature_drift(history, current, measures, categories, n_bins)
+
+
 def remove_invalid_rows(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import COUNTS, ENGAGEMENT_FEATURES, MEASURES
+from holdfast.columns import COUNTS, ENGAGEMENT_FEATURES
 from holdfast.defaults import COUNTRY_GROUPS
 from holdfast.operators.categories import churn_by_dimension, churn_intervals, with_category_group
 from holdfast.operators.correlation import Correlations
@@ -18,29 +18,34 @@ from holdfast.operators.statistics import (
 )
 from holdfast.operators.training_table import cleaned, labelled, with_engagement_features
 from holdfast.runtime.scratch import materialize
+from holdfast.sources.schemas import measures_of
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
 
 def dataset_summary_stats(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Count, non-zero share, moments, extremes and exact percentiles of every numeric column of the wide dataset."""
-    statistics = summary_statistics(read_table(spark, data_dir, "churn_history"), [*MEASURES, "is_churn"])
+    history = read_table(spark, data_dir, "churn_history")
+    statistics = summary_statistics(history, [*measures_of(history), "is_churn"])
     return Workspace(spark, output_dir).replace("summary_stats", statistics)
 
 
 def approx_dataset_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of every measure, for when exact ones are not worth a shuffle."""
-    return approx_percentiles(read_table(spark, data_dir, "churn_history"), MEASURES)
+    history = read_table(spark, data_dir, "churn_history")
+    return approx_percentiles(history, measures_of(history))
 
 
 def metric_cohort_churn(spark: SparkSession, data_dir: str, *, n_cohorts: int = 10) -> DataFrame:
     """Churn in each quantile cohort of every measure, which shows what level of a behavior is healthy."""
-    return metric_cohorts(read_table(spark, data_dir, "churn_history"), MEASURES, n_cohorts)
+    history = read_table(spark, data_dir, "churn_history")
+    return metric_cohorts(history, measures_of(history), n_cohorts)
 
 
 def metric_correlation_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """How every pair of measures, and each measure and churn, move together."""
-    correlations = Correlations.of(read_table(spark, data_dir, "churn_history"), sorted([*MEASURES, "is_churn"]))
+    history = read_table(spark, data_dir, "churn_history")
+    correlations = Correlations.of(history, sorted([*measures_of(history), "is_churn"]))
     Workspace(spark, output_dir).export_csv("correlation_matrix", correlations.table(spark), ["position"])
     return correlations.pairs(spark).drop("position_a", "position_b")
 
@@ -65,13 +70,13 @@ def country_group_churn(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    country_groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS,
+    column: str = "country",
+    groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS,
 ) -> DataFrame:
-    """Churn by region, with confidence intervals. Pooling narrows the intervals of small countries."""
-    grouped = with_category_group(read_table(spark, data_dir, "churn_history"), "country", country_groups)
-    intervals = churn_intervals(grouped, ["country_group"])
-    summary = materialize(intervals.drop("dimension").withColumnRenamed("category", "country_group"))
-    Workspace(spark, output_dir).export_csv("country_group_churn", summary, [F.desc("churn_rate"), "country_group"])
+    """Churn by region, or by the groups of any other text column. Pooling narrows the intervals of rare values."""
+    grouped, name = with_category_group(read_table(spark, data_dir, "churn_history"), column, groups), f"{column}_group"
+    summary = materialize(churn_intervals(grouped, [name]).drop("dimension").withColumnRenamed("category", name))
+    Workspace(spark, output_dir).export_csv(f"{name}_churn", summary, [F.desc("churn_rate"), name])
     return summary
 
 

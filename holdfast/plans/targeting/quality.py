@@ -1,4 +1,4 @@
-"""How good each model's stored test predictions are. Churn is rare, so all measures are about ranking."""
+"""How good each model's stored test predictions are. Churn is rare, so most measures are about ranking."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import BUDGETS
 from holdfast.operators.ranking_quality import approx_quality, curve_points, ranking_quality, with_best_flag
-from holdfast.operators.targeting import BY_MODEL, budget_lift
+from holdfast.operators.targeting import BY_MODEL, budget_lift, calibration
 from holdfast.runtime.scratch import materialize
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -30,6 +30,11 @@ def top_fraction_lift(spark: SparkSession, data_dir: str, *, percents: Sequence[
     return budget_lift(read_table(spark, data_dir, "risk_scores"), percents)
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether probabilities and revenue at risk can be taken at face value: forecast against outcome, by decile."""
+    return calibration(read_table(spark, data_dir, "risk_scores"))
+
+
 def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close estimates of ROC area and average precision without a sort, for monitoring many predictions."""
     return approx_quality(read_table(spark, data_dir, "risk_scores"), BY_MODEL)
