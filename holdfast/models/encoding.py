@@ -1,25 +1,41 @@
-"""How a table's columns become a model's inputs."""
+"""How a table's columns become a model's inputs.
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+Categories are verbatim text, whose levels grow with the data. So the levels are a table that is joined, never a
+list in a plan, and a model is fed sparse vectors.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.functions.sql import array, literal, mapped, named, quoted, total
-from holdfast.operators.categories import category_levels
+from holdfast.functions.sql import is_in, literal, named, quoted
+from holdfast.operators.categories import by_dimension, indicator_rows
+from holdfast.operators.ordering import with_ranks
 from holdfast.operators.quantiles import to_long
-from holdfast.runtime.small import collect_small
+from holdfast.runtime.small import Summary, collect_small, small_frame
+from holdfast.sources.workspace import Workspace
+
+FEATURE_VECTOR = "_features"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Mean and deviation of each numeric column, and the levels of each categorical one, as seen in training."""
+    """Mean and deviation of each numeric column, and the levels of each categorical one, as seen in training.
+
+    `levels` has `source_column`, `level`, the name of its `feature`, its training rows `n_rows`, and its `place`
+    in the column, counted from 0 by falling rows.
+    """
 
     scales: dict[str, Sequence[float]]
-    levels: dict[str, list[str]]
+    categorical: Sequence[str] = ()
+    levels: Summary | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Self:
@@ -29,69 +45,88 @@ class Encoding:
             .agg(*named(mean="avg(value)", deviation="IF(min(value) < max(value), stddev_pop(value), 1D)"))
         )
         found = {row.metric: [row.mean, row.deviation] for row in collect_small(moments, "features", len(numeric))}
-        if numeric and not found:
+        if not found:
             raise DataError("There are no training rows")
-        return cls({column: found[column] for column in numeric}, category_levels(train, categorical))
+        counts = by_dimension(train, categorical).count().toDF("source_column", "level", "n_rows")
+        levels = with_ranks(counts, ["source_column"], "n_rows", ["level"]).selectExpr(
+            *counts.columns, "source_column || '_' || level AS feature", "position - 1 AS place"
+        )
+        return cls({column: found[column] for column in numeric}, categorical, Summary(levels))
 
     @classmethod
     def unchanged(cls, numeric: Sequence[str]) -> Self:
         """The encoding of columns that are scores already."""
-        return cls({column: [0.0, 1.0] for column in numeric}, {})
+        return cls(dict.fromkeys(numeric, (0.0, 1.0)))
 
     @property
     def columns(self) -> list[str]:
-        return [*self.scales, *self.levels]
+        return [*self.scales, *self.categorical]
 
     def without(self, columns: Collection[str]) -> Self:
-        return type(self)(
-            {column: scale for column, scale in self.scales.items() if column not in columns},
-            {column: levels for column, levels in self.levels.items() if column not in columns},
-        )
-
-    def features_of(self, column: str) -> list[str]:
-        """The names of the model inputs that a column gives: itself, or `<column>_<level>` for each level."""
-        return [f"{column}_{level}" for level in self.levels[column]] if column in self.levels else [column]
-
-    @property
-    def features(self) -> list[str]:
-        return [name for column in self.columns for name in self.features_of(column)]
+        scales = {column: scale for column, scale in self.scales.items() if column not in columns}
+        return replace(self, scales=scales, categorical=[name for name in self.categorical if name not in columns])
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row and `feature`: standardized numbers, and indicators that are all 0 for a new level."""
-        flags = (
-            f"transform({array(map(literal, levels))}, level -> double(level <=> {quoted(column)}))"
-            for column, levels in self.levels.items()
-        )
-        values = f"concat({', '.join([array(map(self._standardized, self.scales)), *flags])})"
-        return rows.selectExpr(*keep, f"posexplode({values}) AS (place, feature_value)").selectExpr(
-            *keep, f"{array(map(literal, self.features))}[place] AS feature", "feature_value"
+        numbers = rows.select(*keep, *named(**{column: self._standardized(column) for column in self.scales}))
+        flags = indicator_rows(rows, {column: quoted(column) for column in self.categorical}, self.levels, keep)
+        both = to_long(numbers, list(self.scales), keep).union(flags.select(*keep, "feature", "flag"))
+        return both.toDF(*keep, "feature", "feature_value")
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add what the `vectorizer` reads: standardized numbers, and the places of the levels, -1 for a new one."""
+        for column in self.categorical:
+            asked = rows.selectExpr("*", f"{literal(column)} AS source_column", f"{quoted(column)} AS level")
+            place = named(**{_input(column): "coalesce(place, -1)"})
+            rows = self.levels.attach(asked, ["source_column", "level"], "left").select(*rows.columns, *place)
+        return rows.select("*", *named(**{_input(column): self._standardized(column) for column in self.scales}))
+
+    def vectorizer(self, min_level_rows: int = 1) -> PipelineModel:
+        """Makes `FEATURE_VECTOR` of the numbers and of an indicator per level with that many training rows."""
+        stages, inputs = [], list(map(_input, self.scales))
+        if widths := self._widths(min_level_rows):
+            places, flags = list(map(_input, widths)), [f"_flags_{column}" for column in widths]
+            last_places = named(**{_input(column): literal(width - 1) for column, width in widths.items()})
+            encoder = OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep")
+            stages.append(encoder.fit(self.levels.rows.sparkSession.range(1, numPartitions=1).select(*last_places)))
+            inputs += flags
+        return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol=FEATURE_VECTOR)])
+
+    def by_feature(self, vector: np.ndarray, min_level_rows: int = 1) -> DataFrame:
+        """Every `feature` with its `source_column` and its `value` in a vector laid out as the `vectorizer` does."""
+        spark, widths = self.levels.rows.sparkSession, self._widths(min_level_rows)
+        numbers, *blocks = np.split(vector, np.cumsum([len(self.scales), *widths.values()]))
+        filled = [(column, int(at), block[at]) for column, block in zip(widths, blocks) for at in np.flatnonzero(block)]
+        values = small_frame(spark, filled, "source_column string, place long, value double")
+        levels = self.levels.rows.where(is_in("source_column", self.categorical))
+        flags = levels.join(values, ["source_column", "place"], "left").fillna(0, ["value"])
+        schema = "feature string, source_column string, value double"
+        return small_frame(spark, zip(self.scales, self.scales, numbers), schema).union(
+            flags.select("feature", "source_column", "value")
         )
 
-    def weighted_sum(self, weights: Mapping[str, float]) -> str:
-        """The sum of the encoded features times their weights. A category costs one lookup, however many levels."""
-        terms = [f"{self._standardized(column)} * {literal(weights[column])}" for column in self.scales]
-        for column, levels in self.levels.items():
-            by_level = {level: weights[name] for level, name in zip(levels, self.features_of(column))}
-            terms.append(mapped(quoted(column), by_level, "0D"))
-        return total(terms)
-
-    def codes(self) -> list[str]:
-        """What tasks read, one value per column: the number itself, or the level's position (0 if new)."""
-        positions = (
-            f"coalesce(array_position({array(map(literal, levels))}, {quoted(column)}), 0)"
-            for column, levels in self.levels.items()
-        )
-        return [*map(quoted, self.scales), *positions]
+    def save(self, out: Workspace, name: str) -> dict:
+        """Write the levels in feature order as the table `name`, and return a document that `load` can read."""
+        levels = self.levels and out.write(name, self.levels.rows.orderBy("source_column", "place"))
+        return {"scales": self.scales, "categorical": self.categorical, "levels": levels}
 
-    def expand(self, codes: np.ndarray) -> np.ndarray:
-        """The encoded features of a block of `codes`, one matrix row per feature."""
-        numbers = [(values - mean) / deviation for values, (mean, deviation) in zip(codes, self.scales.values())]
-        flags = [
-            values == np.arange(1, len(levels) + 1)[:, None]
-            for values, levels in zip(codes[len(self.scales) :], self.levels.values())
-        ]
-        return np.vstack([codes[:0], *numbers, *flags])
+    @classmethod
+    def load(cls, saved: Workspace, document: dict) -> Self:
+        levels = document["levels"] and Summary(saved.read_version(document["levels"]))
+        return cls(document["scales"], document["categorical"], levels)
+
+    def _widths(self, min_level_rows: int) -> dict[str, int]:
+        """How many levels of each column have that many rows. They take the first places."""
+        if not self.categorical:
+            return {}
+        common = self.levels.rows.where(F.col("n_rows") >= min_level_rows).groupBy("source_column").count()
+        widths = dict(collect_small(common, "categorical columns"))
+        return {column: widths[column] for column in self.categorical if column in widths}
 
     def _standardized(self, column: str) -> str:
         mean, deviation = self.scales[column]
         return f"({quoted(column)} - {literal(mean)}) / {literal(deviation)}"
+
+
+def _input(column: str) -> str:
+    return f"_input_{column}"

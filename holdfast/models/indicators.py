@@ -1,4 +1,4 @@
-"""Indicator columns for a customer's channel and country group."""
+"""Indicators for the text columns of a dataset."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -7,63 +7,97 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import array, literal, quoted
-from holdfast.operators.categories import category_levels, with_category_group
+from holdfast.functions.sql import array, literal, mapped, named, quoted
+from holdfast.functions.text import category_group
+from holdfast.operators.categories import indicator_rows, own_levels
+from holdfast.runtime.small import Summary, small_frame
+from holdfast.sources.schemas import categories_of, require_columns
+from holdfast.sources.workspace import Workspace
 
-CATEGORY_COLUMNS = ("channel", "country_group")
+# The name of each group with the values that it pools.
+Grouping = Mapping[str, Sequence[str]]
+
+INDICATOR_LIST = "indicator_list"
 
 # The level that a null takes. Its indicator always exists, so later data with nulls needs no new column.
 NULL_LEVEL = "nan"
 
+# Tables with more indicators than this hold them in one sparse column.
+DENSE_INDICATORS = 1_000
+
 
 @dataclass(frozen=True)
 class Indicators:
-    """The levels seen in the history. Later data gets exactly these indicators; a new level sets none."""
+    """The levels seen in the history. Later data gets exactly these indicators; a new level sets none.
 
-    country_groups: Mapping[str, Sequence[str]]
-    levels: dict[str, list[str]]
+    `groupings` names every encoded column, with None if its values are not pooled. `levels` is a table of
+    `source_column`, `level` and `feature`: `<column>_<level>`, or `<column>_group_<level>`, with the level verbatim.
+    """
+
+    groupings: dict[str, Grouping | None]
+    levels: Summary
 
     @classmethod
-    def fit(cls, rows: DataFrame, country_groups: Mapping[str, Sequence[str]]) -> Self:
-        seen = category_levels(with_category_group(rows, "country", country_groups), CATEGORY_COLUMNS)
-        return cls(country_groups, {column: sorted({*levels, NULL_LEVEL}) for column, levels in seen.items()})
-
-    @property
-    def names(self) -> list[str]:
-        """The sorted indicator names, `<column>_<level>` with the level verbatim."""
-        return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels]
-
-    @property
-    def column_names(self) -> list[str]:
-        """The names as columns. Spark ignores their case, so names that differ only in case get `2_`, `3_` ..."""
-        seen: Counter[str] = Counter()
-        columns = []
-        for name in self.names:
-            seen[name.casefold()] += 1
-            columns.append(name if seen[name.casefold()] == 1 else f"{seen[name.casefold()]}_{name}")
-        return columns
+    def fit(cls, rows: DataFrame, groupings: Mapping[str, Grouping]) -> Self:
+        """Encode every text column besides the label, after pooling those that have a grouping."""
+        encoded = {column: groupings.get(column) for column in categories_of(rows)}
+        prefixes = {column: f"{column}_group_" if column in groupings else f"{column}_" for column in encoded}
+        nulls = [(column, NULL_LEVEL) for column in encoded]
+        levels = (
+            small_frame(rows.sparkSession, nulls, "source_column string, level string")
+            .union(own_levels(rows, _level_expressions(encoded)))
+            .distinct()
+            .selectExpr("*", f"{mapped('source_column', prefixes)} || level AS feature")
+        )
+        return cls(encoded, Summary(levels))
 
-    def wide(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns and one 0/1 column per indicator."""
-        flags = (f"int({column} = {literal(level)})" for column, levels in self.levels.items() for level in levels)
-        return self._categories(rows).selectExpr(*map(quoted, keep), *flags).toDF(*keep, *self.column_names)
+    def pooled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns, and each encoded column's level under the column's name."""
+        return rows.select(*keep, *named(**_level_expressions(self.groupings)))
 
     def long(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns with one row per `indicator_name`, and its 0/1 `flag`."""
-        own_names = ", ".join(f"concat({literal(f'{column}_')}, {column})" for column in self.levels)
-        return (
-            self._categories(rows)
-            .selectExpr(*keep, f"array({own_names}) AS own_names")
-            .selectExpr("*", f"explode({array(map(literal, self.names))}) AS indicator_name")
-            .selectExpr(*keep, "indicator_name", "int(array_contains(own_names, indicator_name)) AS flag")
-        )
+        """The `keep` columns with one row per `feature`, its `source_column` and its 0/1 `flag`."""
+        require_columns(rows, self.groupings, "the rows to encode")
+        return indicator_rows(rows, _level_expressions(self.groupings), self.levels, keep)
 
-    def to_document(self) -> dict:
-        return {"indicators": self.names, "country_groups": self.country_groups, "levels": self.levels}
+    def wide(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and one 0/1 column per indicator, in order of name.
+
+        Spark ignores the case of columns, so names that differ only in case get `2_`, `3_` and so on. With more than
+        `DENSE_INDICATORS`, one column `indicators` lists the names of those that are 1.
+        """
+        require_columns(rows, self.groupings, "the rows to encode")
+        if self.levels.n_rows > DENSE_INDICATORS:
+            return self._sparse(rows, keep)
+        own, seen, flags = _level_expressions(self.groupings), Counter(), {}
+        for column, level, name in sorted(self.levels.rows.collect(), key=lambda row: row.feature):
+            seen[name.casefold()] += 1
+            unique = name if seen[name.casefold()] == 1 else f"{seen[name.casefold()]}_{name}"
+            flags[unique] = f"int({own[column]} = {literal(level)})"
+        return rows.selectExpr(*map(quoted, keep), *flags.values()).toDF(*keep, *flags)
+
+    def save(self, out: Workspace) -> None:
+        """Write the sorted table `indicators`, and the document `indicator_list` that names it."""
+        table = out.write("indicators", self.levels.rows.orderBy("feature"))
+        out.save(INDICATOR_LIST, {"groupings": self.groupings, "table": table})
 
     @classmethod
-    def from_document(cls, document: dict) -> Self:
-        return cls(document["country_groups"], document["levels"])
+    def load(cls, saved: Workspace) -> Self:
+        document = saved.load(INDICATOR_LIST)
+        return cls(document["groupings"], Summary(saved.read_version(document["table"])))
+
+    def _sparse(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        found = []
+        for column, level in _level_expressions(self.groupings).items():
+            found.append(f"_feature_{len(found)}")
+            asked = rows.selectExpr("*", f"{literal(column)} AS source_column", f"{level} AS level")
+            matched = self.levels.attach(asked, ["source_column", "level"], "left")
+            rows = matched.drop("source_column", "level").withColumnRenamed("feature", found[-1])
+        return rows.selectExpr(*map(quoted, keep), f"array_compact({array(found)}) AS indicators")
+
+
+def _level_expressions(groupings: Mapping[str, Grouping | None]) -> dict[str, str]:
+    def level(text: str, grouping: Grouping | None) -> str:
+        return f"coalesce({text}, '{NULL_LEVEL}')" if grouping is None else category_group(text, grouping)
 
-    def _categories(self, rows: DataFrame) -> DataFrame:
-        return with_category_group(rows, "country", self.country_groups).fillna(NULL_LEVEL, list(self.levels))
+    return {column: level(quoted(column), grouping) for column, grouping in groupings.items()}

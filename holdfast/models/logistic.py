@@ -1,27 +1,27 @@
-"""Penalized logistic regression, for any number of models at once.
+"""Sparse logistic regression on a few scores, for any number of models at once.
 
-Churn models have few features and very many rows, which is the case for Newton's method: each pass over the
+Behavior groups are few and rows are very many, which is the case for Newton's method: each pass over the
 rows sums a gradient and a small Hessian, and about eight passes reach the optimum. All models share those
 passes, so cross-validating fifty of them reads the data no more often than fitting one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 from typing import Literal, Self
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.functions.dates import epoch_day
 from holdfast.functions.numbers import sigmoid
-from holdfast.functions.sql import literal
-from holdfast.models.encoding import Encoding
+from holdfast.functions.sql import literal, quoted, total
 from holdfast.runtime.blocks import add_each, map_blocks, tree_merge
+from holdfast.sources.workspace import Workspace
 
 Target = Literal["churn", "retention"]
 
@@ -34,14 +34,11 @@ _TOLERANCE = 1e-11
 class LogisticSpec:
     """A model to fit, on the rows observed `before` a date.
 
-    It minimizes summed log loss plus, over `c_value`, the summed absolute weights ("l1") or half the summed
-    squared weights ("l2"). The intercept is not penalized.
+    It minimizes summed log loss plus the summed absolute weights over `c_value`. The intercept is not penalized.
     """
 
-    penalty: Literal["l1", "l2"]
     c_value: float = 1.0
     before: date = date.max
-    without_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.c_value > 0:
@@ -52,11 +49,14 @@ class LogisticSpec:
 class LogisticModel:
     """Weights in feature order, for the log odds of the `target`."""
 
-    encoding: Encoding
     target: Target
     intercept: float
     weights: dict[str, float]
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self.weights)
+
     @property
     def n_weights(self) -> int:
         return sum(weight != 0 for weight in self.weights.values())
@@ -66,13 +66,22 @@ class LogisticModel:
         baseline, *raised = expit(self.intercept + np.array([0, *self.weights.values()])).tolist()
         return baseline, {name: probability - baseline for name, probability in zip(self.weights, raised)}
 
-    def churn_probability(self) -> Column:
-        probability = sigmoid(f"{literal(self.intercept)} + {self.encoding.weighted_sum(self.weights)}")
-        return F.expr(probability if self.target == "churn" else f"1 - {probability}")
+    def churn_probability(self, without: str | None = None) -> str:
+        """The probability of churn. The feature named by `without` is taken to be 0, which is average for a score."""
+        terms = [f"{quoted(name)} * {literal(weight * (name != without))}" for name, weight in self.weights.items()]
+        probability = sigmoid(f"{literal(self.intercept)} + {total(terms)}")
+        return f"({probability})" if self.target == "churn" else f"(1 - {probability})"
+
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.expr(self.churn_probability()))
+
+    def save(self, out: Workspace, name: str) -> dict:
+        """The document is the whole model, so no file is written."""
+        return asdict(self)
 
     @classmethod
-    def from_document(cls, document: dict) -> Self:
-        return cls(Encoding(**document["encoding"]), document["target"], document["intercept"], document["weights"])
+    def load(cls, saved: Workspace, document: dict) -> Self:
+        return cls(document["target"], document["intercept"], document["weights"])
 
 
 def expit(log_odds: np.ndarray | float) -> np.ndarray:
@@ -80,12 +89,12 @@ def expit(log_odds: np.ndarray | float) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: DataFrame, encoding: Encoding, specs: Sequence[LogisticSpec], target: Target = "churn"
+    rows: DataFrame, features: Sequence[str], specs: Sequence[LogisticSpec], target: Target = "churn"
 ) -> list[LogisticModel]:
     """Fit one model per spec on rows with `observation_date`, `is_churn` and no null input."""
-    searches = [_NewtonSearch(spec, encoding) for spec in specs]
+    searches = [_NewtonSearch(spec, features) for spec in specs]
     outcome = "int(is_churn)" if target == "churn" else "1 - int(is_churn)"
-    inputs = ["unix_date(observation_date)", outcome, *encoding.codes()]
+    inputs = ["unix_date(observation_date)", outcome, *map(quoted, features)]
     blocks = map_blocks(rows, inputs, lambda matrix: matrix[:, np.argsort(matrix[0])])
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -93,8 +102,8 @@ def fit_logistic(
             active = [search for search in searches if not search.converged]
             if not active:
                 return [search.model(target) for search in searches]
-            trials = [(search.inputs, epoch_day(search.spec.before), search.trial) for search in active]
-            sums = tree_merge(blocks.map(partial(_derivatives, encoding, trials)), [0] * len(active), add_each)
+            trials = [(epoch_day(search.spec.before), search.trial) for search in active]
+            sums = tree_merge(blocks.map(partial(_derivatives, trials)), [0] * len(active), add_each)
             for search, derivatives in zip(active, sums):
                 search.advance(derivatives)
     finally:
@@ -102,14 +111,24 @@ def fit_logistic(
     raise DataError(f"The regression did not converge in {_MAX_PASSES} passes")
 
 
-def _derivatives(encoding: Encoding, trials: Sequence[tuple], block: np.ndarray) -> list[np.ndarray]:
+def ridge_newton_step(rows: DataFrame, weights: np.ndarray, c_value: float) -> np.ndarray:
+    """Improve nearly optimal L2-penalized weights, intercept first, on rows of `label` and the array `inputs`."""
+    size = len(weights)
+    columns = ["0", "label", *(f"inputs[{index}]" for index in range(size - 1))]
+    (sums,) = tree_merge(map_blocks(rows, columns, partial(_derivatives, [(np.inf, weights)])), [0], add_each)
+    strengths = np.append(0, np.full(size - 1, 1 / c_value))
+    gradient, hessian = sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    return weights - np.linalg.solve(hessian + np.diag(strengths), gradient + strengths * weights)
+
+
+def _derivatives(trials: Sequence[tuple], block: np.ndarray) -> list[np.ndarray]:
     """For each trial, the summed log loss, gradient and Hessian of a block in date order, as one vector."""
     days, outcomes = block[:2]
-    all_features = np.vstack([np.ones(len(days)), encoding.expand(block[2:])])
+    all_features = np.vstack([np.ones(len(days)), block[2:]])
     results = []
-    for inputs, before, weights in trials:
+    for before, weights in trials:
         n_rows = np.searchsorted(days, before)
-        features, outcome = all_features[inputs, :n_rows], outcomes[:n_rows]
+        features, outcome = all_features[:, :n_rows], outcomes[:n_rows]
         log_odds = weights @ features
         probability = expit(log_odds)
         loss = np.logaddexp(0, np.where(outcome, -log_odds, log_odds)).sum()
@@ -121,11 +140,9 @@ def _derivatives(encoding: Encoding, trials: Sequence[tuple], block: np.ndarray)
 class _NewtonSearch:
     """The search for one model's weights, intercept first. `trial` is the point to evaluate next."""
 
-    def __init__(self, spec: LogisticSpec, encoding: Encoding):
-        self.spec, self._encoding = spec, encoding.without(spec.without_columns)
-        own_features = set(self._encoding.features)
-        self.inputs = np.flatnonzero([True, *(name in own_features for name in encoding.features)])
-        self.trial = self._best = np.zeros(len(self.inputs))
+    def __init__(self, spec: LogisticSpec, features: Sequence[str]):
+        self.spec, self._features = spec, features
+        self.trial = self._best = np.zeros(1 + len(features))
         self._best_objective = np.inf
         self.converged = False
 
@@ -135,30 +152,29 @@ class _NewtonSearch:
             raise DataError("The regression needs training rows, and a label and finite features in each")
         size = len(self.trial)
         gradient, hessian = derivatives[1 : size + 1], derivatives[size + 1 :].reshape(size, size)
-        is_sparse = self.spec.penalty == "l1"
         strengths = np.append(0, np.full(size - 1, 1 / self.spec.c_value))
-        objective = derivatives[0] + strengths @ (np.abs(self.trial) if is_sparse else self.trial**2 / 2)
+        objective = derivatives[0] + strengths @ np.abs(self.trial)
         negligible = _TOLERANCE * (1 + objective)
         if objective > self._best_objective + negligible:
             self.trial = (self.trial + self._best) / 2
             return
         self._best, self._best_objective = self.trial, objective
-        solve = _step_with_l1 if is_sparse else _step_with_l2
-        self.trial = solve(self._best, gradient, hessian + _TOLERANCE * np.eye(size), strengths)
+        self.trial, is_settled = _newton_step(self._best, gradient, hessian + _TOLERANCE * np.eye(size), strengths)
         step = self.trial - self._best
-        self.converged = step @ hessian @ step < negligible
+        self.converged = is_settled and step @ hessian @ step < negligible
 
     def model(self, target: Target) -> LogisticModel:
         intercept, *weights = self.trial.tolist()
-        return LogisticModel(self._encoding, target, intercept, dict(zip(self._encoding.features, weights)))
+        return LogisticModel(target, intercept, dict(zip(self._features, weights)))
 
 
-def _step_with_l2(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    return start - np.linalg.solve(hessian + np.diag(strengths), gradient + strengths * start)
+def _newton_step(
+    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Coordinate descent on the loss's quadratic approximation, which sets weak weights to exactly 0.
 
-
-def _step_with_l1(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    """Coordinate descent on the loss's quadratic approximation, which sets weak weights to exactly 0."""
+    Also says whether the descent came to rest. If not, the search goes on from there in its next pass.
+    """
     weights, slope = start.copy(), gradient.copy()
     for _ in range(_MAX_SWEEPS):
         previous = weights.copy()
@@ -167,5 +183,5 @@ def _step_with_l1(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
             weights[index] = (pull - max(-strength, min(strength, pull))) / curvature
             slope += hessian[index] * (weights[index] - previous[index])
         if np.abs(weights - previous).max() < 1e-9:
-            break
-    return weights
+            return weights, True
+    return weights, False

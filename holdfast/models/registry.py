@@ -1,25 +1,29 @@
 """Saving, loading and applying churn models."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from holdfast.models.classifier import Classifier
 from holdfast.models.logistic import LogisticModel
-from holdfast.models.trees import BoostedModel
 from holdfast.sources.schemas import require_columns
 from holdfast.sources.workspace import Workspace
 
-Model = LogisticModel | BoostedModel
+Model = LogisticModel | Classifier
 
-_KINDS = {kind.__name__: kind for kind in (LogisticModel, BoostedModel)}
+_KINDS = {kind.__name__: kind for kind in (LogisticModel, Classifier)}
 
 
 def save_model(workspace: Workspace, name: str, model: Model, **notes: Any) -> None:
-    """Save the model with its encodings and input columns as JSON, which is readable and safe to load."""
-    document = {"kind": type(model).__name__, "notes": notes, "features": model.encoding.columns, **asdict(model)}
-    workspace.save(f"models/{name}", document)
+    """Save the model's files, and then the JSON document with its input columns that makes it the current one."""
+    parts = model.save(workspace, f"models/{name}")
+    workspace.save(f"models/{name}", {"kind": type(model).__name__, "notes": notes, "features": model.columns, **parts})
+
+
+def save_alias(workspace: Workspace, name: str, alias: str, **notes: Any) -> None:
+    """Make the model that is now saved as `name` known as `alias` too, without copying its files."""
+    workspace.save(f"models/{alias}", workspace.load(f"models/{name}") | {"notes": notes})
 
 
 def load_model(workspace: Workspace, name: str) -> Model:
@@ -28,17 +32,16 @@ def load_model(workspace: Workspace, name: str) -> Model:
 
 def load_model_with_notes(workspace: Workspace, name: str) -> tuple[Model, dict[str, Any]]:
     document = workspace.load(f"models/{name}")
-    return _KINDS[document["kind"]].from_document(document), document["notes"]
+    return _KINDS[document["kind"]].load(workspace, document), document["notes"]
 
 
-def with_churn_probability(rows: DataFrame, model: Model) -> DataFrame:
-    require_columns(rows, model.encoding.columns, "the model's input")
-    return rows.withColumn("churn_probability", model.churn_probability())
+def with_churn_probability(rows: DataFrame, model: Model, name: str = "churn_probability") -> DataFrame:
+    require_columns(rows, model.columns, "the model's input")
+    return model.with_probability(rows, name)
 
 
 def predictions_of(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns with one row per `model_name` and its `churn_probability`, from one scan."""
     for name, model in models.items():
-        require_columns(rows, model.encoding.columns, f"the input of {name}")
-    side_by_side = rows.select(*keep, *(model.churn_probability().alias(name) for name, model in models.items()))
-    return side_by_side.unpivot(list(keep), list(models), "model_name", "churn_probability")
+        rows = with_churn_probability(rows, model, name)
+    return rows.unpivot(list(keep), list(models), "model_name", "churn_probability")

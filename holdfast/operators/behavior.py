@@ -1,9 +1,12 @@
 """What each observed account did in the four weeks before its observation, and how that compares."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from holdfast.columns import COUNTS, EVENT_TYPES, OBSERVATION_KEY
 from holdfast.defaults import MONTH_DAYS
+from holdfast.functions.dates import midnight
 from holdfast.functions.engagement import engagement_features
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.sql import named
@@ -23,8 +26,13 @@ def observed_behavior(observations: DataFrame, events: DataFrame, event_types: L
 
 def daily_behavior(events: DataFrame, event_types: Lookup) -> DataFrame:
     """The eight counts per account and day."""
-    counts = {column: f"count_if({event_types.is_named(name)})" for column, name in zip(COUNTS, EVENT_TYPES)}
-    return daily_totals(event_types.keep(events, EVENT_TYPES), "event_time", counts)
+    return daily_totals(event_types.keep(events, EVENT_TYPES), "event_time", _counts(event_types))
+
+
+def behavior_on(day: date, events: DataFrame, event_types: Lookup) -> DataFrame:
+    """The eight counts up to one day's 00:00, for each account that has any."""
+    recent = f"event_time > {midnight(day - timedelta(MONTH_DAYS))} AND event_time <= {midnight(day)}"
+    return event_types.keep(events, EVENT_TYPES).where(recent).groupBy("account_id").agg(*named(**_counts(event_types)))
 
 
 def with_engagement(behavior: DataFrame) -> DataFrame:
@@ -53,3 +61,7 @@ def with_engagement(behavior: DataFrame) -> DataFrame:
         .selectExpr(*level, f"{ratio_or_zero('below', 'others')} AS engagement_percentile")
     )
     return join_summary(totals, percentiles, level).select(*totals.columns, "engagement_percentile")
+
+
+def _counts(event_types: Lookup) -> dict[str, str]:
+    return {column: f"count_if({event_types.is_named(name)})" for column, name in zip(COUNTS, EVENT_TYPES)}

@@ -1,14 +1,19 @@
 """The training table as the database side builds it, and the modeling table that is made from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import COUNTS, ENGAGEMENT_FEATURES
+from holdfast.columns import COUNTS, DEMOGRAPHICS, ENGAGEMENT_FEATURES, OBSERVATION_KEY
+from holdfast.functions.dates import active_on
 from holdfast.functions.engagement import engagement_features
 from holdfast.functions.sql import literal, named
 from holdfast.functions.text import UNKNOWN_COUNTRY, churn_label
+from holdfast.operators.behavior import behavior_on
 from holdfast.operators.periods import first_starts
 from holdfast.operators.wide_datasets import with_demographics
+from holdfast.sources.lookup import Lookup
 from holdfast.sources.schemas import SCHEMAS
 
 TRAINING_COLUMNS = tuple(SCHEMAS["training_export"])
@@ -27,6 +32,25 @@ def training_table(features: DataFrame, accounts: DataFrame, subscriptions: Data
     )
 
 
+def subscriber_features(
+    subscriptions: DataFrame, accounts: DataFrame, events: DataFrame, event_types: Lookup, day: date
+) -> DataFrame:
+    """The training table's demographics, tenure and counts for each account subscribed on the day, and its revenue."""
+    standing = subscriptions.groupBy("account_id").agg(
+        *named(
+            observation_date=literal(day),
+            account_tenure_days=f"datediff({literal(day)}, min(start_date))",
+            current_mrr=f"sum(mrr) FILTER (WHERE {active_on(day)})",
+            is_active=f"bool_or({active_on(day)})",
+        )
+    )
+    described = with_demographics(standing.where("is_active"), accounts, whole_years=True, how="left")
+    counts = (f"int(coalesce({column}, 0)) AS {column}" for column in COUNTS)
+    return described.join(behavior_on(day, events, event_types), "account_id", "left").selectExpr(
+        *OBSERVATION_KEY, *DEMOGRAPHICS, "account_tenure_days", *counts, "current_mrr"
+    )
+
+
 def cleaned(training: DataFrame) -> DataFrame:
     """Read the label as 1, 0 or null, and fill in unknown countries."""
     return training.withColumns(

@@ -52,11 +52,11 @@ def is_mature(names: Lookup, min_tenure: int) -> str:
     return f"{names.is_named(TENURE)} AND metric_value >= {min_tenure}"
 
 
-def with_demographics(rows: DataFrame, accounts: DataFrame, whole_years: bool = False) -> DataFrame:
-    """Add channel, country and `customer_age` on the observation date. Rows of unknown accounts are dropped."""
+def with_demographics(rows: DataFrame, accounts: DataFrame, whole_years: bool = False, how: str = "inner") -> DataFrame:
+    """Add channel, country and `customer_age` on the observation date. A left join keeps unknown accounts."""
     days = "datediff(observation_date, date_of_birth)"
     age = f"int(floor({days} / 365.25D))" if whole_years else f"{days} / 365D"
-    known = rows.join(accounts.withColumnRenamed("id", "account_id"), "account_id")
+    known = rows.join(accounts.withColumnRenamed("id", "account_id"), "account_id", how)
     return known.selectExpr("*", f"{age} AS customer_age").drop("date_of_birth")
 
 

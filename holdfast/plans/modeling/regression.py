@@ -13,16 +13,17 @@ from holdfast.columns import LABELLED_KEY, OBSERVATION_KEY
 from holdfast.defaults import AS_OF, C_VALUES, FIRST_OBSERVATION, TARGET_PCT
 from holdfast.errors import DataError
 from holdfast.functions.sql import named
-from holdfast.models.encoding import Encoding
 from holdfast.models.grouping import MetricGroups
 from holdfast.models.logistic import LogisticModel, LogisticSpec, fit_logistic
 from holdfast.models.registry import predictions_of, with_churn_probability
 from holdfast.operators.ranking_quality import ranking_quality
-from holdfast.plans.datasets.wide import current_demographic_export, historical_dataset_export
+from holdfast.operators.stored_metrics import DERIVED_METRICS, derived_metrics
+from holdfast.plans.datasets.wide import customers_from, history_from
 from holdfast.plans.modeling.forecaster import Forecaster
 from holdfast.plans.preparation.current import scorable_customers
 from holdfast.plans.preparation.history import GroupedHistory
 from holdfast.runtime.small import small_frame
+from holdfast.sources.metric_store import STORE_COMMITS, MetricStore
 from holdfast.sources.resumable import ResumableRun
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -41,7 +42,7 @@ def retention_regression(
     Saves the scales, groups and model, and writes the summary and each observation's probabilities.
     """
     out = Workspace(spark, output_dir)
-    history, models = _fit_and_save(out, data_dir, {RETENTION_MODEL: c_value})
+    history, models = _fit_and_save(out, read_table(spark, data_dir, "churn_history"), {RETENTION_MODEL: c_value})
     scored = with_churn_probability(history.model_rows, models[RETENTION_MODEL])
     out.replace("retention_predictions", scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES))
     summary = small_frame(spark, _summary(models[RETENTION_MODEL], history.groups), _SUMMARY)
@@ -50,10 +51,13 @@ def retention_regression(
 
 
 def retention_predictions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Each past observation's churn and retention probability beside what really happened."""
+    """Each past observation's churn and retention probability beside what really happened.
+
+    An observation that cannot be scored has null probabilities, and `rejected_for` names the measure at fault.
+    """
     forecaster = _forecaster(spark, data_dir, model_dir)
     scored = forecaster.score(read_table(spark, data_dir, "churn_history"), LABELLED_KEY)
-    return scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES)
+    return scored.selectExpr(*LABELLED_KEY, *_PROBABILITIES, "rejected_for")
 
 
 def regression_strength_sweep(
@@ -65,7 +69,7 @@ def regression_strength_sweep(
     """
     out = Workspace(spark, output_dir)
     strengths = {f"{RETENTION_MODEL}_{index}": float(c_value) for index, c_value in enumerate(c_values, start=1)}
-    history, models = _fit_and_save(out, data_dir, strengths)
+    history, models = _fit_and_save(out, read_table(spark, data_dir, "churn_history"), strengths)
     predictions = predictions_of(history.model_rows, models, LABELLED_KEY)
     out.replace("sweep_predictions", predictions.selectExpr(*LABELLED_KEY, *_PROBABILITIES, "model_name"))
     records = [
@@ -82,7 +86,8 @@ def saved_model_evaluation(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, top_pct: int = TARGET_PCT
 ) -> DataFrame:
     """ROC area and top-decile lift of the retention model saved in `model_dir`, or else of one fitted first."""
-    scored = _forecaster(spark, data_dir, model_dir).score(read_table(spark, data_dir, "churn_history"), ["is_churn"])
+    history = read_table(spark, data_dir, "churn_history")
+    scored = _forecaster(spark, data_dir, model_dir).score(history, ["is_churn"]).where("churn_probability IS NOT NULL")
     _require_both_classes(scored)
     predictions = scored.withColumn("model_name", F.lit(RETENTION_MODEL))
     return ranking_quality(predictions, ["model_name"], top_pct).selectExpr(
@@ -116,6 +121,23 @@ def current_churn_forecast(
     return out.replace("current_forecast", scored.selectExpr(*OBSERVATION_KEY, *_PROBABILITIES))
 
 
+def customer_risk_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Why each current customer is at risk: how much each behavior group raises or lowers their forecast.
+
+    A group's impact is the customer's churn probability minus what it would be if they were average in that group
+    alone. Uses the regression saved in `model_dir`, or else one fitted first.
+    """
+    out, forecaster = Workspace(spark, output_dir), _forecaster(spark, data_dir, model_dir)
+    return forecaster.reasons(scorable_customers(out, data_dir, forecaster.scaler, strict), ["account_id"])
+
+
 def store_to_churn_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -127,28 +149,37 @@ def store_to_churn_forecast(
 ) -> DataFrame:
     """From the metric store and the stored labels to a churn forecast for every current customer.
 
-    The stages export the labelled and the current dataset, fit the retention regression on the first and apply
-    it to the second. A run that stopped continues after its last finished stage.
+    The stages add the ratio and trend metrics to a copy of the store, build the labelled and the current dataset,
+    fit the retention regression on the first and apply it to the second. A customer who cannot be scored has null
+    probabilities, and `rejected_for` names the measure at fault. A run that stopped continues where it was.
     """
     out = Workspace(spark, output_dir)
     run = ResumableRun(out, "store_to_churn_forecast", data_dir=data_dir, first=first, as_of=as_of, c_value=c_value)
-    run.step("history", historical_dataset_export, spark, data_dir, output_dir=out.root, first=first, as_of=as_of)
-    run.step("customers", current_demographic_export, spark, data_dir, output_dir=out.root)
-    run.step("model", retention_regression, spark, out.root, output_dir=out.root, c_value=c_value)
-    forecast = current_churn_forecast(spark, out.root, output_dir=out.root, model_dir=out.root)
+
+    def derive_metrics() -> None:
+        copy = MetricStore.copy_of(out, data_dir, fresh=True)
+        copy.load(derived_metrics(copy.values(), copy.names), DERIVED_METRICS)
+
+    run.step("metrics", [STORE_COMMITS], derive_metrics)
+    store = MetricStore.copy_of(out, data_dir)
+    history = run.table("churn_history", lambda: history_from(store.values(), store.names, data_dir, first, as_of))
+    customers = run.table("current_customers", lambda: customers_from(store.values(), store.names, data_dir))
+    run.step("model", [f"models/{RETENTION_MODEL}"], lambda: _fit_and_save(out, history, {RETENTION_MODEL: c_value}))
+    scored = Forecaster.load(out, RETENTION_MODEL).score(customers, OBSERVATION_KEY)
+    forecast = out.replace("current_forecast", scored.selectExpr(*OBSERVATION_KEY, *_PROBABILITIES, "rejected_for"))
     run.finish()
     return forecast
 
 
 def _fit_and_save(
-    out: Workspace, data_dir: str, strengths: dict[str, float]
+    out: Workspace, dataset: DataFrame, strengths: dict[str, float]
 ) -> tuple[GroupedHistory, dict[str, LogisticModel]]:
-    history = GroupedHistory.fit(read_table(out.spark, data_dir, "churn_history"))
-    specs = [LogisticSpec("l1", c_value) for c_value in strengths.values()]
+    history = GroupedHistory.fit(dataset)
+    specs = [LogisticSpec(c_value) for c_value in strengths.values()]
     rows = history.model_rows
     n_rows = _require_both_classes(rows)
     out.report("regression_rows", {"used": n_rows, "left_out_for_missing_values": history.rows.count() - n_rows})
-    models = dict(zip(strengths, fit_logistic(rows, Encoding.unchanged(history.groups.names), specs, "retention")))
+    models = dict(zip(strengths, fit_logistic(rows, history.groups.names, specs, "retention")))
     history.save(out)
     for name, model in models.items():
         Forecaster(history.scaler, history.groups, model).save(out, name, c_value=strengths[name])
@@ -158,7 +189,7 @@ def _fit_and_save(
 def _forecaster(spark: SparkSession, data_dir: str, model_dir: str | None, name: str = RETENTION_MODEL) -> Forecaster:
     saved = Workspace(spark, model_dir)
     if model_dir is None:
-        _fit_and_save(saved, data_dir, {RETENTION_MODEL: 1.0})
+        _fit_and_save(saved, read_table(spark, data_dir, "churn_history"), {RETENTION_MODEL: 1.0})
     return Forecaster.load(saved, name)
 
 

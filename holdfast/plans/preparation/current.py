@@ -1,12 +1,13 @@
 """Current customers expressed in the terms that were fitted on the history.
 
 Nothing is refitted here: a model only understands inputs on the scale it was trained on. With `model_dir`, the
-jobs load what `grouped_scores_prepare` and `category_dummies` saved there. Without it, they first fit the history.
+jobs load what `grouped_scores_prepare` and `category_dummies`, or `any_dataset_prepare`, saved there. Without it,
+they first fit the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import CURRENT_METRICS, DEMOGRAPHICS, MEASURES, OBSERVATION_KEY
+from holdfast.columns import DEMOGRAPHICS, OBSERVATION_KEY
 from holdfast.defaults import COUNTRY_GROUPS
 from holdfast.errors import DataError
 from holdfast.functions.sql import mapped
@@ -15,8 +16,9 @@ from holdfast.models.indicators import Indicators
 from holdfast.models.scaling import MetricScaler
 from holdfast.operators.quality import require_same_keys
 from holdfast.operators.quantiles import to_long
-from holdfast.plans.preparation.history import INDICATOR_LIST, LOADING_MATRIX, SCORE_PARAMS, GroupedHistory
-from holdfast.sources.tables import read_table
+from holdfast.plans.preparation.history import LOADING_MATRIX, SCORE_PARAMS, GroupedHistory
+from holdfast.sources.schemas import measures_of
+from holdfast.sources.tables import read_dataset, read_table
 from holdfast.sources.workspace import Workspace
 
 
@@ -31,7 +33,8 @@ def current_metric_scores(
     """Current customers' measures on the history's scale."""
     out = Workspace(spark, output_dir)
     if model_dir is None:
-        out.save(SCORE_PARAMS, MetricScaler.fit(read_table(spark, data_dir, "churn_history"), MEASURES).to_document())
+        history = read_table(spark, data_dir, "churn_history")
+        out.save(SCORE_PARAMS, MetricScaler.fit(history, measures_of(history)).to_document())
     scaler = MetricScaler.from_document(Workspace(spark, model_dir or out.root).load(SCORE_PARAMS))
     customers = scorable_customers(out, data_dir, scaler, strict)
     scores = scaler.transform(customers, OBSERVATION_KEY)
@@ -64,12 +67,13 @@ def current_segment_table(
 
 
 def current_category_dummies(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Current customers' channel and country group as exactly the indicators that the history has."""
+    """Current customers' categories as exactly the indicators that the history has."""
     if model_dir is None:
-        indicators = Indicators.fit(read_table(spark, data_dir, "churn_history"), COUNTRY_GROUPS)
+        indicators = Indicators.fit(read_table(spark, data_dir, "churn_history"), {"country": COUNTRY_GROUPS})
     else:
-        indicators = Indicators.from_document(Workspace(spark, model_dir).load(INDICATOR_LIST))
-    return indicators.long(read_table(spark, data_dir, "current_customers"), OBSERVATION_KEY)
+        indicators = Indicators.load(Workspace(spark, model_dir))
+    flags = indicators.long(read_table(spark, data_dir, "current_customers"), OBSERVATION_KEY)
+    return flags.selectExpr(*OBSERVATION_KEY, "feature AS indicator_name", "flag")
 
 
 def rescore_current_customers(
@@ -78,24 +82,31 @@ def rescore_current_customers(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    table: str = "current_customers",
     strict: bool = False,
 ) -> DataFrame:
-    """Current customers as model inputs: the history's group scores and indicators, in the history's order."""
+    """Current customers as model inputs: the history's group scores and indicators, in the history's order.
+
+    `table` may be any dataset, keyed by account and date, that has the fitted measures and categories.
+    """
     out = Workspace(spark, output_dir)
     if model_dir is None:
         history = read_table(spark, data_dir, "churn_history")
         GroupedHistory.fit(history).save(out)
-        out.save(INDICATOR_LIST, Indicators.fit(history, COUNTRY_GROUPS).to_document())
+        Indicators.fit(history, {"country": COUNTRY_GROUPS}).save(out)
     saved = Workspace(spark, model_dir or out.root)
     scaler, groups = _load_grouping(saved)
-    indicators = Indicators.from_document(saved.load(INDICATOR_LIST))
+    indicators = Indicators.load(saved)
 
-    customers = scorable_customers(out, data_dir, scaler, strict)
+    customers = scorable_customers(out, data_dir, scaler, strict, table)
     out.replace("current_scores", scaler.transform(customers, OBSERVATION_KEY))
     segments = out.replace("current_segments", _segments(customers, scaler, groups))
-    inputs = out.replace("current_model_inputs", indicators.wide(segments, [*OBSERVATION_KEY, *groups.names]))
-    require_same_keys(segments, inputs, OBSERVATION_KEY, "group scores and indicators")
-    features = to_long(segments, groups.names, OBSERVATION_KEY).union(indicators.long(segments, OBSERVATION_KEY))
+    encoded = indicators.wide(customers, OBSERVATION_KEY)
+    require_same_keys(segments, encoded, OBSERVATION_KEY, "group scores and indicators")
+    group_scores = segments.select(*OBSERVATION_KEY, *groups.names)
+    out.replace("current_model_inputs", group_scores.join(encoded, list(OBSERVATION_KEY)))
+    flags = indicators.long(customers, OBSERVATION_KEY).drop("source_column")
+    features = to_long(group_scores, groups.names, OBSERVATION_KEY).union(flags)
     return features.toDF(*OBSERVATION_KEY, "feature", "feature_value")
 
 
@@ -103,10 +114,11 @@ def _load_grouping(saved: Workspace) -> tuple[MetricScaler, MetricGroups]:
     return MetricScaler.from_document(saved.load(SCORE_PARAMS)), MetricGroups(saved.load(LOADING_MATRIX))
 
 
-def scorable_customers(out: Workspace, data_dir: str, scaler: MetricScaler, strict: bool) -> DataFrame:
+def scorable_customers(
+    out: Workspace, data_dir: str, scaler: MetricScaler, strict: bool, table: str = "current_customers"
+) -> DataFrame:
     """The customers that can be scored. Others go to `current_quarantine`, and with `strict` fail the job."""
-    unscored = set(CURRENT_METRICS) - set(scaler.metrics)
-    checked = scaler.with_rejection(read_table(out.spark, data_dir, "current_customers", without=unscored))
+    checked = scaler.with_rejection(read_dataset(out.spark, data_dir, table))
     quarantined = out.replace("current_quarantine", checked.where("rejected_for IS NOT NULL"))
     rejected = out.report("current_quarantine", quarantined.groupBy("rejected_for").count())
     if strict and rejected:
@@ -117,5 +129,6 @@ def scorable_customers(out: Workspace, data_dir: str, scaler: MetricScaler, stri
 def _segments(customers: DataFrame, scaler: MetricScaler, groups: MetricGroups) -> DataFrame:
     # Age is both scored and shown, so the raw demographics ride along in a struct.
     keep = [*OBSERVATION_KEY, "raw"]
-    with_raw = customers.selectExpr("*", f"struct({', '.join(DEMOGRAPHICS)}) AS raw")
+    shown = [column for column in DEMOGRAPHICS if column in customers.columns]
+    with_raw = customers.selectExpr("*", f"struct({', '.join(shown)}) AS raw")
     return groups.transform(scaler.transform(with_raw, keep), keep).select(*OBSERVATION_KEY, *groups.names, "raw.*")

@@ -7,17 +7,18 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import LABELLED_KEY, MEASURES
+from holdfast.columns import LABELLED_KEY
 from holdfast.defaults import COUNTRY_GROUPS
-from holdfast.functions.sql import is_in, mapped
+from holdfast.functions.sql import is_in, mapped, quoted
 from holdfast.models.grouping import MetricGroups
 from holdfast.models.indicators import Indicators
-from holdfast.models.scaling import MetricScaler
+from holdfast.models.scaling import SKEW_LIMIT, MetricScaler
 from holdfast.operators.correlation import Correlations
 from holdfast.operators.quantiles import to_long
 from holdfast.plans.exploration.profiles import dataset_summary_stats
 from holdfast.runtime.scratch import materialize
 from holdfast.runtime.small import small_frame
+from holdfast.sources.schemas import measures_of
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
@@ -28,7 +29,6 @@ REGRESSION_THRESHOLD = 0.55
 # Names of the saved documents that scoring of current customers loads.
 SCORE_PARAMS = "score_params"
 LOADING_MATRIX = "loading_matrix"
-INDICATOR_LIST = "indicator_list"
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,24 @@ class GroupedHistory:
     groups: MetricGroups
 
     @classmethod
-    def fit(cls, history: DataFrame, threshold: float = REGRESSION_THRESHOLD, fat_tails: bool = True) -> Self:
-        scaler = MetricScaler.fit(history, MEASURES, fat_tails)
+    def fit(
+        cls,
+        history: DataFrame,
+        threshold: float = REGRESSION_THRESHOLD,
+        fat_tails: bool = True,
+        skew_limit: float = SKEW_LIMIT,
+    ) -> Self:
+        """Score and group every numeric column besides the key and the label."""
+        scaler = MetricScaler.fit(history, measures_of(history), fat_tails, skew_limit)
         correlations = Correlations.of(scaler.transform(history, []), scaler.metrics)
         return cls(history, scaler, correlations, MetricGroups.fit(correlations, threshold))
 
     def metric_scores(self) -> DataFrame:
         return self.scaler.transform(self.rows, LABELLED_KEY)
 
-    def group_scores(self) -> DataFrame:
-        return self.groups.transform(self.metric_scores(), LABELLED_KEY)
+    def group_scores(self, keep: Sequence[str] = ()) -> DataFrame:
+        kept = [*LABELLED_KEY, *map(quoted, keep)]
+        return self.groups.transform(self.scaler.transform(self.rows, kept), kept)
 
     @cached_property
     def model_rows(self) -> DataFrame:
@@ -64,27 +72,32 @@ class GroupedHistory:
         out.save("group_members", self.groups.members)
 
 
-def skew_metric_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def skew_metric_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, skew_limit: float = SKEW_LIMIT
+) -> DataFrame:
     """All measures on one scale, with logarithms taken of the heavily skewed ones first."""
     history = read_table(spark, data_dir, "churn_history")
-    scaler = MetricScaler.fit(history, MEASURES, fat_tails=False)
+    scaler = MetricScaler.fit(history, measures_of(history), fat_tails=False, skew_limit=skew_limit)
     scores = Workspace(spark, output_dir).replace("skew_scores", scaler.transform(history, LABELLED_KEY))
     return _flagged_scores(scores, scaler, ["skew_score"])
 
 
-def fat_tail_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def fat_tail_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, skew_limit: float = SKEW_LIMIT
+) -> DataFrame:
     """Scores that tame both skewed counts and fat-tailed signed measures, with their parameters saved for reuse."""
     out = Workspace(spark, output_dir)
     history = read_table(spark, data_dir, "churn_history")
-    scaler = MetricScaler.fit(history, MEASURES)
+    scaler = MetricScaler.fit(history, measures_of(history), skew_limit=skew_limit)
     scores = out.replace("metric_scores", scaler.transform(history, LABELLED_KEY))
     out.save(SCORE_PARAMS, scaler.to_document())
     return _flagged_scores(scores, scaler, ["skew_score", "fattail_score"])
 
 
-def score_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_parameters(spark: SparkSession, data_dir: str, *, skew_limit: float = SKEW_LIMIT) -> DataFrame:
     """The transform, mean and deviation behind each measure's score, for translating scores back into behavior."""
-    scaler = MetricScaler.fit(read_table(spark, data_dir, "churn_history"), MEASURES)
+    history = read_table(spark, data_dir, "churn_history")
+    scaler = MetricScaler.fit(history, measures_of(history), skew_limit=skew_limit)
     return small_frame(
         spark,
         [(metric, *astuple(scale)) for metric, scale in scaler.scales.items()],
@@ -127,12 +140,17 @@ def ordered_correlation_matrix(
 
 
 def grouped_scores_prepare(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, threshold: float = REGRESSION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    threshold: float = REGRESSION_THRESHOLD,
+    skew_limit: float = SKEW_LIMIT,
 ) -> DataFrame:
     """The whole preparation for regression: statistics, scores, groups, and one score per observation and group."""
     out = Workspace(spark, output_dir)
     dataset_summary_stats(spark, data_dir, output_dir=out.root)
-    fitted = GroupedHistory.fit(read_table(spark, data_dir, "churn_history"), threshold)
+    fitted = GroupedHistory.fit(read_table(spark, data_dir, "churn_history"), threshold, skew_limit=skew_limit)
     fitted.save(out)
     out.replace("metric_scores", fitted.metric_scores())
     ordered = fitted.correlations.ordered(fitted.groups.metric_order)
@@ -153,15 +171,15 @@ def category_dummies(
     output_dir: str | None = None,
     country_groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS,
 ) -> DataFrame:
-    """Channel and country group as 0/1 indicators, with the list of indicators saved for later data."""
+    """Every text column as 0/1 indicators, countries by group, with the list of indicators saved for later data."""
     out = Workspace(spark, output_dir)
     history = read_table(spark, data_dir, "churn_history")
-    indicators = Indicators.fit(history, country_groups)
-    out.replace("history_with_indicators", indicators.wide(history, [*LABELLED_KEY, *MEASURES]))
+    indicators = Indicators.fit(history, {"country": country_groups})
+    out.replace("history_with_indicators", indicators.wide(history, [*LABELLED_KEY, *measures_of(history)]))
     out.replace("history_indicators", indicators.wide(history, LABELLED_KEY))
-    out.replace("history_without_categories", history.select(*LABELLED_KEY, *MEASURES))
-    out.save(INDICATOR_LIST, indicators.to_document())
-    return indicators.long(history, LABELLED_KEY)
+    out.replace("history_without_categories", history.drop(*indicators.groupings))
+    indicators.save(out)
+    return indicators.long(history, LABELLED_KEY).selectExpr(*LABELLED_KEY, "feature AS indicator_name", "flag")
 
 
 def _flagged_scores(scores: DataFrame, scaler: MetricScaler, flags: Sequence[str]) -> DataFrame:

@@ -12,13 +12,15 @@ from holdfast.models.grouping import MetricGroups
 from holdfast.models.indicators import Indicators
 from holdfast.models.scaling import MetricScaler
 from holdfast.operators.correlation import Correlations
+from holdfast.plans.exploration.profiles import country_group_churn
+from holdfast.plans.preparation.any_dataset import any_dataset_prepare
 from holdfast.plans.preparation.current import current_metric_scores, rescore_current_customers
 from holdfast.plans.preparation.history import category_dummies, grouped_scores_prepare
 from holdfast.runtime.small import small_frame
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 from holdfast.sql_definitions import sql_for
-from tests.support import assert_same_rows, read_export, run_sql
+from tests.support import assert_same_rows, read_export, rows_of, run_sql
 
 
 def test_correlations_skip_nulls_pair_by_pair_over_many_partitions(spark):
@@ -67,12 +69,89 @@ def test_stored_scales_are_checked_before_use(spark):
 def test_a_country_may_be_in_one_group_only(spark):
     rows = small_frame(spark, [("web", "TR")], "channel string, country string")
     with pytest.raises(ValueError, match="'TR' is in two groups"):
-        Indicators.fit(rows, {"Europe": ["TR"], "Asia": ["JP", "TR"]})
+        Indicators.fit(rows, {"country": {"Europe": ["TR"], "Asia": ["JP", "TR"]}})
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    with pytest.raises(DataError, match="categories in channel"):
-        Indicators.fit(spark.range(50_000).selectExpr("string(id) AS channel", "'US' AS country"), {})
+def test_five_thousand_levels_all_get_their_indicator(spark, tmp_path):
+    history = spark.range(5_000).selectExpr(
+        "id AS account_id", "current_date() AS observation_date", "false AS is_churn", "string(id) AS channel"
+    )
+    history.selectExpr("*", "'US' AS country").write.parquet(str(tmp_path / "churn_history.parquet"))
+    out = Workspace(spark, str(tmp_path / "out"))
+
+    flags = category_dummies(spark, str(tmp_path), output_dir=out.root)
+
+    is_own = "indicator_name IN ('channel_' || account_id, 'country_group_North America')"
+    assert flags.selectExpr("count(*)", f"count_if(flag != int({is_own}))").first() == (5_000 * 5_003, 0)
+    assert out.read("indicators").count() == 5_003
+    assert out.read("history_indicators").where("account_id = 7").first().indicators == [
+        "channel_7",
+        "country_group_North America",
+    ]
+
+
+def test_added_and_removed_columns_flow_from_the_history_to_current_customers(spark, tiny_data, tmp_path):
+    data, saved = str(tmp_path), Workspace(spark, str(tmp_path / "saved"))
+    added = ["int(customer_age * 2) AS `own score`", "IF(account_id % 2 = 0, 'phone', 'tablet') AS device"]
+    for name in ("churn_history", "current_customers"):
+        changed = read_table(spark, tiny_data, name).drop("dislike_pcnt").selectExpr("*", *added)
+        changed.write.parquet(f"{data}/{name}.parquet")
+
+    grouped_scores_prepare(spark, data, output_dir=saved.root, skew_limit=1e9)
+    category_dummies(spark, data, output_dir=saved.root)
+    rescored = rescore_current_customers(spark, data, model_dir=saved.root)
+
+    profiled = {row.metric for row in saved.read("summary_stats").collect()}
+    assert "own score" in profiled and "dislike_pcnt" not in profiled
+    assert "customer_age, own score" in saved.load("group_members").values()
+    assert not any(scale["skew_score"] for scale in saved.load("score_params").values())
+    phones = rescored.where("feature = 'device_phone'").collect()
+    assert phones and all(row.feature_value == (row.account_id % 2 == 0) for row in phones)
+    pooled = country_group_churn(spark, data, column="device", groups={"mobile": ["phone", "tablet"]})
+    assert rows_of(pooled.select("device_group", "row_share")) == [("mobile", 1)]
+
+
+def test_any_dataset_is_prepared_from_its_column_types_and_can_be_rescored(spark, tmp_path):
+    # Made up for the test: visits and clicks rise together, and the last row repeats the first.
+    (tmp_path / "shop.csv").write_text(
+        "account_id,observation_date,tier,spend,visits,is_churn,clicks\n"
+        "1,2020-01-01,gold,5,1,Yes,10\n2,2020-01-01,silver,2,2,f,20\n3,2020-01-01,,5,3,0,30\n"
+        "4,2020-01-01,tin,99,99,maybe,0\n1,2020-01-01,gold,5,1,Yes,10\n"
+    )
+    (tmp_path / "new.csv").write_text("account_id,observation_date,tier,spend,visits,clicks\n9,2020-02-01,tin,4,4,40\n")
+    data, out = str(tmp_path), Workspace(spark, str(tmp_path / "out"))
+    options = {"table": "shop", "threshold": 0.25, "groupings": {"tier": {"top": ["gold"]}}}
+
+    prepared = any_dataset_prepare(spark, data, output_dir=out.root, **options).toPandas()
+
+    assert dict(zip(prepared.account_id, prepared.is_churn)) == {1: 1, 2: 0, 3: 0}
+    values = prepared.pivot(index=["feature", "source_columns"], columns="account_id", values="feature_value")
+    assert {key: list(row) for key, row in values.iterrows()} == {
+        ("group_1", "visits, clicks"): pytest.approx([-2, 0, 2]),
+        ("group_2", "spend"): pytest.approx(np.array([1, -2, 1]) / 3**0.5),
+        ("tier_group_top", "tier"): [1, 0, 0],
+        ("tier_group_silver", "tier"): [0, 1, 0],
+        ("tier_group_-na-", "tier"): [0, 0, 1],
+        ("tier_group_nan", "tier"): [0, 0, 0],
+    }
+    assert out.read("model_inputs").columns[3:] == sorted(set(prepared.feature))
+    assert [row.is_churn for row in out.read("label_quarantine").collect()] == ["maybe"]
+    assert rows_of(out.read("summary_stats").select("metric", "mean")) == [("clicks", 20), ("spend", 4), ("visits", 2)]
+    assert rows_of(out.read("category_churn")["category", "n_churn"]) == [("-na-", 0), ("silver", 0), ("top", 1)]
+    rescored = rescore_current_customers(spark, data, model_dir=out.root, table="new")
+    assert rows_of(rescored.where("feature_value != 0").select("feature", "feature_value")) == [("group_1", 4)]
+    with pytest.raises(DataError, match="maybe"):
+        any_dataset_prepare(spark, data, strict=True, **options)
+
+
+def test_the_training_file_sets_one_indicator_per_text_column_in_each_labelled_row(spark, awkward_data):
+    prepared = any_dataset_prepare(spark, awkward_data)
+    labelled = f"SELECT raw_label FROM ({sql_for('label_audit')}) WHERE NOT rejected"
+    n_rows = run_sql(awkward_data, f"SELECT DISTINCT * FROM training_export WHERE is_churn IN ({labelled})").num_rows
+    flags = prepared.where("NOT startswith(feature, 'group_')").groupBy("source_columns").sum("feature_value")
+    assert dict(flags.collect()) == dict.fromkeys(["channel", "country", "current_plan"], n_rows)
+    by_feature = dict(prepared.groupBy("feature").count().collect())
+    assert set(by_feature.values()) == {n_rows} and {"channel_group_appstore", "current_plan_nan"} <= set(by_feature)
 
 
 def test_current_customers_are_rescored_from_saved_parameters_alone(spark, awkward_data, tmp_path):

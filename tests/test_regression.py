@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import DataError
+from holdfast.models.classifier import fit_ridge_logistic
 from holdfast.models.encoding import Encoding
 from holdfast.models.logistic import LogisticSpec, expit, fit_logistic
 from holdfast.models.registry import load_model, with_churn_probability
@@ -15,6 +16,7 @@ from holdfast.plans.modeling.backtests import regression_backtest, regression_cr
 from holdfast.plans.modeling.purged import feature_encoding, logistic_purged_validation
 from holdfast.plans.modeling.regression import (
     current_churn_forecast,
+    customer_risk_reasons,
     regression_strength_sweep,
     retention_predictions,
     retention_regression,
@@ -73,6 +75,17 @@ def test_the_retention_model_is_optimal_and_scores_alike_after_reloading(spark,
     forecast = current_churn_forecast(spark, sample_data, model_dir=out.root).toPandas().sort_values("account_id")
     assert list(forecast.account_id) == list(current.index)
     assert list(forecast.retain_prob) == pytest.approx(list(expit(log_odds(optimum, current))), abs=1e-5)
+
+    reasons = customer_risk_reasons(spark, sample_data, model_dir=out.root).toPandas()
+    reasons = reasons.assign(number=reasons.group_name.str[6:].astype(int)).sort_values(["account_id", "number"])
+    for name, own in reasons.groupby("group_name"):
+        raised = expit(log_odds(optimum, current.assign(**{name: 0}))) - expit(log_odds(optimum, current))
+        assert list(own.churn_impact) == pytest.approx(list(raised), abs=1e-5)
+        assert list(own.group_score) == pytest.approx(list(current[name]))
+        assert list(own.churn_prob) == list(forecast.churn_prob)
+        assert set(own.group_metrics) == {summary.group_metrics[name]}
+        assert summary.weight[name] or not own.churn_impact.any()
+    assert list(reasons.reason_rank) == list(reasons.groupby("account_id").churn_impact.rank("first", ascending=False))
     with pytest.raises(DataError, match="group_1"):
         with_churn_probability(spark.range(1), load_model(out, "retention"))
 
@@ -81,15 +94,32 @@ def test_past_observations_score_the_same_with_the_saved_model(spark, tiny_data,
     out = Workspace(spark, str(tmp_path))
     retention_regression(spark, tiny_data, output_dir=out.root)
     rescored = retention_predictions(spark, tiny_data, model_dir=out.root)
-    assert rows_of(rescored) == rows_of(out.read("retention_predictions"))
+    scored = rescored.where("rejected_for IS NULL").drop("rejected_for")
+    assert rows_of(scored) == rows_of(out.read("retention_predictions"))
+    ageless = "SELECT account_id, observation_date, is_churn FROM churn_history WHERE customer_age IS NULL ORDER BY ALL"
+    unscored = [(*key.values(), None, None, "customer_age") for key in run_sql(tiny_data, ageless).to_pylist()]
+    assert unscored and rows_of(rescored.where("rejected_for IS NOT NULL")) == unscored
+
+
+def test_the_forecast_from_the_store_has_every_customer_and_the_derived_metrics(spark, sample_data, tmp_path):
+    derived = f"SELECT *, 1000 + dense_rank() OVER (ORDER BY metric_name) AS id FROM ({sql_for('derived_metric_load')})"
+    numbered = f"""
+        SELECT account_id, metric_time, metric_value, metric_name, coalesce(n.metric_name_id, id) AS metric_name_id
+        FROM ({derived}) LEFT JOIN metric_names n USING (metric_name)"""
+    statements = {name: f"FROM {name}" for name in ("accounts", "subscriptions", "observations")} | {
+        "metric_values": f"FROM metric_values UNION ALL BY NAME {numbered}",
+        "metric_names": f"FROM metric_names UNION SELECT metric_name_id, metric_name FROM ({numbered})",
+    }
+    inputs = {name: run_sql(sample_data, statement).to_pylist() for name, statement in statements.items()}
+    store = write_tables(tmp_path / "store", **inputs)
+    exports = {"churn_history": "historical_dataset_export", "current_customers": "current_demographic_export"}
+    tables = {name: run_sql(store, sql_for(job)).to_pylist() for name, job in exports.items()}
+    expected = current_churn_forecast(spark, write_tables(tmp_path / "exported", **tables)).toArrow()
 
+    forecast = store_to_churn_forecast(spark, sample_data)
 
-def test_the_forecast_from_the_store_equals_that_from_the_exported_files(spark, sample_data, tmp_path):
-    exports = {"churn_history": "historical_dataset_export", "current_customers": "current_demographic_export"}
-    tables = {name: run_sql(sample_data, sql_for(job)).to_pylist() for name, job in exports.items()}
-    expected = current_churn_forecast(spark, write_tables(tmp_path, **tables)).toArrow()
-    assert expected.num_rows
-    assert_same_rows(store_to_churn_forecast(spark, sample_data).toArrow(), expected)
+    assert 0 < expected.num_rows < forecast.count() == len(tables["current_customers"])
+    assert_same_rows(forecast.where("rejected_for IS NULL").drop("rejected_for").toArrow(), expected)
 
 
 def test_stronger_penalties_remove_weights_exactly(spark, sample_data, history, tmp_path):
@@ -146,8 +176,8 @@ def test_the_purged_model_is_optimal_on_its_training_rows_alone(spark, sample_da
     standardized = (numbers - numbers[is_train].mean()) / numbers[is_train].std(ddof=0)
     features = standardized.join(pd.get_dummies(texts, dtype=float)[list(pd.get_dummies(texts[is_train]))])
     model = load_model(out, "logistic_extended")
-    weights = pd.Series(model.weights)
-    risk = expit(model.intercept + features @ weights)
+    weights = model.by_feature(model.fitted.coefficients).toPandas().set_index("feature").value
+    risk = expit(model.fitted.intercept + features @ weights)
     errors = (risk - table.is_churn)[is_train]
     assert abs(errors.sum()) < 1e-6 and (errors @ features[is_train] + weights).abs().max() < 1e-6
 
@@ -160,18 +190,43 @@ def test_the_purged_model_is_optimal_on_its_training_rows_alone(spark, sample_da
     assert comparison["logistic_core"]["roc_auc"] > 0.68
 
 
+def test_five_thousand_levels_are_all_encoded_and_weighted(spark, sample_data, tmp_path):
+    usable = f"SELECT * REPLACE (is_churn::VARCHAR AS is_churn) FROM ({sql_for('modeling_dataset_build')})"
+    rows = run_sql(sample_data, usable).to_pylist()
+    train = [{**rows[at % len(rows)], "observation_date": date(2020, 3, 1), "country": f"c{at}"} for at in range(5_000)]
+    test = [{**row, "account_id": at, "observation_date": date(2020, 5, 1)} for at, row in enumerate(train[:40])]
+    test[0]["country"] = "unseen"
+    data, out = write_tables(tmp_path / "in", training_export=train + test), Workspace(spark, str(tmp_path / "out"))
+
+    countries = feature_encoding(spark, data).where("startswith(feature, 'country_')")
+    assert countries.count() == 40 * 5_000
+    flagged = countries.where("feature_value != 0").select("account_id", "feature", "feature_value")
+    assert rows_of(flagged) == [(at, f"country_c{at}", 1) for at in range(1, 40)]
+
+    ranked = logistic_purged_validation(spark, data, output_dir=out.root).where("account_id > 0").collect()
+    model = load_model(out, "logistic_extended")
+    weights = {row.feature: row.value for row in model.by_feature(model.fitted.coefficients).collect()}
+    # At the optimum, the weight of a level with a single row equals that row's error.
+    errors = [row.is_churn - row.churn_probability for row in ranked]
+    assert [weights[f"country_c{row.account_id}"] for row in ranked] == pytest.approx(errors, abs=1e-4)
+
+
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_separable_classes_copies_of_a_feature_and_outliers_converge(spark, penalty):
     values = [-900.0, -2.0, -1.0, 1.0, 2.0, 3.0]
     rows = small_frame(
         spark,
-        [(date(2020, 1, 1), value > 0, value, value, 0.0) for value in values],
-        "observation_date date, is_churn boolean, a double, twin double, flat double",
+        [(1, date(2020, 1, 1), value > 0, value, value, 0.0) for value in values],
+        "account_id long, observation_date date, is_churn boolean, a double, twin double, flat double",
     )
-    (model,) = fit_logistic(rows, Encoding.unchanged(["a", "twin", "flat"]), [LogisticSpec(penalty, 100.0)])
+    if penalty == "l1":
+        (model,) = fit_logistic(rows, ["a", "twin", "flat"], [LogisticSpec(100.0)])
+        assert model.weights["flat"] == 0
+    else:
+        model = fit_ridge_logistic(rows, Encoding.unchanged(["a", "twin", "flat"]), 100.0)
+        assert model.fitted.coefficients[2] == 0
     risks = [row.churn_probability for row in with_churn_probability(rows, model).collect()]
     assert risks == pytest.approx([0, 0, 0, 1, 1, 1], abs=0.05)
-    assert model.weights["flat"] == 0
 
 
 def test_folds_keep_dates_whole_and_skip_a_single_class():
