@@ -24,15 +24,19 @@ MAX_DISTANCE = 2
 # Fingerprints in a fuller bucket are linked through their whole Hamming balls, at a cost that does not grow with it.
 BUCKET_SIZE = 64
 
+# Hashes whose bits are held in memory at a time, however long a text is.
+_BLOCK_SHINGLES = 1 << 16
+
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The signed 64-bit number whose bits are set in over half of the hashes of the text's word shingles."""
     words = text.encode().lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8)
-    bits = np.unpackbits(hashes).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+    hashes, votes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)), np.zeros(BITS, np.int64)
+    while block := b"".join(islice(hashes, _BLOCK_SHINGLES)):
+        bits = np.unpackbits(np.frombuffer(block, np.uint8)).reshape(-1, BITS)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return int.from_bytes(np.packbits(votes > 0).tobytes(), signed=True)
 
 
 def near_duplicates(
