@@ -13,7 +13,7 @@ from holdfast.llm.quality_classifier import QualityClassifier
 from holdfast.llm.quality_rules import LINE_RULES, apply_quality_rules
 from holdfast.llm.secret_scan import FORMAT_KINDS, frequent_words, scan_secrets
 from holdfast.llm.simhash import near_duplicates
-from holdfast.llm.tokenizing import decode_ids, encode_texts
+from holdfast.llm.tokenizing import encode_and_decode
 from holdfast.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_url_rules, seed_labels
 
 URL_LIST = (
@@ -46,7 +46,7 @@ def with_token_digests(docs: DataFrame) -> DataFrame:
         ids_sha256="sha2(array_join(CAST(token_ids AS array<string>), ' '), 256)",
         decoded_sha256="sha2(decoded, 256)",
     )
-    return decode_ids(encode_texts(docs)).select("doc_id", *digests, "token_ids")
+    return encode_and_decode(docs).select("doc_id", *digests, "token_ids")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

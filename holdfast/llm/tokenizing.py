@@ -7,7 +7,6 @@ that failed once is marked in a bitfield and never tried again, which keeps the
 """
 
 import os
-import re
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -15,6 +14,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -38,9 +38,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, add_end: bool =
     ordinary text. The model file is read where the application runs; by default it is `DEFAULT_MODEL` in the folder
     that the variable TOKENIZER_DIR names. It must be a BPE model with byte fallback.
     """
-    model = _read_model(model_path)
-    PieceCodec(model).check_model()
-    codec = broadcast_code(docs.sparkSession.sparkContext, PieceCodec(model))
+    codec = _shared_codec(docs, model_path)
     encoded = map_slices(
         VALID_TEXT, "token_ids array<int>", lambda texts: [codec.value.encode(texts.to_pylist(), add_end)]
     )
@@ -49,12 +47,25 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, add_end: bool =
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add `decoded`, the text of `token_ids`. Control ids and null ids leave no trace; a null list is an empty one."""
-    codec = broadcast_code(rows.sparkSession.sparkContext, PieceCodec(_read_model(model_path)))
+    codec = _shared_codec(rows, model_path)
     return with_fields(rows, map_slices("token_ids", "decoded string", lambda lists: [codec.value.decode(lists)]))
 
 
-def _read_model(model_path: str | None) -> bytes:
-    return Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+def encode_and_decode(docs: DataFrame, model_path: str | None = None, add_end: bool = True) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+    codec = _shared_codec(docs, model_path)
+
+    def round_trip(texts: pa.Array) -> tuple[pa.ListArray, list[str]]:
+        ids = codec.value.encode(texts.to_pylist(), add_end)
+        return ids, codec.value.decode(ids)
+
+    return with_fields(docs, map_slices(VALID_TEXT, "token_ids array<int>, decoded string", round_trip))
+
+
+def _shared_codec(rows: DataFrame, model_path: str | None) -> Broadcast:
+    model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    PieceCodec(model).check_model()
+    return broadcast_code(rows.sparkSession.sparkContext, PieceCodec(model))
 
 
 class _Memo(dict):
@@ -84,15 +95,13 @@ class PieceCodec:
         sample = ["".join(pieces[start :: max(len(pieces) // 40, 1)]) for start in range(40)]
         if not self._library.is_byte(self._library.piece_to_id("<0x00>")):
             raise DataError("The tokenizer model has no byte fallback")
-        if any(re.search("[^ ] ", piece) for piece in pieces):
-            raise DataError("The tokenizer model has pieces that span words")
         if self.encode(sample, add_end=False).to_pylist() != self._library.encode(sample, num_threads=1):
             raise DataError("The tokenizer model does not encode by merging pairs")
 
     def encode(self, texts: list[str], add_end: bool) -> pa.ListArray:
-        """The ids of each text. No piece spans two words, so each distinct word is encoded once."""
+        """The ids of each text. It is cut into words where no piece can reach across, and each is encoded once."""
         normalized = [self._library.normalize(text).replace(_SPACE_MARK, " ").encode() for text in texts]
-        words, first_words = _split_before_spaces(normalized)
+        words, first_words = _split_words(normalized, self._is_boundary)
         distinct = words.dictionary_encode()
         encoded = pa.array(map(self._word_ids.__getitem__, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
         by_word = encoded.take(distinct.indices)
@@ -121,6 +130,15 @@ class PieceCodec:
     def _scores(self) -> dict[str, float]:
         return {piece: self._library.get_score(index) for piece, index in self._vocabulary.items()}
 
+    @cached_property
+    def _is_boundary(self) -> np.ndarray:
+        """For each two bytes, whether the second starts a character and follows the first in no piece."""
+        table = np.ones((256, 256), bool)
+        table[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._vocabulary for pair in pairwise(piece.encode())}:
+            table[pair] = False
+        return table
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """Finds all pieces of several characters. A single character is always a piece, if need be as its bytes."""
@@ -190,13 +208,13 @@ class PieceCodec:
         return tuple([index for piece in taken for index in piece_ids[piece]])
 
 
-def _split_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and the offsets of the texts among them."""
+def _split_words(texts: list[bytes], is_boundary: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets of the texts among them."""
     joined = b"".join(texts)
     text_bounds = np.cumsum([0, *map(len, texts)])
-    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    values = np.frombuffer(joined, np.uint8)
     is_bound = np.zeros(len(joined) + 1, bool)
-    is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_bound[1:-1] = is_boundary[values[:-1], values[1:]]
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
