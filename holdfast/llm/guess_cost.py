@@ -6,6 +6,7 @@ Wheeler, "Low-budget password strength estimation" (2016).
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from math import comb, log2
 from typing import NamedTuple
 
@@ -94,10 +95,19 @@ class Guesser:
                 for length, bits in matches:
                     yield Segment(kind, start, start + length, bits + _PATTERN_BITS)
 
+    @cached_property
+    def _openings(self) -> set[str]:
+        """Every start of a word, read forwards or backwards."""
+        spellings = (spelling for word in self._ranks for spelling in (word, word[::-1]))
+        return {spelling[:length] for spelling in spellings for length in range(3, len(spelling) + 1)}
+
     def _words(self, text: str) -> Iterator[tuple[int, float]]:
+        """A word costs its rank, its capitals, and a bit for each replaced letter and for being backwards."""
         for length in range(3, len(text) + 1):
             lower = text[:length].lower()
-            for spelling in dict.fromkeys([lower, lower.translate(_PLAIN_LETTERS)]):
+            if not (spellings := self._openings & {lower, lower.translate(_PLAIN_LETTERS)}):
+                return
+            for spelling in sorted(spellings):
                 for backwards, word in enumerate([spelling, spelling[::-1]]):
                     if word in self._ranks:
                         replaced = sum(a != b for a, b in zip(lower, spelling, strict=True))
