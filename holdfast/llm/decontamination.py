@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.llm.batches import map_texts
-from holdfast.llm.documents import DOCUMENT_KEY, join_side, with_fields, without_documents
+from holdfast.llm.documents import DOCUMENT_KEY, by_membership, join_side, with_fields
 from holdfast.runtime.blocks import broadcast_code
 from holdfast.runtime.scratch import ScratchTable, discard
 
@@ -74,7 +74,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds nothing, with all their columns."""
     _, hits, _ = _search(docs, items, window_words, containment)
-    return without_documents(docs, hits.select("doc").distinct())
+    return by_membership(docs, ScratchTable(hits.select("doc").distinct()), "anti")
 
 
 def _words(text: str) -> list[bytes]:

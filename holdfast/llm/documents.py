@@ -1,5 +1,7 @@
 """What all operators on tables of documents share: identity, added columns, and joins of checked size."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ def with_lookup(rows: DataFrame, key: str, results: ScratchTable) -> tuple[DataF
     return joined.drop(key_name), name
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `DOCUMENT_KEY` is not in the column `doc` of `dropped`."""
+def by_membership(docs: DataFrame, keys: ScratchTable, how: Literal["semi", "anti"]) -> DataFrame:
+    """The rows of `docs` whose `DOCUMENT_KEY` is ("semi") or is not ("anti") in the column `doc` of `keys`."""
     name = spare_name(docs, "_key")
-    keys = ScratchTable(dropped.select(F.col("doc").alias(name)))
-    return docs.withColumn(name, F.expr(DOCUMENT_KEY)).join(join_side(keys), name, "anti").drop(name)
+    listed = join_side(keys).select(F.col("doc").alias(name))
+    return docs.withColumn(name, F.expr(DOCUMENT_KEY)).join(listed, name, how).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import map_texts
 from holdfast.llm.components import connected_components
-from holdfast.llm.documents import DOCUMENT_KEY, without_documents
+from holdfast.llm.documents import DOCUMENT_KEY, by_membership
 from holdfast.runtime.scratch import ScratchTable, discard
 
 BITS = 64
@@ -58,9 +58,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `near_duplicates`, with all its columns.
 
-    A tie of ids goes to the smaller hash of the text. Rows equal in id and text stay or go together.
+    A tie of ids goes to the smaller hash of the text. Of several rows equal in both id and text, any one stays.
     """
-    return without_documents(docs, _with_first_of_group(docs, shingle_words, max_distance).where("doc != first"))
+    counted = _with_first_of_group(docs, shingle_words, max_distance).groupBy("doc", "first").count()
+    surplus = counted.where("doc != first OR count > 1").selectExpr("doc", "doc = first AS stays")
+    listed = ScratchTable(surplus, n_staying="count_if(stays)")
+    single = by_membership(docs, listed, "anti")
+    if not listed.aggregates["n_staying"]:
+        return single
+    repeated = by_membership(docs, ScratchTable(listed.rows.where("stays")), "semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def hamming_links(

@@ -79,6 +79,11 @@ def test_first_copies_stay_and_later_ones_go(spark):
     assert {texts[doc_id] for doc_id in range(10, 3000)} == {""}
 
 
+def test_a_line_that_fills_a_whole_long_document_stays_once(spark):
+    (row,) = remove_repeated_lines(documents(spark, [(1, "again\n" * 4_000 + "end")])).collect()
+    assert (row.text, row.removed_runs, row.longest_repeat) == ("again\nend", [(1, 4_000)], 3_999)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="one line"):
