@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import COUNTS, EVENT_TYPES, OBSERVATION_KEY
 from holdfast.defaults import MONTH_DAYS
@@ -11,6 +12,7 @@ from holdfast.functions.engagement import engagement_features
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.sql import named
 from holdfast.operators.lookback import daily_totals, with_lookback_totals, within_reach
+from holdfast.operators.quantiles import to_long
 from holdfast.runtime.small import join_summary
 from holdfast.sources.lookup import Lookup
 
@@ -35,6 +37,22 @@ def behavior_on(day: date, events: DataFrame, event_types: Lookup) -> DataFrame:
     return event_types.keep(events, EVENT_TYPES).where(recent).groupBy("account_id").agg(*named(**_counts(event_types)))
 
 
+def weekly_lead_up(observations: DataFrame, events: DataFrame, event_types: Lookup, n_weeks: int) -> DataFrame:
+    """Each behavior by label and by `weeks_before` the observation, week 1 being the seven days up to its 00:00."""
+    weeks = (
+        observations.distinct()
+        .selectExpr("*", f"explode(sequence(1, {n_weeks})) AS weeks_before")
+        .withColumn("observation_date", F.expr("date_sub(observation_date, 7 * (weeks_before - 1))"))
+    )
+    daily = daily_behavior(within_reach(events, observations, "event_time", 7 * n_weeks), event_types)
+    counts = with_lookback_totals(weeks, daily, 7).withColumnsRenamed(dict(zip(COUNTS, EVENT_TYPES)))
+    return (
+        to_long(counts, EVENT_TYPES, ["weeks_before", "is_churn"])
+        .groupBy(*named(event_type_name="metric"), "weeks_before", "is_churn")
+        .agg(*named(n_observations="count(*)", active_share="avg(int(value > 0))", mean_events="avg(value)"))
+    )
+
+
 def with_engagement(behavior: DataFrame) -> DataFrame:
     """Add engagement totals, and `engagement_percentile`: the share of the date's other rows that engage less.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import COUNTS, ENGAGEMENT_FEATURES
 from holdfast.defaults import COUNTRY_GROUPS
+from holdfast.operators.behavior import weekly_lead_up
 from holdfast.operators.categories import churn_by_dimension, churn_intervals, with_category_group
 from holdfast.operators.correlation import Correlations
 from holdfast.operators.statistics import (
@@ -19,7 +20,7 @@ from holdfast.operators.statistics import (
 from holdfast.operators.training_table import cleaned, labelled, with_engagement_features
 from holdfast.runtime.scratch import materialize
 from holdfast.sources.schemas import measures_of
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_events, read_table
 from holdfast.sources.workspace import Workspace
 
 
@@ -80,6 +81,14 @@ def country_group_churn(
     return summary
 
 
+def behavior_before_churn(spark: SparkSession, data_dir: str, *, n_weeks: int = 5) -> DataFrame:
+    """Each behavior of churned and of retained customers in the weeks before their observation.
+
+    Where the two part ways shows how early a behavior warns of churn, and so how much time there is to act.
+    """
+    return weekly_lead_up(read_table(spark, data_dir, "observations"), *read_events(spark, data_dir), n_weeks)
+
+
 def class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical behavior, engagement, age, tenure and revenue of churned and of retained customers."""
     rows = with_engagement_features(labelled(read_table(spark, data_dir, "training_export")))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import AS_OF, FIRST_OBSERVATION
 from holdfast.functions.sql import literal
+from holdfast.functions.text import MISSING_CATEGORY
 from holdfast.operators.observations import sample_observations, summarize_observations
 from holdfast.operators.periods import active_periods, churned_periods, ongoing_periods, summarize_periods
+from holdfast.operators.survival import first_lifetimes, survival_curves
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
@@ -48,6 +50,16 @@ def active_period_summary(
     return summarize_periods(active_periods(read_table(spark, data_dir, "subscriptions"), first, as_of))
 
 
+def tenure_survival(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, gap_days: int = 14) -> DataFrame:
+    """The share of each channel's customers that stays beyond every number of days since they first subscribed.
+
+    Unlike a churn rate, the curve shows when in their life customers leave, and recent ones do not flatter it.
+    """
+    lifetimes = first_lifetimes(read_table(spark, data_dir, "subscriptions"), as_of, gap_days)
+    channels = read_table(spark, data_dir, "accounts").selectExpr("id AS account_id", "channel")
+    return survival_curves(lifetimes.join(channels, "account_id", "left").fillna(MISSING_CATEGORY), "channel")
+
+
 def observation_sampling(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from holdfast.plans.datasets.training import subscription_features_build
 from holdfast.plans.datasets.wide import historical_dataset_export
 from holdfast.plans.exploration.audits import event_log_audit, population_drift_report
 from holdfast.plans.exploration.profiles import activity_histogram, category_churn_intervals, metric_cohort_churn
+from holdfast.plans.lifecycle.periods import tenure_survival
 from holdfast.plans.lifecycle.rates import normalized_churn_rate
 from holdfast.plans.lifecycle.revenue import mrr_movement_ledger, signup_cohort_retention
 from holdfast.plans.metrics.loads import weekly_metric_backfill
@@ -139,6 +140,14 @@ def test_churn_over_31_days_as_a_monthly_and_an_annual_rate(spark, tmp_path):
     )
 
 
+def test_a_recent_customer_counts_toward_survival_only_as_long_as_they_have_been_seen(spark, tmp_path):
+    terms = [(1, day(1, 1), day(1, 11)), (1, day(1, 26), None), (2, day(4, 25), None), (3, day(1, 1), day(1, 11))]
+    terms += [(3, day(1, 25), day(1, 31)), (4, day(3, 31), day(5, 11))]
+    data = write_tables(tmp_path, subscriptions=[(*term, 10.0) for term in terms], accounts=[])
+    curve = tenure_survival(spark, data).selectExpr("tenure_days", "n_at_risk", "round(survival, 9)")
+    assert rows_of(curve) == [(10, 4, 0.75), (15, 3, 0.75), (30, 2, 0.375), (40, 1, 0.375)]
+
+
 def test_ledger_bridge_and_cohorts_of_one_eventful_account(spark, tmp_path):
     terms = [(1, day(1, 10), day(2, 10), 10.005), (1, day(2, 10), day(3, 31), 10.01), (1, day(2, 1), day(2, 29), 5.0)]
     terms += [(1, day(4, 30), None, None), (1, day(1, 5), day(1, 5), 7.0), (2, day(1, 2), day(1, 3), 0.0)]
