@@ -5,8 +5,9 @@ import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from holdfast.functions.sql import named
+from holdfast.functions.sql import named, quoted, total
 from holdfast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,25 +40,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 class ScratchTable:
     """Rows written as Parquet to the shared folder, with aggregates gathered during the write.
 
-    Unlike a checkpoint it is compressed, is read by column, tells the optimizer its true size, and can be
-    discarded as soon as its last reader is done. That suits the steps of a loop.
+    Unlike a checkpoint it is compressed, is read by column, and can be discarded as soon as its last reader is done,
+    which suits the steps of a loop. It knows its `n_rows`, and the `n_bytes` that their values take in memory.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: str):
         spark, written = rows.sparkSession, Observation()
         self.folder = TemporaryFolder(spark, shared_folder(spark))
         self.path = self.folder.path("rows")
-        rows.observe(written, *named(n_rows="count(*)", **aggregates)).write.parquet(self.path)
+        row_bytes = total([_bytes_of(quoted(field.name), field.dataType) for field in rows.schema])
+        measures = named(n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates)
+        rows.observe(written, *measures).write.parquet(self.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self.aggregates = written.get
-        self.n_rows = self.aggregates["n_rows"]
-
-    @property
-    def n_bytes(self) -> int:
-        return self.folder.size("rows")
+        self.n_rows, self.n_bytes = self.aggregates["n_rows"], self.aggregates["n_bytes"]
 
 
 def discard(*tables: ScratchTable) -> None:
     """Free the space of tables that nothing will read again."""
     for table in tables:
         table.folder.remove()
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(kind, StructType):
+        return total(["8L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("element", kind.elementType)
+        if "element" not in each:
+            return f"(16L + coalesce(array_size({value}), 0) * {each})"
+        return f"coalesce(aggregate({value}, 16L, (so_far, element) -> so_far + {each}), 8L)"
+    return "8L"

@@ -9,13 +9,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import DataError
-from holdfast.functions.sql import quoted
 from holdfast.runtime.scratch import ScratchTable
 
 SMALL_ROWS = 200_000
 SMALL_BYTES = 32 << 20
 JOIN_SALTS = 128
 
+# What a row of a broadcast hash table takes besides its values.
+_ROW_OVERHEAD = 64
+
 
 def collect_small(rows: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[Row]:
     """All the rows, or an error if there are more than `max_rows`."""
@@ -34,14 +36,24 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence[object]], schema
     return spark.createDataFrame(table, struct)
 
 
+def is_small(table: ScratchTable) -> bool:
+    return table.n_bytes + _ROW_OVERHEAD * table.n_rows <= SMALL_BYTES
+
+
+def join_side(table: ScratchTable) -> DataFrame:
+    """The table's rows, marked for broadcast if they prove small.
+
+    A larger table is shuffled straight from its files, which lets adaptive execution split the join's hot keys.
+    """
+    return F.broadcast(table.rows) if is_small(table) else table.rows
+
+
 class Summary:
     """Per-key figures, computed once and measured in bytes, for joining to rows in which one key may dominate."""
 
     def __init__(self, rows: DataFrame):
-        row_bytes = f"16 + octet_length(string(struct({', '.join(map(quoted, rows.columns))})))"
-        table = ScratchTable(rows, n_bytes=f"coalesce(sum({row_bytes}), 0)")
-        self.rows, self.n_rows = table.rows, table.n_rows
-        self.is_small = table.aggregates["n_bytes"] <= SMALL_BYTES
+        table = ScratchTable(rows)
+        self.rows, self.n_rows, self.is_small = table.rows, table.n_rows, is_small(table)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join: by broadcast if the summary is small, else with each key spread over many tasks.

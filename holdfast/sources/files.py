@@ -51,10 +51,6 @@ class Folder:
     def delete(self, name: str) -> None:
         self._system.delete(self._locate(name), True)
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files below a subfolder."""
-        return self._system.getContentSummary(self._locate(name)).getLength()
-
     def _locate(self, name: str):
         return self._path_class(self.path(name))
 

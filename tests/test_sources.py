@@ -10,7 +10,7 @@ import pytest
 
 from holdfast.errors import DataError
 from holdfast.functions.sql import literal
-from holdfast.runtime.scratch import shared_folder
+from holdfast.runtime.scratch import ScratchTable, discard, shared_folder
 from holdfast.runtime.small import small_frame
 from holdfast.sources import workspace
 from holdfast.sources.csv import LINE_BREAKS_SETTING, read_csv
@@ -174,6 +174,13 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
     assert Workspace(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_table_knows_its_size_in_memory_however_well_it_compresses(spark):
+    table = ScratchTable(spark.range(100).selectExpr("array(struct(array_repeat(repeat('x', 992), 10))) AS nested"))
+    assert table.n_rows == 100 and table.n_bytes == pytest.approx(1_000_000, rel=0.01)
+    discard(table)
+    assert not Path(table.folder.root).exists()
+
+
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     chosen = []
 
