@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, literal, mapped
-from holdfast.llm.documents import join_side, with_fields
+from holdfast.llm.documents import with_fields
 from holdfast.runtime.scratch import ScratchTable
+from holdfast.runtime.small import join_side
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.llm.batches import map_texts
-from holdfast.llm.documents import DOCUMENT_KEY, by_membership, join_side, with_fields
+from holdfast.llm.documents import DOCUMENT_KEY, by_membership, with_fields
 from holdfast.runtime.blocks import broadcast_code
 from holdfast.runtime.scratch import ScratchTable, discard
+from holdfast.runtime.small import join_side
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3

@@ -1,4 +1,4 @@
-"""What all operators on tables of documents share: identity, added columns, and joins of checked size."""
+"""What all operators on tables of documents share: their identity, and how results are added to them."""
 
 from typing import Literal
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.runtime.scratch import ScratchTable
-from holdfast.runtime.small import SMALL_BYTES, SMALL_ROWS
+from holdfast.runtime.small import join_side
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -40,15 +40,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_side(table: ScratchTable) -> DataFrame:
-    """The table's rows, marked for broadcast if they prove small.
-
-    A larger table is shuffled straight from its files, which lets adaptive execution split the join's hot keys.
-    """
-    is_small = table.n_rows <= SMALL_ROWS and table.n_bytes <= SMALL_BYTES // 4
-    return F.broadcast(table.rows) if is_small else table.rows
-
-
 def with_lookup(rows: DataFrame, key: str, results: ScratchTable) -> tuple[DataFrame, str]:
     """Attach to each row the result whose first column equals the expression `key`, or null if there is none.
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, named
-from holdfast.llm.documents import DOCUMENT_KEY, join_side, with_lookup
+from holdfast.llm.documents import DOCUMENT_KEY, with_lookup
 from holdfast.llm.suffix_array import numbered, suffix_array, with_earlier_maximum
 from holdfast.runtime.scratch import ScratchTable, discard
+from holdfast.runtime.small import join_side
 
 # Shorter runs, such as a lone "Yes." or closing brace, repeat by chance.
 MIN_LINES = 3

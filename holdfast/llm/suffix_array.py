@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.llm.documents import join_side
 from holdfast.runtime.scratch import ScratchTable, discard
+from holdfast.runtime.small import join_side
 
 # The rank of what lies beyond the end of a sequence, below all symbols and ranks.
 _END = -1

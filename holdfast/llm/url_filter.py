@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, literal, named
-from holdfast.llm.documents import join_side, with_fields, with_lookup
+from holdfast.llm.documents import with_fields, with_lookup
 from holdfast.runtime.scratch import ScratchTable, discard
+from holdfast.runtime.small import join_side
 
 ALLOW, BLOCK = "allow", "block"
 

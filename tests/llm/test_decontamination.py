@@ -5,7 +5,6 @@ import re
 import pytest
 
 from holdfast.llm import decontamination
-from holdfast.llm import documents as shared
 from holdfast.llm.decontamination import drop_contaminated, find_contamination
 from holdfast.llm.queries import contamination_report
 from holdfast.runtime.small import small_frame
@@ -40,11 +39,11 @@ def brute_force(text, items, window_words, containment) -> tuple:
 
 
 @pytest.mark.parametrize(("window_words", "containment", "is_large"), [(10, 1.0, False), (None, 0.5, True)])
-def test_occurrences_equal_brute_force(spark, monkeypatch, window_words, containment, is_large):
+def test_occurrences_equal_brute_force(spark, request, monkeypatch, window_words, containment, is_large):
     if is_large:
         # As with a benchmark that fills the Bloom filter and is too large to broadcast.
         monkeypatch.setattr(decontamination, "_MAX_CELL_BITS", 0)
-        monkeypatch.setattr(shared, "SMALL_ROWS", 0)
+        request.getfixturevalue("no_broadcasts")
     choose = random.Random(11)
     passages = [choose.choices("a B c é 5".split(), k=length) for length in (4, 9, 10, 11, 16, 25)]
     items = [*enumerate(map(" ".join, passages)), (10, "two, words"), (11, "ÉCOLE"), (12, None), (13, " ?! ")]

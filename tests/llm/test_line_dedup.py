@@ -5,7 +5,6 @@ from os.path import commonprefix
 
 import pytest
 
-from holdfast.llm import documents as shared
 from holdfast.llm.line_dedup import remove_repeated_lines
 from holdfast.llm.suffix_array import suffix_array
 from holdfast.runtime.small import small_frame
@@ -47,8 +46,7 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark, many_partitions)
     assert [row.lcp for row in found] == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
 
 
-def test_random_and_odd_documents_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(shared, "SMALL_ROWS", 0)
+def test_random_and_odd_documents_equal_brute_force(spark, no_broadcasts):
     choose = random.Random(5)
     lines = ["a", "b", " b\r", "c", "", " \t", "middle one", "middle two", "a line that is long enough by itself"]
     texts = [
