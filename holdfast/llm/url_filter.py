@@ -86,7 +86,8 @@ def mine_url_rules(labels: DataFrame, settings: MiningSettings = MiningSettings(
     combinations = _frequent_combinations(occurrences.join(join_side(frequent), "token"), min_count, settings)
     members = combinations.rows.selectExpr("tokens", "explode(tokens) AS token").join(join_side(frequent), "token")
     index = ScratchTable(members.groupBy("tokens").agg(*named(key="min(struct(count, token)).token")))
-    counted = _matches(examples.rows, index).groupBy("tokens", "key", "verdict").agg(*named(support="count(*)"))
+    alike = examples.rows.groupBy("url_tokens", "verdict").count()
+    counted = _matches(alike, index).groupBy("tokens", "key", "verdict").agg(*named(support="sum(count)"))
     rated = counted.selectExpr("*", "support / sum(support) OVER (PARTITION BY tokens) AS confidence")
     rules = ScratchTable(rated.where(f"support >= {min_count} AND confidence >= {literal(settings.min_confidence)}"))
     discard(examples, frequent, combinations, index)
@@ -103,14 +104,13 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     rule of `mined` whose tokens the URL has decides: the most confident, then the best supported, the shortest
     and the first by tokens. They are given in `mined_rule`. A URL that no rule fits is allowed.
     """
-    index = ScratchTable(mined)
-    urls = pages.select("url").distinct().selectExpr("url", f"{_TOKENS} AS url_tokens")
-    best = "min(struct(-confidence, -support, size(tokens), tokens, verdict))"
-    decided = ScratchTable(
-        _matches(urls, index).groupBy("url").agg(*named(best=best)).select("url", "best.tokens", "best.verdict")
-    )
-    discard(index)
-    joined, found = with_lookup(pages, "url", decided)
+    every_rule = ScratchTable(mined)
+    # A rule that loses to one made of some of its own tokens can never decide.
+    unbeaten = _best_rules(every_rule.rows.selectExpr("tokens AS url_tokens"), every_rule).where("tokens = url_tokens")
+    index = ScratchTable(every_rule.rows.join(unbeaten, ["tokens", "verdict"], "semi"))
+    decided = ScratchTable(_best_rules(pages.selectExpr(f"{_TOKENS} AS url_tokens"), index))
+    discard(every_rule, index)
+    joined, found = with_lookup(pages, _TOKENS, decided)
     parsed = with_fields(joined, F.expr(f"struct({_HOST} AS host, {_PATH} AS path)"))
     outcome = "named_struct('rule', {}, 'mined_rule', {}, 'verdict', {})"
     outcomes = [
@@ -131,6 +131,13 @@ def _matches(urls: DataFrame, index: ScratchTable) -> DataFrame:
     return candidates.where("size(array_except(tokens, url_tokens)) = 0")
 
 
+def _best_rules(urls: DataFrame, index: ScratchTable) -> DataFrame:
+    """The `tokens` and `verdict` of the deciding rule for each distinct `url_tokens` that any rule fits."""
+    best = named(best="min(struct(-confidence, -support, size(tokens), tokens, verdict))")
+    by_tokens = _matches(urls.distinct(), index).groupBy("url_tokens")
+    return by_tokens.agg(*best).select("url_tokens", "best.tokens", "best.verdict")
+
+
 def _frequent_combinations(occurrences: DataFrame, min_count: int, settings: MiningSettings) -> ScratchTable:
     """Sorted `tokens`, among them all combinations of up to `max_tokens` that `min_count` URLs of a verdict share.
 
