@@ -6,7 +6,12 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, ProbabilisticClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+    ProbabilisticClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, Vector
 from pyspark.sql import DataFrame
@@ -45,13 +50,6 @@ class Classifier:
     def fitted(self) -> ProbabilisticClassificationModel:
         return self.pipeline.stages[-1]
 
-    def rebuilt(self, *parts: object) -> Self:
-        """A model of the same kind and inputs from other parts. Only the JVM has constructors for that."""
-        kind, original = type(self.fitted), self.fitted._java_obj
-        fitted = kind(kind._new_java_obj(original.getClass().getName(), self.fitted.uid, *parts))
-        fitted.setFeaturesCol(FEATURE_VECTOR).setProbabilityCol(_PROBABILITY)
-        return replace(self, pipeline=PipelineModel([*self.pipeline.stages[:-1], fitted]))
-
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         scored = self.pipeline.transform(self.encoding.with_inputs(rows))
         return scored.select(*map(quoted, rows.columns), vector_to_array(_PROBABILITY)[1].alias(name))
@@ -74,7 +72,7 @@ class Classifier:
 
 
 class TrainingSet:
-    """Rows with `account_id`, `observation_date`, `is_churn` and the inputs, as vectors for any number of fits.
+    """Rows with `account_id`, `observation_date`, `is_churn` and the inputs, as vectors.
 
     They are checkpointed in a layout that follows from their keys, so that sampling picks the same rows however
     the input is stored and whichever tasks run again. Levels of fewer than `min_level_rows` rows get no indicator.
@@ -107,5 +105,14 @@ def fit_ridge_logistic(rows: DataFrame, encoding: Encoding, c_value: float = 1.0
     if len(weights) <= _NEWTON_WEIGHTS and np.isfinite(weights).all():
         dense = training.vectors.select("label", vector_to_array(FEATURE_VECTOR).alias("inputs"))
         weights = ridge_newton_step(dense, weights, c_value)
-    # Rebuilding also sheds the training summary, which holds the session and so cannot be sent to executors.
-    return model.rebuilt(DenseVector(weights[1:]), float(weights[0]))
+    return replace(model, pipeline=PipelineModel([*model.pipeline.stages[:-1], _with_weights(model.fitted, weights)]))
+
+
+def _with_weights(fitted: LogisticRegressionModel, weights: np.ndarray) -> LogisticRegressionModel:
+    """A new model, for which only the JVM has a constructor.
+
+    It also lacks the training summary, which holds the session and so cannot be sent to executors.
+    """
+    kind = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    built = LogisticRegressionModel(fitted._new_java_obj(kind, fitted.uid, DenseVector(weights[1:]), float(weights[0])))
+    return built.setFeaturesCol(FEATURE_VECTOR).setProbabilityCol(_PROBABILITY)
