@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .:,()-]*")
@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def literal(value: object) -> str:
     """A constant of the matching SQL type. Unusual text is spelled as bytes, so no value needs escaping."""
     if value is None:

@@ -9,12 +9,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import DataError
+from holdfast.functions.sql import is_in, quoted, spare_name
 from holdfast.runtime.scratch import ScratchTable
 
 SMALL_ROWS = 200_000
 SMALL_BYTES = 32 << 20
 JOIN_SALTS = 128
 
+# Keys with a greater share of a join's rows are salted. Lesser skew is left to adaptive execution.
+HOT_SHARE = 0.005
+
 # What a row of a broadcast hash table takes besides its values.
 _ROW_OVERHEAD = 64
 
@@ -48,24 +52,39 @@ def join_side(table: ScratchTable) -> DataFrame:
     return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
+def join_table(rows: DataFrame, table: ScratchTable, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to rows in which one key may dominate: by broadcast if the table is small, else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    return salted_join(rows, table.rows, keys, how)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads each hot key of `rows` over many tasks, and copies only its part of `other`.
+
+    One pass with 1 / `HOT_SHARE` counters finds every key above that share of the rows. It may name some cold keys
+    too, which changes no result. The salt is the number of a row's partition, which spreads even identical rows and
+    comes out the same when a task is run again.
+    """
+    common = rows.select(*map(quoted, keys)).union(other.select(*map(quoted, keys))).dtypes
+    digest = "xxhash64({})".format(", ".join(f"CAST({quoted(key)} AS {kind})" for key, kind in common))
+    (frequent,) = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()
+    n_salts = f"if({is_in(digest, frequent)}, {JOIN_SALTS}, 1)"
+    salt = spare_name(rows.join(other, list(keys)), "_salt")
+    salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS {salt}")
+    copies = other.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {salt}")
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
 class Summary:
     """Per-key figures, computed once and measured in bytes, for joining to rows in which one key may dominate."""
 
     def __init__(self, rows: DataFrame):
-        table = ScratchTable(rows)
-        self.rows, self.n_rows, self.is_small = table.rows, table.n_rows, is_small(table)
+        self._table = ScratchTable(rows)
+        self.rows, self.n_rows, self.is_small = self._table.rows, self._table.n_rows, is_small(self._table)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner or left join: by broadcast if the summary is small, else with each key spread over many tasks.
-
-        The salt is the number of a row's partition, which spreads even identical rows and comes out the same when a
-        task is run again.
-        """
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(keys), how)
-        salted = rows.selectExpr("*", f"spark_partition_id() % {JOIN_SALTS} AS _salt")
-        copies = self.rows.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return join_table(rows, self._table, keys, how)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
