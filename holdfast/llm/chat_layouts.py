@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import array, literal, mapped
 from holdfast.llm.documents import with_fields
 from holdfast.runtime.scratch import ScratchTable
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import join_table
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     branches = " ".join(
         f"WHEN {literal(layout.name)} THEN concat({', '.join(map(_read_turns, layout.turns))})" for layout in layouts
     )
-    return identified.join(join_side(chosen), "fingerprint").selectExpr(
+    return join_table(identified, chosen, ["fingerprint"]).selectExpr(
         "conv_id", "position", "layout", f"CASE layout {branches} END AS turns"
     )
 

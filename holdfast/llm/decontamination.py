@@ -23,7 +23,7 @@ from holdfast.llm.batches import map_texts
 from holdfast.llm.documents import DOCUMENT_KEY, by_membership, with_fields
 from holdfast.runtime.blocks import broadcast_code
 from holdfast.runtime.scratch import ScratchTable, discard
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import join_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -55,7 +55,7 @@ def find_contamination(
     words and no windows. An item with a null id still hits words, but is not listed.
     """
     scanned, hits, windows = _search(docs, items, window_words, containment)
-    sources = hits.select("doc", "words").distinct().join(join_side(windows), "words")
+    sources = join_table(hits.select("doc", "words").distinct(), windows, ["words"])
     item_ids = sources.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return (
         scanned.join(_merged_spans(hits), "doc", "left")
@@ -129,7 +129,7 @@ def _search(
     prefixes = _stored_shingles(_prefixes(shingles.rows, _corpus_counts(docs, _Sieve.of(shingles)), containment))
     reach = windows.aggregates["longest"]
     scanned = ScratchTable(_scan(docs, _Sieve.of(prefixes), reach)).rows
-    hits = ScratchTable(_verified(_probes(scanned, reach).join(join_side(prefixes), "token"))).rows
+    hits = ScratchTable(_verified(join_table(_probes(scanned, reach), prefixes, ["token"]))).rows
     discard(shingles, prefixes)
     return scanned.select("doc", "n_words"), hits, windows
 

@@ -5,8 +5,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import spare_name
 from holdfast.runtime.scratch import ScratchTable
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import is_small, join_side, salted_join
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,14 +22,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the rows' own columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
@@ -40,15 +33,18 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_lookup(rows: DataFrame, key: str, results: ScratchTable) -> tuple[DataFrame, str]:
+def with_lookup(rows: DataFrame, key: str, results: ScratchTable, skewed: bool = False) -> tuple[DataFrame, str]:
     """Attach to each row the result whose first column equals the expression `key`, or null if there is none.
 
-    The result becomes one struct column, whose name is returned with the rows.
+    The result becomes one struct column, whose name is returned with the rows. `skewed` says that many rows may share
+    a key, which is worth one more pass over the keys if the results are too large to broadcast.
     """
     key_name, name = spare_name(rows, "_key"), spare_name(rows, "_found")
     packed = join_side(results).selectExpr(f"{results.rows.columns[0]} AS {key_name}", f"struct(*) AS {name}")
-    joined = rows.withColumn(key_name, F.expr(key)).join(packed, key_name, "left")
-    return joined.drop(key_name), name
+    keyed = rows.withColumn(key_name, F.expr(key))
+    if skewed and not is_small(results):
+        return salted_join(keyed, packed, [key_name], "left").drop(key_name), name
+    return keyed.join(packed, key_name, "left").drop(key_name), name
 
 
 def by_membership(docs: DataFrame, keys: ScratchTable, how: Literal["semi", "anti"]) -> DataFrame:

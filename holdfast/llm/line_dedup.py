@@ -16,7 +16,7 @@ from holdfast.functions.sql import array, named
 from holdfast.llm.documents import DOCUMENT_KEY, with_lookup
 from holdfast.llm.suffix_array import numbered, suffix_array, with_earlier_maximum
 from holdfast.runtime.scratch import ScratchTable, discard
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import join_table
 
 # Shorter runs, such as a lone "Yes." or closing brace, repeat by chance.
 MIN_LINES = 3
@@ -66,7 +66,7 @@ def _stretches(docs: DataFrame) -> ScratchTable:
     lines = ScratchTable(docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "text").selectExpr("doc", f"inline({hashed})"))
     repeated = lines.rows.groupBy("digest").count().where("count > 1")
     line_ids = ScratchTable(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    identified = lines.rows.join(join_side(line_ids), "digest").selectExpr(
+    identified = join_table(lines.rows, line_ids, ["digest"]).selectExpr(
         "doc",
         "struct(number, symbol, chars) AS line",
         "step - dense_rank() OVER (PARTITION BY doc ORDER BY step) AS stretch",
@@ -123,7 +123,7 @@ def _cuts_by_document(stretches: DataFrame, sequences: ScratchTable, min_lines:
             THEN array(struct(numbers[0] AS start, element_at(numbers, -1) + 1 AS end))
         END"""
     return (
-        stretches.join(join_side(sequences), "symbols")
+        join_table(stretches, sequences, ["symbols"])
         .groupBy("place.doc")
         .agg(
             *named(

@@ -15,6 +15,7 @@ from holdfast.llm.batches import map_texts
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import DOCUMENT_KEY, by_membership
 from holdfast.runtime.scratch import ScratchTable, discard
+from holdfast.runtime.small import join_table, salted_join
 
 BITS = 64
 HASH_SEED = 42
@@ -83,7 +84,7 @@ def hamming_links(
     segments = _segments(max_distance)
     entries = _keyed(fingerprints, ((bits, 0) for bits, _ in segments))
     overfull = ScratchTable(entries.groupBy("segment", "key").count().where(F.col("count") > bucket_size))
-    marked = entries.join(overfull.rows, ["segment", "key"], "left")
+    marked = join_table(entries, overfull, ["segment", "key"], "left")
     nodes = ScratchTable(marked.groupBy("fingerprint").agg((F.count("count") > 0).alias("crowded")))
 
     tables = _keyed(nodes.rows.where("NOT crowded"), ((bits, 0) for bits, _ in segments))
@@ -103,20 +104,16 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
         raise ValueError(f"Shingles need a word at least, and the distance must be from 0 to {BITS - 1}")
     fingerprint = map_texts("value long", lambda text: (simhash(text, shingle_words),))["value"]
     printed = ScratchTable(docs.select(F.expr(f"{DOCUMENT_KEY} AS doc"), fingerprint.alias("fingerprint"))).rows
-    distinct = ScratchTable(printed.groupBy("fingerprint").agg(F.min("doc").alias("first_copy"))).rows
-    links = hamming_links(distinct.select("fingerprint"), max_distance)
-    components = connected_components(links.rows).rows.withColumnRenamed("node", "fingerprint")
-    discard(links)
-    firsts = ScratchTable(
-        components.join(distinct, "fingerprint").groupBy("component").agg(F.min("first_copy").alias("first_linked"))
-    )
-    linked = components.join(firsts.rows, "component")
-    groups = ScratchTable(
-        distinct.join(linked, "fingerprint", "left").selectExpr(
-            "fingerprint", "coalesce(first_linked, first_copy) AS first"
-        )
-    )
-    return printed.join(groups.rows, "fingerprint")
+    distinct = ScratchTable(printed.groupBy("fingerprint").agg(F.min("doc").alias("first_copy")))
+    links = hamming_links(distinct.rows.select("fingerprint"), max_distance)
+    components = connected_components(links.rows)
+    members = components.rows.withColumnRenamed("node", "fingerprint")
+    by_component = members.join(distinct.rows, "fingerprint").groupBy("component")
+    firsts = ScratchTable(by_component.agg(F.min("first_copy").alias("first_linked")))
+    placed = distinct.rows.join(join_table(members, firsts, ["component"]), "fingerprint", "left")
+    groups = ScratchTable(placed.selectExpr("fingerprint", "coalesce(first_linked, first_copy) AS first"))
+    discard(distinct, links, components, firsts)
+    return salted_join(printed, groups.rows, ["fingerprint"])
 
 
 def _segments(max_distance: int) -> list[tuple[range, int]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.runtime.scratch import ScratchTable, discard
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import join_table
 
 # The rank of what lies beyond the end of a sequence, below all symbols and ranks.
 _END = -1
@@ -72,7 +72,7 @@ def _doubled_ranks(sequences: DataFrame) -> list[ScratchTable]:
     while levels[-1].aggregates["unsettled"]:
         span, unsettled = 2 ** len(levels), levels[-1].rows.where("NOT settled")
         pairs = numbered(unsettled.groupBy("head", "tail").agg(F.count("*").alias("n_equal")), "rank", "head", "tail")
-        doubled = unsettled.join(join_side(pairs), ["head", "tail"]).selectExpr(
+        doubled = join_table(unsettled, pairs, ["head", "tail"]).selectExpr(
             "sequence",
             "offset",
             "remaining",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import array, literal, named
 from holdfast.llm.documents import with_fields, with_lookup
 from holdfast.runtime.scratch import ScratchTable, discard
-from holdfast.runtime.small import join_side
+from holdfast.runtime.small import join_side, join_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -83,7 +83,7 @@ def mine_url_rules(labels: DataFrame, settings: MiningSettings = MiningSettings(
     min_count = max(settings.min_count, math.ceil(settings.min_support * examples.n_rows))
     occurrences = examples.rows.selectExpr("url", "verdict", "explode(url_tokens) AS token")
     frequent = ScratchTable(occurrences.groupBy("token").count().where(F.col("count") >= min_count))
-    combinations = _frequent_combinations(occurrences.join(join_side(frequent), "token"), min_count, settings)
+    combinations = _frequent_combinations(join_table(occurrences, frequent, ["token"]), min_count, settings)
     members = combinations.rows.selectExpr("tokens", "explode(tokens) AS token").join(join_side(frequent), "token")
     index = ScratchTable(members.groupBy("tokens").agg(*named(key="min(struct(count, token)).token")))
     alike = examples.rows.groupBy("url_tokens", "verdict").count()
@@ -110,7 +110,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     index = ScratchTable(every_rule.rows.join(unbeaten, ["tokens", "verdict"], "semi"))
     decided = ScratchTable(_best_rules(pages.selectExpr(f"{_TOKENS} AS url_tokens"), index))
     discard(every_rule, index)
-    joined, found = with_lookup(pages, _TOKENS, decided)
+    joined, found = with_lookup(pages, _TOKENS, decided, skewed=True)
     parsed = with_fields(joined, F.expr(f"struct({_HOST} AS host, {_PATH} AS path)"))
     outcome = "named_struct('rule', {}, 'mined_rule', {}, 'verdict', {})"
     outcomes = [
@@ -127,7 +127,7 @@ def _fits(rule: ListedRule) -> str:
 
 def _matches(urls: DataFrame, index: ScratchTable) -> DataFrame:
     """Pair each URL with the rules whose tokens it has, looking only at those indexed under one of its own tokens."""
-    candidates = urls.withColumn("key", F.explode("url_tokens")).join(join_side(index), "key")
+    candidates = join_table(urls.withColumn("key", F.explode("url_tokens")), index, ["key"])
     return candidates.where("size(array_except(tokens, url_tokens)) = 0")
 
 
