@@ -41,6 +41,8 @@ def map_slices(source: str, schema: str, compute: Callable[[pa.Array], Iterable[
                 columns = zip(compute(batch[start:end]), fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                # Workers live on, and Arrow's allocator would keep all that any slice ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, record)(F.expr(source))
 

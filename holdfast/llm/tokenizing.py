@@ -7,6 +7,7 @@ that failed once is marked in a bitfield and never tried again, which keeps the
 """
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +15,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +27,9 @@ from holdfast.runtime.blocks import broadcast_code
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# What a worker may spend on remembering the ids of words.
+WORD_CACHE_BYTES = 12 << 20
+
 # Normalized text and pieces spell a space this way. The encoder spells it as a space again, which is one byte.
 _SPACE_MARK = "\u2581"
 
@@ -71,7 +76,7 @@ def _shared_codec(rows: DataFrame, model_path: str | None) -> Broadcast:
 class _Memo(dict):
     """The results of a function for short keys. It starts afresh when full, which bounds its memory."""
 
-    def __init__(self, compute, max_entries: int = 500_000, max_key_length: int = 48):
+    def __init__(self, compute, max_entries: int = 170_000, max_key_length: int = 48):
         self._compute, self._max_entries, self._max_key_length = compute, max_entries, max_key_length
 
     def __missing__(self, key):
@@ -83,11 +88,42 @@ class _Memo(dict):
         return value
 
 
+class _WordCache:
+    """The ids of the words met so far, in Arrow arrays, which take a fraction of the memory of Python objects."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]], max_bytes: int):
+        self._encode_word, self._max_bytes = encode_word, max_bytes
+        self._parts: list[tuple[pa.Array, pa.ListArray]] = []
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A cache that is full afterwards starts afresh with these words."""
+        places, found, is_new = [], [], np.ones(len(words), bool)
+        for known, ids in self._parts:
+            place = pc.index_in(known, value_set=words)
+            places.append(place.drop_null().to_numpy())
+            found.append(ids.filter(place.is_valid()))
+            is_new[places[-1]] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.array(map(self._encode_word, new_words.to_pylist()), pa.list_(pa.int32()))
+        order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
+        result = pa.concat_arrays([*found, new_ids]).take(order)
+        self._add(new_words, new_ids)
+        if sum(known.nbytes + ids.nbytes for known, ids in self._parts) > self._max_bytes:
+            self._parts = [(words, result)]
+        return result
+
+    def _add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Parts of similar size are merged, so that there are few of them and a word is seldom copied."""
+        while self._parts and len(self._parts[-1][0]) <= 2 * len(words):
+            words, ids = map(pa.concat_arrays, zip(self._parts.pop(), (words, ids), strict=True))
+        self._parts.append((words, ids))
+
+
 class PieceCodec:
     """A serialized model. Its tables are built on first use, so only the model's bytes travel to the executors."""
 
-    def __init__(self, model: bytes):
-        self._model = model
+    def __init__(self, model: bytes, cache_bytes: int = WORD_CACHE_BYTES):
+        self._model, self._cache_bytes = model, cache_bytes
 
     def check_model(self) -> None:
         """Refuse a model that is not of the kind for which backtracking is exact."""
@@ -103,8 +139,7 @@ class PieceCodec:
         normalized = [self._library.normalize(text).replace(_SPACE_MARK, " ").encode() for text in texts]
         words, first_words = _split_words(normalized, self._is_boundary)
         distinct = words.dictionary_encode()
-        encoded = pa.array(map(self._word_ids.__getitem__, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
-        by_word = encoded.take(distinct.indices)
+        by_word = self._word_cache.ids_of(distinct.dictionary).take(distinct.indices)
         ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
         if add_end:
             ids, bounds = np.insert(ids, bounds[1:], self._library.eos_id()), bounds + np.arange(len(bounds))
@@ -150,13 +185,13 @@ class PieceCodec:
         return automaton
 
     @cached_property
-    def _word_ids(self) -> _Memo:
-        return _Memo(self._encode_word)
+    def _word_cache(self) -> _WordCache:
+        return _WordCache(self._encode_word, self._cache_bytes)
 
     @cached_property
     def _compatible(self) -> _Memo:
         """Whether a piece may follow another one, or the empty string at the start of a word."""
-        return _Memo(lambda pair: self._merge("".join(pair)) == [piece for piece in pair if piece], 300_000)
+        return _Memo(lambda pair: self._merge("".join(pair)) == [piece for piece in pair if piece])
 
     @cached_property
     def _shorter(self) -> _Memo:
@@ -187,7 +222,7 @@ class PieceCodec:
             parts[at] += parts.pop(at + 1)
         return parts
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> list[int]:
         compatible, shorter, piece_ids = self._compatible, self._shorter, self._piece_ids
         longest = [*word, ""]
         for end, (reach, piece) in self._automaton.iter(word):
@@ -205,7 +240,7 @@ class PieceCodec:
                 position, piece = end, longest[end]
             else:
                 piece = shorter[piece]
-        return tuple([index for piece in taken for index in piece_ids[piece]])
+        return [index for piece in taken for index in piece_ids[piece]]
 
 
 def _split_words(texts: list[bytes], is_boundary: np.ndarray) -> tuple[pa.Array, np.ndarray]:

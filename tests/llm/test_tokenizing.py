@@ -43,6 +43,14 @@ def test_joined_pieces_and_runs_of_tied_merges_are_encoded_as_the_library_does(c
     assert codec.encode(texts, add_end=False).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 20_000, 1 << 30])
+def test_ids_do_not_depend_on_what_the_cache_remembers(model, library, tiny_data, cache_bytes):
+    codec = PieceCodec(model, cache_bytes)
+    texts = [text for (text,) in stored_rows(tiny_data, "documents", "text")] + ODD_TEXTS[1:] * 3
+    for text in random.Random(2).choices(texts, k=150):
+        assert codec.encode([text, ""], add_end=False).to_pylist() == [library.encode(text), []]
+
+
 def test_odd_and_very_long_texts_make_the_round_trip(spark, library):
     texts = [*ODD_TEXTS, "<s>text</s><unk><0x41>", "unbroken" * 20_000, "many words. " * 120_000]
     rows = [*enumerate(texts), (None, "no id"), (4, texts[4])]
