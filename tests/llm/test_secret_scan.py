@@ -19,7 +19,7 @@ def format_spans(text: str | None) -> list[tuple]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     formats = [(assignment, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in zip(FORMAT_KINDS, formats)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,7 +65,7 @@ def test_no_split_is_cheaper_than_the_chosen_one():
         ("postgres://app:k9Z!x4Qm#7vB@db.example/main", [("strong", "k9Z!x4Qm#7vB")]),
         ("Authorization: Bearer h7Kq2Zp9Xw4Lm", [("strong", "h7Kq2Zp9Xw4Lm")]),
         ("run --password letmein now", [("weak", "letmein")]),
-        ('😀 "API_KEY": "aaaaaaaaaaaa"', [("assign", "a" * 12), ("weak", "a" * 12)]),
+        ('😀 "API_KEY": "aaaaaaaaaaaa"', [("assign", 'API_KEY": "' + "a" * 12), ("weak", "a" * 12)]),
         ("The password is required. A bypass: closed. token = None, secret: ${SECRET}, pwd = ask() pwd=****", []),
     ],
 )
@@ -98,6 +98,19 @@ def test_the_report_of_the_sample(spark, sample_data):
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    expected = {
+        "😀 Token = '" + "ab12" * 8 + "'": ((1, 0, 1), "assign:2:43,hex:11:43"),
+        "\x00apikey:AKIAABCDEF123456": ((1, 1, 0), "assign:1:24,access:8:24"),
+        "password = 1234567 passwd=12345678": ((1, 0, 0), "assign:19:34"),
+        None: ((0, 0, 0), ""),
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (counts, spans) in zip(found, expected.values(), strict=True):
+        assert row[1:5] == (*counts, sha256(spans.encode()).hexdigest())
+
+
 def test_the_dictionary_and_empty_tables(spark):
     docs = documents(spark, [(1, "Beta, beta alpha a1b2 to"), (2, None), (3, "(gamma) BETA. Ärger ärger")])
     assert frequent_words(docs, size=3) == ["beta", "ärger", "alpha"]
