@@ -23,6 +23,7 @@ from holdfast.operators.stored_metrics import (
     derived_metrics,
 )
 from holdfast.runtime.scratch import materialize
+from holdfast.runtime.sizing import tasks_sized_for
 from holdfast.sources.metric_store import MetricStore
 from holdfast.sources.tables import read_events, read_lookup, read_table
 from holdfast.sources.workspace import Workspace
@@ -127,10 +128,11 @@ def weekly_metric_catchup(
         raise DataError(f"The store has been loaded weekly since {store.load_days[0]}, not since {first}")
     if due := schedule.dates[len(store.load_days) :]:
         event_types = read_lookup(spark, data_dir, "event_types")
-        events = event_types.keep(read_table(spark, data_dir, "account_events"))
-        counts = counts_when_first_seen(events, Windows(schedule, MONTH_DAYS), due[0])
+        events = read_table(spark, data_dir, "account_events")
+        counts = counts_when_first_seen(event_types.keep(events), Windows(schedule, MONTH_DAYS), due[0])
         candidates = as_count_metrics(counts, event_types, keep=["loaded_on"])
-        store.load_by_day(candidates, count_metric_names(list(event_types.ids)), due)
+        with tasks_sized_for(events):
+            store.load_by_day(candidates, count_metric_names(list(event_types.ids)), due)
     return store.named_values().drop("inserted")
 
 
