@@ -52,3 +52,7 @@ def test_settings_are_raised_for_large_inputs_only_and_restored_after_a_failure(
 
 def test_the_catchup_takes_its_tasks_from_the_events(spark, tiny_data, monkeypatch, n_tasks):
     assert_spread_with_the_same_rows(spark, loads.weekly_metric_catchup, tiny_data, monkeypatch, n_tasks)
+
+
+def test_the_backfill_takes_its_tasks_from_the_events(spark, tiny_data, monkeypatch, n_tasks):
+    assert_spread_with_the_same_rows(spark, loads.weekly_metric_backfill, tiny_data, monkeypatch, n_tasks)
