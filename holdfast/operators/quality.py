@@ -10,6 +10,8 @@ from pyspark.sql.types import NumericType
 from holdfast.errors import DataError
 from holdfast.functions.sql import first_failure, literal, named, one_row_each, quoted
 from holdfast.functions.text import LABEL_WORDS, STRICT_LABEL_WORDS, churn_label
+from holdfast.runtime.scratch import materialize
+from holdfast.runtime.sizing import tasks_sized_for
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         f"min({column}) < max({column}) OR count({column}) NOT IN (0, count(*))" for column in others
     )
     per_key = rows.groupBy(*key).agg(*named(copies="count(*)", differs=differs))
-    return per_key.agg(
+    audit = per_key.agg(
         *named(
             n_rows="coalesce(sum(copies), 0)",
             n_keys="count(*)",
@@ -35,6 +37,8 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             is_unique="count_if(copies > 1) = 0",
         )
     )
+    with tasks_sized_for(rows):
+        return materialize(audit)
 
 
 def require_none(offenders: DataFrame, complaint: str) -> None:

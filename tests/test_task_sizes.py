@@ -56,3 +56,11 @@ def test_the_catchup_takes_its_tasks_from_the_events(spark, tiny_data, monkeypat
 
 def test_the_backfill_takes_its_tasks_from_the_events(spark, tiny_data, monkeypatch, n_tasks):
     assert_spread_with_the_same_rows(spark, loads.weekly_metric_backfill, tiny_data, monkeypatch, n_tasks)
+
+
+def test_the_key_audit_takes_its_tasks_from_the_rows(spark, monkeypatch, n_tasks):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1_000 // n_tasks)
+    rows = spark.range(1_000).selectExpr("id % 900 AS id", "id >= 990 AS flag")
+    audit, tasks = tasks_by_stage(spark, lambda: audit_key(rows, ["id"]).first())
+    assert tuple(audit) == (1_000, 900, 100, 100, 10, False)
+    assert max(tasks) >= n_tasks
