@@ -17,13 +17,19 @@ from holdfast.runtime.small import join_summary
 from holdfast.sources.lookup import Lookup
 
 
-def observed_behavior(observations: DataFrame, events: DataFrame, event_types: Lookup) -> DataFrame:
-    """One row per observed account and date with the eight counts. `is_churn` is null where labels conflict."""
+def observed_behavior(
+    observations: DataFrame, events: DataFrame, event_types: Lookup, hashed: bool = False
+) -> DataFrame:
+    """One row per observed account and date with the eight counts. `is_churn` is null where labels conflict.
+
+    With `hashed`, each task holds its observations in a hash table, which spares it sorting the daily counts.
+    That table cannot spill, so the caller must have sized the tasks for the observations.
+    """
     labelled = observations.groupBy(*OBSERVATION_KEY).agg(
         *named(is_churn="IF(min(is_churn) = max(is_churn), max(is_churn), NULL)")
     )
     daily = daily_behavior(within_reach(events, observations, "event_time", MONTH_DAYS), event_types)
-    return with_lookback_totals(labelled, daily, MONTH_DAYS)
+    return with_lookback_totals(labelled.hint("shuffle_hash") if hashed else labelled, daily, MONTH_DAYS)
 
 
 def daily_behavior(events: DataFrame, event_types: Lookup) -> DataFrame:

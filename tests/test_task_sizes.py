@@ -2,13 +2,17 @@
 
 import uuid
 from collections.abc import Callable
+from unittest import mock
 
 import pytest
 
 from holdfast.operators.quality import audit_key
+from holdfast.plans.datasets import training
 from holdfast.plans.metrics import loads
 from holdfast.runtime import sizing
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_events, read_table
+from holdfast.sql_definitions import sql_for
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -58,6 +62,19 @@ def test_the_backfill_takes_its_tasks_from_the_events(spark, tiny_data, monkeypa
     assert_spread_with_the_same_rows(spark, loads.weekly_metric_backfill, tiny_data, monkeypatch, n_tasks)
 
 
+def test_the_training_table_counts_events_in_sized_tasks_without_sorting(spark, awkward_data, monkeypatch, n_tasks):
+    n_events = read_events(spark, awkward_data)[0].count()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", n_events // (training.EVENT_TASK_SCALE * n_tasks))
+
+    with mock.patch.object(training, "materialize", wraps=training.materialize) as stored:
+        table, tasks = tasks_by_stage(spark, lambda: training.training_dataset_build(spark, awkward_data))
+
+    plan = physical_plan(stored.call_args.args[0])
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sum(count >= n_tasks for count in tasks) >= 2
+    assert_same_rows(table.toArrow(), run_sql(awkward_data, sql_for("training_dataset_build")))
+
+
 def test_the_key_audit_takes_its_tasks_from_the_rows(spark, monkeypatch, n_tasks):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1_000 // n_tasks)
     rows = spark.range(1_000).selectExpr("id % 900 AS id", "id >= 990 AS flag")
