raw_to_wide_dataset: hold less of the metric store in each task

Symptom: On large inputs the job spilled to disk while reading its metric store.
Evidence: Tasks were sized by compressed bytes, and the last scan of the store widened every week, observed or not: on 0.09 GB it turned 9.6 million values into 5.3 million wide rows, with 117 MB in a task.
Fix: Keep only the observed weeks before widening the rows, and take task counts from the number of subscriptions and stored values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1175 s, shuffle 4.41 -> 3.98 GB, spill 0.43 -> 0.00 GB, read 3.52 -> 3.56 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 1141 -> 206 MB; at 6 GB of input CPU 5934 -> 5459 s, shuffle 29.28 -> 27.01 GB, spill 3.40 -> 0.00 GB, read 21.52 -> 21.80 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 1275 -> 421 MB; with hot keys, at 1 GB of input CPU 1206 -> 1158 s, shuffle 3.93 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.32 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 1275 -> 201 MB.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import DEMOGRAPHICS, LABELLED_KEY
 from holdfast.functions.dates import active_on, midnight
@@ -27,6 +28,21 @@ def observed_metrics(
     return with_lookback_totals(observations.select(*LABELLED_KEY).distinct(), daily, _METRIC_WEEK_DAYS)
 
 
+def in_observed_weeks(values: DataFrame, observations: DataFrame) -> DataFrame:
+    """The values from the week up to an observation of their account; `observed_metrics` uses no others.
+
+    They come partitioned by account, so they are put side by side without a further shuffle.
+    """
+    weeks = observations.selectExpr(
+        "account_id AS observed_account",
+        f"CAST(date_sub(observation_date, {_METRIC_WEEK_DAYS}) AS timestamp_ntz) AS week_start",
+        "CAST(observation_date AS timestamp_ntz) AS week_end",
+    )
+    matches = "account_id = observed_account AND metric_time > week_start AND metric_time <= week_end"
+    # Observations compress so well that, going by file size, Spark would broadcast millions of them.
+    return values.join(weeks.hint("merge"), F.expr(matches), "semi")
+
+
 def historical_dataset(observed: DataFrame, accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The rows of `observed_metrics` that have any metric and a known account, with demographics."""
     return with_demographics(observed.where("n_values > 0"), accounts).select(*LABELLED_KEY, *DEMOGRAPHICS, *metrics)

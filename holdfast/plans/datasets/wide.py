@@ -14,10 +14,12 @@ from holdfast.operators.wide_datasets import (
     count_left_out,
     current_dataset,
     historical_dataset,
+    in_observed_weeks,
     observed_metrics,
     with_demographics,
 )
 from holdfast.plans.metrics.loads import weekly_metric_backfill
+from holdfast.runtime.sizing import tasks_sized_for
 from holdfast.sources.lookup import Lookup
 from holdfast.sources.metric_store import STORE_COMMITS, MetricStore
 from holdfast.sources.resumable import ResumableRun
@@ -84,19 +86,25 @@ def raw_to_wide_dataset(
     run = ResumableRun(out, "raw_to_wide_dataset", data_dir=data_dir, first_week=first_week, first=first, as_of=as_of)
     subscriptions, accounts = read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "accounts")
 
-    periods = run.table("sampled_periods", lambda: active_periods(subscriptions, first, as_of))
-    observations = run.table("sampled_observations", lambda: sample_observations(periods, first, as_of))
+    with tasks_sized_for(subscriptions):
+        periods = run.table("sampled_periods", lambda: active_periods(subscriptions, first, as_of))
+        observations = run.table("sampled_observations", lambda: sample_observations(periods, first, as_of))
 
     def build_store() -> None:
         weekly_metric_backfill(spark, data_dir, output_dir=out.root, first=first_week, last=as_of)
         built = MetricStore(out)
-        built.load(derived_metrics(built.values(), built.names), DERIVED_METRICS)
+        base = built.values()
+        with tasks_sized_for(base):
+            built.load(derived_metrics(base, built.names), DERIVED_METRICS)
 
     run.step("metrics", [STORE_COMMITS], build_store)
     store = MetricStore(out)
-    observed = run.table(
-        "observed_metrics", lambda: observed_metrics(observations, store.values(), store.names, METRICS, first, as_of)
-    )
+    values = store.values()
+    needed = in_observed_weeks(values, observations)
+    with tasks_sized_for(values):
+        observed = run.table(
+            "observed_metrics", lambda: observed_metrics(observations, needed, store.names, METRICS, first, as_of)
+        )
     dataset = run.table("churn_history", lambda: historical_dataset(observed, accounts, METRICS))
 
     exported = out.export_csv("churn_history_csv", dataset, EXPORT_ORDER)

@@ -12,6 +12,7 @@ from holdfast.operators import stored_metrics
 from holdfast.operators.behavior import daily_behavior
 from holdfast.operators.rolling import Windows
 from holdfast.plans.datasets.training import observation_behavior
+from holdfast.plans.datasets.wide import raw_to_wide_dataset
 from holdfast.plans.lifecycle.periods import active_period_summary
 from holdfast.plans.lifecycle.rates import account_churn_rate, activity_churn_rate
 from holdfast.plans.metrics.behavior import (
@@ -23,6 +24,7 @@ from holdfast.plans.metrics.behavior import (
 from holdfast.plans.metrics.stored import adview_per_post_ratio
 from holdfast.sources.lookup import Lookup
 from holdfast.sources.tables import read_events, read_table
+from holdfast.sources.workspace import Workspace
 from tests.support import physical_plan
 
 
@@ -80,6 +82,15 @@ def test_the_backfill_scans_the_events_once(spark, tiny_data):
     assert "".join(plans).count("account_events.parquet") == 1
 
 
+def test_the_wide_dataset_drops_unobserved_weeks_before_it_widens_the_rows(spark, tiny_data):
+    with mock.patch.object(Workspace, "write", autospec=True, side_effect=Workspace.write) as write:
+        raw_to_wide_dataset(spark, tiny_data)
+
+    (observed,) = (call.args[2] for call in write.call_args_list if call.args[1] == "observed_metrics")
+    assert "Join type: LeftSemi" in physical_plan(observed)
+    assert "SortMergeJoin Project HashAggregate HashAggregate" in " ".join(operators_of(observed))
+
+
 def test_a_flood_from_one_account_shrinks_to_the_calendar(spark):
     flood = spark.range(1_000_000).selectExpr(
         "7L AS account_id", "0L AS event_type_id", "TIMESTAMP_NTZ'2020-03-01' + make_dt_interval(id % 10) AS event_time"

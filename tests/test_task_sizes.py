@@ -2,17 +2,19 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from holdfast.operators.quality import audit_key
-from holdfast.plans.datasets import training
+from holdfast.plans.datasets import training, wide
 from holdfast.plans.metrics import loads
 from holdfast.runtime import sizing
 from holdfast.sources.tables import read_events, read_table
+from holdfast.sources.workspace import Workspace
 from holdfast.sql_definitions import sql_for
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
 
 
 @pytest.fixture
@@ -75,6 +77,29 @@ def test_the_training_table_counts_events_in_sized_tasks_without_sorting(spark,
     assert_same_rows(table.toArrow(), run_sql(awkward_data, sql_for("training_dataset_build")))
 
 
+def test_the_wide_dataset_takes_its_tasks_from_the_subscriptions_and_the_store(spark, tmp_path, monkeypatch, n_tasks):
+    data = write_tables(
+        tmp_path,
+        accounts=[{"id": account} for account in range(10 * n_tasks)],
+        subscriptions=[(account, date(2020, 1, 17), None, 1.0) for account in range(10 * n_tasks)],
+        account_events=[],
+        event_types=[(0, "post")],
+    )
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    write, partitions = Workspace.write, {}
+
+    def recording_write(out, name, rows):
+        partitions[name] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return write(out, name, rows)
+
+    monkeypatch.setattr(Workspace, "write", recording_write)
+    dataset = wide.raw_to_wide_dataset(spark, data, first_week=date(2020, 5, 10))
+
+    assert dataset.count() == 10 * n_tasks
+    sized = ["sampled_periods", "sampled_observations", "metric_store/loads", "observed_metrics"]
+    assert [partitions[name] for name in sized] == [n_tasks] * len(sized)
+
+
 def test_the_key_audit_takes_its_tasks_from_the_rows(spark, monkeypatch, n_tasks):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1_000 // n_tasks)
     rows = spark.range(1_000).selectExpr("id % 900 AS id", "id >= 990 AS flag")
