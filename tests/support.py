@@ -4,7 +4,9 @@ import contextlib
 import csv
 import io
 import itertools
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 from unittest import mock
 
@@ -85,6 +87,36 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@dataclass
+class Shuffled:
+    n_rows: int = 0
+    n_bytes: int = 0
+    most_rows_in_a_task: int = 0
+
+
+@contextlib.contextmanager
+def shuffles_of(spark: SparkSession, folder: Path) -> Iterator[Shuffled]:
+    """What the block's tasks read from shuffles, filled in at its end from an event log in the folder."""
+    context, jvm, shuffled = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Shuffled()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield shuffled
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if read := event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
+            shuffled.n_rows += read["Total Records Read"]
+            shuffled.n_bytes += read["Local Bytes Read"] + read["Remote Bytes Read"]
+            shuffled.most_rows_in_a_task = max(shuffled.most_rows_in_a_task, read["Total Records Read"])
+
+
 def trees_of(model) -> list[str]:
     """The splits and leaf values of each tree of a boosted model."""
     return model.fitted.toDebugString.split("  Tree ")[1:]
