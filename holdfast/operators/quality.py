duplicate_key_audit: compare whole rows only where keys repeat

Symptom: The audit wrote and read 251 MB of shuffle for 0.05 GB of input.
Evidence: Every key carried a minimum, a maximum and a count of each other column, though few keys repeat; training_export alone wrote 81 MB for 604,080 rows.
Fix: Count the keys alone, then compare rows exactly in the hash buckets that hold a repeated key; at most 400,000 bucket numbers are broadcast at any table size.
Effect: at 1 GB of input CPU 524 -> 355 s, shuffle 2.55 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.37 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 319 -> 118 MB; at 6 GB of input CPU 1860 -> 1242 s, shuffle 15.71 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.24 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 352 -> 118 MB; with hot keys, at 1 GB of input CPU 522 -> 358 s, shuffle 2.56 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.37 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 319 -> 118 MB.

@@ -19,26 +19,38 @@ log = logging.getLogger(__name__)
 # How many offenders an error message names. All of them are in the table that it points to.
 _EXAMPLES = 20
 
+# Repeated keys are broadcast as at most this many bucket numbers, however large the table is.
+_KEY_BUCKETS = 400_000
+
 
 def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts the keys that occur more than once, and those among them whose rows differ."""
-    others = [quoted(column) for column in rows.columns if column not in key] or ["0"]
-    differs = " OR ".join(
-        f"min({column}) < max({column}) OR count({column}) NOT IN (0, count(*))" for column in others
+    """One row that counts the keys that occur more than once, and those among them whose rows differ.
+
+    Counting shuffles the keys alone. Whole rows are compared only in the hash buckets that hold a repeated key; a
+    single row that shares such a bucket is shuffled in vain, but changes no count.
+    """
+    bucket = f"pmod(xxhash64({', '.join(map(quoted, key))}), {_KEY_BUCKETS})"
+    per_bucket = (
+        rows.groupBy(*key)
+        .agg(*named(copies="count(*)"))
+        .groupBy(*named(repeat_bucket=f"IF(copies > 1, {bucket}, -1)"))
+        .agg(*named(n_rows="sum(copies)", n_keys="count(*)"))
     )
-    per_key = rows.groupBy(*key).agg(*named(copies="count(*)", differs=differs))
-    audit = per_key.agg(
+    with tasks_sized_for(rows):
+        counts = materialize(per_bucket)
+        repeats = counts.where("repeat_bucket >= 0").select("repeat_bucket")
+        suspects = rows.join(F.broadcast(repeats), F.expr(bucket) == repeats["repeat_bucket"], "semi")
+        n_conflicting = suspects.distinct().groupBy(*key).count().where("count > 1").count()
+    return counts.agg(
         *named(
-            n_rows="coalesce(sum(copies), 0)",
-            n_keys="count(*)",
-            duplicate_rows="coalesce(sum(copies - 1), 0)",
-            repeated_keys="count_if(copies > 1)",
-            conflicting_keys="count_if(differs)",
-            is_unique="count_if(copies > 1) = 0",
+            n_rows="coalesce(sum(n_rows), 0)",
+            n_keys="coalesce(sum(n_keys), 0)",
+            duplicate_rows="coalesce(sum(n_rows - n_keys), 0)",
+            repeated_keys="coalesce(sum(n_keys) FILTER (WHERE repeat_bucket >= 0), 0)",
+            conflicting_keys=f"bigint({n_conflicting})",
+            is_unique="count_if(repeat_bucket >= 0) = 0",
         )
     )
-    with tasks_sized_for(rows):
-        return materialize(audit)
 
 
 def require_none(offenders: DataFrame, complaint: str) -> None:

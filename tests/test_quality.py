@@ -3,6 +3,7 @@
 import pytest
 
 from holdfast.errors import DataError
+from holdfast.operators import quality
 from holdfast.operators.quality import (
     audit_key,
     bound_rules,
@@ -15,7 +16,7 @@ from holdfast.operators.quality import (
 from holdfast.plans.exploration.audits import label_audit
 from holdfast.runtime.small import small_frame
 from holdfast.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import rows_of, shuffles_of
 
 
 @pytest.mark.parametrize(
@@ -54,6 +55,37 @@ def test_null_conflicts_with_a_value_but_not_with_null(spark):
     assert tuple(audit.first()) == (8, 4, 4, 3, 2, False)
 
 
+@pytest.mark.parametrize("one_bucket", [False, True])
+def test_null_keys_and_odd_numbers_are_audited_exactly_even_in_a_shared_bucket(spark, monkeypatch, one_bucket):
+    if one_bucket:
+        monkeypatch.setattr(quality, "_KEY_BUCKETS", 1)
+    copies = [(None, None, float("nan"))] * 2 + [(1, 1, 0.0), (1, 1, -0.0)]
+    conflicts = [(1, None, 1.0), (1, None, 2.0), (2, 2, float("nan")), (2, 2, None)]
+    singles = [(None, 1, 3.0), (3, 3, None)]
+    rows = small_frame(spark, copies + conflicts + singles, "a int, b int, value double")
+
+    assert tuple(audit_key(rows, ["a", "b"]).first()) == (10, 6, 4, 4, 2, False)
+    assert tuple(audit_key(rows.drop("value"), ["a", "b"]).first()) == (10, 6, 4, 4, 0, False)
+    assert tuple(audit_key(rows.limit(0), ["a", "b"]).first()) == (0, 0, 0, 0, 0, True)
+
+
+def test_the_key_audit_shuffles_little_more_than_the_keys(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id % 19990 AS id", "sha2(string(id), 512) AS text")
+    with shuffles_of(spark, tmp_path) as shuffled:
+        audit = audit_key(rows, ["id"]).first()
+    assert tuple(audit) == (20_000, 19_990, 10, 10, 10, False)
+    assert 0 < shuffled.n_bytes < 32 * 20_000
+
+
+@pytest.mark.parametrize(("value", "n_conflicting"), [("0", 0), ("id", 1)])
+def test_the_rows_of_a_dominant_key_do_not_meet_in_one_task(spark, tmp_path, many_partitions, value, n_conflicting):
+    rows = spark.range(20_000).selectExpr("IF(id % 2 = 1, 1, id) AS key", f"{value} AS value")
+    with shuffles_of(spark, tmp_path) as shuffled:
+        audit = audit_key(rows, ["key"]).first()
+    assert tuple(audit) == (20_000, 10_001, 9_999, 1, n_conflicting, False)
+    assert 0 < shuffled.most_rows_in_a_task < 2_000
+
+
 def test_key_checks_name_the_offenders(spark):
     unique, repeated = spark.range(3), spark.range(3).union(spark.range(2, 3))
     require_unique(unique, ["id"], "numbers")
